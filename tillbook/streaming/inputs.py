@@ -1,0 +1,75 @@
+"""Feeds as streams: live from their folders, or replayed from the start."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillbook.functions.dates import wall_clock
+from tillbook.operators.joins import union_all
+from tillbook.sources.files import Folder
+from tillbook.sources.raw import RawTables, source_path
+from tillbook.sources.schemas import Source
+from tillbook.streaming.job import StreamJob
+
+
+def live_tables(spark: SparkSession, folder: str) -> RawTables:
+    """The sources as streams of the Parquet files that loads add to their folders."""
+    return RawTables(lambda source: spark.readStream.schema(source.ddl).parquet(source_path(folder, source)))
+
+
+def interleave(raw: RawTables, feeds: Sequence[Source]) -> DataFrame:
+    """Several feeds as one, each row marked with its `source_table` and its own id as `row_id`."""
+    return union_all(
+        [raw[feed].selectExpr(f"'{feed.name}' AS source_table", f"{feed.key[0]} AS row_id", "*") for feed in feeds]
+    )
+
+
+def rows_of(interleaved: DataFrame, feed: Source) -> DataFrame:
+    """One feed's rows among interleaved ones."""
+    return interleaved.where(f"source_table = '{feed.name}'")
+
+
+def first_loaded(interleaved: DataFrame) -> DataFrame:
+    """Each id's first-loaded row, once, from a stream in load order. Needs the output mode "update".
+
+    `dropDuplicates` would keep an arbitrary row when a batch spans several loads. This aggregate keeps
+    the earliest, folds copies before the shuffle, and emits it only in the batch that first saw the id.
+    """
+    # On a stream the current timestamp is that of the batch, and is the same if the batch is repeated.
+    return (
+        interleaved.withColumn("batch_time", F.current_timestamp())
+        .groupBy("source_table", "row_id")
+        .agg(
+            F.min_by(F.struct(*interleaved.columns), "loaded_at").alias("earliest"),
+            F.expr("min(batch_time) = max(batch_time) AS is_new"),
+        )
+        .where("is_new")
+        .select("earliest.*")
+    )
+
+
+def replay(job: StreamJob, rows: DataFrame, arrival: str, deliveries: int) -> DataFrame:
+    """Backfill `job` from a table at rest, in the order of its column `arrival`, and return the result.
+
+    A table's files are in no particular order, so its history is cut into `deliveries` equal spans of
+    time. Each lands whole in the job's inbox and is processed before the next. A stopped replay of the
+    same rows resumes where it was.
+    """
+    inbox = Folder(job.spark, f"{job.state.path}/inbox")
+    reader = job.spark.readStream.schema(rows.schema).option("recursiveFileLookup", True)
+    for number, in_span in enumerate(_spans(rows, arrival, deliveries)):
+        if (name := f"delivery-{number}") not in inbox.names():
+            inbox.add(name, rows.where(in_span).write.parquet)
+        job.catch_up(reader.parquet(inbox.path))
+    return job.finish()
+
+
+def _spans(rows: DataFrame, arrival: str, count: int) -> list[Column]:
+    first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
+    if first == last:
+        return [F.lit(True)]
+    moment = F.col(arrival)
+    starts = [wall_clock(first + (last - first) * number / count) for number in range(count)]
+    bounded = [(moment >= start) & (moment < end) for start, end in zip(starts, starts[1:])]
+    return [*bounded, moment >= starts[-1]]
