@@ -3,7 +3,6 @@
 import duckdb
 import pyarrow as pa
 
-from tillbook.sources.raw import source_path
 from tillbook.sources.schemas import LANDING_LINES, MERCHANT_EXTRACTS, RAW_SOURCES
 
 TOLERANCE = 1e-9
@@ -13,7 +12,7 @@ def connect(source_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view of each input table."""
     connection = duckdb.connect()
     for source in (*RAW_SOURCES, MERCHANT_EXTRACTS, LANDING_LINES):
-        connection.execute(f"CREATE VIEW {source.name} AS SELECT * FROM '{source_path(source_dir, source)}'")
+        connection.execute(f"CREATE VIEW {source.name} AS SELECT * FROM '{source_dir}/{source.file_name}'")
     return connection
 
 

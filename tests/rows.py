@@ -9,7 +9,6 @@ from typing import Any
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tillbook.sources.raw import source_path
 from tillbook.sources.schemas import LANDING_LINES, MERCHANT_EXTRACTS, RAW_SOURCES, Source
 
 Row = dict[str, Any]
@@ -120,5 +119,5 @@ def write_tables(folder: Path, tables: Mapping[Source, Sequence[Row]]) -> str:
     """Write every input table to `folder`. Those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
     for source in (*RAW_SOURCES, MERCHANT_EXTRACTS, LANDING_LINES):
-        pq.write_table(arrow_table(source, tables.get(source, [])), source_path(str(folder), source))
+        pq.write_table(arrow_table(source, tables.get(source, [])), folder / source.file_name)
     return str(folder)

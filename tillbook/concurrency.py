@@ -13,9 +13,7 @@ Result = TypeVar("Result")
 MAX_PARALLEL_ACTIONS = 8
 
 
-def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply `action` to every item and return the results in order.
 
     All actions end before the first error is raised, so a retry never races with a leftover write.
@@ -23,8 +21,3 @@ def map_concurrently(
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
-
-
-def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Run actions that take no arguments and return their results in order."""
-    return map_concurrently(spark, lambda action: action(), actions)

@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame
 from tillbook.functions.dates import month_of
 from tillbook.incremental.ledger import LEDGER_SOURCES
 from tillbook.incremental.loads import inspect_loads
-from tillbook.incremental.touched import narrowed_to, touched_transactions
 from tillbook.models.books import Books
-from tillbook.operators.joins import keep_keys, match_keys
+from tillbook.models.publishing import KEYS, REVENUE_MART
+from tillbook.operators.key_filter import KeyFilter
 from tillbook.operators.merge import merge_rows
 from tillbook.sources.raw import RawTables
 from tillbook.sources.schemas import DISPUTES, TRANSACTIONS
 from tillbook.sources.scratch import saved
 from tillbook.sources.warehouse import StoredTable
 
-CELL = ("merchant_id", "period_month")
+CELL = KEYS[REVENUE_MART]
 
 
 def refresh_revenue_mart(table: StoredTable, books: Books, extra_columns: Sequence[str] = ()) -> None:
@@ -27,34 +27,31 @@ def refresh_revenue_mart(table: StoredTable, books: Books, extra_columns: Sequen
     loads = inspect_loads(books.raw, LEDGER_SOURCES, table.notes.get("loads"))
     if not loads.changed:
         return
-    if loads.new_rows is None:
-        cells, fresh = None, books.mart_revenue_monthly
-    else:
-        cells = _cells_ever_fed_by(books.raw, touched_transactions(books.raw, loads.new_rows))
-        # These transactions also feed other cells, but only in part, so those are left out.
-        fresh = match_keys(narrowed_to(books, _transactions_feeding(books, cells)).mart_revenue_monthly, cells)
-    notes = {"loads": loads.fingerprint}
-    merge_rows(table, fresh.selectExpr("*", *extra_columns), CELL, fresh.columns, cells, notes)
+    cells = None
+    if loads.increment:
+        cells = saved(_cells_ever_fed_by(books.raw, loads.increment.touched_transactions().distinct()))
+        books = books.around(_transactions_feeding(books.raw, cells))
+    fresh = books.mart_revenue_monthly
+    merge_rows(table, fresh.selectExpr("*", *extra_columns), CELL, fresh.columns, cells, {"loads": loads.fingerprint})
 
 
 def _cells_ever_fed_by(raw: RawTables, transaction_ids: DataFrame) -> DataFrame:
     """The cells of all versions, so that a corrected transaction also leaves the cell it was in."""
-    own = _own_cells(raw).join(transaction_ids, "transaction_id", "left_semi").distinct()
-    through_disputes = own.drop("period_month").join(_dispute_months(raw), "transaction_id")
-    return saved(own.unionByName(through_disputes).select(*CELL).distinct())
+    own = KeyFilter(transaction_ids).apply(_own_cells(raw)).distinct().join(transaction_ids, "transaction_id")
+    opened = raw[DISPUTES].select("transaction_id", month_of("opened_at").alias("opened_month")).distinct()
+    return (
+        own.join(opened, "transaction_id", "left")
+        .selectExpr("merchant_id", "explode(array(period_month, opened_month)) AS period_month")
+        .where("period_month IS NOT NULL")
+        .distinct()
+    )
 
 
-def _transactions_feeding(books: Books, cells: DataFrame) -> DataFrame:
-    disputed = _dispute_months(books.raw)
-    owners = keep_keys(books.stg_transactions, disputed.select("transaction_id"))
-    through_disputes = owners.select("transaction_id", "merchant_id").join(disputed, "transaction_id")
-    feeding = match_keys(_own_cells(books.raw).unionByName(through_disputes), cells)
-    return saved(feeding.select("transaction_id").distinct())
+def _transactions_feeding(raw: RawTables, cells: DataFrame) -> DataFrame:
+    """The transactions made in one of `cells`, and the disputed ones, which count in other months too."""
+    made_there = KeyFilter(cells).apply(_own_cells(raw))
+    return made_there.select("transaction_id").union(raw[DISPUTES].select("transaction_id"))
 
 
 def _own_cells(raw: RawTables) -> DataFrame:
     return raw[TRANSACTIONS].select("transaction_id", "merchant_id", month_of("created_at").alias("period_month"))
-
-
-def _dispute_months(raw: RawTables) -> DataFrame:
-    return raw[DISPUTES].select("transaction_id", month_of("opened_at").alias("period_month")).distinct()

@@ -7,9 +7,9 @@ from tillbook.concurrency import map_concurrently
 from tillbook.functions.money import total
 from tillbook.ingest.parsing import ACCEPTED, EXPORT_FEEDS, HEADER, judge_lines
 from tillbook.operators.joins import lookup_join
-from tillbook.sources.scratch import saved
 from tillbook.sources.warehouse import Warehouse
 
+JUDGED_TABLE = "ingest_lines"
 QUARANTINE_TABLE = "ingest_quarantine"
 AUDIT_TABLE = "ingest_audit"
 
@@ -21,30 +21,20 @@ _IS_REFUSED = f"verdict NOT IN ('{HEADER}', '{ACCEPTED}')"
 def load_export_files(warehouse: Warehouse, lines: DataFrame, only_feed: str | None = None) -> None:
     """Load those of the whole files in `lines` that the audit table does not list yet.
 
-    A load appends one part of the same name to each table, to the audit table last. A part that the
-    audit table lacks is from a load that stopped half way, and is taken back before the next begins.
+    Lines are parsed once and stored. From there a part of the same name is added to each table, to the
+    audit table last. A load that the audit table lacks has stopped half way, and is completed first.
     """
-    audit = warehouse.table(AUDIT_TABLE)
-    names = [QUARANTINE_TABLE, *(source.name for source in EXPORT_FEEDS.values())]
-    tables = {name: warehouse.table(name) for name in names}
-    for table in tables.values():
-        table.keep_parts(audit.parts)
-
-    judged = judge_lines(lines, only_feed)
-    if audit.exists:
-        loaded = audit.read().select("file_name", "feed")
-        judged = lookup_join(judged, loaded, loaded.columns, "left_anti", spread_by="line_no")
-    # Parsed once for all outputs. Only refused lines still need their text.
-    judged = saved(judged.withColumn("line_text", F.expr(f"if({_IS_REFUSED}, line_text, NULL)")))
-
-    feeds = [only_feed] if only_feed else EXPORT_FEEDS
-    outputs = {EXPORT_FEEDS[feed].name: accepted_rows(judged, feed) for feed in feeds}
-    outputs[QUARANTINE_TABLE] = refused_lines(judged)
-    if audit.exists and all(tables[name].exists for name in outputs) and judged.isEmpty():
-        return
-    part = f"load-{audit.version + 1}"
-    map_concurrently(warehouse.spark, lambda name: tables[name].append(outputs[name], part), outputs)
-    audit.append(file_audit(judged), part)
+    judged, audit = warehouse.append_only(JUDGED_TABLE), warehouse.append_only(AUDIT_TABLE)
+    loads = judged.parts()
+    for load in sorted(set(loads) - set(audit.parts())):
+        _distribute(warehouse, load, judged.read([load]))
+
+    parsed = judge_lines(lines, only_feed).withColumn("line_text", F.expr(f"if({_IS_REFUSED}, line_text, NULL)"))
+    if loads:
+        known_files = audit.read().select("file_name", "feed")
+        parsed = lookup_join(parsed, known_files, known_files.columns, "left_anti", spread_by="line_no")
+    load = f"load-{len(loads) + 1:010d}"
+    _distribute(warehouse, load, judged.append(load, parsed))
 
 
 def accepted_rows(judged: DataFrame, feed: str) -> DataFrame:
@@ -69,3 +59,11 @@ def file_audit(judged: DataFrame) -> DataFrame:
         F.count_if(F.expr(_IS_REFUSED)).alias("refused_lines"),
         total(amount, "bigint", where=accepted).alias("accepted_cents"),
     )
+
+
+def _distribute(warehouse: Warehouse, load: str, judged: DataFrame) -> None:
+    parsed_feeds = (feed for feed, source in EXPORT_FEEDS.items() if source.event_time in judged.columns)
+    outputs = {EXPORT_FEEDS[feed].name: accepted_rows(judged, feed) for feed in parsed_feeds}
+    outputs[QUARANTINE_TABLE] = refused_lines(judged)
+    map_concurrently(warehouse.spark, lambda name: warehouse.append_only(name).append(load, outputs[name]), outputs)
+    warehouse.append_only(AUDIT_TABLE).append(load, file_audit(judged))

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.csv_text import parse_strictly, split_fields
-from tillbook.operators.joins import lookup_join, sized
+from tillbook.operators.joins import lookup_join
+from tillbook.operators.sizing import sized
 from tillbook.sources.schemas import DISPUTES, SETTLEMENTS, TRANSACTIONS, Source
 
 EXPORT_FEEDS = {"transactions": TRANSACTIONS, "settlements": SETTLEMENTS, "disputes": DISPUTES}

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillbook.functions.accounting import is_charge, is_refund, is_sale
-from tillbook.functions.money import AMOUNT, USD, cents_to_amount, cents_to_usd, ratio
+from tillbook.functions.money import AMOUNT, USD, ratio
 
 
 class UnknownName(ValueError):
@@ -18,16 +18,19 @@ class UnknownName(ValueError):
 
 @dataclass(frozen=True)
 class Fact:
-    """A model that measures are summed over, the time that dates its rows, and the entities it reaches."""
+    """Rows that measures are summed over, the time that dates them, and the entities they reach.
 
-    model: str
+    All of `models` hold those rows. The later ones have more columns and take more work to build.
+    """
+
+    models: tuple[str, ...]
     time: str
     entities: tuple[str, ...]
 
 
 # A ledger entry is its transaction with more columns, so one pass serves the measures of both.
-TRANSACTIONS = Fact("entries", "created_at", ("transaction", "merchant"))
-DISPUTES = Fact("disputes_with_entry", "opened_at", ("dispute", "transaction", "merchant"))
+TRANSACTIONS = Fact(("valued_transactions", "earnings", "entries"), "created_at", ("transaction", "merchant"))
+DISPUTES = Fact(("claims",), "opened_at", ("dispute", "transaction", "merchant"))
 
 
 @dataclass(frozen=True)
@@ -37,6 +40,12 @@ class Dimension:
     entity: str
     column: str
     is_time: bool = False
+    grain: str = "day"
+
+    def value(self) -> Column:
+        if not self.is_time:
+            return F.col(self.column)
+        return F.to_date(self.column) if self.grain == "day" else F.trunc(self.column, self.grain)
 
 
 # The time of each metric's own fact. Like any time dimension it takes a grain: `metric_time__month`.
@@ -66,14 +75,21 @@ DIMENSIONS = {
 
 @dataclass(frozen=True)
 class Measure:
-    """A sum over the rows of a fact that satisfy `where`. It is null, not zero, if no row contributes."""
+    """The sum of `column`, or without one the count, over the rows of a fact that satisfy `where`.
+
+    It is null, not zero, if no row contributes.
+    """
 
     description: str
     fact: Fact
-    value: Callable[[], Column]
+    column: str | None
     dtype: str = USD
     where: Callable[[], Column] | None = None
 
+    def total(self) -> Column:
+        value = F.col(self.column) if self.column else F.lit(1)
+        return F.sum(F.when(self.where(), value) if self.where else value)
+
 
 @dataclass(frozen=True)
 class Derived:
@@ -84,32 +100,20 @@ class Derived:
     formula: Callable[..., Column]
 
 
-def _column(name: str) -> Callable[[], Column]:
-    return lambda: F.col(name)
-
-
-def _one() -> Column:
-    return F.lit(1)
-
-
 METRICS: dict[str, Measure | Derived] = {
-    "gross_amount_usd": Measure("Gross amount of all transactions", TRANSACTIONS, _column("gross_amount_usd")),
-    "fee_amount_usd": Measure("Fees on all transactions", TRANSACTIONS, _column("fee_amount_usd")),
-    "net_amount_usd": Measure("Gross less fees, where the fee is known", TRANSACTIONS, _column("net_amount_usd")),
-    "transaction_count": Measure("Transactions of any kind", TRANSACTIONS, _one, "bigint"),
-    "gmv": Measure("Charges that went through", TRANSACTIONS, _column("gross_amount_usd"), where=is_sale),
-    "refunds_usd": Measure("Money given back, negative", TRANSACTIONS, _column("gross_amount_usd"), where=is_refund),
-    "processor_cost_usd": Measure("Fees paid on GMV", TRANSACTIONS, _column("fee_amount_usd"), where=is_sale),
-    "charge_count": Measure("Attempts to charge, failed ones too", TRANSACTIONS, _one, "bigint", is_charge),
-    "bad_debt_writeoff_usd": Measure("Disputes lost after payout", TRANSACTIONS, _column("bad_debt_writeoff_usd")),
-    "fx_gain_loss_usd": Measure("USD settled above USD booked", TRANSACTIONS, _column("fx_gain_loss_usd"), AMOUNT),
-    "dispute_count": Measure("Disputes opened", DISPUTES, _one, "bigint"),
-    "dispute_amount": Measure(
-        "Claims at face value, whatever their currency", DISPUTES, lambda: cents_to_amount("amount_cents"), AMOUNT
-    ),
-    "dispute_amount_usd": Measure(
-        "Claims at the rate of their transaction", DISPUTES, lambda: cents_to_usd("amount_cents")
-    ),
+    "gross_amount_usd": Measure("Gross amount of all transactions", TRANSACTIONS, "gross_amount_usd"),
+    "fee_amount_usd": Measure("Fees on all transactions", TRANSACTIONS, "fee_amount_usd"),
+    "net_amount_usd": Measure("Gross less fees, where the fee is known", TRANSACTIONS, "net_amount_usd"),
+    "transaction_count": Measure("Transactions of any kind", TRANSACTIONS, None, "bigint"),
+    "gmv": Measure("Charges that went through", TRANSACTIONS, "gross_amount_usd", where=is_sale),
+    "refunds_usd": Measure("Money given back, negative", TRANSACTIONS, "gross_amount_usd", where=is_refund),
+    "processor_cost_usd": Measure("Fees paid on GMV", TRANSACTIONS, "fee_amount_usd", where=is_sale),
+    "charge_count": Measure("Attempts to charge, failed ones too", TRANSACTIONS, None, "bigint", is_charge),
+    "bad_debt_writeoff_usd": Measure("Disputes lost after payout", TRANSACTIONS, "bad_debt_writeoff_usd"),
+    "fx_gain_loss_usd": Measure("USD settled above USD booked", TRANSACTIONS, "fx_gain_loss_usd", AMOUNT),
+    "dispute_count": Measure("Disputes opened", DISPUTES, None, "bigint"),
+    "dispute_amount": Measure("Claims at face value, whatever their currency", DISPUTES, "dispute_amount", AMOUNT),
+    "dispute_amount_usd": Measure("Claims at the rate of their transaction", DISPUTES, "dispute_amount_usd"),
     "net_revenue": Derived(
         "GMV less refunds and bad debt; null without GMV",
         ("gmv", "refunds_usd", "bad_debt_writeoff_usd"),
@@ -138,8 +142,8 @@ def find_metric(name: str) -> Measure | Derived:
     return METRICS[name]
 
 
-def find_dimension(name: str, fact: Fact) -> tuple[str, Column]:
-    """The entity that holds a dimension, and its value at the grain that the name ends in."""
+def find_dimension(name: str, fact: Fact) -> Dimension:
+    """A dimension as a fact reaches it, at the grain that the name ends in."""
     stem, _, grain = name.rpartition("__")
     if grain not in GRAINS:
         stem, grain = name, None
@@ -149,7 +153,4 @@ def find_dimension(name: str, fact: Fact) -> tuple[str, Column]:
         raise UnknownName(f"Unknown dimension {name!r}. Known: {', '.join(known)}")
     if dimension.entity not in fact.entities:
         raise UnknownName(f"{name!r} does not apply to metrics of a {fact.entities[0]}")
-    if not dimension.is_time:
-        return dimension.entity, F.col(dimension.column)
-    day = F.to_date(dimension.column)
-    return dimension.entity, day if grain in (None, "day") else F.trunc(day, grain)
+    return replace(dimension, grain=grain) if grain else dimension

@@ -45,7 +45,7 @@ def query_metrics(
         filters.append((METRIC_TIME, lambda day: day <= end))
 
     used = {*group_by, *(name for name, _ in filters)}
-    of_merchant = {name for name in used if find_dimension(name, facts[0])[0] == "merchant"}
+    of_merchant = {name for name in used if find_dimension(name, facts[0]).entity == "merchant"}
     fact_keys = [name for name in group_by if name not in of_merchant]
     if of_merchant and "merchant" not in fact_keys:
         fact_keys.append("merchant")
@@ -76,22 +76,20 @@ def _value(name: str) -> Column:
 def _sum_fact(
     books: Books, fact: Fact, measures: Mapping[str, Measure], keys: Sequence[str], filters: Filters
 ) -> DataFrame:
-    groups = [find_dimension(name, fact)[1].alias(name) for name in keys]
-    rows = books.model(fact.model)
+    own = {name: measure for name, measure in measures.items() if measure.fact == fact}
+    dimensions = {name: find_dimension(name, fact) for name in (*keys, *(name for name, _ in filters))}
+    needed = {item.column for item in (*own.values(), *dimensions.values()) if item.column}
+    rows = next(model for model in map(books.model, fact.models) if needed <= set(model.columns))
     for name, wanted in filters:
-        rows = rows.where(_condition(find_dimension(name, fact)[1], wanted))
-    sums = [
-        F.sum(F.when(measure.where(), measure.value()) if measure.where else measure.value()).alias(name)
-        for name, measure in measures.items()
-        if measure.fact == fact
-    ]
-    return rows.groupBy(*groups).agg(*sums)
+        rows = rows.where(_condition(dimensions[name].value(), wanted))
+    groups = (dimensions[name].value().alias(name) for name in keys)
+    return rows.groupBy(*groups).agg(*(measure.total().alias(name) for name, measure in own.items()))
 
 
 def _with_merchant(
     sums: DataFrame, merchants: DataFrame, fact: Fact, dimensions: Collection[str], filters: Filters
 ) -> DataFrame:
-    attributes = (find_dimension(name, fact)[1].alias(name) for name in sorted(dimensions))
+    attributes = (find_dimension(name, fact).value().alias(name) for name in sorted(dimensions))
     sums = sums.join(merchants.select(F.col("merchant_id").alias("merchant"), *attributes), "merchant", "left")
     for name, wanted in filters:
         if name in dimensions:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
-from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook import policy
 from tillbook.models import dimensions, disputes, ledger, marts, staging, transactions
 from tillbook.models.merchant_history import merchant_history
-from tillbook.sources.raw import RawTables
+from tillbook.operators.key_filter import KeyFilter, few_enough_to_filter
+from tillbook.sources.raw import RawTables, has_source
+from tillbook.sources.run_log import RunLog
 from tillbook.sources.schemas import (
     DISPUTES,
     FX_RATES,
@@ -21,42 +22,81 @@ from tillbook.sources.schemas import (
     PROCESSORS,
     SETTLEMENTS,
     TRANSACTIONS,
+    Source,
 )
+from tillbook.sources.scratch import saved
+from tillbook.sources.warehouse import Warehouse
+
+# Models that have the rows of `entries` and some of its columns.
+_PARTS_OF_ENTRIES = ("transactions", "valued_transactions", "matched_transactions", "earnings")
+# Models in which single transactions can no longer be told apart.
+_SUMMARIES = ("monthly_net_revenue", "mart_revenue_monthly", "mart_merchant_metrics")
 
 
 class Books:
     """Every model over one set of raw tables, each a lazy DataFrame built on first use.
 
-    `using` swaps in a stored, cached or narrowed copy of any model, and everything downstream then
-    builds on that copy. Spark prunes the columns and lookups that a reader of a wide model leaves unused.
+    `using` swaps in a stored or cached copy of any model, and everything downstream then builds on
+    that copy. Spark prunes the columns and lookups that a reader of a wide model leaves unused.
     """
 
-    def __init__(
-        self,
-        raw: RawTables,
-        assumed_cac_usd: int = policy.ASSUMED_CAC_USD,
-        calendar: tuple[date, date] = (policy.CALENDAR_START, policy.CALENDAR_END),
-    ):
+    def __init__(self, raw: RawTables, settings: policy.Settings = policy.Settings()):
         self.raw = raw
-        self.assumed_cac_usd = assumed_cac_usd
-        self.calendar = calendar
+        self.settings = settings
         self._given: dict[str, DataFrame] = {}
 
     @classmethod
-    def read(cls, spark: SparkSession, source_dir: str) -> Books:
-        return cls(RawTables.read(spark, source_dir))
+    def read(cls, spark: SparkSession, folder: str) -> Books:
+        """Books over a folder of raw tables or, failing that, over what a daily close stored there."""
+        books = cls(RawTables.read(spark, folder))
+        if has_source(spark, folder, TRANSACTIONS):
+            return books
+        warehouse = Warehouse(spark, folder)
+        versions = RunLog(warehouse).table_versions()
+        return books.using(**{name: warehouse.table(name, version=number).read() for name, number in versions.items()})
 
     def model(self, name: str) -> DataFrame:
         """A model by its name."""
         return getattr(self, self._known(name))
 
     def using(self, **models: DataFrame) -> Books:
-        """These books with the named models replaced."""
-        books = Books(self.raw, self.assumed_cac_usd, self.calendar)
-        books._given = self._given | models
-        for name, rows in books._given.items():
-            setattr(books, self._known(name), rows)
-        return books
+        """These books with the named models replaced. Given `entries`, no transaction is joined again."""
+        books = self._rebuilt(self.raw, self._given | models)
+        if "entries" not in models:
+            return books
+        return books.using(**{name: books.entries.selectExpr(books.model(name).columns) for name in _PARTS_OF_ENTRIES})
+
+    def around(self, transaction_ids: DataFrame) -> Books:
+        """Books that hold the given transactions and, as far as a filter at the scan can tell, no others.
+
+        Every transaction that remains has all of its legs and disputes, so its entry is right.
+        """
+        ids = transaction_ids.where("transaction_id IS NOT NULL").select("transaction_id")
+        if not few_enough_to_filter(ids):
+            ids = saved(ids.distinct())
+            if not few_enough_to_filter(ids):
+                return self
+        wanted = KeyFilter(ids)
+
+        def narrowed(source: Source) -> DataFrame:
+            rows = self.raw[source]
+            if source in (SETTLEMENTS, DISPUTES):
+                # Picked by their own id, so that a later version naming another transaction still wins.
+                return KeyFilter(wanted.apply(rows).select(*source.key)).apply(rows)
+            return wanted.apply(rows) if source is TRANSACTIONS else rows
+
+        given = {
+            name: wanted.apply(rows) if "transaction_id" in rows.columns else rows
+            for name, rows in self._given.items()
+            if name not in _SUMMARIES
+        }
+        return self._rebuilt(RawTables(narrowed), given)
+
+    @cached_property
+    def disputed(self) -> Books:
+        """The books around the disputed transactions, which are a small share of all."""
+        filed = self._given["stg_disputes"] if "stg_disputes" in self._given else self.raw[DISPUTES]
+        return self.around(filed).using(stg_disputes=self.stg_disputes)
 
     @contextmanager
     def caching(self, *names: str) -> Iterator[Books]:
@@ -69,6 +109,13 @@ class Books:
                 books = books.using(**{name: rows})
             yield books
 
+    def _rebuilt(self, raw: RawTables, given: dict[str, DataFrame]) -> Books:
+        books = Books(raw, self.settings)
+        books._given = given
+        for name, rows in given.items():
+            setattr(books, self._known(name), rows)
+        return books
+
     @classmethod
     def _known(cls, name: str) -> str:
         if not isinstance(vars(cls).get(name), cached_property):
@@ -123,6 +170,10 @@ class Books:
     def entries(self) -> DataFrame:
         return ledger.post_entries(self.matched_transactions, self.dispute_standing)
 
+    @cached_property
+    def earnings(self) -> DataFrame:
+        return ledger.post_write_offs(self.valued_transactions, self.disputed.valued_legs, self.dispute_standing)
+
     @cached_property
     def valued_legs(self) -> DataFrame:
         return transactions.value_legs(self.stg_settlements, self.stg_fx_rates)
@@ -132,14 +183,12 @@ class Books:
         return disputes.dispute_standing(self.stg_disputes)
 
     @cached_property
-    def disputes_with_entry(self) -> DataFrame:
-        return disputes.with_transaction(self.stg_disputes, self.entries)
+    def claims(self) -> DataFrame:
+        return disputes.value_claims(self.stg_disputes, self.disputed.entries)
 
     @cached_property
     def monthly_net_revenue(self) -> DataFrame:
-        if "mart_revenue_monthly" in self._given:
-            return self.mart_revenue_monthly
-        return marts.monthly_net_revenue(self.entries)
+        return marts.monthly_net_revenue(self.earnings)
 
     # Published tables
 
@@ -157,7 +206,8 @@ class Books:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        return dimensions.calendar(self.stg_processors.sparkSession, *self.calendar)
+        spark = self.stg_processors.sparkSession
+        return dimensions.calendar(spark, self.settings.calendar_start, self.settings.calendar_end)
 
     @cached_property
     def fct_transactions(self) -> DataFrame:
@@ -165,7 +215,7 @@ class Books:
 
     @cached_property
     def fct_disputes(self) -> DataFrame:
-        return disputes.dispute_facts(self.stg_disputes, self.matched_transactions)
+        return disputes.dispute_facts(self.claims)
 
     @cached_property
     def fct_ledger_entries(self) -> DataFrame:
@@ -177,4 +227,4 @@ class Books:
 
     @cached_property
     def mart_merchant_metrics(self) -> DataFrame:
-        return marts.merchant_lifetime(self.dim_merchant, self.monthly_net_revenue, self.assumed_cac_usd)
+        return marts.merchant_lifetime(self.dim_merchant, self.monthly_net_revenue, self.settings.assumed_cac_usd)

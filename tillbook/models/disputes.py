@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import calendar_days
-from tillbook.functions.money import cents_to_amount
-from tillbook.operators.joins import keep_keys, lookup_join
+from tillbook.functions.money import cents_to_amount, cents_to_usd
+from tillbook.operators.joins import lookup_join
+from tillbook.operators.sizing import fits_broadcast
 
 
 def dispute_standing(disputes: DataFrame) -> DataFrame:
@@ -33,24 +34,30 @@ def dispute_standing(disputes: DataFrame) -> DataFrame:
 
 
 def with_transaction(disputes: DataFrame, transactions: DataFrame) -> DataFrame:
-    """Every dispute that has a transaction, with that transaction's columns.
+    """Every dispute that has a transaction, with that transaction's columns."""
+    if not fits_broadcast(disputes):
+        # This join keeps the transactions' partitioning, and leaves few of them for the salted one to shuffle.
+        transactions = transactions.join(disputes.select("transaction_id").distinct(), "transaction_id", "left_semi")
+    return lookup_join(disputes, transactions, ["transaction_id"], "inner", spread_by="dispute_id")
 
-    Few transactions are disputed, so they are picked out first, and only those are joined row by row.
-    """
-    disputed = keep_keys(transactions, disputes.select("transaction_id"))
-    return lookup_join(disputes, disputed, ["transaction_id"], "inner", spread_by="dispute_id")
+
+def value_claims(disputes: DataFrame, entries: DataFrame) -> DataFrame:
+    """Disputes with their transaction's entry, and the amount claimed at face value and at that entry's rate."""
+    return with_transaction(disputes, entries).withColumns(
+        {"dispute_amount": cents_to_amount("amount_cents"), "dispute_amount_usd": cents_to_usd("amount_cents")}
+    )
 
 
-def dispute_facts(disputes: DataFrame, matched: DataFrame) -> DataFrame:
+def dispute_facts(claims: DataFrame) -> DataFrame:
     """The dispute fact table. The amount stays in the currency of the transaction."""
-    return with_transaction(disputes, matched).select(
+    return claims.select(
         "dispute_id",
         "transaction_id",
         "merchant_id",
         "processor_id",
         "reason",
         F.col("status").alias("dispute_status"),
-        cents_to_amount("amount_cents").alias("dispute_amount"),
+        "dispute_amount",
         "opened_at",
         "resolved_at",
         calendar_days("opened_at", "resolved_at").alias("days_to_resolve"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import each_day
-from tillbook.operators.joins import broadcast_if_small
+from tillbook.operators.sizing import broadcast_if_small
 
 
 def with_quotes(rows: DataFrame, rates: DataFrame, currency: str, moment: str) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillbook.functions.accounting import bad_debt_writeoff, fx_gain_loss, revenue_category
+from tillbook.models.transactions import match_legs
 
 LEDGER_COLUMNS = (
     "transaction_id",
@@ -35,6 +36,15 @@ def post_entries(matched: DataFrame, standing: DataFrame) -> DataFrame:
     )
 
 
+def post_write_offs(valued_transactions: DataFrame, disputed_legs: DataFrame, standing: DataFrame) -> DataFrame:
+    """Add dispute standing and write-off only, which is all that net revenue needs.
+
+    Nothing is written off without a dispute, so the legs of all other transactions may be left out.
+    """
+    entries = post_entries(match_legs(valued_transactions, disputed_legs), standing)
+    return entries.selectExpr(*dict.fromkeys(valued_transactions.columns + standing.columns), "bad_debt_writeoff_usd")
+
+
 def ledger_view(entries: DataFrame, extra_columns: Sequence[str] = ()) -> DataFrame:
     """Entries under the ledger's own column names, followed by any `extra_columns`."""
     named = entries.selectExpr(

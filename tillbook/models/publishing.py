@@ -1,15 +1,15 @@
 """How models are laid out in a warehouse, and writing them there."""
 
-from dataclasses import dataclass
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from tillbook.models.books import Books
-from tillbook.operators.keys import require_key
+from tillbook.operators.keys import Key
 from tillbook.sources.schemas import DISPUTES, FX_RATES, MERCHANTS, PROCESSORS, SETTLEMENTS, TRANSACTIONS
 from tillbook.sources.warehouse import Notes, StoredTable, Warehouse
 
+LEDGER = "fct_ledger_entries"
+REVENUE_MART = "mart_revenue_monthly"
+
 STAGING_MODELS = {
     TRANSACTIONS: "stg_transactions",
     SETTLEMENTS: "stg_settlements",
@@ -19,35 +19,25 @@ STAGING_MODELS = {
     MERCHANTS: "stg_merchants",
 }
 
-
-@dataclass(frozen=True)
-class Layout:
-    """The key that is checked before a table is published, and the column that splits it by month."""
-
-    key: tuple[str, ...] = ()
-    nullable: tuple[str, ...] = ()
-    month_column: str | None = None
-
-
-LAYOUTS = {
-    "fct_transactions": Layout(key=("transaction_id",)),
-    "fct_disputes": Layout(key=("dispute_id",)),
-    "fct_ledger_entries": Layout(key=("transaction_id",), month_column="transaction_at"),
-    "mart_revenue_monthly": Layout(
-        key=("merchant_id", "period_month"), nullable=("merchant_id",), month_column="period_month"
-    ),
+# Checked before a table is published.
+KEYS = {
+    "fct_transactions": Key(("transaction_id",)),
+    "fct_disputes": Key(("dispute_id",)),
+    LEDGER: Key(("transaction_id",)),
+    REVENUE_MART: Key(("merchant_id", "period_month"), nullable=("merchant_id",)),
 }
 
+# The tables that are merged into are split by the month of this column.
+MONTH_COLUMNS = {LEDGER: "transaction_at", REVENUE_MART: "period_month"}
+
 
 def model_table(warehouse: Warehouse, name: str) -> StoredTable:
     """The stored table of a model."""
-    return warehouse.table(name, LAYOUTS.get(name, Layout()).month_column)
+    return warehouse.table(name, MONTH_COLUMNS.get(name))
 
 
 def publish(warehouse: Warehouse, books: Books, name: str, notes: Notes | None = None) -> DataFrame:
     """Replace a model's table and return it as stored. Rows that break its key never become visible."""
-    layout = LAYOUTS.get(name)
-    audit = partial(require_key, key=layout.key, nullable=layout.nullable) if layout else None
     table = model_table(warehouse, name)
-    table.replace(books.model(name), notes, audit)
+    table.replace(books.model(name), notes, KEYS[name].require if name in KEYS else None)
     return table.read()

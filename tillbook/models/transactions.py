@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import USD, cents_to_amount, cents_to_usd
 from tillbook.models.fx import with_booking_rate
-from tillbook.operators.joins import broadcast_if_small
+from tillbook.operators.sizing import broadcast_if_small
 
 
 def listed_transactions(staged: DataFrame, processors: DataFrame) -> DataFrame:

@@ -7,60 +7,16 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.sources.scratch import saved
-
-# Rates and processors do not grow with the business; this is hundreds of times their size.
-LOOKUP_TABLE_LIMIT_BYTES = 16 << 20
+from tillbook.operators.sizing import fits_broadcast
 
 # A key with more rows than this is joined in slices of about this many rows.
-ROWS_PER_SLICE = 50_000
+ROWS_PER_SLICE = 20_000
 MAX_SLICES_PER_KEY = 65_536
 # Only this many of the largest keys are sliced, which bounds their broadcast. Each of the others
 # holds under 1/MAX_HOT_KEYS of the rows and is joined whole.
 MAX_HOT_KEYS = 10_000
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, which starts from the sizes of the files read."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` is within the session's own limit for broadcast joins."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
-
-
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a lookup table for broadcast if its size allows; otherwise it is shuffled like any other."""
-    return F.broadcast(table) if estimated_bytes(table) <= LOOKUP_TABLE_LIMIT_BYTES else table
-
-
-def sized(rows: DataFrame) -> DataFrame:
-    """`rows` with a size that a join can go by.
-
-    Spark estimates a filtered table at the size of the whole. Saving the rows shows their real size,
-    so they are broadcast when they turn out to be few and shuffled when they do not.
-    """
-    return rows if fits_broadcast(rows) else saved(rows)
-
-
-def keep_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows whose values in the columns of `keys` occur there.
-
-    Few keys make a semi join, which Spark pushes down to the scan. Many keys make an inner join,
-    which stays above any de-duplication in `rows`, so copies still collapse before they are shuffled.
-    """
-    if fits_broadcast(keys):
-        return rows.join(F.broadcast(keys), keys.columns, "left_semi").select(rows.columns)
-    return rows.join(keys.distinct(), keys.columns).select(rows.columns)
-
-
-def match_keys(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
-    """A semi or anti join on all columns of `keys` in which null matches null."""
-    renamed = {name: f"_key_{name}" for name in keys.columns}
-    same = [F.expr(f"{name} <=> {other}") for name, other in renamed.items()]
-    return rows.join(keys.withColumnsRenamed(renamed), same, how)
+# Key sizes are gauged on one row in this many. They only decide where rows go; every row is joined.
+GAUGE_EVERY = 101
 
 
 def lookup_join(
@@ -79,7 +35,7 @@ def lookup_join(
     are repeated for each slice. Adaptive execution cannot do this when a side was just aggregated.
     """
     key = list(key)
-    if not (fits_broadcast(table) or fits_broadcast(rows)):
+    if not (fits_broadcast(rows) or fits_broadcast(table)):
         rows, table = _salt_hot_keys(rows, table, key, spread_by)
         key.append("_slice")
     renamed = {name: f"_table_{name}" for name in key}
@@ -89,29 +45,6 @@ def lookup_join(
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop("_slice", *renamed.values())
 
 
-def _salt_hot_keys(
-    rows: DataFrame, table: DataFrame, key: list[str], spread_by: str
-) -> tuple[DataFrame, DataFrame]:
-    hot_keys = F.broadcast(
-        rows.groupBy(key)
-        .count()
-        .where(f"count > {ROWS_PER_SLICE}")
-        .orderBy(F.desc("count"), *key)
-        .limit(MAX_HOT_KEYS)
-        .selectExpr(*key, f"least(ceil(count / {ROWS_PER_SLICE}), {MAX_SLICES_PER_KEY}) AS _slices")
-    )
-    slices = F.expr("coalesce(_slices, 1)")
-    scatter = F.xxhash64(spread_by)
-    # A null key matches nothing, so its rows may go anywhere.
-    can_match = reduce(and_, (F.isnotnull(name) for name in key))
-    row_slice = F.when(can_match, F.pmod(scatter, slices)).otherwise(scatter)
-    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-    return (
-        rows.join(hot_keys, key, "left").select(*rows.columns, row_slice.alias("_slice")),
-        table.join(hot_keys, key, "left").select(*table.columns, every_slice.alias("_slice")),
-    )
-
-
 def with_events(parents: DataFrame, events: DataFrame, key: str) -> DataFrame:
     """Each parent once with a null `event`, and once more for each of its `events`, as a struct.
 
@@ -130,3 +63,25 @@ def with_events(parents: DataFrame, events: DataFrame, key: str) -> DataFrame:
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Stack frames by column name, with nulls where one lacks a column."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def _salt_hot_keys(rows: DataFrame, table: DataFrame, key: list[str], spread_by: str) -> tuple[DataFrame, DataFrame]:
+    hot_keys = F.broadcast(
+        rows.where(f"pmod(hash({spread_by}), {GAUGE_EVERY}) = 0")
+        .groupBy(key)
+        .agg(F.expr(f"count(*) * {GAUGE_EVERY} AS count"))
+        .where(f"count > {ROWS_PER_SLICE}")
+        .orderBy(F.desc("count"), *key)
+        .limit(MAX_HOT_KEYS)
+        .selectExpr(*key, f"least(ceil(count / {ROWS_PER_SLICE}), {MAX_SLICES_PER_KEY}) AS _slices")
+    )
+    slices = F.expr("coalesce(_slices, 1)")
+    scatter = F.xxhash64(spread_by)
+    # A null key matches nothing, so its rows may go anywhere.
+    can_match = reduce(and_, (F.isnotnull(name) for name in key))
+    row_slice = F.when(can_match, F.pmod(scatter, slices)).otherwise(scatter)
+    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
+    return (
+        rows.join(hot_keys, key, "left").select(*rows.columns, row_slice.alias("_slice")),
+        table.join(hot_keys, key, "left").select(*table.columns, every_slice.alias("_slice")),
+    )

@@ -1,16 +1,31 @@
-"""Guarding the grain of a table."""
+"""The columns that identify a row of a table."""
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 class KeyViolation(ValueError):
     """The columns that should identify a row do not."""
 
 
-def require_key(rows: DataFrame, key: Sequence[str], nullable: Sequence[str] = ()) -> None:
-    """Raise KeyViolation if a key occurs twice, or is null outside the `nullable` columns."""
-    faults = ["count > 1", *(f"{name} IS NULL" for name in key if name not in nullable)]
-    if example := rows.groupBy(*key).count().where(" OR ".join(faults)).first():
-        raise KeyViolation(f"({', '.join(key)}) does not identify a row, for example {example.asDict()}")
+@dataclass(frozen=True)
+class Key:
+    """A key. In its `nullable` columns, null is a value like any other."""
+
+    columns: tuple[str, ...]
+    nullable: tuple[str, ...] = ()
+
+    def require(self, rows: DataFrame) -> None:
+        """Raise KeyViolation if a key occurs twice, or is null where it may not be."""
+        faults = ["count > 1", *(f"{name} IS NULL" for name in self.columns if name not in self.nullable)]
+        if worst := rows.groupBy(*self.columns).count().where(" OR ".join(faults)).orderBy(F.desc("count")).first():
+            raise KeyViolation(f"({', '.join(self.columns)}) does not identify a row, for example {worst.asDict()}")
+
+    def join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+        """Join two tables that both have this key. The key's columns in the result are those of `left`."""
+        renamed = {name: f"_right_{name}" for name in self.columns}
+        # Plain equality wherever it will do, since only that can reuse an existing partitioning.
+        same = (f"{name} {'<=>' if name in self.nullable else '='} {other}" for name, other in renamed.items())
+        return left.join(right.withColumnsRenamed(renamed), F.expr(" AND ".join(same)), how).drop(*renamed.values())

@@ -1,4 +1,9 @@
-"""Choosing the current version of each key from an append-only feed."""
+"""Choosing one version of each key from an append-only feed.
+
+Spark plans a filter on the first rank as a group limit on both sides of the shuffle, so a key with any
+number of copies leaves each map task as one row. The result is partitioned and sorted by the key, and
+a join on the key needs no further shuffle.
+"""
 
 from collections.abc import Sequence
 
@@ -6,11 +11,15 @@ from pyspark.sql import DataFrame
 
 
 def latest_rows(rows: DataFrame, key: Sequence[str], by: str = "loaded_at") -> DataFrame:
-    """Each key's row with the greatest `by`, taken whole. Rows that tie must be copies.
+    """Each key's row with the greatest `by`, taken whole. Rows that tie must be copies."""
+    return _first_in_order(rows, key, f"{by} DESC")
+
+
+def earliest_rows(rows: DataFrame, key: Sequence[str], by: str = "loaded_at") -> DataFrame:
+    """Each key's row with the least `by`, taken whole. Rows that tie must be copies."""
+    return _first_in_order(rows, key, by)
+
 
-    Spark plans a filter on the first rank as a group limit on both sides of the shuffle, so a key
-    with any number of copies leaves each map task as one row. The result is partitioned and sorted
-    by the key, and a join on the key needs no further shuffle.
-    """
-    rank = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {by} DESC) AS _rank"
+def _first_in_order(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    rank = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order}) AS _rank"
     return rows.selectExpr("*", rank).where("_rank = 1").drop("_rank")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.models.books import Books
 from tillbook.quality import reconciliation, suite
-from tillbook.quality.checks import count_failures, list_violations
+from tillbook.quality.checks import list_violations
 from tillbook.quality.freshness import feed_freshness, stale_feeds
 from tillbook.quality.rate_gaps import rate_gaps
 from tillbook.sources.raw import RawTables
@@ -19,9 +19,8 @@ def data_test_suite(
 ) -> DataFrame:
     """Run every data test and store the results. Failures are logged, or raised at the end if `strict`."""
     table = Warehouse(spark, output_dir).table(suite.RESULTS_TABLE)
-    shared = ("stg_transactions", "stg_settlements", "stg_disputes", "stg_fx_rates", "mart_revenue_monthly")
-    with Books.read(spark, source_dir).caching(*shared) as books:
-        table.replace(count_failures(books, suite.ALL_CHECKS))
+    with Books.read(spark, source_dir).caching("stg_transactions", "stg_settlements") as books:
+        suite.run_suite(table, books)
     suite.report_failures("Data tests", suite.failed_checks(table.read()), strict)
     return table.read()
 
@@ -39,8 +38,7 @@ def value_violations(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def oversized_disputes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Disputes that claim more than their transaction was worth, at face value or in USD."""
-    books = Books.read(spark, source_dir)
-    return reconciliation.oversized_disputes(books.stg_disputes, books.valued_transactions)
+    return reconciliation.oversized_disputes(Books.read(spark, source_dir).claims)
 
 
 def ledger_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:

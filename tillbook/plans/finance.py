@@ -4,10 +4,16 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillbook.functions.dates import wall_clock
+from tillbook.incremental.touched import Increment, rate_users
 from tillbook.models.books import Books
+from tillbook.operators.key_filter import KeyFilter
 from tillbook.reports import cash, closing, currency
-from tillbook.sources.schemas import FX_RATES
+from tillbook.sources.raw import RawTables
+from tillbook.sources.schemas import FEEDS, FX_RATES, TRANSACTIONS
+from tillbook.sources.scratch import saved
 
 
 def ledger_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -17,12 +23,12 @@ def ledger_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def bad_debt_by_close_month(spark: SparkSession, source_dir: str, *, lag_days: Sequence[int] = (0, 15)) -> DataFrame:
     """Write-offs by the close that recognises them, under each lag between loss and recognition."""
-    return closing.writeoffs_by_close_month(Books.read(spark, source_dir).entries, lag_days)
+    return closing.writeoffs_by_close_month(Books.read(spark, source_dir).disputed.entries, lag_days)
 
 
 def bad_debt_allowance(spark: SparkSession, source_dir: str, *, as_of: date = date(2026, 12, 31)) -> DataFrame:
     """The write-offs to be expected in the end on each month's transactions, by the chain-ladder method."""
-    return closing.chain_ladder(Books.read(spark, source_dir).entries, as_of)
+    return closing.chain_ladder(Books.read(spark, source_dir).earnings, as_of)
 
 
 def gmv_to_ledger_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -37,9 +43,14 @@ def revenue_movement(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ledger_restatements(spark: SparkSession, source_dir: str, *, close: date = date(2026, 10, 1)) -> DataFrame:
     """Entries of the period before `close` that later loads added, removed or changed."""
-    books = Books.read(spark, source_dir)
-    at_close = Books(books.raw.loaded_before(close))
-    return closing.restatements(at_close.fct_ledger_entries, books.fct_ledger_entries, close)
+    raw = RawTables.read(spark, source_dir)
+    at_close, since = raw.loaded_before(close), raw.loaded_since(close)
+    # Only a transaction that was once dated in the period, and was touched afterwards, can differ.
+    touched = KeyFilter(Increment(at_close, {feed: since[feed] for feed in FEEDS}).touched_transactions())
+    in_period = raw[TRANSACTIONS].where(F.col("created_at") < wall_clock(close))
+    suspects = saved(touched.apply(in_period.select("transaction_id")))
+    old, new = (Books(tables).around(suspects).fct_ledger_entries for tables in (at_close, raw))
+    return closing.restatements(old, new, close)
 
 
 def audit_sample(spark: SparkSession, source_dir: str, *, size: int = 25, salt: str = "audit:") -> DataFrame:
@@ -55,7 +66,9 @@ def fx_gain_loss_by_corridor(spark: SparkSession, source_dir: str) -> DataFrame:
 def fx_correction_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The entries that corrected rates revalue, at the rates first loaded and at the current ones."""
     books = Books.read(spark, source_dir)
-    return currency.revalued_by_corrections(books.transactions, books.stg_settlements, books.raw[FX_RATES])
+    rates = currency.first_and_current_rates(books.raw[FX_RATES])
+    revalued = books.around(rate_users(books.raw, rates.where("old_rate IS DISTINCT FROM new_rate")))
+    return currency.revalued_by_corrections(revalued.transactions, revalued.stg_settlements, rates)
 
 
 def fx_last_known_rate(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -37,10 +37,10 @@ def ingest_quarantine(spark: SparkSession, source_dir: str, output_dir: str | No
     """Load the files of all feeds and return every refused line with its reason, to raise with its sender."""
     warehouse = Warehouse(spark, output_dir)
     load_export_files(warehouse, read_source(spark, source_dir, LANDING_LINES))
-    return warehouse.table(QUARANTINE_TABLE).read()
+    return warehouse.append_only(QUARANTINE_TABLE).read()
 
 
 def _ingest(spark: SparkSession, source_dir: str, output_dir: str | None, feed: str) -> DataFrame:
     warehouse = Warehouse(spark, output_dir)
     load_export_files(warehouse, read_source(spark, source_dir, LANDING_LINES), feed)
-    return warehouse.table(EXPORT_FEEDS[feed].name).read()
+    return warehouse.append_only(EXPORT_FEEDS[feed].name).read()

@@ -46,7 +46,7 @@ def ledger_status_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
 def losses_by_merchant_status(spark: SparkSession, source_dir: str) -> DataFrame:
     """Chargebacks and bad debt by the merchant's status at the time and its status today."""
     books = Books.read(spark, source_dir)
-    return merchants.losses_by_status(books.entries, books.merchant_snapshot, books.dim_merchant)
+    return merchants.losses_by_status(books.earnings, books.merchant_snapshot, books.dim_merchant)
 
 
 def merchant_status_spells(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,13 +17,12 @@ def dispute_rate_by_processor(spark: SparkSession, source_dir: str) -> DataFrame
 def dispute_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Win rate and median days to a decision, per reason and processor."""
     books = Books.read(spark, source_dir)
-    return chargebacks.outcomes_by_reason(books.stg_disputes, books.transactions)
+    return chargebacks.outcomes_by_reason(books.stg_disputes, books.disputed.transactions)
 
 
 def open_dispute_exposure(spark: SparkSession, source_dir: str, *, as_of: date = date(2026, 12, 31)) -> DataFrame:
     """The money in open disputes at the end of each day, and the part of it that would become bad debt."""
-    books = Books.read(spark, source_dir)
-    return chargebacks.daily_exposure(books.stg_disputes, books.matched_transactions, as_of)
+    return chargebacks.daily_exposure(Books.read(spark, source_dir).claims, as_of)
 
 
 def chargeback_rate_trailing(spark: SparkSession, source_dir: str, *, days: int = 30) -> DataFrame:

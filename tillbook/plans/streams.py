@@ -1,76 +1,65 @@
-"""Jobs that backfill a streaming job by replaying the input tables through it, and return its result.
+"""Jobs that run a stream over whatever files have landed in the input tables, and return its result.
 
-The history arrives in `deliveries` batches, and the stream restarts from its checkpoint for each. To
-run the same jobs live, hand `tillbook.streaming.inputs.live_tables` to their `start` method.
+The checkpoint lies in `output_dir`, so running a job again takes in only the files added since. A
+batch holds all files that wait, or `files_per_batch` of them, oldest first; jobs that need load order
+can be given that limit only if the files landed in that order. To keep a stream running instead, use
+the `start` method of its class in `tillbook.streaming`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillbook.models.books import Books
-from tillbook.operators.joins import lookup_join, sized
-from tillbook.sources.raw import RawTables, read_source
-from tillbook.sources.schemas import DISPUTES, LANDING_LINES, TRANSACTIONS
+from tillbook.sources.raw import RawTables
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.bursts import FailedChargeBursts
 from tillbook.streaming.disputes import ChargebackAlerts, DisputeLifecycle
-from tillbook.streaming.inputs import interleave, replay
+from tillbook.streaming.job import StreamJob
 from tillbook.streaming.matching import SettlementMatching
 from tillbook.streaming.upserts import DailyVolume, FileIngest, LedgerUpsert, MerchantHistory
 
-DELIVERIES = 3
-
 
 def stream_file_ingest(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, deliveries: int = DELIVERIES
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:
     """Load export files of all feeds as they arrive, each once, and return the audit of every file."""
-    lines = read_source(spark, source_dir, LANDING_LINES)
-    # A file has arrived when the last of its lines has.
-    arrivals = sized(lines.groupBy("file_name").agg(F.max("received_at").alias("complete_at")))
-    lines = lookup_join(lines, arrivals, ["file_name"], "inner", spread_by="line_no")
-    return replay(FileIngest(Warehouse(spark, output_dir)), lines, "complete_at", deliveries)
+    return _catch_up(source_dir, files_per_batch, FileIngest(Warehouse(spark, output_dir)))
 
 
 def stream_merchant_snapshot(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, deliveries: int = DELIVERIES
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:
     """Extend the merchant history as extracts land."""
-    extracts = Books.read(spark, source_dir).stg_merchant_extracts
-    return replay(MerchantHistory(Warehouse(spark, output_dir)), extracts, "extracted_at", deliveries)
+    return _catch_up(source_dir, files_per_batch, MerchantHistory(Warehouse(spark, output_dir)))
 
 
 def stream_ledger_upsert(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, deliveries: int = DELIVERIES
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep the ledger current from transactions, legs and disputes, however late or out of order."""
-    raw = RawTables.read(spark, source_dir)
-    job = LedgerUpsert(Warehouse(spark, output_dir), raw)
-    return replay(job, interleave(raw, job.FEEDS), "loaded_at", deliveries)
+    """Keep the ledger current from streams of transactions, legs and disputes, however late or out of order."""
+    warehouse, static = Warehouse(spark, output_dir), RawTables.read(spark, source_dir)
+    jobs = [LedgerUpsert(warehouse, static, feed) for feed in LedgerUpsert.FEEDS]
+    return _catch_up(source_dir, files_per_batch, *jobs)
 
 
 def stream_daily_gmv(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, deliveries: int = DELIVERIES
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep each merchant's daily GMV, refunds and fees, corrected whenever a transaction is restated."""
-    raw = RawTables.read(spark, source_dir)
-    return replay(DailyVolume(Warehouse(spark, output_dir), raw), raw[TRANSACTIONS], "loaded_at", deliveries)
+    job = DailyVolume(Warehouse(spark, output_dir), RawTables.read(spark, source_dir))
+    return _catch_up(source_dir, files_per_batch, job)
 
 
 def stream_settlement_matching(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, deliveries: int = DELIVERIES
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:
     """Pair legs with transactions as both arrive, and report what is late or finds no partner in 14 days."""
-    job = SettlementMatching(Warehouse(spark, output_dir))
-    return replay(job, interleave(RawTables.read(spark, source_dir), job.FEEDS), "loaded_at", deliveries)
+    return _catch_up(source_dir, files_per_batch, SettlementMatching(Warehouse(spark, output_dir)))
 
 
 def stream_dispute_lifecycle(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, deliveries: int = DELIVERIES
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:
     """Record every change of a dispute's status, and flag decisions that were reopened or overturned."""
-    job = DisputeLifecycle(Warehouse(spark, output_dir))
-    return replay(job, read_source(spark, source_dir, DISPUTES), "loaded_at", deliveries)
+    return _catch_up(source_dir, files_per_batch, DisputeLifecycle(Warehouse(spark, output_dir)))
 
 
 def stream_chargeback_alerts(
@@ -80,16 +69,21 @@ def stream_chargeback_alerts(
     *,
     min_disputes: int = 2,
     max_rate: float = 0.05,
-    deliveries: int = DELIVERIES,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep a table of the merchants whose chargeback rate over four weeks is above `max_rate`."""
     job = ChargebackAlerts(Warehouse(spark, output_dir), min_disputes, max_rate)
-    return replay(job, interleave(RawTables.read(spark, source_dir), job.FEEDS), "loaded_at", deliveries)
+    return _catch_up(source_dir, files_per_batch, job)
 
 
 def stream_failed_charge_bursts(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, deliveries: int = DELIVERIES
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:
     """Report each run of failed charges at one merchant once it is over."""
-    job = FailedChargeBursts(Warehouse(spark, output_dir))
-    return replay(job, interleave(RawTables.read(spark, source_dir), job.FEEDS), "loaded_at", deliveries)
+    return _catch_up(source_dir, files_per_batch, FailedChargeBursts(Warehouse(spark, output_dir)))
+
+
+def _catch_up(source_dir: str, files_per_batch: int | None, *jobs: StreamJob) -> DataFrame:
+    for job in jobs:
+        job.catch_up(RawTables.stream(job.spark, source_dir, files_per_batch))
+    return jobs[-1].result()

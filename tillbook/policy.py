@@ -1,5 +1,6 @@
 """Finance settings shared by several jobs. Every job that uses one also takes it as a parameter."""
 
+from dataclasses import dataclass
 from datetime import date
 
 # Stand-in for the cost of winning one merchant, until marketing spend is available as a feed.
@@ -12,3 +13,12 @@ CALENDAR_END = date(2026, 12, 31)
 # Columns of the merchant list that hold personal data, and the roles that may read them unmasked.
 PERSONAL_COLUMNS = ("merchant_name", "merchant_email")
 PRIVILEGED_ROLES = ("finance_admin",)
+
+
+@dataclass(frozen=True)
+class Settings:
+    """What the published tables depend on besides their inputs."""
+
+    assumed_cac_usd: int = ASSUMED_CAC_USD
+    calendar_start: date = CALENDAR_START
+    calendar_end: date = CALENDAR_END

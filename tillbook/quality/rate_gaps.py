@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import total
 from tillbook.models.fx import with_quotes
-from tillbook.operators.joins import broadcast_if_small, union_all
+from tillbook.operators.joins import union_all
+from tillbook.operators.sizing import broadcast_if_small
 
 
 def rate_gaps(staged_transactions: DataFrame, legs: DataFrame, rates: DataFrame) -> DataFrame:

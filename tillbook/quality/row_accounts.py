@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import total
 from tillbook.operators.joins import union_all
+from tillbook.operators.key_filter import KeyFilter
 from tillbook.sources.schemas import Source
 
 
@@ -13,17 +14,10 @@ def account_for_rows(source: Source, raw_rows: DataFrame, staged_rows: DataFrame
 
     The staged rows are counted on their own, so the three add up only if staging did its job.
     """
-    # A key's set of load times is bounded by the number of loads, however many copies it has.
-    versions = "size(collect_set(loaded_at))" if source.is_feed else "1"
-    content = f"struct({', '.join(name for name in source.business_columns if name not in source.key)})"
-    per_key = raw_rows.groupBy(*source.key).agg(
-        F.expr("count(*) AS deliveries"),
-        F.expr(f"{versions} AS versions"),
-        F.expr(f"min({content}) <> max({content}) AS changed"),
-    )
-    return union_all([per_key, staged_rows.selectExpr("true AS staged")]).agg(
+    parts = [raw_rows.selectExpr("true AS raw"), staged_rows.selectExpr("true AS staged"), _resent_keys(source, raw_rows)]
+    return union_all(parts).agg(
         F.lit(source.name).alias("source_table"),
-        total("deliveries", "bigint").alias("raw_rows"),
+        F.count("raw").alias("raw_rows"),
         total(F.expr("deliveries - versions"), "bigint").alias("repeated_rows"),
         total(F.expr("versions - 1"), "bigint").alias("superseded_rows"),
         F.count("staged").alias("staged_rows"),
@@ -42,3 +36,13 @@ def profile_columns(table_name: str, rows: DataFrame) -> DataFrame:
 
     profile = rows.selectExpr(f"array({', '.join(figures(*column) for column in rows.dtypes)}) AS columns")
     return profile.select(F.lit(table_name).alias("table_name"), F.inline("columns"))
+
+
+def _resent_keys(source: Source, raw_rows: DataFrame) -> DataFrame:
+    """Deliveries and versions of the keys that came more than once. Only their rows are compared in full."""
+    resent = KeyFilter(raw_rows.groupBy(*source.key).count().where("count > 1").drop("count"))
+    # A key's set of load times is bounded by the number of loads, however many copies it has.
+    versions = "size(collect_set(loaded_at))" if source.is_feed else "1"
+    content = f"struct({', '.join(name for name in source.business_columns if name not in source.key)})"
+    figures = ("count(*) AS deliveries", f"{versions} AS versions", f"min({content}) <> max({content}) AS changed")
+    return resent.apply(raw_rows).groupBy(*source.key).agg(*map(F.expr, figures))

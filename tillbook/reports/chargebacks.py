@@ -52,7 +52,7 @@ def outcomes_by_reason(disputes: DataFrame, transactions: DataFrame) -> DataFram
     )
 
 
-def daily_exposure(disputes: DataFrame, matched: DataFrame, as_of: date) -> DataFrame:
+def daily_exposure(claims: DataFrame, as_of: date) -> DataFrame:
     """Per processor and day through `as_of`: the open disputes, and how much of them had been paid out.
 
     A dispute is three changes (opened, paid out, closed) however long it lasts. Running sums of those
@@ -60,11 +60,10 @@ def daily_exposure(disputes: DataFrame, matched: DataFrame, as_of: date) -> Data
     """
     horizon = F.lit(as_of + timedelta(days=1))
     spans = (
-        with_transaction(disputes, matched)
-        .where("resolved_at IS NOT NULL OR (status IN ('won', 'lost')) IS NOT TRUE")
+        claims.where("resolved_at IS NOT NULL OR (status IN ('won', 'lost')) IS NOT TRUE")
         .select(
             "processor_id",
-            cents_to_usd("amount_cents").alias("usd"),
+            F.col("dispute_amount_usd").alias("usd"),
             F.to_date("opened_at").alias("opened_on"),
             F.least(F.to_date("resolved_at"), horizon).alias("closed_on"),
             F.expr("if(is_settled, to_date(greatest(first_settled_at, opened_at)), NULL) AS paid_on"),

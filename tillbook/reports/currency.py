@@ -26,14 +26,18 @@ def gains_by_corridor(matched: DataFrame) -> DataFrame:
     )
 
 
-def revalued_by_corrections(transactions: DataFrame, legs: DataFrame, raw_rates: DataFrame) -> DataFrame:
-    """Transactions worth something else at current rates than at the rates first loaded.
+def first_and_current_rates(raw_rates: DataFrame) -> DataFrame:
+    """Each currency and day with its first-loaded rate as `old_rate` and its latest as `new_rate`."""
+    return raw_rates.groupBy("currency", "rate_date").agg(
+        F.expr("min_by(usd_rate, loaded_at) AS old_rate"), F.expr("max_by(usd_rate, loaded_at) AS new_rate")
+    )
+
+
+def revalued_by_corrections(transactions: DataFrame, legs: DataFrame, rates: DataFrame) -> DataFrame:
+    """Transactions worth something else at the new than at the old of `first_and_current_rates`.
 
     One lookup brings both rates, so the feeds are read and joined once for the two valuations.
     """
-    rates = raw_rates.groupBy("currency", "rate_date").agg(
-        F.expr("min_by(usd_rate, loaded_at) AS old_rate"), F.expr("max_by(usd_rate, loaded_at) AS new_rate")
-    )
     sides = {side: f"coalesce({side}_rate, 1)" for side in ("old", "new")}
     paid = (
         with_quotes(legs, rates, "settlement_currency", "settled_at")

@@ -1,9 +1,11 @@
 """Folders on whatever file system the cluster's Hadoop configuration can reach."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import closing
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class Folder:
@@ -14,34 +16,39 @@ class Folder:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._file_system = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def has(self, name: str) -> bool:
+        return self._file_system.exists(self._hadoop_path(f"{self.path}/{name}"))
+
     def names(self) -> list[str]:
-        """The names in the folder, in order, without entries that are still being written."""
+        """The names in the folder, in order, without hidden entries and those still being written."""
         folder = self._hadoop_path(self.path)
         if not self._file_system.exists(folder):
             return []
         names = (status.getPath().getName() for status in self._file_system.listStatus(folder))
-        return sorted(name for name in names if not name.startswith("_"))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def add(self, name: str, write: Callable[[str], None]) -> None:
         """Let `write` fill a hidden path, then give it its name. A taken name raises FileExistsError."""
-        draft, final = f"{self.path}/_{uuid4().hex}", self._hadoop_path(f"{self.path}/{name}")
+        draft, final = f"{self.path}/_{uuid4().hex}", f"{self.path}/{name}"
         write(draft)
-        if self._file_system.exists(final) or not self._file_system.rename(self._hadoop_path(draft), final):
-            raise FileExistsError(final.toString())
+        if self.has(name) or not self._file_system.rename(self._hadoop_path(draft), self._hadoop_path(final)):
+            raise FileExistsError(final)
 
     def add_text(self, name: str, text: str) -> None:
         def write(path: str) -> None:
-            stream = self._file_system.create(self._hadoop_path(path))
-            try:
+            with closing(self._file_system.create(self._hadoop_path(path))) as stream:
                 stream.write(text.encode())
-            finally:
-                stream.close()
 
         self.add(name, write)
 
     def read_text(self, name: str) -> str:
-        stream = self._file_system.open(self._hadoop_path(f"{self.path}/{name}"))
-        try:
+        with closing(self._file_system.open(self._hadoop_path(f"{self.path}/{name}"))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+
+
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: StructType | str) -> DataFrame:
+    """The rows in some folders of Parquet files, of which there may be none."""
+    if folders:
+        return spark.read.schema(schema).parquet(*folders)
+    # The limit tells the optimizer that there are no rows, so it drops whatever would be joined to them.
+    return spark.createDataFrame([], schema).limit(0)

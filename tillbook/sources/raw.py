@@ -1,38 +1,22 @@
-"""Access to the input tables."""
+"""Access to the input tables.
+
+In a folder of inputs, a table is `<name>.parquet`: one Parquet file, or a folder with any number of
+them at any depth. What the CSV loader stored under `<name>` belongs to it as well.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from datetime import date
-from functools import cache
+from functools import cache, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import wall_clock
-from tillbook.sources.schemas import Source
-
-
-class SchemaMismatch(ValueError):
-    """An input table lacks a declared column or holds it under another type."""
-
-
-def source_path(folder: str, source: Source) -> str:
-    """Where a source lies: a Parquet file, or a folder of them, named after the table."""
-    return f"{folder}/{source.name}.parquet"
-
-
-def read_source(spark: SparkSession, folder: str, source: Source) -> DataFrame:
-    """Open a source under its declared schema. Columns that were not declared are never read."""
-    return spark.read.schema(source.ddl).parquet(source_path(folder, source))
-
-
-def verify_source(spark: SparkSession, folder: str, source: Source) -> None:
-    """Refuse a source that does not fit its declaration; a missing column would be read as nulls."""
-    found = dict(spark.read.parquet(source_path(folder, source)).dtypes)
-    wrong = [f"{name} {dtype}" for name, dtype in source.columns.items() if found.get(name) != dtype]
-    if wrong:
-        raise SchemaMismatch(f"{source.name} lacks {', '.join(wrong)}")
+from tillbook.sources.files import Folder
+from tillbook.sources.schemas import SchemaMismatch, Source
+from tillbook.sources.warehouse import Warehouse
 
 
 class RawTables:
@@ -48,6 +32,20 @@ class RawTables:
     def read(cls, spark: SparkSession, folder: str) -> RawTables:
         return cls(lambda source: read_source(spark, folder, source))
 
+    @classmethod
+    def stream(cls, spark: SparkSession, folder: str, files_per_batch: int | None = None) -> RawTables:
+        """The tables as streams of their files, oldest first. Without a limit a batch takes all that wait."""
+        # By default Spark passes over files that are a week older than the newest it has seen.
+        options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+        if files_per_batch:
+            options["maxFilesPerTrigger"] = files_per_batch
+
+        def open_stream(source: Source) -> DataFrame:
+            # The braces make it a pattern, and only a pattern may name a single file as well as a folder.
+            return spark.readStream.schema(source.ddl).options(**options).parquet(f"{folder}/{{{source.file_name}}}")
+
+        return cls(open_stream)
+
     def __getitem__(self, source: Source) -> DataFrame:
         return self._open(source)
 
@@ -57,5 +55,36 @@ class RawTables:
 
     def loaded_before(self, moment: date) -> RawTables:
         """The feeds as they stood just before `moment`. Other sources keep no history and stay whole."""
-        in_time = F.col("loaded_at") < wall_clock(moment)
-        return RawTables(lambda source: self[source].where(in_time) if source.is_feed else self[source])
+        return self._feeds_where(F.col("loaded_at") < wall_clock(moment))
+
+    def loaded_since(self, moment: date) -> RawTables:
+        """The feed rows that `loaded_before` leaves out."""
+        return self._feeds_where(F.col("loaded_at") >= wall_clock(moment))
+
+    def _feeds_where(self, condition: Column) -> RawTables:
+        return RawTables(lambda source: self[source].where(condition) if source.is_feed else self[source])
+
+
+def read_source(spark: SparkSession, folder: str, source: Source) -> DataFrame:
+    """Open a source under its declared schema. Columns that were not declared are never read."""
+    entries, pieces = Folder(spark, folder), []
+    if entries.has(source.name):
+        pieces.append(Warehouse(spark, folder).table(source.name).read())
+    if entries.has(source.file_name):
+        pieces.append(spark.read.schema(source.ddl).parquet(f"{folder}/{source.file_name}", recursiveFileLookup=True))
+    if not pieces:
+        raise FileNotFoundError(f"{folder} holds no table {source.name}")
+    return reduce(DataFrame.unionByName, pieces)
+
+
+def has_source(spark: SparkSession, folder: str, source: Source) -> bool:
+    entries = Folder(spark, folder)
+    return entries.has(source.file_name) or entries.has(source.name)
+
+
+def verify_source(spark: SparkSession, folder: str, source: Source) -> None:
+    """Refuse Parquet files that do not fit the declaration; a missing column would be read as nulls."""
+    if Folder(spark, folder).has(source.file_name):
+        found = dict(spark.read.parquet(f"{folder}/{source.file_name}", recursiveFileLookup=True).dtypes)
+        if wrong := [f"{name} {dtype}" for name, dtype in source.columns.items() if found.get(name) != dtype]:
+            raise SchemaMismatch(f"{source.name} lacks {', '.join(wrong)}")

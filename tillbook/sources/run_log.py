@@ -1,6 +1,7 @@
-"""The outcome of every daily close, kept beside the tables for schedulers and monitors to read."""
+"""The outcome of every daily close, kept beside the tables for schedulers, monitors and reports to read."""
 
 import json
+from collections.abc import Iterator
 from datetime import datetime, timezone
 from typing import Any
 
@@ -19,5 +20,11 @@ class RunLog:
         self._folder.add_text(f"{len(self._folder.names()) + 1:010d}.json", json.dumps(entry, indent=2))
 
     def latest(self) -> dict[str, Any] | None:
-        names = self._folder.names()
-        return json.loads(self._folder.read_text(names[-1])) if names else None
+        return next(self._newest_first(), None)
+
+    def table_versions(self) -> dict[str, int]:
+        """The version of each table at the end of the last run that got there. These belong together."""
+        return next((run["tables"] for run in self._newest_first() if "tables" in run), {})
+
+    def _newest_first(self) -> Iterator[dict[str, Any]]:
+        return (json.loads(self._folder.read_text(name)) for name in reversed(self._folder.names()))

@@ -4,6 +4,10 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 
+class SchemaMismatch(ValueError):
+    """A table lacks a declared column or holds it under another type."""
+
+
 @dataclass(frozen=True, eq=False)
 class Source:
     """An input table.
@@ -18,6 +22,10 @@ class Source:
     required: tuple[str, ...]
     event_time: str | None = None
 
+    @property
+    def file_name(self) -> str:
+        return f"{self.name}.parquet"
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{name} {dtype}" for name, dtype in self.columns.items())

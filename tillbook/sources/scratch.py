@@ -32,12 +32,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def saved(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Write `rows` as Parquet and open them again, in the session `spark` if one is given.
+def saved(rows: DataFrame) -> DataFrame:
+    """Write `rows` as Parquet and open them again.
 
     Unlike a checkpoint, the copy has a known size and can be read column by column.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     folder = new_folder(spark, "rows")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -1,8 +1,8 @@
 """Parquet tables that change all at once or not at all.
 
 Overwriting Parquet in place loses rows if the job stops half way, and a merge cannot overwrite what
-it is reading. So each write goes to a new folder, and one small commit file then names the folders
-that make up the table. Nothing is deleted here. A table has one writer at a time.
+it is reading. So every write goes to a new folder, and one rename then makes it count. Nothing is
+deleted here. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -12,28 +12,26 @@ from collections.abc import Callable, Collection, Mapping
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillbook.sources.files import Folder
-from tillbook.sources.raw import SchemaMismatch
+from tillbook.sources.files import Folder, read_folders
+from tillbook.sources.schemas import SchemaMismatch
 from tillbook.sources.scratch import new_folder
 
 Notes = Mapping[str, Any]
 
 _MONTH = "part_month"
-_WHOLE = "whole"
 
 
 class StoredTable:
-    """A table made of named parts: one per month of `month_column`, one per append, or just one.
+    """A table whose rows get replaced, as a whole or, given a `month_column`, month by month.
 
-    `notes` are committed together with the rows. Jobs keep their progress there, so the table and
-    the record of what it contains can never disagree.
+    A small numbered commit file names the folders that make up each version. `notes` are committed
+    with it: jobs keep their progress there, so the rows and the record of them can never disagree.
     """
 
-    def __init__(self, spark: SparkSession, path: str, month_column: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, month_column: str | None = None, version: int | None = None):
         self.spark = spark
         self.path = path
         self.month_column = month_column
@@ -43,22 +41,22 @@ class StoredTable:
         self.notes: dict[str, Any] = {}
         self._commits = Folder(spark, f"{path}/commits")
         if names := self._commits.names():
-            self._adopt(json.loads(self._commits.read_text(names[-1])))
+            self._adopt(self._commits.read_text(_commit_name(version) if version else names[-1]))
 
     @property
     def exists(self) -> bool:
         return self.version > 0
 
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """The rows of all parts or of those named. Columns added after a part was written are null."""
+    def read(self, months: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of some months. Columns added after a row was written are null."""
         if not self.exists:
             raise FileNotFoundError(f"No table at {self.path}")
-        chosen = [folder for name, folder in self.parts.items() if parts is None or name in parts]
+        chosen = [folder for name, folder in self.parts.items() if months is None or name in months]
         return self._open(chosen, self.schema)
 
     def months_of(self, rows: DataFrame) -> list[str]:
-        """The names of the monthly parts that `rows` belong to."""
-        return [row[0] for row in rows.select(self._month()).distinct().collect()]
+        """The months that `rows` belong to, as the ISO dates of their first days."""
+        return [month for (month,) in rows.selectExpr(self._month()).distinct().collect() if month]
 
     def replace(
         self, rows: DataFrame, notes: Notes | None = None, audit: Callable[[DataFrame], None] | None = None
@@ -75,30 +73,16 @@ class StoredTable:
         kept = {name: folder for name, folder in self.parts.items() if name not in months}
         self._commit(kept | self._write(rows), schema, {**self.notes, **(notes or {})})
 
-    def append(self, rows: DataFrame, part: str) -> None:
-        """Add `rows` as the part `part`. Repeating the call replaces that part, so a retry is safe."""
-        schema = self._widened(rows.schema)
-        self._commit(self.parts | {part: self._write(rows)[_WHOLE]}, schema, self.notes)
-
-    def keep_parts(self, parts: Collection[str]) -> None:
-        """Take every other part out of the table."""
-        kept = {name: folder for name, folder in self.parts.items() if name in parts}
-        if kept != self.parts:
-            self._commit(kept, self.schema, self.notes)
-
     def annotate(self, notes: Notes) -> None:
         """Update the notes and leave the rows alone."""
         if (updated := {**self.notes, **notes}) != self.notes:
             self._commit(self.parts, self.schema, updated)
 
-    def _month(self) -> Column:
-        return F.trunc(self.month_column, "month").cast("string").alias(_MONTH)
+    def _month(self) -> str:
+        return f"string(trunc({self.month_column}, 'month')) AS {_MONTH}"
 
     def _open(self, folders: Collection[str], schema: StructType) -> DataFrame:
-        if not folders:
-            columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(columns)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return read_folders(self.spark, [f"{self.path}/{folder}" for folder in folders], schema)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows to a new folder and return the folder of each part."""
@@ -106,11 +90,11 @@ class StoredTable:
         target = f"{self.path}/{folder}"
         if self.month_column is None:
             rows.write.parquet(target)
-            return {_WHOLE: folder}
-        # A rebalance splits a large month over many tasks and still avoids a file per task and month.
-        rows.select("*", self._month()).hint("rebalance", _MONTH).write.partitionBy(_MONTH).parquet(target)
-        names = Folder(self.spark, target).names()
-        return {name.partition("=")[2]: f"{folder}/{name}" for name in names if name.startswith(_MONTH)}
+            return {"whole": folder}
+        # A rebalance splits a busy week over many tasks and still avoids a file per task and month.
+        dated = rows.selectExpr("*", self._month(), f"day({self.month_column}) DIV 8 AS _week")
+        dated.hint("rebalance", _MONTH, "_week").drop("_week").write.partitionBy(_MONTH).parquet(target)
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in Folder(self.spark, target).names()}
 
     def _widened(self, incoming: StructType) -> StructType:
         """The stored schema with new columns appended. Stored columns are never dropped or retyped."""
@@ -123,20 +107,58 @@ class StoredTable:
     def _commit(self, parts: Mapping[str, str], schema: StructType, notes: Notes) -> None:
         version = self.version + 1
         text = json.dumps({"version": version, "parts": parts, "notes": notes, "schema": schema.jsonValue()})
-        self._commits.add_text(f"{version:010d}.json", text)
-        self._adopt(json.loads(text))
+        self._commits.add_text(_commit_name(version), text)
+        self._adopt(text)
 
-    def _adopt(self, commit: Mapping[str, Any]) -> None:
+    def _adopt(self, text: str) -> None:
+        commit = json.loads(text)
         self.version, self.parts, self.notes = commit["version"], commit["parts"], commit["notes"]
         self.schema = StructType.fromJson(commit["schema"])
 
 
+class AppendOnlyTable:
+    """A table that only grows, by one folder per load or batch. Any Parquet reader can open it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._folder = Folder(spark, path)
+        self._schema: StructType | None = None
+
+    def parts(self) -> list[str]:
+        return self._folder.names()
+
+    def append(self, part: str, rows: DataFrame) -> DataFrame:
+        """Add `rows` as `part` unless that part is there already, and return the part as stored."""
+        self._schema = rows.schema
+        if not self._folder.has(part):
+            self._folder.add(part, rows.write.parquet)
+        return self.read([part])
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of some parts."""
+        folders = [f"{self._folder.path}/{part}" for part in (self.parts() if parts is None else parts)]
+        return read_folders(self.spark, folders, self._schema) if self._schema else self.spark.read.parquet(*folders)
+
+    def read_without(self, part: str) -> DataFrame:
+        """What the table holds apart from one part, which it may or may not have yet."""
+        return self.read([name for name in self.parts() if name != part])
+
+
 class Warehouse:
-    """A folder of stored tables. Without a path, it is a new one in the cluster's shared folder."""
+    """A folder of tables. Without a path, it is a new one in the cluster's shared folder."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.path = path or new_folder(spark, "warehouse")
 
-    def table(self, name: str, month_column: str | None = None) -> StoredTable:
-        return StoredTable(self.spark, f"{self.path}/{name}", month_column)
+    def table(self, name: str, month_column: str | None = None, version: int | None = None) -> StoredTable:
+        """A replaceable table as it is now, or as it was at `version`."""
+        return StoredTable(self.spark, f"{self.path}/{name}", month_column, version)
+
+    def append_only(self, name: str) -> AppendOnlyTable:
+        """A growing table. It is named like an input table, so other jobs can take it as one."""
+        return AppendOnlyTable(self.spark, f"{self.path}/{name}.parquet")
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:010d}.json"

@@ -1,32 +1,27 @@
 """Detecting runs of failed charges at one merchant."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import epoch_seconds
-from tillbook.sources.schemas import TRANSACTIONS
-from tillbook.sources.scratch import checkpointed
+from tillbook.sources.schemas import TRANSACTIONS, Source
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming.inputs import first_loaded
-from tillbook.streaming.job import CarryOverJob
+from tillbook.streaming.first_loads import CarryOverJob
 
 
 class FailedChargeBursts(CarryOverJob):
-    """Finds bursts of failed charges, the mark of card testing or an outage, in `FEEDS` in load order.
+    """Finds bursts of failed charges, the mark of card testing or an outage.
 
     A burst goes on while attempts are less than `gap` apart, and is reported if it has `min_attempts`.
-    Ids count as they were first loaded; attempts loaded more than `late_after` behind are ignored.
+    Attempts loaded more than `late_after` behind their own time are ignored.
 
     Attempts within one slot of length `gap` always share a burst, so they are summed per slot first.
     A merchant under attack then has as many rows as slots, not as many as attempts.
     """
 
-    FEEDS = (TRANSACTIONS,)
-    table_name = "failed_charge_bursts"
-
     def __init__(
         self,
         warehouse: Warehouse,
@@ -34,40 +29,45 @@ class FailedChargeBursts(CarryOverJob):
         min_attempts: int = 5,
         late_after: timedelta = timedelta(days=7),
     ):
-        super().__init__(warehouse)
+        super().__init__(warehouse, "failed_charge_bursts")
         self.gap = int(gap.total_seconds())
         self.min_attempts = min_attempts
         self.late_after = int(late_after.total_seconds())
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        # Other transactions are remembered too, since one of them may be restated as failed later on.
+    def columns(self) -> Mapping[Source, Sequence[str]]:
+        # The ids of other transactions are needed too, since one of them may be restated as failed later on.
         is_attempt = f"""
             transaction_type = 'charge' AND status = 'failed' AND merchant_id IS NOT NULL
             AND loaded_at - created_at <= INTERVAL {self.late_after} SECONDS"""
-        attempt = f"if({is_attempt}, struct(merchant_id, processor_id, created_at), NULL) AS attempt"
-        return first_loaded(stream.selectExpr("source_table", "row_id", "loaded_at", attempt))
+        return {TRANSACTIONS: [f"if({is_attempt}, struct(merchant_id, processor_id, created_at), NULL) AS attempt"]}
 
     def admit(self, rows: DataFrame) -> DataFrame:
         return (
             rows.where("attempt IS NOT NULL")
             .select("attempt.*")
             .groupBy("merchant_id", "processor_id", F.floor(epoch_seconds("created_at") / self.gap).alias("slot"))
-            .agg(F.min("created_at").alias("first_at"), F.max("created_at").alias("last_at"), F.count("*").alias("attempts"))
+            .agg(
+                F.min("created_at").alias("first_at"),
+                F.max("created_at").alias("last_at"),
+                F.count("*").alias("attempts"),
+            )
             .drop("slot")
         )
 
-    def decide(self, pool: DataFrame, clocks: Mapping[str, int]) -> tuple[DataFrame, DataFrame]:
+    def judge(self, pool: DataFrame, clocks: Mapping[str, int]) -> DataFrame:
         in_time = Window.partitionBy("merchant_id").orderBy("first_at")
+        gaps_so_far = F.expr(f"count_if(first_at - reached >= INTERVAL {self.gap} SECONDS)").over(in_time)
         burst_end = F.max(epoch_seconds("last_at")).over(Window.partitionBy("merchant_id", "burst_no"))
         earliest_to_come = clocks[TRANSACTIONS.name] - self.late_after
-        slots = checkpointed(
+        return (
             pool.withColumn("reached", F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1)))
-            .withColumn("burst_no", F.expr(f"count_if(first_at - reached >= INTERVAL {self.gap} SECONDS)").over(in_time))
-            .withColumn("is_over", burst_end + self.gap <= earliest_to_come)
+            .withColumn("burst_no", gaps_so_far)
+            .withColumn("is_final", burst_end + self.gap <= earliest_to_come)
         )
-        bursts = (
-            slots.where("is_over")
-            .groupBy("merchant_id", "burst_no")
+
+    def report(self, judged: DataFrame) -> DataFrame:
+        return (
+            judged.groupBy("merchant_id", "burst_no")
             .agg(
                 F.min("first_at").alias("started_at"),
                 F.max("last_at").alias("ended_at"),
@@ -77,4 +77,3 @@ class FailedChargeBursts(CarryOverJob):
             .where(F.col("attempt_count") >= self.min_attempts)
             .drop("burst_no")
         )
-        return bursts, slots.where("NOT is_over").select(pool.columns)

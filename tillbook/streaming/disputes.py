@@ -1,18 +1,21 @@
 """Streams over disputes: their changes of status, and alerts on merchants that get too many."""
 
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import ratio, total
-from tillbook.operators.joins import keep_keys, union_all
+from tillbook.operators.joins import union_all
+from tillbook.operators.key_filter import KeyFilter
 from tillbook.operators.merge import add_to_totals
 from tillbook.operators.versions import latest_rows
-from tillbook.sources.schemas import DISPUTES, TRANSACTIONS
+from tillbook.sources.raw import RawTables
+from tillbook.sources.schemas import DISPUTES, TRANSACTIONS, Source
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming.inputs import first_loaded, rows_of
-from tillbook.streaming.job import StreamJob, batch_part, has_applied, log_batch, other_batches
+from tillbook.streaming.first_loads import FirstLoadJob
+from tillbook.streaming.job import StreamJob, batch_part
 
 
 class DisputeLifecycle(StreamJob):
@@ -21,17 +24,25 @@ class DisputeLifecycle(StreamJob):
     The event table is its own state: a dispute's last event says all that its next row is compared with.
     """
 
-    table_name = "dispute_events"
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse, "dispute_events")
+        self.events = warehouse.append_only(self.name)
+
+    def select(self, streams: RawTables) -> DataFrame:
+        return streams[DISPUTES].select("dispute_id", "transaction_id", "status", "loaded_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         # Without its copies, a dispute has at most one row per load.
         timeline = batch.selectExpr(
             "dispute_id", "int(NULL) AS change_no", "transaction_id", "status", "loaded_at AS changed_at"
         ).distinct()
-        if self.table.exists:
-            last_events = latest_rows(other_batches(self.table, batch_id), DISPUTES.key, by="change_no")
-            timeline = keep_keys(last_events, batch.select("dispute_id")).select(timeline.columns).union(timeline)
-        self.table.append(status_changes(timeline), batch_part(batch_id))
+        if self.events.parts():
+            history = KeyFilter(batch.select("dispute_id")).apply(self.events.read())
+            timeline = latest_rows(history, DISPUTES.key, by="change_no").select(timeline.columns).union(timeline)
+        self.events.append(batch_part(batch_id), status_changes(timeline))
+
+    def result(self) -> DataFrame:
+        return self.events.read()
 
 
 def status_changes(timeline: DataFrame) -> DataFrame:
@@ -57,42 +68,41 @@ def status_changes(timeline: DataFrame) -> DataFrame:
     )
 
 
-class ChargebackAlerts(StreamJob):
-    """Keeps a table of merchants and periods with too many disputes, from `FEEDS` in load order.
+class ChargebackAlerts(FirstLoadJob):
+    """Keeps a table of merchants and periods with too many disputes.
 
     A period of `weeks` weeks starts every Monday. It raises an alert at `min_disputes` disputes that
-    are more than `max_rate` of its charges. Ids count as they were first loaded, and nothing is too
-    late: counts are adjusted batch by batch, so charges that arrive later can also clear an alert.
+    are more than `max_rate` of its charges. Nothing is too late: counts are adjusted batch by batch,
+    so charges that arrive later can also clear an alert.
     """
 
-    FEEDS = (TRANSACTIONS, DISPUTES)
     KEY = ("merchant_id", "period_start")
-    table_name = "chargeback_alerts"
-    output_mode = "update"
 
     def __init__(self, warehouse: Warehouse, min_disputes: int = 2, max_rate: float = 0.05, weeks: int = 4):
-        super().__init__(warehouse)
+        super().__init__(warehouse, "chargeback_alerts")
         self.min_disputes = min_disputes
         self.max_rate = Decimal(str(max_rate))
         self.weeks = weeks
-        self.log = self.state.table("received")
+        self.alerts = warehouse.table(self.name)
         self.counts = self.state.table("period_counts", "period_start")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        week = "trunc(coalesce(created_at, opened_at), 'week') AS week"
-        is_charge = "transaction_type = 'charge' AS is_charge"
-        return first_loaded(
-            stream.selectExpr("source_table", "row_id", "transaction_id", "merchant_id", is_charge, week, "loaded_at")
-        )
+    def columns(self) -> Mapping[Source, Sequence[str]]:
+        return {
+            TRANSACTIONS: ["trunc(created_at, 'week') AS week", "merchant_id", "transaction_type = 'charge' AS is_charge"],
+            DISPUTES: ["trunc(opened_at, 'week') AS week", "transaction_id"],
+        }
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = log_batch(self.log, batch.drop("row_id"), batch_id)
-        if not has_applied(self.counts, batch_id):
-            deltas = self._per_period(arrived, other_batches(self.log, batch_id))
-            add_to_totals(self.counts, deltas, self.KEY, keep="true", notes={"batch": batch_id})
+        if not self.has_applied(self.counts, batch_id):
+            arrived = self.first_loaded(batch, batch_id)
+            deltas = self._per_period(arrived, self.received.read_without(batch_part(batch_id)))
+            add_to_totals(self.counts, deltas, self.KEY, self.progress(batch_id))
         charges, disputes = F.col("charge_count"), F.col("dispute_count")
         alerts = self.counts.read().where((disputes >= self.min_disputes) & (disputes > charges * self.max_rate))
-        self.table.replace(alerts.withColumn("chargeback_rate", ratio(disputes, charges)))
+        self.alerts.replace(alerts.withColumn("chargeback_rate", ratio(disputes, charges)))
+
+    def result(self) -> DataFrame:
+        return self.alerts.read()
 
     def _per_period(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
         """What a batch adds to each period. A dispute counts in the batch that completes its pair."""
@@ -112,6 +122,8 @@ class ChargebackAlerts(StreamJob):
 
 
 def _disputes_by_merchant(with_disputes: DataFrame, with_transactions: DataFrame) -> DataFrame:
-    disputes = rows_of(with_disputes, DISPUTES).groupBy("transaction_id", "week").agg(F.count("*").alias("disputes"))
-    owners = rows_of(with_transactions, TRANSACTIONS).select("transaction_id", "merchant_id")
-    return disputes.join(owners, "transaction_id").drop("transaction_id")
+    filed = with_disputes.where(f"source_table = '{DISPUTES.name}'")
+    made = with_transactions.where(f"source_table = '{TRANSACTIONS.name}'")
+    owners = KeyFilter(filed.select("transaction_id")).apply(made.selectExpr("row_id AS transaction_id", "merchant_id"))
+    weekly = filed.groupBy("transaction_id", "week").agg(F.count("*").alias("disputes"))
+    return weekly.join(owners, "transaction_id").drop("transaction_id")

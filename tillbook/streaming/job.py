@@ -1,132 +1,61 @@
 """What all streaming jobs share: a checkpoint, and batches that can safely be applied twice."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillbook.functions.dates import epoch_seconds
-from tillbook.sources.schemas import FEEDS
-from tillbook.sources.scratch import saved
-from tillbook.sources.warehouse import StoredTable, Warehouse
-
-# Load clocks, in epoch seconds, of a feed that has delivered nothing and of one that has ended.
-_BEFORE_ALL_LOADS = -(10**12)
-_AFTER_ALL_LOADS = 10**12
+from tillbook.sources.raw import RawTables
+from tillbook.sources.warehouse import Notes, StoredTable, Warehouse
 
 
 class StreamJob(ABC):
-    """A stream whose result is the stored table `table_name`.
+    """A stream that keeps tables in a warehouse current.
 
-    After a stop, Spark hands the last batch over again under the same id. A job either writes that
-    batch to a part named after the id, or commits the id together with its rows and skips the repeat.
+    After a stop, Spark hands the last batch over again under the same id. A job either appends that
+    batch as a part named after the id, or commits the id together with its rows and skips the repeat.
     """
 
-    table_name: str
-    month_column: str | None = None
-    output_mode = "append"
-
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, name: str):
         self.spark = warehouse.spark
-        self.table = warehouse.table(self.table_name, self.month_column)
+        self.warehouse = warehouse
+        self.name = name
         # The checkpoint and the job's own tables lie together, since neither is of use without the other.
-        self.state = Warehouse(self.spark, f"{warehouse.path}/streams/{self.table_name}")
+        self.state = Warehouse(self.spark, f"{warehouse.path}/streams/{name}")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming operators that run ahead of `apply`."""
-        return stream
+    @abstractmethod
+    def select(self, streams: RawTables) -> DataFrame:
+        """The stream whose batches go to `apply`."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one batch into the stored tables."""
 
-    def finish(self) -> DataFrame:
-        """The result of a stream that has ended for good."""
-        return self.result()
-
+    @abstractmethod
     def result(self) -> DataFrame:
-        """The result so far."""
-        return self.table.read()
+        """The job's result if nothing more were to arrive."""
 
-    def start(self, stream: DataFrame, **trigger: bool | str) -> StreamingQuery:
+    def start(self, streams: RawTables, **trigger: bool | str) -> StreamingQuery:
         """Run from the checkpoint on, with the arguments of `DataStreamWriter.trigger`."""
         return (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.apply)
+            self.select(streams)
+            .writeStream.foreachBatch(self.apply)
             .option("checkpointLocation", f"{self.state.path}/checkpoint")
             .trigger(**trigger)
             .start()
         )
 
-    def catch_up(self, stream: DataFrame) -> None:
+    def catch_up(self, streams: RawTables) -> None:
         """Process everything that has arrived, then stop."""
-        self.start(stream, availableNow=True).awaitTermination()
+        self.start(streams, availableNow=True).awaitTermination()
 
+    def progress(self, batch_id: int) -> Notes:
+        """The note to commit with a batch's rows."""
+        return {f"batch of {self.name}": batch_id}
 
-class CarryOverJob(StreamJob):
-    """A job that appends results once no later load can change them, and carries the rest over.
-
-    What is final is judged by each feed's load clock. An event-time watermark would not do: a single
-    row dated in the future would move it, and Spark would then drop rows that are on time.
-    """
-
-    output_mode = "update"
-
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        self.pending = self.state.table("pending")
-
-    @abstractmethod
-    def admit(self, rows: DataFrame) -> DataFrame:
-        """A batch's rows in the form in which they are carried over."""
-
-    @abstractmethod
-    def decide(self, pool: DataFrame, clocks: Mapping[str, int]) -> tuple[DataFrame, DataFrame]:
-        """Split admitted and carried rows into final results and rows to carry on."""
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Even a repeated batch has to be read, or the state store upstream would not commit.
-        rows = saved(batch, self.spark)
-        if has_applied(self.pending, batch_id):
-            return
-        clocks = self.pending.notes.get("clocks", {source.name: _BEFORE_ALL_LOADS for source in FEEDS})
-        reached = rows.groupBy("source_table").agg(F.floor(F.max(epoch_seconds("loaded_at"))).cast("bigint"))
-        clocks = clocks | {name: max(clock, clocks[name]) for name, clock in reached.collect()}
-        pool = self.admit(rows)
-        if self.pending.exists:
-            pool = pool.unionByName(self.pending.read())
-        self._settle(pool, clocks, batch_part(batch_id), {"batch": batch_id, "clocks": clocks})
-
-    def finish(self) -> DataFrame:
-        notes = self.pending.notes
-        if not notes.get("finished"):
-            clocks = dict.fromkeys(notes["clocks"], _AFTER_ALL_LOADS)
-            self._settle(self.pending.read(), clocks, f"after-{batch_part(notes['batch'])}", notes | {"finished": True})
-        return self.result()
-
-    def _settle(self, pool: DataFrame, clocks: Mapping[str, int], part: str, notes: Mapping) -> None:
-        final, pending = self.decide(pool, clocks)
-        self.table.append(final, part)
-        self.pending.replace(pending, notes)
+    def has_applied(self, table: StoredTable, batch_id: int) -> bool:
+        return table.notes.get(f"batch of {self.name}", -1) >= batch_id
 
 
 def batch_part(batch_id: int) -> str:
-    return f"batch-{batch_id}"
-
-
-def has_applied(table: StoredTable, batch_id: int) -> bool:
-    return table.notes.get("batch", -1) >= batch_id
-
-
-def other_batches(table: StoredTable, batch_id: int) -> DataFrame:
-    """What a table held before this batch, even if a first attempt at the batch got as far as writing."""
-    return table.read(table.parts.keys() - {batch_part(batch_id)})
-
-
-def log_batch(log: StoredTable, batch: DataFrame, batch_id: int) -> DataFrame:
-    """Append a batch to a log and return it as stored."""
-    log.append(batch, batch_part(batch_id))
-    return log.read([batch_part(batch_id)])
+    return f"batch-{batch_id:010d}"

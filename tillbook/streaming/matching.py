@@ -1,60 +1,58 @@
 """Matching settlement legs to transactions while both stream in."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import epoch_seconds
-from tillbook.operators.joins import lookup_join
-from tillbook.sources.schemas import SETTLEMENTS, TRANSACTIONS
-from tillbook.sources.scratch import saved
+from tillbook.operators.joins import lookup_join, union_all
+from tillbook.sources.schemas import SETTLEMENTS, TRANSACTIONS, Source
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming.inputs import first_loaded
-from tillbook.streaming.job import CarryOverJob
+from tillbook.streaming.first_loads import CarryOverJob
 
 
 class SettlementMatching(CarryOverJob):
-    """Pairs legs with their transaction, from the interleaved `FEEDS`, each in load order.
+    """Pairs legs with their transaction. Transactions first loaded as failed are left out.
 
-    Ids count as they were first loaded, and failed transactions not at all. A leg must settle `within`
-    that long after its transaction. A row loaded more than `late_after` behind its own time is reported
-    as late and matches nothing. Pairs are written at once; a transaction or leg without a partner is
-    written when the other feed's loads have moved too far to bring one. Only rows younger than that
-    are carried over.
+    A leg must settle `within` that long after its transaction. A row loaded more than `late_after`
+    behind its own time is reported as late and matches nothing. Pairs are written at once; a
+    transaction or leg without a partner is written when the other feed's loads have moved too far to
+    bring one. Only rows younger than that are carried over.
     """
 
-    FEEDS = (TRANSACTIONS, SETTLEMENTS)
-    table_name = "settlement_matches"
-
     def __init__(
         self, warehouse: Warehouse, within: timedelta = timedelta(days=14), late_after: timedelta = timedelta(days=7)
     ):
-        super().__init__(warehouse)
+        super().__init__(warehouse, "settlement_matches")
         self.within = int(within.total_seconds())
         self.late_after = int(late_after.total_seconds())
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        happened_at = "coalesce(created_at, settled_at) AS happened_at"
-        needed = stream.selectExpr("source_table", "row_id", "transaction_id", "status", happened_at, "loaded_at")
-        return first_loaded(needed)
+    def columns(self) -> Mapping[Source, Sequence[str]]:
+        return {
+            TRANSACTIONS: ["created_at AS happened_at", "status = 'failed' AS has_failed"],
+            SETTLEMENTS: ["settled_at AS happened_at", "transaction_id AS pays"],
+        }
 
     def admit(self, rows: DataFrame) -> DataFrame:
-        return rows.where("status IS DISTINCT FROM 'failed'").select(
-            "transaction_id",
-            F.expr(f"if(source_table = '{SETTLEMENTS.name}', row_id, NULL) AS settlement_id"),
+        is_leg = f"source_table = '{SETTLEMENTS.name}'"
+        return rows.where("has_failed IS NOT TRUE").select(
+            F.expr(f"if({is_leg}, pays, row_id) AS transaction_id"),
+            F.expr(f"if({is_leg}, row_id, NULL) AS settlement_id"),
             epoch_seconds("happened_at").alias("second"),
             F.expr(f"loaded_at - happened_at > INTERVAL {self.late_after} SECONDS AS is_late"),
             F.lit(False).alias("is_paid"),
         )
 
-    def decide(self, pool: DataFrame, clocks: Mapping[str, int]) -> tuple[DataFrame, DataFrame]:
+    def judge(self, pool: DataFrame, clocks: Mapping[str, int]) -> DataFrame:
         transactions = pool.where("settlement_id IS NULL")
         legs = self._judge_legs(pool.where("settlement_id IS NOT NULL"), transactions, clocks[TRANSACTIONS.name])
-        judged = saved(legs.unionByName(self._judge_transactions(transactions, legs, clocks[SETTLEMENTS.name])))
-        final = judged.where("outcome IS NOT NULL").select("transaction_id", "settlement_id", "outcome", "lag_seconds")
-        return final, judged.where("outcome IS NULL AND NOT expired").select(pool.columns)
+        judged = union_all([legs, self._judge_transactions(transactions, legs, clocks[SETTLEMENTS.name])])
+        return judged.selectExpr("*", "outcome IS NOT NULL AS is_final")
+
+    def report(self, judged: DataFrame) -> DataFrame:
+        return judged.select("transaction_id", "settlement_id", "outcome", "lag_seconds")
 
     def _judge_legs(self, legs: DataFrame, transactions: DataFrame, transaction_clock: int) -> DataFrame:
         partners = transactions.where("NOT is_late").selectExpr("transaction_id", "second AS created")
@@ -62,26 +60,23 @@ class SettlementMatching(CarryOverJob):
             CASE
                 WHEN is_late THEN 'late_leg'
                 WHEN second - created BETWEEN 0 AND {self.within} THEN 'matched'
-                WHEN expired THEN 'no_transaction'
+                WHEN second < {transaction_clock - self.late_after} THEN 'no_transaction'
             END AS outcome"""
-        lag = "if(outcome = 'matched', bigint(floor(second - created)), NULL) AS lag_seconds"
+        lag = "if(outcome = 'matched', bigint(second - created), NULL) AS lag_seconds"
         return (
             lookup_join(legs, partners, ["transaction_id"], "left", spread_by="settlement_id")
-            .selectExpr("*", f"second < {transaction_clock - self.late_after} AS expired")
             .selectExpr("*", outcome)
-            .selectExpr(*legs.columns, "expired", "outcome", lag)
+            .selectExpr(*legs.columns, "outcome", lag)
         )
 
     def _judge_transactions(self, transactions: DataFrame, legs: DataFrame, leg_clock: int) -> DataFrame:
+        """A paid transaction waits for more legs until its time is up, and then leaves without a result."""
         paid = legs.where("outcome = 'matched'").groupBy("transaction_id").count()
-        outcome = """
-            CASE
-                WHEN is_late THEN 'late_transaction'
-                WHEN expired AND NOT is_paid THEN 'no_settlement'
-            END AS outcome"""
+        time_is_up = f"second < {leg_clock - self.late_after - self.within}"
+        outcome = f"CASE WHEN is_late THEN 'late_transaction' WHEN {time_is_up} THEN 'no_settlement' END AS outcome"
         return (
             transactions.join(paid, "transaction_id", "left")
             .withColumn("is_paid", F.expr("is_paid OR count IS NOT NULL"))
-            .selectExpr("*", f"second < {leg_clock - self.late_after - self.within} AS expired")
-            .selectExpr(*transactions.columns, "expired", outcome, "bigint(NULL) AS lag_seconds")
+            .where(f"NOT (is_paid AND {time_is_up})")
+            .selectExpr(*transactions.columns, outcome)
         )

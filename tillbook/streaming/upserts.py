@@ -1,72 +1,101 @@
 """Streams that keep the batch tables current: raw tables, merchant history, ledger and daily volume."""
 
+from threading import Lock
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.accounting import is_charge, is_refund, is_sale
 from tillbook.functions.money import total
 from tillbook.incremental.ledger import merge_entries
+from tillbook.incremental.touched import Increment
 from tillbook.ingest.loading import AUDIT_TABLE, load_export_files
 from tillbook.models.books import Books
 from tillbook.models.merchant_history import HISTORY_TABLE, extend_stored_history
-from tillbook.models.publishing import LAYOUTS
-from tillbook.operators.joins import keep_keys
+from tillbook.models.publishing import LEDGER, model_table
+from tillbook.models.staging import stage_merchants
+from tillbook.operators.key_filter import KeyFilter
 from tillbook.operators.merge import add_to_totals
 from tillbook.operators.versions import latest_rows
+from tillbook.sources.files import read_folders
 from tillbook.sources.raw import RawTables
-from tillbook.sources.schemas import DISPUTES, FX_RATES, SETTLEMENTS, TRANSACTIONS
+from tillbook.sources.schemas import DISPUTES, LANDING_LINES, MERCHANT_EXTRACTS, SETTLEMENTS, TRANSACTIONS, Source
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming.inputs import rows_of
-from tillbook.streaming.job import StreamJob, has_applied, log_batch, other_batches
+from tillbook.streaming.job import StreamJob, batch_part
 
 
 class FileIngest(StreamJob):
     """Loads a stream of landing lines in which each file arrives whole. The result is the file audit."""
 
-    table_name = AUDIT_TABLE
-
     def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        self.warehouse = warehouse
+        super().__init__(warehouse, "file_ingest")
+
+    def select(self, streams: RawTables) -> DataFrame:
+        return streams[LANDING_LINES]
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         load_export_files(self.warehouse, batch)
 
+    def result(self) -> DataFrame:
+        return self.warehouse.append_only(AUDIT_TABLE).read()
+
 
 class MerchantHistory(StreamJob):
-    """Extends the merchant history from a stream of whole staged extracts, oldest first."""
+    """Extends the merchant history from a stream of whole extracts, oldest first."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse, HISTORY_TABLE)
+        self.history = warehouse.table(HISTORY_TABLE)
 
-    table_name = HISTORY_TABLE
+    def select(self, streams: RawTables) -> DataFrame:
+        return stage_merchants(streams[MERCHANT_EXTRACTS])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        extend_stored_history(self.table, batch)
+        extend_stored_history(self.history, batch)
+
+    def result(self) -> DataFrame:
+        return self.history.read()
 
 
 class LedgerUpsert(StreamJob):
-    """Keeps the ledger current from the interleaved `FEEDS`, which may arrive in any order.
+    """Merges one of `FEEDS` into the ledger. Each feed has its own job, and rows may come in any order.
 
-    Every row is logged, and the transactions that a batch touches are derived again from the log. So a
-    leg can wait for its transaction for any length of time. Rates and processors come from `static`.
+    Every row is kept, and the transactions that a batch touches are derived again from all that the
+    three jobs have received. So a leg can wait for its transaction for any length of time. Rates and
+    processors come from `static`.
     """
 
-    FEEDS = (TRANSACTIONS, SETTLEMENTS, DISPUTES)
-    table_name = "fct_ledger_entries"
-    month_column = LAYOUTS[table_name].month_column
+    # A backlog is best worked off in this order, which derives a new transaction once and in full.
+    FEEDS = (DISPUTES, SETTLEMENTS, TRANSACTIONS)
+    _one_writer = Lock()
 
-    def __init__(self, warehouse: Warehouse, static: RawTables):
-        super().__init__(warehouse)
+    def __init__(self, warehouse: Warehouse, static: RawTables, feed: Source):
+        super().__init__(warehouse, f"ledger/{feed.name}")
         self.static = static
-        self.log = self.state.table("received")
+        self.feed = feed
+        shared = Warehouse(self.spark, f"{warehouse.path}/streams/ledger")
+        self.received = {source: shared.append_only(source.name) for source in self.FEEDS}
+
+    def select(self, streams: RawTables) -> DataFrame:
+        return streams[self.feed]
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if has_applied(self.table, batch_id):
-            return
-        arrived = self._as_tables(log_batch(self.log, batch.drop("row_id"), batch_id))
-        new_rows = arrived.replacing({FX_RATES: self.static[FX_RATES].where("false")})
-        merge_entries(self.table, Books(self._as_tables(self.log.read())), new_rows, {"batch": batch_id})
+        part, log = batch_part(batch_id), self.received[self.feed]
+        with self._one_writer:
+            arrived = log.append(part, batch)
+            ledger = model_table(self.warehouse, LEDGER)
+            if self.has_applied(ledger, batch_id) or not self.received[TRANSACTIONS].parts():
+                return
+            known = self.static.replacing({source: self._all_received(source) for source in self.FEEDS})
+            increment = Increment(known.replacing({self.feed: log.read_without(part)}), {self.feed: arrived})
+            merge_entries(ledger, Books(known), increment, self.progress(batch_id))
 
-    def _as_tables(self, interleaved: DataFrame) -> RawTables:
-        return self.static.replacing({feed: rows_of(interleaved, feed).selectExpr(*feed.columns) for feed in self.FEEDS})
+    def result(self) -> DataFrame:
+        return model_table(self.warehouse, LEDGER).read()
+
+    def _all_received(self, source: Source) -> DataFrame:
+        log = self.received[source]
+        return log.read() if log.parts() else read_folders(self.spark, [], source.ddl)
 
 
 class DailyVolume(StreamJob):
@@ -77,20 +106,24 @@ class DailyVolume(StreamJob):
     """
 
     KEY = ("merchant_id", "transaction_date")
-    table_name = "daily_volume"
-    month_column = "transaction_date"
 
     def __init__(self, warehouse: Warehouse, static: RawTables):
-        super().__init__(warehouse)
+        super().__init__(warehouse, "daily_volume")
         self.static = static
-        self.log = self.state.table("received")
+        self.totals = warehouse.table(self.name, "transaction_date")
+        self.received = self.state.append_only("received")
+
+    def select(self, streams: RawTables) -> DataFrame:
+        return streams[TRANSACTIONS]
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if has_applied(self.table, batch_id):
+        if self.has_applied(self.totals, batch_id):
             return
-        arrived = log_batch(self.log, batch, batch_id)
-        known = latest_rows(other_batches(self.log, batch_id), TRANSACTIONS.key)
-        previous = keep_keys(known, arrived.select(*TRANSACTIONS.key))
+        part = batch_part(batch_id)
+        arrived = self.received.append(part, batch)
+        ids = arrived.select(*TRANSACTIONS.key)
+        known = latest_rows(KeyFilter(ids).apply(self.received.read_without(part)), TRANSACTIONS.key)
+        previous = known.join(ids.distinct(), ids.columns)
         deltas = (
             self._signed(previous.unionByName(arrived), "+")
             .unionByName(self._signed(previous, "-"))
@@ -103,10 +136,10 @@ class DailyVolume(StreamJob):
                 total("one", "bigint").alias("transaction_count"),
             )
         )
-        add_to_totals(self.table, deltas, self.KEY, keep="transaction_count > 0", notes={"batch": batch_id})
+        add_to_totals(self.totals, deltas, self.KEY, self.progress(batch_id), keep="transaction_count > 0")
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("transaction_count")
+        return self.totals.read().drop("transaction_count")
 
     def _signed(self, rows: DataFrame, sign: str) -> DataFrame:
         return Books(self.static.replacing({TRANSACTIONS: rows})).valued_transactions.selectExpr(
