@@ -158,7 +158,7 @@ def _rates(random: Random) -> list[Row]:
             for loaded_at in {day + DAY, random.choice([day + DAY] * 15 + EDGE_DAYS)}:
                 quote = random.choice([f"{level * random.uniform(0.95, 1.05):.6f}"] * 20 + ["0", "-1", None])
                 rows += [rate(currency, day.date(), quote, loaded_at)] * random.choice([1, 1, 2])
-    return [*rows, rate("USD", "2026-04-01", "1.01", "2026-12-31 04:00")]
+    return [*rows, rate("USD", "2026-04-01", "1.01", datetime(2026, 12, 31, 4))]
 
 
 def _extracts(random: Random) -> list[Row]:

@@ -1,18 +1,31 @@
 """Comparing a Spark result with what a DuckDB statement says it should be."""
 
+from pathlib import Path
+
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from tillbook.sources.schemas import LANDING_LINES, MERCHANT_EXTRACTS, RAW_SOURCES
+from tillbook.plans import sql
+from tillbook.sources.schemas import ALL_SOURCES
 
 TOLERANCE = 1e-9
 
 
+def assert_as_stated(result: DataFrame | pa.Table, job: str, source_dir: str) -> None:
+    """Fail unless `result` is what the SQL for `job` gives over the tables in `source_dir`."""
+    table = result.toArrow() if isinstance(result, DataFrame) else result
+    found = differences(connect(source_dir), table, sql.statement(job))
+    assert not found, f"{job} differs from its SQL: {found}"
+
+
 def connect(source_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view of each input table."""
     connection = duckdb.connect()
-    for source in (*RAW_SOURCES, MERCHANT_EXTRACTS, LANDING_LINES):
-        connection.execute(f"CREATE VIEW {source.name} AS SELECT * FROM '{source_dir}/{source.file_name}'")
+    for source in ALL_SOURCES:
+        path = Path(source_dir, source.file_name)
+        files = path / "**/*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {source.name} AS SELECT * FROM '{files}'")
     return connection
 
 

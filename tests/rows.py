@@ -8,8 +8,9 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
 
-from tillbook.sources.schemas import LANDING_LINES, MERCHANT_EXTRACTS, RAW_SOURCES, Source
+from tillbook.sources.schemas import ALL_SOURCES, Source
 
 Row = dict[str, Any]
 
@@ -115,9 +116,25 @@ def arrow_table(source: Source, rows: Sequence[Row]) -> pa.Table:
     return pa.table(columns)
 
 
+def land(folder: Path, name: str, tables: Mapping[Source, Sequence[Row]]) -> str:
+    """Add one more file, called `name`, to the folder of each input table."""
+    for source in ALL_SOURCES:
+        table = folder / source.file_name
+        if source in tables or not table.exists():
+            table.mkdir(parents=True, exist_ok=True)
+            pq.write_table(arrow_table(source, tables.get(source, [])), table / f"{name}.parquet")
+    return str(folder)
+
+
+def values(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows of a result, or some of its columns, as tuples in a fixed order."""
+    rows = result.selectExpr(*columns or "*").collect()
+    return sorted(map(tuple, rows), key=lambda row: [(value is None, value) for value in row])
+
+
 def write_tables(folder: Path, tables: Mapping[Source, Sequence[Row]]) -> str:
     """Write every input table to `folder`. Those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for source in (*RAW_SOURCES, MERCHANT_EXTRACTS, LANDING_LINES):
+    for source in ALL_SOURCES:
         pq.write_table(arrow_table(source, tables.get(source, [])), folder / source.file_name)
     return str(folder)

@@ -7,33 +7,37 @@ from processors have to be refused instead, so that the processor can be asked t
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A field of RFC 4180. Possessive quantifiers never backtrack, so any length of line is safe.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# The text of a field of RFC 4180. Possessive quantifiers never backtrack, so any length of line is safe.
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
+_BARE_TEXT = '[^",]*+'
+# Both patterns expect a comma after the last field too.
+_WELL_FORMED_LINE = rf'\A(?:(?:"{_QUOTED_TEXT}"|{_BARE_TEXT}),)++\z'
+_FIELD = f'"?+((?<="){_QUOTED_TEXT}|{_BARE_TEXT})"?,'
 
 # The one accepted spelling of each type other than string. The calendar has no year zero.
 SPELLINGS = {
-    "bigint": r"-?[0-9]{1,12}",
-    "decimal(18,6)": r"[0-9]{1,12}(?:\.[0-9]{1,6})?",
-    "timestamp_ntz": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
+    "bigint": "-?[0-9]{1,12}",
+    "decimal(18,6)": "[0-9]{1,12}(?:[.][0-9]{1,6})?",
+    "timestamp_ntz": "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}",
 }
 
 
-def split_fields(line: Column) -> Column:
-    """The text of each field of a line; null if the line is badly quoted."""
-    terminated = F.concat(line, F.lit(","))
-    quoted_fields = F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        terminated.rlike(rf"\A(?:{_FIELD},)++\z"), F.transform(quoted_fields, _unquote)
-    )
+def split_fields(line: str) -> Column:
+    """The fields of a line, for `field_text` to read; null if the line is badly quoted."""
+    return F.expr(f"""
+        CASE
+            WHEN NOT contains({line}, '"') THEN split({line}, ',')
+            WHEN ({line} || ',') RLIKE r'{_WELL_FORMED_LINE}' THEN regexp_extract_all({line} || ',', '{_FIELD}')
+        END""")
 
 
-def parse_strictly(text: Column, dtype: str) -> Column:
-    """`text` as a value of `dtype`; null if it is misspelled or names no real time."""
-    if dtype == "string":
-        return text
-    return F.when(text.rlike(rf"\A{SPELLINGS[dtype]}\z"), text.try_cast(dtype))
+def field_text(fields: str, position: str) -> Column:
+    """The field at a position from 1; null if it is empty or there is none."""
+    return F.expr(f"""nullif(replace(get({fields}, {position} - 1), '""', '"'), '')""")
 
 
-def _unquote(field: Column) -> Column:
-    inside = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+def parse_strictly(text: str, dtype: str) -> Column:
+    """`text` as a value of `dtype`; null if it is misspelled or names no real time."""
+    if dtype == "string":
+        return F.expr(text)
+    return F.expr(rf"if({text} RLIKE r'\A{SPELLINGS[dtype]}\z', try_cast({text} AS {dtype}), NULL)")

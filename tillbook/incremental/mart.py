@@ -14,12 +14,14 @@ from tillbook.operators.merge import merge_rows
 from tillbook.sources.raw import RawTables
 from tillbook.sources.schemas import DISPUTES, TRANSACTIONS
 from tillbook.sources.scratch import saved
-from tillbook.sources.warehouse import StoredTable
+from tillbook.sources.warehouse import Notes, StoredTable
 
 CELL = KEYS[REVENUE_MART]
 
 
-def refresh_revenue_mart(table: StoredTable, books: Books, extra_columns: Sequence[str] = ()) -> None:
+def refresh_revenue_mart(
+    table: StoredTable, books: Books, extra_columns: Sequence[str] = (), notes: Notes | None = None
+) -> None:
     """Bring the stored mart in line with `books`, recomputing only the cells that unapplied loads touch.
 
     `extra_columns` are SQL expressions stored with the rows that this run writes.
@@ -29,15 +31,17 @@ def refresh_revenue_mart(table: StoredTable, books: Books, extra_columns: Sequen
         return
     cells = None
     if loads.increment:
-        cells = saved(_cells_ever_fed_by(books.raw, loads.increment.touched_transactions().distinct()))
+        cells = saved(_cells_ever_fed_by(books.raw, saved(loads.increment.touched_transactions().distinct())))
         books = books.around(_transactions_feeding(books.raw, cells))
     fresh = books.mart_revenue_monthly
-    merge_rows(table, fresh.selectExpr("*", *extra_columns), CELL, fresh.columns, cells, {"loads": loads.fingerprint})
+    notes = {**(notes or {}), "loads": loads.fingerprint}
+    merge_rows(table, fresh.selectExpr("*", *extra_columns), CELL, fresh.columns, cells, notes)
 
 
 def _cells_ever_fed_by(raw: RawTables, transaction_ids: DataFrame) -> DataFrame:
     """The cells of all versions, so that a corrected transaction also leaves the cell it was in."""
-    own = KeyFilter(transaction_ids).apply(_own_cells(raw)).distinct().join(transaction_ids, "transaction_id")
+    touched = KeyFilter(transaction_ids)
+    own = touched.refine(touched.roughly(_own_cells(raw)).distinct())
     opened = raw[DISPUTES].select("transaction_id", month_of("opened_at").alias("opened_month")).distinct()
     return (
         own.join(opened, "transaction_id", "left")
@@ -49,7 +53,7 @@ def _cells_ever_fed_by(raw: RawTables, transaction_ids: DataFrame) -> DataFrame:
 
 def _transactions_feeding(raw: RawTables, cells: DataFrame) -> DataFrame:
     """The transactions made in one of `cells`, and the disputed ones, which count in other months too."""
-    made_there = KeyFilter(cells).apply(_own_cells(raw))
+    made_there = KeyFilter(cells, CELL.nullable).roughly(_own_cells(raw))
     return made_there.select("transaction_id").union(raw[DISPUTES].select("transaction_id"))
 
 

@@ -1,14 +1,14 @@
 """Typing and judging the lines of processors' export files, each by the header of its own file."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.csv_text import parse_strictly, split_fields
-from tillbook.operators.joins import lookup_join
+from tillbook.functions.csv_text import field_text, parse_strictly, split_fields
+from tillbook.operators.joins import lookup_join, union_all
 from tillbook.operators.sizing import sized
-from tillbook.sources.schemas import DISPUTES, SETTLEMENTS, TRANSACTIONS, Source
+from tillbook.sources.schemas import DISPUTES, LANDING_LINES, SETTLEMENTS, TRANSACTIONS, Source
 
 EXPORT_FEEDS = {"transactions": TRANSACTIONS, "settlements": SETTLEMENTS, "disputes": DISPUTES}
 
@@ -24,53 +24,45 @@ def judge_lines(lines: DataFrame, only_feed: str | None = None) -> DataFrame:
     gathered by file, so a huge file is parsed by many tasks.
     """
     feeds = {only_feed: EXPORT_FEEDS[only_feed]} if only_feed else EXPORT_FEEDS
-    dtypes = {name: source.columns[name] for source in feeds.values() for name in source.business_columns}
-    wanted = lines.where(F.col("feed") == only_feed) if only_feed else lines
-    return (
-        lookup_join(wanted, sized(_layouts(lines, dtypes)), ["file_name"], "left", spread_by="line_no")
-        .withColumn("fields", split_fields(F.col("line_text")))
-        .selectExpr("*", *(_field_text(name, feeds) for name in dtypes))
-        .withColumns({name: parse_strictly(F.expr(f"{name}_text"), dtype) for name, dtype in dtypes.items()})
-        .withColumn("verdict", _verdict(feeds, dtypes))
-        .selectExpr(*lines.columns, *dtypes, "verdict")
-    )
+    layouts = sized(_layouts(lines, feeds.values()))
+    judged = [_judge_feed(lines.where(f"feed = '{feed}'"), layouts, source) for feed, source in feeds.items()]
+    if not only_feed:
+        strays = lines.where(~F.col("feed").isin(*feeds))
+        judged.append(strays.selectExpr("*", f"if(line_no = 1, '{HEADER}', 'unknown_feed') AS verdict"))
+    return union_all(judged)
 
 
-def _layouts(lines: DataFrame, names: Iterable[str]) -> DataFrame:
+def _layouts(lines: DataFrame, sources: Iterable[Source]) -> DataFrame:
     """Per file, the number of fields and where each column stands; position 0 if it is absent."""
-    headers = lines.where("line_no = 1").select("file_name", split_fields(F.col("line_text")).alias("header"))
+    names = sorted({name for source in sources for name in source.business_columns})
     positions = (f"int(array_position(header, '{name}')) AS {name}_position" for name in names)
+    headers = lines.where("line_no = 1").withColumn("header", split_fields("line_text"))
     return headers.selectExpr("file_name", "array_size(header) AS field_count", *positions)
 
 
-def _field_text(name: str, feeds: Mapping[str, Source]) -> str:
-    """A column's text; null if it is empty, absent, or not a column of the line's feed."""
-    declared = _feed_is(feed for feed, source in feeds.items() if name in source.columns)
-    return f"if({declared}, nullif(get(fields, {name}_position - 1), ''), NULL) AS {name}_text"
-
-
-def _feed_is(feeds: Iterable[str]) -> str:
-    return f"feed IN ({', '.join(map(repr, feeds))})"
+def _judge_feed(lines: DataFrame, layouts: DataFrame, source: Source) -> DataFrame:
+    names = source.business_columns
+    return (
+        lookup_join(lines, layouts, ["file_name"], "left", spread_by="line_no")
+        .withColumn("fields", split_fields("line_text"))
+        .withColumns({f"{name}_text": field_text("fields", f"{name}_position") for name in names})
+        .withColumns({name: parse_strictly(f"{name}_text", source.columns[name]) for name in names})
+        .selectExpr(*LANDING_LINES.columns, *names, _verdict(source))
+    )
 
 
-def _verdict(feeds: Mapping[str, Source], dtypes: Mapping[str, str]) -> Column:
+def _verdict(source: Source) -> str:
     def misspelled(*kinds: str) -> str:
-        names = (name for name, dtype in dtypes.items() if dtype.startswith(kinds))
+        names = (name for name in source.business_columns if source.columns[name].startswith(kinds))
         return " OR ".join(f"({name}_text IS NOT NULL AND {name} IS NULL)" for name in names)
 
-    missing = " OR ".join(
-        f"(feed = '{feed}' AND {name}_text IS NULL)"
-        for feed, source in feeds.items()
-        for name in source.required
-        if name in dtypes
-    )
-    return F.expr(f"""
+    missing = " OR ".join(f"{name}_text IS NULL" for name in source.business_columns if name in source.required)
+    return f"""
         CASE
             WHEN line_no = 1 THEN '{HEADER}'
-            WHEN NOT {_feed_is(feeds)} THEN 'unknown_feed'
             WHEN (array_size(fields) = field_count) IS NOT TRUE THEN 'malformed'
             WHEN {missing} THEN 'missing_field'
             WHEN {misspelled("bigint", "decimal")} THEN 'bad_number'
             WHEN {misspelled("timestamp")} THEN 'bad_time'
             ELSE '{ACCEPTED}'
-        END""")
+        END AS verdict"""

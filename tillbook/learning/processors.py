@@ -9,6 +9,7 @@ from tillbook.functions.accounting import is_sale
 from tillbook.functions.dates import each_day
 from tillbook.functions.money import USD, total
 from tillbook.operators.joins import lookup_join
+from tillbook.operators.sizing import sized
 from tillbook.sources.scratch import checkpointed, saved
 
 MIN_CHARGES_FOR_FIT = 10
@@ -21,29 +22,34 @@ def fee_schedules(transactions: DataFrame, tolerance: float) -> DataFrame:
     A fee is overcharged if it is over a cent more than `tolerance` times the fitted fee.
     """
     schedule = ["processor_id", "currency"]
-    billed = (
+    billed = saved(
         transactions.where(is_sale())
-        .selectExpr("processor_id", "txn_currency AS currency", "gross_amount_cents AS gross", "fee_amount_cents AS fee")
+        .withColumnsRenamed({"txn_currency": "currency", "gross_amount_cents": "gross", "fee_amount_cents": "fee"})
         .where("gross > 0 AND currency IS NOT NULL AND fee IS NOT NULL")
+        .select(*schedule, "gross", "fee", F.hash("transaction_id").alias("scatter"))
     )
-    # Both passes, fitting and counting, read this narrow copy.
-    billed = saved(billed)
-    fits = (
+    first_fits = (
         billed.groupBy(schedule)
         .agg(
-            F.count("*").alias("charge_count"),
-            F.regr_slope("fee", "gross").alias("fee_rate"),
-            F.regr_intercept("fee", "gross").alias("fixed_fee_cents"),
-            F.expr("min(gross) < max(gross) AS has_spread"),
+            F.regr_slope("fee", "gross").alias("slope"),
+            F.regr_intercept("fee", "gross").alias("intercept"),
+            F.expr(f"count(*) >= {MIN_CHARGES_FOR_FIT} AND min(gross) < max(gross) AS can_fit"),
         )
-        .where(f"has_spread AND charge_count >= {MIN_CHARGES_FOR_FIT}")
+        .where("can_fit")
+        .selectExpr("*", "cast(slope AS decimal(24,9)) AS rounded_slope")
     )
-    overcharged = F.expr(f"fee - {tolerance} * (fixed_fee_cents + fee_rate * gross) > 1")
-    prices = billed.groupBy(*schedule, "gross", "fee").count()
+    # One huge amount costs a fit on doubles the last digits of its intercept. So the pass that counts
+    # also fits what the rounded slope leaves unexplained, which is small and is computed exactly.
+    unexplained = F.expr("cast(fee AS decimal(12,0)) - rounded_slope * cast(gross AS decimal(12,0))")
     return (
-        lookup_join(prices, fits, schedule, "inner", spread_by="gross")
-        .groupBy(*schedule, "charge_count", "fee_rate", "fixed_fee_cents")
-        .agg(total("count", "bigint", where=overcharged).alias("overcharged_count"))
+        lookup_join(billed, sized(first_fits), schedule, "inner", spread_by="scatter")
+        .groupBy(schedule)
+        .agg(
+            F.count("*").alias("charge_count"),
+            (F.first("rounded_slope") + F.regr_slope(unexplained, "gross")).alias("fee_rate"),
+            F.regr_intercept(unexplained, "gross").alias("fixed_fee_cents"),
+            F.expr(f"count_if(fee - {tolerance} * (intercept + slope * gross) > 1) AS overcharged_count"),
+        )
     )
 
 

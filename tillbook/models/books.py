@@ -82,11 +82,11 @@ class Books:
             rows = self.raw[source]
             if source in (SETTLEMENTS, DISPUTES):
                 # Picked by their own id, so that a later version naming another transaction still wins.
-                return KeyFilter(wanted.apply(rows).select(*source.key)).apply(rows)
-            return wanted.apply(rows) if source is TRANSACTIONS else rows
+                return KeyFilter(wanted.roughly(rows).select(*source.key)).roughly(rows)
+            return wanted.roughly(rows) if source is TRANSACTIONS else rows
 
         given = {
-            name: wanted.apply(rows) if "transaction_id" in rows.columns else rows
+            name: wanted.roughly(rows) if "transaction_id" in rows.columns else rows
             for name, rows in self._given.items()
             if name not in _SUMMARIES
         }

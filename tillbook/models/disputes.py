@@ -16,7 +16,6 @@ def dispute_standing(disputes: DataFrame) -> DataFrame:
         .groupBy("transaction_id")
         .agg(
             F.expr("max(struct(opened_at, dispute_id, status, resolved_at)) AS deciding"),
-            F.expr("count(*) AS dispute_count"),
             F.expr("min(opened_at) AS first_disputed_at"),
             F.expr("max(coalesce(resolved_at, opened_at)) AS last_dispute_activity_at"),
         )
@@ -26,7 +25,6 @@ def dispute_standing(disputes: DataFrame) -> DataFrame:
             "deciding.status AS dispute_status",
             "deciding.opened_at AS dispute_opened_at",
             "deciding.resolved_at AS dispute_resolved_at",
-            "dispute_count",
             "first_disputed_at",
             "last_dispute_activity_at",
         )
@@ -48,6 +46,25 @@ def value_claims(disputes: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def claim_view(claims: DataFrame) -> DataFrame:
+    """Claims beside the payout they threaten."""
+    return claims.selectExpr(
+        "dispute_id",
+        "transaction_id",
+        "reason",
+        "status AS dispute_status",
+        "dispute_amount",
+        "opened_at",
+        "resolved_at",
+        "merchant_id",
+        "processor_id",
+        "settlement_status",
+        "settled_amount_usd",
+        "dispute_amount_usd",
+        "dispute_id = deciding_dispute_id AS is_deciding",
+    )
+
+
 def dispute_facts(claims: DataFrame) -> DataFrame:
     """The dispute fact table. The amount stays in the currency of the transaction."""
     return claims.select(

@@ -47,6 +47,20 @@ def match_legs(transactions: DataFrame, valued_legs: DataFrame) -> DataFrame:
     )
 
 
+def leg_view(valued_legs: DataFrame) -> DataFrame:
+    """Legs with their amount in both their own currency and USD."""
+    return valued_legs.select(
+        "settlement_id",
+        "transaction_id",
+        "payout_id",
+        "settled_at",
+        "settlement_currency",
+        cents_to_amount("settled_amount_cents").alias("settled_amount"),
+        "usd_rate",
+        "settled_amount_usd",
+    )
+
+
 def settlement_view(matched: DataFrame) -> DataFrame:
     """Matched transactions with every amount in both its own currency and USD."""
     return matched.select(

@@ -3,32 +3,44 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.keys import Key
 from tillbook.operators.sizing import estimated_bytes
 
-# The filter has at most this many rows of two longs, however many keys go in. That bounds its broadcast.
-WORDS = 1 << 20
+# Keys of up to this size are broadcast as they are. More go into a Bloom filter.
+LISTED_UP_TO_BYTES = 2 << 20
 
-# Roughly 25 million stored ids, with which the filter lets a third of all other keys through.
+# The Bloom filter has at most this many rows of two longs, however many keys go in.
+BLOOM_WORDS = 1 << 20
+
+# Roughly 25 million stored ids, with which the Bloom filter lets a third of all other keys through.
 USEFUL_UP_TO_BYTES = 256 << 20
 
 
 class KeyFilter:
-    """A Bloom filter of the rows of `keys`, in which each key sets three bits of one 64-bit word.
+    """Picks rows by whether their values in the columns of `keys` occur there.
 
-    It passes every key that went in and a few that did not, and always judges equal keys alike. So it
-    goes ahead of an exact join or a computation per key, and never changes their result.
+    What it broadcasts is bounded for any number of keys. In the `nullable` columns, null is a key too.
     """
 
-    def __init__(self, keys: DataFrame):
-        digest = f"xxhash64({', '.join(keys.columns)})"
-        word = f"pmod({digest}, {WORDS})"
+    def __init__(self, keys: DataFrame, nullable: tuple[str, ...] = ()):
+        self._keys = keys
+        self._key = Key(tuple(keys.columns), nullable)
+        self._is_listed = estimated_bytes(keys) <= LISTED_UP_TO_BYTES
+
+    def roughly(self, rows: DataFrame) -> DataFrame:
+        """The rows of these keys and perhaps of a few others, without a shuffle. A key passes with all its rows."""
+        if self._is_listed:
+            return self._key.join(rows, F.broadcast(self._keys), "left_semi")
+        # Each key sets three bits of one 64-bit word.
+        digest = f"xxhash64({', '.join(self._key.columns)})"
+        word = f"pmod({digest}, {BLOOM_WORDS})"
         bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (40, 48, 56))
-        self._words = F.broadcast(keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits")))
-        self._has_bits = F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+        words = self._keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+        return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
 
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """The rows that pass, judged by their columns of the same names as the keys'."""
-        return rows.join(self._words, self._has_bits, "left_semi")
+    def refine(self, rows: DataFrame) -> DataFrame:
+        """Of rows derived from what passed `roughly`, exactly those of these keys."""
+        return rows if self._is_listed else self._key.join(rows, self._keys.distinct(), "left_semi")
 
 
 def few_enough_to_filter(keys: DataFrame) -> bool:

@@ -48,7 +48,7 @@ def ledger_restatements(spark: SparkSession, source_dir: str, *, close: date = d
     # Only a transaction that was once dated in the period, and was touched afterwards, can differ.
     touched = KeyFilter(Increment(at_close, {feed: since[feed] for feed in FEEDS}).touched_transactions())
     in_period = raw[TRANSACTIONS].where(F.col("created_at") < wall_clock(close))
-    suspects = saved(touched.apply(in_period.select("transaction_id")))
+    suspects = saved(touched.roughly(in_period.select("transaction_id")))
     old, new = (Books(tables).around(suspects).fct_ledger_entries for tables in (at_close, raw))
     return closing.restatements(old, new, close)
 

@@ -1,18 +1,19 @@
-"""Jobs that bring stored tables forward in several runs, each run seeing the loads before a cut-off.
+"""Jobs that bring stored tables forward: in one run per cut-off, over the loads before it, then one over all.
 
-They backfill a table in steps, and show what a nightly run does. The nightly run itself is one call of
-`refresh_ledger` or `refresh_revenue_mart`, as in the daily close.
+With no cut-offs, that is the nightly run. With some, it backfills a table in steps. A cut-off that the
+table has already passed is skipped, so a repeated job never takes a table back in time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.incremental.ledger import high_water_audit, refresh_ledger
+from tillbook.incremental.loads import reaches
 from tillbook.incremental.mart import refresh_revenue_mart
 from tillbook.models.books import Books
-from tillbook.models.publishing import model_table
+from tillbook.models.publishing import LEDGER, REVENUE_MART, model_table
 from tillbook.sources.raw import RawTables
 from tillbook.sources.warehouse import StoredTable, Warehouse
 
@@ -24,9 +25,10 @@ def ledger_incremental_merge(
     *,
     cutoffs: Sequence[date] = (date(2026, 10, 1), date(2026, 12, 31)),
 ) -> DataFrame:
-    """Upsert the ledger once per cut-off and once with all loads; each entry names the run that last changed it."""
-    table = model_table(Warehouse(spark, output_dir), "fct_ledger_entries")
-    _refresh_in_numbered_runs(refresh_ledger, table, _runs(RawTables.read(spark, source_dir), cutoffs))
+    """Merge the entries that new loads touch into the stored ledger; each names the run that last changed it."""
+    table = model_table(Warehouse(spark, output_dir), LEDGER)
+    for number, books in _runs_due(table, RawTables.read(spark, source_dir), cutoffs):
+        refresh_ledger(table, books, [f"{number} AS last_changed_run"], {"run": number})
     return table.read()
 
 
@@ -39,10 +41,9 @@ def ledger_new_column_merge(
     new_column: str = "gross_amount_usd",
 ) -> DataFrame:
     """Store the ledger as of `cutoff`, then merge later loads with one more column. Old entries keep null in it."""
-    table = model_table(Warehouse(spark, output_dir), "fct_ledger_entries")
-    earlier, now = _runs(RawTables.read(spark, source_dir), [cutoff])
-    refresh_ledger(table, earlier)
-    refresh_ledger(table, now, [new_column])
+    table, raw = model_table(Warehouse(spark, output_dir), LEDGER), RawTables.read(spark, source_dir)
+    _store_ledger_up_to(table, raw, cutoff)
+    refresh_ledger(table, Books(raw), [new_column])
     return table.read()
 
 
@@ -50,26 +51,38 @@ def ledger_high_water_delta(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, cutoff: date = date(2026, 12, 1)
 ) -> DataFrame:
     """Store the ledger as of `cutoff`, then show what its event-time marks would pick next and would miss."""
-    table = model_table(Warehouse(spark, output_dir), "fct_ledger_entries")
-    earlier, now = _runs(RawTables.read(spark, source_dir), [cutoff])
-    refresh_ledger(table, earlier)
-    return high_water_audit(table.read(), now.entries)
+    table, raw = model_table(Warehouse(spark, output_dir), LEDGER), RawTables.read(spark, source_dir)
+    _store_ledger_up_to(table, raw, cutoff)
+    return high_water_audit(table, Books(raw))
 
 
 def mart_incremental_refresh(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, cutoffs: Sequence[date] = (date(2026, 12, 25),)
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    cutoffs: Sequence[date] = (date(2026, 12, 25),),
 ) -> DataFrame:
-    """Refresh the revenue mart once per cut-off and once with all loads, and flag what that last run changed."""
-    table = model_table(Warehouse(spark, output_dir), "mart_revenue_monthly")
-    runs = _runs(RawTables.read(spark, source_dir), cutoffs)
-    _refresh_in_numbered_runs(refresh_revenue_mart, table, runs)
-    return table.read().selectExpr("*", f"last_changed_run <=> {len(runs)} AS changed").drop("last_changed_run")
+    """Recompute the merchant-months that new loads touch in the stored mart, and flag what the last run changed."""
+    table = model_table(Warehouse(spark, output_dir), REVENUE_MART)
+    for number, books in _runs_due(table, RawTables.read(spark, source_dir), cutoffs):
+        refresh_revenue_mart(table, books, [f"{number} AS last_changed_run"], {"run": number})
+    last_run = max(table.notes.get("run", 0), len(cutoffs) + 1)
+    return table.read().selectExpr("* EXCEPT (last_changed_run)", f"last_changed_run <=> {last_run} AS changed")
+
+
+def _runs_due(table: StoredTable, raw: RawTables, cutoffs: Sequence[date]) -> Iterator[tuple[int, Books]]:
+    """The number and the books of each run. Numbers go on from the last run that the table has seen."""
+    for position, cutoff in enumerate([*cutoffs, None], start=1):
+        if cutoff is None or not _has_passed(table, cutoff):
+            number = max(position, table.notes.get("run", 0) + 1)
+            yield number, Books(raw.loaded_before(cutoff) if cutoff else raw)
 
 
-def _runs(raw: RawTables, cutoffs: Sequence[date]) -> list[Books]:
-    return [*(Books(raw.loaded_before(cutoff)) for cutoff in cutoffs), Books(raw)]
+def _store_ledger_up_to(table: StoredTable, raw: RawTables, cutoff: date) -> None:
+    if not _has_passed(table, cutoff):
+        refresh_ledger(table, Books(raw.loaded_before(cutoff)))
 
 
-def _refresh_in_numbered_runs(refresh: Callable[..., None], table: StoredTable, runs: Sequence[Books]) -> None:
-    for number, books in enumerate(runs, start=1):
-        refresh(table, books, [f"{number} AS last_changed_run"])
+def _has_passed(table: StoredTable, cutoff: date) -> bool:
+    return reaches(table.notes.get("loads", {}), cutoff)

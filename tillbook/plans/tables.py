@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tillbook import policy
 from tillbook.concurrency import map_concurrently
 from tillbook.models.books import Books
+from tillbook.models.disputes import claim_view
 from tillbook.models.merchant_history import HISTORY_TABLE, extend_stored_history
 from tillbook.models.privacy import PrivacyPolicy
 from tillbook.models.publishing import STAGING_MODELS, publish
-from tillbook.models.transactions import settlement_view
+from tillbook.models.transactions import leg_view, settlement_view
 from tillbook.operators.joins import union_all
 from tillbook.quality.row_accounts import account_for_rows
 from tillbook.sources.raw import RawTables, read_source
@@ -34,6 +35,16 @@ def stg_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     return Books.read(spark, source_dir).stg_transactions
 
 
+def stg_settlements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every settlement leg as last loaded."""
+    return Books.read(spark, source_dir).stg_settlements
+
+
+def stg_disputes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every dispute as last loaded."""
+    return Books.read(spark, source_dir).stg_disputes
+
+
 def dim_merchant(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the merchant dimension. Email addresses are masked before it is written."""
     return publish(Warehouse(spark, output_dir), Books.read(spark, source_dir), "dim_merchant")
@@ -73,6 +84,16 @@ def transactions_settled(spark: SparkSession, source_dir: str) -> DataFrame:
     return settlement_view(Books.read(spark, source_dir).matched_transactions)
 
 
+def settlement_legs_usd(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each leg with the market rate it is booked at, to trace a settled amount back to its parts."""
+    return leg_view(Books.read(spark, source_dir).valued_legs)
+
+
+def transaction_disputes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each dispute with what was paid out on its transaction, and whether it is the one the ledger follows."""
+    return claim_view(Books.read(spark, source_dir).claims)
+
+
 def fct_transactions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the transaction facts, the USD base of volume and processor cost."""
     return publish(Warehouse(spark, output_dir), Books.read(spark, source_dir), "fct_transactions")

@@ -45,4 +45,4 @@ def _resent_keys(source: Source, raw_rows: DataFrame) -> DataFrame:
     versions = "size(collect_set(loaded_at))" if source.is_feed else "1"
     content = f"struct({', '.join(name for name in source.business_columns if name not in source.key)})"
     figures = ("count(*) AS deliveries", f"{versions} AS versions", f"min({content}) <> max({content}) AS changed")
-    return resent.apply(raw_rows).groupBy(*source.key).agg(*map(F.expr, figures))
+    return resent.roughly(raw_rows).groupBy(*source.key).agg(*map(F.expr, figures))

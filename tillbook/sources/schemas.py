@@ -151,3 +151,4 @@ LANDING_LINES = Source(
 
 FEEDS = (TRANSACTIONS, SETTLEMENTS, DISPUTES, FX_RATES)
 RAW_SOURCES = (*FEEDS, PROCESSORS, MERCHANTS)
+ALL_SOURCES = (*RAW_SOURCES, MERCHANT_EXTRACTS, LANDING_LINES)

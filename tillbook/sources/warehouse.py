@@ -73,10 +73,11 @@ class StoredTable:
         kept = {name: folder for name, folder in self.parts.items() if name not in months}
         self._commit(kept | self._write(rows), schema, {**self.notes, **(notes or {})})
 
-    def annotate(self, notes: Notes) -> None:
-        """Update the notes and leave the rows alone."""
-        if (updated := {**self.notes, **notes}) != self.notes:
-            self._commit(self.parts, self.schema, updated)
+    def amend(self, schema: StructType, notes: Notes | None = None) -> None:
+        """Append the new columns of `schema` and update the notes. No row is written."""
+        schema, notes = self._widened(schema), {**self.notes, **(notes or {})}
+        if (schema, notes) != (self.schema, self.notes):
+            self._commit(self.parts, schema, notes)
 
     def _month(self) -> str:
         return f"string(trunc({self.month_column}, 'month')) AS {_MONTH}"

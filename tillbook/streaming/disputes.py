@@ -37,7 +37,7 @@ class DisputeLifecycle(StreamJob):
             "dispute_id", "int(NULL) AS change_no", "transaction_id", "status", "loaded_at AS changed_at"
         ).distinct()
         if self.events.parts():
-            history = KeyFilter(batch.select("dispute_id")).apply(self.events.read())
+            history = KeyFilter(batch.select("dispute_id")).roughly(self.events.read())
             timeline = latest_rows(history, DISPUTES.key, by="change_no").select(timeline.columns).union(timeline)
         self.events.append(batch_part(batch_id), status_changes(timeline))
 
@@ -124,6 +124,6 @@ class ChargebackAlerts(FirstLoadJob):
 def _disputes_by_merchant(with_disputes: DataFrame, with_transactions: DataFrame) -> DataFrame:
     filed = with_disputes.where(f"source_table = '{DISPUTES.name}'")
     made = with_transactions.where(f"source_table = '{TRANSACTIONS.name}'")
-    owners = KeyFilter(filed.select("transaction_id")).apply(made.selectExpr("row_id AS transaction_id", "merchant_id"))
+    owners = KeyFilter(filed.select("transaction_id")).roughly(made.selectExpr("row_id AS transaction_id", "merchant_id"))
     weekly = filed.groupBy("transaction_id", "week").agg(F.count("*").alias("disputes"))
     return weekly.join(owners, "transaction_id").drop("transaction_id")

@@ -50,7 +50,7 @@ class FirstLoadJob(StreamJob):
         """The earliest row of each id that no batch before has brought."""
         rows = earliest_rows(batch, _IDENTITY)
         if self.received.parts():
-            seen = KeyFilter(batch.select(_IDENTITY)).apply(self.received.read().select(_IDENTITY))
+            seen = KeyFilter(batch.select(_IDENTITY)).roughly(self.received.read().select(_IDENTITY))
             rows = rows.join(seen, _IDENTITY, "left_anti")
         return self.received.append(batch_part(batch_id), rows)
 

@@ -121,9 +121,8 @@ class DailyVolume(StreamJob):
             return
         part = batch_part(batch_id)
         arrived = self.received.append(part, batch)
-        ids = arrived.select(*TRANSACTIONS.key)
-        known = latest_rows(KeyFilter(ids).apply(self.received.read_without(part)), TRANSACTIONS.key)
-        previous = known.join(ids.distinct(), ids.columns)
+        ids = KeyFilter(arrived.select(*TRANSACTIONS.key))
+        previous = ids.refine(latest_rows(ids.roughly(self.received.read_without(part)), TRANSACTIONS.key))
         deltas = (
             self._signed(previous.unionByName(arrived), "+")
             .unionByName(self._signed(previous, "-"))
