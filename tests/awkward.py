@@ -20,9 +20,12 @@ MERCHANT_IDS = [*(f"m{number}" for number in range(20)), "", "M1", "m～", "m\U0
 PROCESSOR_IDS = ["p1"] * 8 + ["p2"] * 4 + ["p3", "p3", "P1", "gone", None]
 CURRENCIES = ["USD"] * 4 + ["EUR"] * 3 + ["GBP", "GBP", "JPY", "NZD", "eur", None]
 EDGE_DAYS = [
-    datetime.fromisoformat(day)
-    for day in "2025-12-31 2026-01-01 2026-03-08 2026-04-01 2026-10-01 2026-12-01 2026-12-25 2026-12-31 2027-01-01".split()
+    datetime(2025, 12, 31),
+    *(datetime(2026, month, day) for month, day in [(1, 1), (3, 8), (4, 1), (10, 1), (12, 1), (12, 25), (12, 31)]),
+    datetime(2027, 1, 1),
 ]
+ODD_NAMES = ['Comma, "Quote"\nand line', " pad ", "a\r\n\0\rb", "x@y", "", None]
+ODD_ADDRESSES = [" SHARED1@mail.example ", "nobody@unset.example", "q@z.test", "@", "a@b@c", "\U0001d4cf-x", "", None]
 
 GOOD_FIELDS = {
     "string": ["a1", "b 2", " pad ", '"x,y"', '"say ""hi"""', "ü\U0001d4cf", "back\\slash", "null"],
@@ -162,15 +165,14 @@ def _rates(random: Random) -> list[Row]:
 
 
 def _extracts(random: Random) -> list[Row]:
-    addresses = [f"shared{number}@mail.example" for number in range(40)]
-    addresses += [" SHARED1@mail.example ", "nobody@unset.example", "q@z.test", "@", "a@b@c", "\U0001d4cfno-at", "", None]
+    addresses = [f"shared{number}@mail.example" for number in range(40)] + ODD_ADDRESSES
     rows = []
     for merchant_id in MERCHANT_IDS:
         row = merchant(merchant_id, signup_date=random.choice([_moment(random).date(), date(2024, 2, 29), None]))
         for extracted_at in (datetime(2026, month, 1) for month in range(1, 13)):
             if random.random() < 0.5:
                 row = row | {
-                    "merchant_name": random.choice(['Comma, "Quote"\nand line', " pad ", "a\r\nb\rc", "x@y", "", None]),
+                    "merchant_name": random.choice(ODD_NAMES),
                     "merchant_email": random.choice([random.choice(addresses), *[row["merchant_email"]] * 2]),
                     "category": random.choice(["Books", "Books", "Games", None]),
                     "country": random.choice(["US", "CA", "DE", None]),

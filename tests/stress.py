@@ -33,7 +33,7 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
         patch.object(sizing, "LOOKUP_TABLE_LIMIT_BYTES", -1),
         patch.multiple(joins, ROWS_PER_SLICE=10, GAUGE_EVERY=3),
-        patch.multiple(key_filter, LISTED_UP_TO_BYTES=-1, BLOOM_WORDS=16),
+        patch.multiple(key_filter, LISTED_UP_TO_BYTES=-1, BLOOM_WORDS=16, USEFUL_BYTES_PER_WORD=1 << 30),
     ):
         yield
 

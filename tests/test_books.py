@@ -90,6 +90,35 @@ def test_merchant_mart_follows_the_acquisition_cost(spark, folder, cost, ratios)
     assert values(mart, "merchant_id", "active_months", "ltv_to_cac_ratio") == expected
 
 
+def test_a_chargeback_lost_after_payout_lowers_revenue_and_one_that_was_won_does_not(spark, tmp_path):
+    large = {"merchant_id": "loses", "gross_amount_cents": 49_900, "fee_amount_cents": 1_467}
+    small = {"merchant_id": "wins", "gross_amount_cents": 29_900, "fee_amount_cents": 897}
+    payments = {
+        schemas.TRANSACTIONS: [
+            *(transaction(f"large{number}", **large) for number in range(3)),
+            *(transaction(f"small{number}", **small) for number in range(3)),
+            transaction("declined", **small, status="failed"),
+        ],
+        schemas.SETTLEMENTS: [leg("s1", "large0"), leg("s2", "small0")],
+        schemas.DISPUTES: [
+            dispute("d1", "large0", status="lost"),
+            dispute("d2", "large1"),
+            dispute("d3", "small0", status="won"),
+        ],
+        schemas.PROCESSORS: [processor("p1")],
+    }
+    books = Books.read(spark, write_tables(tmp_path, payments))
+    figures = ("merchant_id", "gmv", "net_revenue_usd", "contribution_margin_pct", "chargeback_rate")
+    assert values(books.mart_revenue_monthly, *figures) == [
+        ("loses", 1497, Decimal("1012.67"), Decimal("0.9565"), Decimal("0.6667")),
+        ("wins", 897, 897, Decimal("0.97"), Decimal("0.25")),
+    ]
+    assert values(query_metrics(books, ["take_rate", "contribution_margin_pct"], ["merchant"])) == [
+        pytest.approx(("loses", 0.0293988, 0.956541), abs=1e-6),
+        pytest.approx(("wins", 0.03, 0.97)),
+    ]
+
+
 def test_a_replaced_model_flows_downstream(books):
     at_par = books.using(stg_fx_rates=books.stg_fx_rates.where("false"))
     assert values(at_par.fct_ledger_entries.where("transaction_id = 'foreign'"), "fx_gain_loss_usd") == [(13,)]
@@ -140,7 +169,8 @@ def test_every_metric_can_be_asked_for_without_groups(books):
 
 
 def test_every_dimension_is_reached_from_a_dispute(books):
-    assert values(query_metrics(books, ["dispute_count"], list(DIMENSIONS)), "dispute", "transaction__revenue_category") == [
+    result = query_metrics(books, ["dispute_count"], list(DIMENSIONS))
+    assert values(result, "dispute", "transaction__revenue_category") == [
         ("d1", "bad_debt_writeoff"),
         ("d2", "bad_debt_writeoff"),
         ("d3", "pending_dispute_hold"),
@@ -161,7 +191,8 @@ def test_metric_filters(books, where, gmv):
 
 
 def test_range_and_grain_of_the_filtered_report_are_parameters(spark, folder):
-    report = metrics.metrics_filtered_weekly(spark, folder, where={}, start=MARCH, end=date(2026, 4, 9), grain="quarter")
+    days = {"start": MARCH, "end": date(2026, 4, 9)}
+    report = metrics.metrics_filtered_weekly(spark, folder, where={}, grain="quarter", **days)
     assert [(row.metric_quarter, row.gmv, row.dispute_count) for row in report.collect()] == [
         (date(2026, 1, 1), 824, 2),
         (APRIL, 100, None),

@@ -11,7 +11,8 @@ from tillbook.cli import build_parser, main
 def test_options_follow_the_types_of_a_jobs_parameters():
     arguments = 'metric_query_by_name in --metrics gmv take_rate --start 2026-04-01 --where {"merchant":["m1"]}'
     parsed = build_parser().parse_args(arguments.split())
-    assert (parsed.metrics, parsed.start, parsed.where) == (["gmv", "take_rate"], date(2026, 4, 1), {"merchant": ["m1"]})
+    assert (parsed.metrics, parsed.start) == (["gmv", "take_rate"], date(2026, 4, 1))
+    assert parsed.where == {"merchant": ["m1"]}
 
 
 def test_an_unknown_job_is_refused():
@@ -20,8 +21,9 @@ def test_an_unknown_job_is_refused():
 
 
 def test_a_result_can_be_saved(spark, tmp_path, awkward):
-    assert main(["dim_merchant", awkward, "--output-dir", str(tmp_path / "out"), "--save", str(tmp_path / "saved")]) == 0
-    assert_as_stated(spark.read.parquet(str(tmp_path / "saved")), "dim_merchant", awkward)
+    saved = str(tmp_path / "saved")
+    assert main(["dim_merchant", awkward, "--output-dir", str(tmp_path / "out"), "--save", saved]) == 0
+    assert_as_stated(spark.read.parquet(saved), "dim_merchant", awkward)
 
 
 def test_a_strict_check_that_fails_sets_the_exit_status(spark, empty):

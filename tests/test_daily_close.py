@@ -110,5 +110,6 @@ def test_key_checks_count_repeated_values_and_nulls(spark, empty):
 
 def test_dimensions_without_a_job_of_their_own_are_stored(closed, awkward_rows):
     warehouse = closed[1]
-    assert values(warehouse.table("dim_processor").read()) == [tuple(r.values()) for r in awkward_rows[schemas.PROCESSORS]]
+    processors = [tuple(row.values()) for row in awkward_rows[schemas.PROCESSORS]]
+    assert values(warehouse.table("dim_processor").read()) == processors
     assert warehouse.table("dim_date").read().count() == 364

@@ -109,12 +109,11 @@ def test_loss_chances_are_as_good_as_the_rate_of_the_reason_on_later_disputes(sp
         f"SELECT dispute_id, {outcome} FROM disputes WHERE NOT ({is_past}) ORDER BY ALL"
     )
     past_rate = f"avg((status = 'lost')::INT) FILTER ({is_past})"
+    of_reason = f"if(reason IS NULL, NULL, {past_rate} OVER (PARTITION BY reason))"
     [(error, baseline_error)] = ask(f"""
         SELECT avg((loss_probability - lost::INT) ** 2), avg((baseline - lost::INT) ** 2)
         FROM result JOIN (
-            SELECT dispute_id,
-                coalesce(if(reason IS NULL, NULL, {past_rate} OVER (PARTITION BY reason)), {past_rate} OVER ()) AS baseline
-            FROM disputes
+            SELECT dispute_id, coalesce({of_reason}, {past_rate} OVER ()) AS baseline FROM disputes
         ) USING (dispute_id)""")
     assert error <= 1.05 * baseline_error
 

@@ -106,7 +106,8 @@ def test_fields_come_back_as_a_csv_writer_was_given_them(spark, records, quoting
     csv.writer(text, quoting=quoting).writerows(records)
     lines = spark.createDataFrame(pa.table({"line": text.getvalue().splitlines()}))
     fields = lines.withColumn("fields", split_fields("line")).select(*(field_text("fields", n) for n in "1234"))
-    assert [list(row) for row in fields.collect()] == [[field or None for field in record] + [None] for record in records]
+    expected = [[field or None for field in record] + [None] for record in records]
+    assert [list(row) for row in fields.collect()] == expected
 
 
 def test_badly_quoted_lines_have_no_fields(spark):

@@ -38,13 +38,13 @@ def test_salted_join_spreads_hot_and_null_keys_over_all_tasks(spark, large, skew
 
 
 @pytest.mark.parametrize("listed_bytes", [key_filter.LISTED_UP_TO_BYTES, -1], ids=["listed", "bloom"])
-def test_key_filter_loses_no_key_and_refines_to_exactly_them(spark, skewed, listed_bytes):
+def test_key_filter_loses_no_key_and_refines_to_exactly_them(spark, large, skewed, listed_bytes):
     with patch.multiple(key_filter, LISTED_UP_TO_BYTES=listed_bytes, BLOOM_WORDS=8):
         wanted = KeyFilter(spark.range(100).selectExpr("nullif(id, 0) AS key"), nullable=("key",))
         rough = wanted.roughly(skewed)
     expected = values(skewed.where("key IS NULL OR key BETWEEN 1 AND 99"))
     assert set(expected) <= set(values(rough))
-    assert rough.select("key").distinct().count() < 250
+    assert rough.select("key").distinct().count() in (range(101, 250) if listed_bytes < 0 else [100])
     assert values(wanted.refine(rough)) == expected
 
 
@@ -56,7 +56,7 @@ def test_narrowed_books_hold_only_right_entries(spark, large, awkward):
 
 
 def test_books_stay_whole_when_there_are_too_many_ids_to_filter_by(spark, awkward):
-    with patch.object(key_filter, "USEFUL_UP_TO_BYTES", 0):
+    with patch.object(key_filter, "USEFUL_BYTES_PER_WORD", 0):
         assert_as_stated(Books.read(spark, awkward).fct_disputes, "fct_disputes", awkward)
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_as_stated
-from tests.rows import dispute, land, leg, transaction, values
+from tests.rows import dispute, land, leg, processor, rate, transaction, values
 from tests.stress import stopping_at
 from tillbook.plans import streams
 from tillbook.sources import schemas
@@ -92,6 +92,21 @@ def test_the_three_ledger_streams_can_run_at_the_same_time(spark, warehouse, awk
     assert_as_stated(jobs[0].result(), "fct_ledger_entries", awkward)
 
 
+def test_a_restated_transaction_takes_back_what_it_added_even_if_its_rate_has_changed(spark, tmp_path, warehouse):
+    first = {
+        TRANSACTIONS: [transaction("moves", currency="EUR"), transaction("stays")],
+        schemas.FX_RATES: [rate("EUR", "2026-03-02", "1.1")],
+        schemas.PROCESSORS: [processor("p1")],
+    }
+    second = {
+        TRANSACTIONS: [transaction("moves", currency="EUR", merchant_id="m2", loaded_at="2026-04-01")],
+        schemas.FX_RATES: [rate("EUR", "2026-03-02", "1.2", "2026-04-01")],
+    }
+    for name, tables in {"first": first, "second": second}.items():
+        totals = streams.stream_daily_gmv(spark, land(tmp_path, name, tables), warehouse.path)
+    assert values(totals, "merchant_id", "gmv") == [("m1", 100), ("m2", 120)]
+
+
 def test_a_missing_settlement_is_written_only_when_no_leg_can_still_come(spark, tmp_path, warehouse):
     def written_after(name, tables):
         streams.stream_settlement_matching(spark, land(tmp_path, name, tables), warehouse.path)
@@ -117,7 +132,8 @@ def test_a_late_attempt_joins_two_runs_and_the_burst_is_written_when_over(spark,
             | {"loaded_at": noon + timedelta(days=days_later)}
             for minute in minutes
         ]
-        streams.stream_failed_charge_bursts(spark, land(tmp_path, str(days_later), {TRANSACTIONS: rows}), warehouse.path)
+        folder = land(tmp_path, str(days_later), {TRANSACTIONS: rows})
+        streams.stream_failed_charge_bursts(spark, folder, warehouse.path)
         return values(warehouse.append_only("failed_charge_bursts").read(), "started_at", "attempt_count")
 
     assert written_after([0, 1, 9, 10], days_later=1) == []

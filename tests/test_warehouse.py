@@ -1,5 +1,7 @@
 """Stored tables change all at once or not at all."""
 
+import shutil
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +11,7 @@ from tests.stress import Stopped, stopping_at
 from tillbook.operators.keys import Key, KeyViolation
 from tillbook.operators.merge import merge_rows
 from tillbook.sources.schemas import SchemaMismatch
-from tillbook.sources.scratch import shared_folder
+from tillbook.sources.scratch import saved_meanwhile, shared_folder
 
 KEY = Key(("id",))
 
@@ -56,6 +58,21 @@ def test_a_second_writer_is_refused_and_old_versions_stay_readable(spark, wareho
     assert warehouse.table("amounts", version=1).read().count() == 4
 
 
+def test_obsolete_folders_are_those_that_recent_versions_do_without(spark, warehouse, table):
+    for amount in (11, 12):
+        table.replace_months(["2026-01-01"], dated(spark, (1, 1, amount)))
+    [first_january] = table.obsolete_folders(keep_versions=2)
+    shutil.rmtree(first_january)
+    assert [values(warehouse.table("amounts", version=n).read(), "sum(amount)") for n in (2, 3)] == [[(101,)], [(102,)]]
+
+
+def test_a_passing_copy_is_gone_after_its_block(spark):
+    with saved_meanwhile(spark.range(3)) as copy:
+        files = [Path(name.removeprefix("file:")) for name in copy.inputFiles()]
+        assert copy.count() == 3 and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+
+
 def test_columns_are_appended_but_never_retyped(spark, table):
     table.replace_months(["2026-01-01"], dated(spark, (1, 1, 10)).selectExpr("'new' AS label", "id", "day"))
     assert table.read().columns == ["id", "day", "amount", "label"]

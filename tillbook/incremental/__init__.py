@@ -1 +1 @@
-"""Keeping the stored ledger and revenue mart current without rebuilding them."""
+"""What new loads change: keeping the stored ledger and revenue mart current, and listing restatements."""

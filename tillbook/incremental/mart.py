@@ -13,7 +13,7 @@ from tillbook.operators.key_filter import KeyFilter
 from tillbook.operators.merge import merge_rows
 from tillbook.sources.raw import RawTables
 from tillbook.sources.schemas import DISPUTES, TRANSACTIONS
-from tillbook.sources.scratch import saved
+from tillbook.sources.scratch import saved_meanwhile
 from tillbook.sources.warehouse import Notes, StoredTable
 
 CELL = KEYS[REVENUE_MART]
@@ -27,15 +27,20 @@ def refresh_revenue_mart(
     `extra_columns` are SQL expressions stored with the rows that this run writes.
     """
     loads = inspect_loads(books.raw, LEDGER_SOURCES, table.notes.get("loads"))
-    if not loads.changed:
-        return
-    cells = None
-    if loads.increment:
-        cells = saved(_cells_ever_fed_by(books.raw, saved(loads.increment.touched_transactions().distinct())))
-        books = books.around(_transactions_feeding(books.raw, cells))
-    fresh = books.mart_revenue_monthly
     notes = {**(notes or {}), "loads": loads.fingerprint}
-    merge_rows(table, fresh.selectExpr("*", *extra_columns), CELL, fresh.columns, cells, notes)
+
+    def merge(source: Books, scope: DataFrame | None) -> None:
+        fresh = source.mart_revenue_monthly
+        merge_rows(table, fresh.selectExpr("*", *extra_columns), CELL, fresh.columns, scope, notes)
+
+    if loads.increment:
+        with (
+            saved_meanwhile(loads.increment.touched_transactions().distinct()) as touched,
+            saved_meanwhile(_cells_ever_fed_by(books.raw, touched)) as cells,
+        ):
+            merge(books.around(_transactions_feeding(books.raw, cells)), cells)
+    elif loads.changed:
+        merge(books, None)
 
 
 def _cells_ever_fed_by(raw: RawTables, transaction_ids: DataFrame) -> DataFrame:

@@ -43,7 +43,8 @@ def dispute_risk(transactions: DataFrame, standing: DataFrame, merchants: DataFr
     records = score(past.where("merchant_id IS NOT NULL")).groupBy("merchant_id").agg(
         ((F.count_if("disputed") + _CREDIBLE_DISPUTES) / (F.sum("probability") + _CREDIBLE_DISPUTES)).alias("record")
     )
-    scored = lookup_join(score(examples.where("NOT is_past")), records, ["merchant_id"], "left", spread_by="transaction_id")
+    later = score(examples.where("NOT is_past"))
+    scored = lookup_join(later, records, ["merchant_id"], "left", spread_by="transaction_id")
     # Scaling the hazard rather than the probability keeps the result between zero and one.
     return scored.selectExpr("transaction_id", "disputed", "1 - pow(1 - probability, coalesce(record, 1)) AS risk")
 

@@ -87,5 +87,6 @@ def volume_forecast(valued_transactions: DataFrame, start: date, days: int) -> D
         weekdays.withColumn("day", each_day(F.lit(start), F.lit(start + timedelta(days=days - 1))))
         .where("weekday(day) = weekday")
         .join(daily, ["processor_id", "day"], "left")
-        .selectExpr("processor_id", "day AS forecast_date", f"cast(coalesce(gmv, 0) AS {USD}) AS actual_gmv", "forecast_gmv")
+        .withColumn("actual_gmv", F.zeroifnull("gmv").cast(USD))
+        .selectExpr("processor_id", "day AS forecast_date", "actual_gmv", "forecast_gmv")
     )

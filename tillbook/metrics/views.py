@@ -1,14 +1,13 @@
 """Shapes of metric results that dashboards need: a full calendar, subtotals, and a check on the mart."""
 
-from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.accounting import is_sale
-from tillbook.functions.dates import each_day
-from tillbook.functions.money import ratio, total
+from tillbook.functions.dates import each_day, month_of
+from tillbook.functions.money import USD, ratio, total
 from tillbook.operators.joins import union_all
 
 # The figures that the mart and the metrics share, in the order they are compared: metric, mart column.
@@ -35,12 +34,23 @@ def on_time_spine(daily: DataFrame, day: str, groups: DataFrame, start: date, en
     return union_all([daily.where(F.col(day).between(first, last)), spine]).groupBy(keys).agg(*sums)
 
 
+def merchant_categories(merchants: DataFrame) -> DataFrame:
+    """Every line of business, and always null, which unknown merchants fall under."""
+    uncategorised = merchants.sparkSession.sql("SELECT string(NULL) AS category")
+    return merchants.select("category").union(uncategorised).distinct()
+
+
+def month_to_date(amount: str, day: str, per: str) -> Column:
+    """The running total of a daily USD amount, starting afresh each month."""
+    return F.sum(amount).over(Window.partitionBy(per, month_of(day)).orderBy(day)).cast(USD)
+
+
 def sales_cube(valued_transactions: DataFrame) -> DataFrame:
     """GMV, cost, take rate and merchants by quarter, processor and currency, with every subtotal.
 
     Sales are summed per merchant first, so the cube multiplies those sums and not the transactions.
     """
-    axes: Sequence[str] = ("metric_quarter", "processor_id", "currency")
+    axes = {"metric_quarter": "all_quarters", "processor_id": "all_processors", "currency": "all_currencies"}
     return (
         valued_transactions.where(is_sale())
         .selectExpr("*", "trunc(created_at, 'quarter') AS metric_quarter", "txn_currency AS currency")
@@ -48,14 +58,12 @@ def sales_cube(valued_transactions: DataFrame) -> DataFrame:
         .agg(total("gross_amount_usd").alias("gross"), total("fee_amount_usd").alias("fees"))
         .cube(*axes)
         .agg(
-            F.grouping("metric_quarter").cast("boolean").alias("all_quarters"),
-            F.grouping("processor_id").cast("boolean").alias("all_processors"),
-            F.grouping("currency").cast("boolean").alias("all_currencies"),
+            *(F.grouping(axis).cast("boolean").alias(flag) for axis, flag in axes.items()),
             total("gross").alias("gmv"),
             total("fees").alias("processor_cost_usd"),
             F.count_distinct("merchant_id").alias("merchant_count"),
         )
-        .select("all_quarters", "all_processors", "all_currencies", *axes, "gmv", "processor_cost_usd", "merchant_count")
+        .select(*axes.values(), *axes, "gmv", "processor_cost_usd", "merchant_count")
         .withColumn("take_rate", ratio(F.col("processor_cost_usd"), F.col("gmv")))
     )
 
@@ -69,8 +77,8 @@ def cross_check(mart: DataFrame, metrics: DataFrame) -> DataFrame:
     stored = mart.selectExpr("struct(*) AS mart")
     same_cell = F.expr("merchant <=> mart.merchant_id AND metric_time__month = mart.period_month")
     differences = " ".join(
-        f"WHEN isnull({metric}) <> isnull(mart.{column}) OR abs({metric} - mart.{column}) > {_TOLERANCE} THEN '{metric}'"
-        for metric, column in _SHARED_FIGURES.items()
+        f"WHEN isnull({name}) <> isnull(mart.{column}) OR abs({name} - mart.{column}) > {_TOLERANCE} THEN '{name}'"
+        for name, column in _SHARED_FIGURES.items()
     )
     return metrics.join(stored, same_cell, "left").selectExpr(
         "merchant AS merchant_id",

@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import policy
+from tillbook.concurrency import map_concurrently
 from tillbook.models import dimensions, disputes, ledger, marts, staging, transactions
 from tillbook.models.merchant_history import merchant_history
 from tillbook.operators.key_filter import KeyFilter, few_enough_to_filter
@@ -24,7 +25,7 @@ from tillbook.sources.schemas import (
     TRANSACTIONS,
     Source,
 )
-from tillbook.sources.scratch import saved
+from tillbook.sources.scratch import saved, saved_meanwhile
 from tillbook.sources.warehouse import Warehouse
 
 # Models that have the rows of `entries` and some of its columns.
@@ -36,7 +37,7 @@ _SUMMARIES = ("monthly_net_revenue", "mart_revenue_monthly", "mart_merchant_metr
 class Books:
     """Every model over one set of raw tables, each a lazy DataFrame built on first use.
 
-    `using` swaps in a stored or cached copy of any model, and everything downstream then builds on
+    `using` swaps in a stored or altered copy of any model, and everything downstream then builds on
     that copy. Spark prunes the columns and lookups that a reader of a wide model leaves unused.
     """
 
@@ -55,6 +56,10 @@ class Books:
         versions = RunLog(warehouse).table_versions()
         return books.using(**{name: warehouse.table(name, version=number).read() for name, number in versions.items()})
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.stg_processors.sparkSession
+
     def model(self, name: str) -> DataFrame:
         """A model by its name."""
         return getattr(self, self._known(name))
@@ -99,15 +104,11 @@ class Books:
         return self.around(filed).using(stg_disputes=self.stg_disputes)
 
     @contextmanager
-    def caching(self, *names: str) -> Iterator[Books]:
-        """These books with the named models, upstream ones first, cached while the block runs."""
-        books = self
+    def saving(self, *names: str) -> Iterator[Books]:
+        """These books with the named models computed once, for all that reads them while the block runs."""
         with ExitStack() as cleanup:
-            for name in names:
-                rows = books.model(name).persist()
-                cleanup.callback(rows.unpersist)
-                books = books.using(**{name: rows})
-            yield books
+            copies = map_concurrently(self.spark, cleanup.enter_context, map(saved_meanwhile, map(self.model, names)))
+            yield self.using(**dict(zip(names, copies)))
 
     def _rebuilt(self, raw: RawTables, given: dict[str, DataFrame]) -> Books:
         books = Books(raw, self.settings)
@@ -206,8 +207,7 @@ class Books:
 
     @cached_property
     def dim_date(self) -> DataFrame:
-        spark = self.stg_processors.sparkSession
-        return dimensions.calendar(spark, self.settings.calendar_start, self.settings.calendar_end)
+        return dimensions.calendar(self.spark, self.settings.calendar_start, self.settings.calendar_end)
 
     @cached_property
     def fct_transactions(self) -> DataFrame:

@@ -15,6 +15,12 @@ def listed_transactions(staged: DataFrame, processors: DataFrame) -> DataFrame:
     return renamed.join(broadcast_if_small(terms), "processor_id")
 
 
+def with_listing(rows: DataFrame, processors: DataFrame) -> DataFrame:
+    """Add `is_listed`, which is null for the rows that `listed_transactions` would drop."""
+    listed = processors.selectExpr("processor_id", "true AS is_listed")
+    return rows.join(broadcast_if_small(listed), "processor_id", "left")
+
+
 def value_transactions(transactions: DataFrame, rates: DataFrame) -> DataFrame:
     """Add gross, fee and net in USD at the rate of the day of authorisation."""
     return with_booking_rate(transactions, rates, "txn_currency", "created_at").withColumns(

@@ -35,7 +35,7 @@ def extend_history(
     Any number of extracts is applied in one pass. Copies are removed first, which leaves each key's
     window with at most one row per extract.
     """
-    sightings = latest_rows(number_extracts(extracts, times), [key, "extract_no"], by=stamp)
+    sightings = latest_rows(number_extracts(extracts, times), [key, "extract_no"], by=[stamp])
     # An open version was last seen just before the first new extract, a closed one earlier than that.
     stored = history.selectExpr("*", "if(valid_to IS NULL, 0, -1) AS extract_no")
     timeline = union_all([stored, sightings]).withColumn("next_extract_at", F.get(_calendar(times), "extract_no"))

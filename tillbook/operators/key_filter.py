@@ -1,19 +1,21 @@
 """Leaving out the rows of other keys at the scan, before they cost a shuffle."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.keys import Key
-from tillbook.operators.sizing import estimated_bytes
+from tillbook.operators.sizing import broadcast_limit, estimated_bytes
 
 # Keys of up to this size are broadcast as they are. More go into a Bloom filter.
 LISTED_UP_TO_BYTES = 2 << 20
 
-# The Bloom filter has at most this many rows of two longs, however many keys go in.
+# The Bloom filter has this many rows of two longs at most, however many keys go in, unless the
+# session's broadcast limit has room for more.
 BLOOM_WORDS = 1 << 20
+_BYTES_PER_ROW = 16
 
-# Roughly 25 million stored ids, with which the Bloom filter lets a third of all other keys through.
-USEFUL_UP_TO_BYTES = 256 << 20
+# Roughly 25 stored ids. With that many in each word, the filter lets a third of all other keys through.
+USEFUL_BYTES_PER_WORD = 256
 
 
 class KeyFilter:
@@ -33,7 +35,7 @@ class KeyFilter:
             return self._key.join(rows, F.broadcast(self._keys), "left_semi")
         # Each key sets three bits of one 64-bit word.
         digest = f"xxhash64({', '.join(self._key.columns)})"
-        word = f"pmod({digest}, {BLOOM_WORDS})"
+        word = f"pmod({digest}, {_bloom_words(rows.sparkSession)})"
         bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (40, 48, 56))
         words = self._keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
         return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
@@ -45,4 +47,8 @@ class KeyFilter:
 
 def few_enough_to_filter(keys: DataFrame) -> bool:
     """Whether a filter of `keys` would still hold most other rows back."""
-    return estimated_bytes(keys) <= USEFUL_UP_TO_BYTES
+    return estimated_bytes(keys) <= USEFUL_BYTES_PER_WORD * _bloom_words(keys.sparkSession)
+
+
+def _bloom_words(spark: SparkSession) -> int:
+    return max(BLOOM_WORDS, broadcast_limit(spark) // _BYTES_PER_ROW)

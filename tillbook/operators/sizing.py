@@ -1,6 +1,6 @@
 """Size checks that decide whether a table may be broadcast."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.sources.scratch import saved
@@ -14,10 +14,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows` is within the session's own limit for broadcast joins."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

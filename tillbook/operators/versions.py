@@ -10,14 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def latest_rows(rows: DataFrame, key: Sequence[str], by: str = "loaded_at") -> DataFrame:
+def latest_rows(rows: DataFrame, key: Sequence[str], by: Sequence[str] = ("loaded_at",)) -> DataFrame:
     """Each key's row with the greatest `by`, taken whole. Rows that tie must be copies."""
-    return _first_in_order(rows, key, f"{by} DESC")
+    return _first_in_order(rows, key, ", ".join(f"{name} DESC" for name in by))
 
 
-def earliest_rows(rows: DataFrame, key: Sequence[str], by: str = "loaded_at") -> DataFrame:
-    """Each key's row with the least `by`, taken whole. Rows that tie must be copies."""
-    return _first_in_order(rows, key, by)
+def earliest_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's first loaded row, taken whole. Rows that tie must be copies."""
+    return _first_in_order(rows, key, "loaded_at")
 
 
 def _first_in_order(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:

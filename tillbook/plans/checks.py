@@ -5,11 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.models.books import Books
+from tillbook.models.publishing import STAGING_MODELS
 from tillbook.quality import reconciliation, suite
 from tillbook.quality.checks import list_violations
 from tillbook.quality.freshness import feed_freshness, stale_feeds
 from tillbook.quality.rate_gaps import rate_gaps
 from tillbook.sources.raw import RawTables
+from tillbook.sources.schemas import FEEDS
 from tillbook.sources.scratch import checkpointed
 from tillbook.sources.warehouse import Warehouse
 
@@ -19,7 +21,7 @@ def data_test_suite(
 ) -> DataFrame:
     """Run every data test and store the results. Failures are logged, or raised at the end if `strict`."""
     table = Warehouse(spark, output_dir).table(suite.RESULTS_TABLE)
-    with Books.read(spark, source_dir).caching("stg_transactions", "stg_settlements") as books:
+    with Books.read(spark, source_dir).saving(*(STAGING_MODELS[feed] for feed in FEEDS)) as books:
         suite.run_suite(table, books)
     suite.report_failures("Data tests", suite.failed_checks(table.read()), strict)
     return table.read()

@@ -4,16 +4,13 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillbook.functions.dates import wall_clock
-from tillbook.incremental.touched import Increment, rate_users
+from tillbook.incremental.restatements import restatements
+from tillbook.incremental.touched import rate_users
 from tillbook.models.books import Books
-from tillbook.operators.key_filter import KeyFilter
 from tillbook.reports import cash, closing, currency
 from tillbook.sources.raw import RawTables
-from tillbook.sources.schemas import FEEDS, FX_RATES, TRANSACTIONS
-from tillbook.sources.scratch import saved
+from tillbook.sources.schemas import FX_RATES
 
 
 def ledger_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -43,14 +40,7 @@ def revenue_movement(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def ledger_restatements(spark: SparkSession, source_dir: str, *, close: date = date(2026, 10, 1)) -> DataFrame:
     """Entries of the period before `close` that later loads added, removed or changed."""
-    raw = RawTables.read(spark, source_dir)
-    at_close, since = raw.loaded_before(close), raw.loaded_since(close)
-    # Only a transaction that was once dated in the period, and was touched afterwards, can differ.
-    touched = KeyFilter(Increment(at_close, {feed: since[feed] for feed in FEEDS}).touched_transactions())
-    in_period = raw[TRANSACTIONS].where(F.col("created_at") < wall_clock(close))
-    suspects = saved(touched.roughly(in_period.select("transaction_id")))
-    old, new = (Books(tables).around(suspects).fct_ledger_entries for tables in (at_close, raw))
-    return closing.restatements(old, new, close)
+    return restatements(RawTables.read(spark, source_dir), close)
 
 
 def audit_sample(spark: SparkSession, source_dir: str, *, size: int = 25, salt: str = "audit:") -> DataFrame:

@@ -38,9 +38,9 @@ def merchant_activity_flows(spark: SparkSession, source_dir: str) -> DataFrame:
 def ledger_status_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every ledger entry with the status and category that its merchant had at that moment."""
     books = Books.read(spark, source_dir)
-    return merchants.with_merchant_as_of(books.transactions, books.merchant_snapshot).selectExpr(
-        "transaction_id", "merchant_id", "created_at AS transaction_at", "version_no", "merchant_status", "merchant_category"
-    )
+    entry = ("transaction_id", "merchant_id", "created_at AS transaction_at")
+    joined = merchants.with_merchant_as_of(books.transactions, books.merchant_snapshot)
+    return joined.selectExpr(*entry, "version_no", "merchant_status", "merchant_category")
 
 
 def losses_by_merchant_status(spark: SparkSession, source_dir: str) -> DataFrame:

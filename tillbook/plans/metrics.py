@@ -5,12 +5,9 @@ from datetime import date
 from types import MappingProxyType
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import policy
-from tillbook.functions.dates import month_of
-from tillbook.functions.money import USD
 from tillbook.metrics import query_metrics, views
 from tillbook.models.books import Books
 
@@ -86,12 +83,10 @@ def metrics_on_time_spine(
     """Daily metrics for every line of business on every day before `end`, with GMV for the month to date."""
     books = Books.read(spark, source_dir)
     metrics = ("gmv", "refunds_usd", "charge_count", "dispute_count")
-    daily = query_metrics(books, metrics, ["metric_time__day", "merchant__category"]).toDF("date_day", "category", *metrics)
-    uncategorised = spark.range(1, numPartitions=1).selectExpr("string(NULL) AS category")
-    categories = books.dim_merchant.select("category").union(uncategorised).distinct()
-    this_month = Window.partitionBy("category", month_of("date_day")).orderBy("date_day")
-    filled = views.on_time_spine(daily, "date_day", categories, start, end)
-    return filled.withColumn("gmv_month_to_date", F.sum("gmv").over(this_month).cast(USD))
+    daily = query_metrics(books, metrics, ["metric_time__day", "merchant__category"])
+    categories = views.merchant_categories(books.dim_merchant)
+    filled = views.on_time_spine(daily.toDF("date_day", "category", *metrics), "date_day", categories, start, end)
+    return filled.withColumn("gmv_month_to_date", views.month_to_date("gmv", "date_day", per="category"))
 
 
 def transaction_measures(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,4 +7,5 @@ SELECT transaction_id,
 FROM (SELECT * FROM fct_ledger_entries_before_2026_10_01 WHERE transaction_at < DATE '2026-10-01') a
 FULL JOIN (SELECT * FROM fct_ledger_entries WHERE transaction_at < DATE '2026-10-01') b USING (transaction_id)
 WHERE (a.merchant_id, a.transaction_at, a.revenue_category, a.transaction_amount_usd, a.settled_amount_usd)
-    IS DISTINCT FROM (b.merchant_id, b.transaction_at, b.revenue_category, b.transaction_amount_usd, b.settled_amount_usd)
+    IS DISTINCT FROM
+    (b.merchant_id, b.transaction_at, b.revenue_category, b.transaction_amount_usd, b.settled_amount_usd)

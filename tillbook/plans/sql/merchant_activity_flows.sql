@@ -4,7 +4,8 @@ WITH active AS (
     WHERE transaction_type = 'charge' AND status = 'captured' AND merchant_id IS NOT NULL
     GROUP BY ALL
 ), spanned AS (
-    SELECT active_in, min(list_min(active_in)) OVER () AS earliest, max(list_max(active_in)) OVER () AS latest FROM active
+    SELECT active_in, min(list_min(active_in)) OVER () AS earliest, max(list_max(active_in)) OVER () AS latest
+    FROM active
 ), states AS (
     SELECT period_month, period_month IN active_in AS is_active, period_month = list_min(active_in) AS is_first,
         (period_month - INTERVAL 1 MONTH)::DATE IN active_in AS was_active

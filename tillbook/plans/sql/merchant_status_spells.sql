@@ -1,5 +1,6 @@
 WITH flagged AS (
-    SELECT *, (status IS NOT DISTINCT FROM lag(status) OVER w AND valid_from = lag(valid_to) OVER w) IS NOT TRUE AS starts
+    SELECT *,
+        (status IS NOT DISTINCT FROM lag(status) OVER w AND valid_from = lag(valid_to) OVER w) IS NOT TRUE AS starts
     FROM merchant_snapshot
     WINDOW w AS (PARTITION BY merchant_id ORDER BY version_no)
 ), spells AS (

@@ -1,5 +1,6 @@
 SELECT * FROM (
-    SELECT 'stg_transactions' AS model, 'merchant_id' AS subject, transaction_id AS row_key, merchant_id AS missing_value
+    SELECT 'stg_transactions' AS model, 'merchant_id' AS subject, transaction_id AS row_key,
+        merchant_id AS missing_value
     FROM stg_transactions ANTI JOIN raw_merchants USING (merchant_id)
     UNION ALL
     SELECT 'stg_transactions', 'processor_id', transaction_id, processor_id

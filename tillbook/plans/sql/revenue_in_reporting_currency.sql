@@ -6,7 +6,8 @@ WITH translated AS (
             sign(gross_usd) * (((abs(gross_usd) * 200000000)::HUGEINT + millionths) // (2 * millionths))
         ) AS euros
     FROM booked t
-    ASOF LEFT JOIN (SELECT * FROM current_rates WHERE currency = 'EUR' AND usd_rate > 0) r ON t.created_on >= r.rate_date
+    ASOF LEFT JOIN (SELECT * FROM current_rates WHERE currency = 'EUR' AND usd_rate > 0) r
+        ON t.created_on >= r.rate_date
 )
 SELECT merchant_id, period_month,
     coalesce(sum(euros) FILTER (is_sale), 0)::DECIMAL(28, 2) AS gmv,

@@ -10,7 +10,8 @@ WITH loads (source_table, id, happened_on, loaded_at) AS (
     GROUP BY ALL
 ), checks AS (
     SELECT unnest(['raw_transactions', 'raw_settlements', 'raw_disputes', 'raw_fx_rates']) AS source_table, check_at
-    FROM generate_series(TIMESTAMP '2026-01-02 05:00:00', TIMESTAMP '2027-01-01 05:00:00', INTERVAL 1 DAY) AS t (check_at)
+    FROM generate_series(TIMESTAMP '2026-01-02 05:00:00', TIMESTAMP '2027-01-01 05:00:00', INTERVAL 1 DAY)
+        AS t (check_at)
 )
 SELECT c.source_table, check_at, max(loaded_at) AS last_loaded_at,
     (last_loaded_at >= check_at - INTERVAL 24 HOUR) IS NOT TRUE AS is_stale,

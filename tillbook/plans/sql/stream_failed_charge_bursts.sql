@@ -1,6 +1,7 @@
 WITH attempts AS (
     SELECT *,
-        created_at >= lag(created_at) OVER (PARTITION BY merchant_id ORDER BY created_at) + INTERVAL 300 SECOND AS after_gap
+        created_at >= lag(created_at) OVER (PARTITION BY merchant_id ORDER BY created_at) + INTERVAL 300 SECOND
+            AS after_gap
     FROM first_transactions
     WHERE transaction_type = 'charge' AND status = 'failed' AND merchant_id IS NOT NULL
         AND loaded_at <= created_at + INTERVAL 168 HOUR

@@ -1,9 +1,9 @@
 """Jobs that run a stream over whatever files have landed in the input tables, and return its result.
 
 The checkpoint lies in `output_dir`, so running a job again takes in only the files added since. A
-batch holds all files that wait, or `files_per_batch` of them, oldest first; jobs that need load order
-can be given that limit only if the files landed in that order. To keep a stream running instead, use
-the `start` method of its class in `tillbook.streaming`.
+batch holds all files that wait, or `files_per_batch` of them, oldest first. Set that limit only if
+the files landed in load order and no extract or export file is spread over several. To keep a stream
+running instead, use the `start` method of its class in `tillbook.streaming`.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -115,7 +115,11 @@ def mart_revenue_monthly(spark: SparkSession, source_dir: str, output_dir: str |
 
 
 def mart_merchant_metrics(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, assumed_cac_usd: int = policy.ASSUMED_CAC_USD
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    assumed_cac_usd: int = policy.ASSUMED_CAC_USD,
 ) -> DataFrame:
     """Replace the merchant mart: cohort, active months and lifetime revenue against acquisition cost."""
     books = Books(RawTables.read(spark, source_dir), policy.Settings(assumed_cac_usd))

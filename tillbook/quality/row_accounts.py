@@ -14,8 +14,8 @@ def account_for_rows(source: Source, raw_rows: DataFrame, staged_rows: DataFrame
 
     The staged rows are counted on their own, so the three add up only if staging did its job.
     """
-    parts = [raw_rows.selectExpr("true AS raw"), staged_rows.selectExpr("true AS staged"), _resent_keys(source, raw_rows)]
-    return union_all(parts).agg(
+    counted = [raw_rows.selectExpr("true AS raw"), staged_rows.selectExpr("true AS staged")]
+    return union_all([*counted, _resent_keys(source, raw_rows)]).agg(
         F.lit(source.name).alias("source_table"),
         F.count("raw").alias("raw_rows"),
         total(F.expr("deliveries - versions"), "bigint").alias("repeated_rows"),
@@ -28,14 +28,27 @@ def account_for_rows(source: Source, raw_rows: DataFrame, staged_rows: DataFrame
 def profile_columns(table_name: str, rows: DataFrame) -> DataFrame:
     """Per column: rows, nulls, exact distinct values and, for text, the total number of characters."""
 
-    def figures(name: str, dtype: str) -> str:
-        length = f"coalesce(sum(length({name})), 0)" if dtype == "string" else "bigint(NULL)"
-        return f"""struct(
-            '{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS null_count,
-            count(DISTINCT {name}) AS distinct_count, {length} AS text_length)"""
-
-    profile = rows.selectExpr(f"array({', '.join(figures(*column) for column in rows.dtypes)}) AS columns")
-    return profile.select(F.lit(table_name).alias("table_name"), F.inline("columns"))
+    def cells(source: DataFrame, value: str, weight: int) -> DataFrame:
+        structs = (
+            f"struct('{name}' AS column_name, {dtype == 'string'} AS is_text, string({value.format(name)}) AS value)"
+            for name, dtype in rows.dtypes
+        )
+        return source.selectExpr(f"inline(array({', '.join(structs)}))", f"{weight} AS weight")
+
+    # A cell without weight gives every column its row, even in an empty table.
+    return (
+        cells(rows, "{}", 1)
+        .union(cells(rows.sparkSession.range(1, numPartitions=1), "NULL", 0))
+        .groupBy("column_name", "is_text", "value")
+        .agg(F.sum("weight").alias("uses"))
+        .groupBy(F.lit(table_name).alias("table_name"), "column_name")
+        .agg(
+            F.expr("sum(uses) AS row_count"),
+            F.expr("sum(uses) FILTER (WHERE value IS NULL) AS null_count"),
+            F.expr("count(value) AS distinct_count"),
+            F.expr("sum(uses * coalesce(length(value), 0)) FILTER (WHERE is_text) AS text_length"),
+        )
+    )
 
 
 def _resent_keys(source: Source, raw_rows: DataFrame) -> DataFrame:

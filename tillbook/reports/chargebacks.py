@@ -16,7 +16,9 @@ from tillbook.operators.joins import with_events
 def rate_by_processor(valued_transactions: DataFrame, disputes: DataFrame) -> DataFrame:
     """Per processor and month: charges made, disputes opened, and the one over the other."""
     opened = disputes.groupBy("transaction_id", month_of("opened_at").alias("month")).agg(
-        F.expr("count(*) AS disputes"), F.expr("count_if(status = 'lost') AS lost"), F.expr("sum(amount_cents) AS cents")
+        F.expr("count(*) AS disputes"),
+        F.expr("count_if(status = 'lost') AS lost"),
+        F.expr("sum(amount_cents) AS cents"),
     )
     month = F.coalesce("event.month", month_of("created_at"))
     return (

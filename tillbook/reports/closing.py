@@ -1,4 +1,4 @@
-"""Reports for closing the books: totals, bridges, movements, restatements and audit samples."""
+"""Reports for closing the books: totals, bridges, movements, allowances and audit samples."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions import accounting
-from tillbook.functions.dates import calendar_months, month_of, wall_clock
+from tillbook.functions.dates import calendar_months, month_of
 from tillbook.functions.money import AMOUNT, ratio, total
 from tillbook.sources.scratch import checkpointed
 
@@ -89,28 +89,6 @@ def month_on_month(monthly: DataFrame) -> DataFrame:
     )
 
 
-def restatements(ledger_at_close: DataFrame, ledger_now: DataFrame, close: date) -> DataFrame:
-    """Entries dated before `close` that have since been added, removed or changed in substance."""
-    substance = "struct(merchant_id, transaction_at, revenue_category, transaction_amount_usd, settled_amount_usd)"
-    in_closed_period = F.col("transaction_at") < wall_clock(close)
-    old = ledger_at_close.where(in_closed_period).selectExpr("transaction_id", f"{substance} AS old")
-    new = ledger_now.where(in_closed_period).selectExpr("transaction_id", f"{substance} AS new")
-    return (
-        old.join(new, "transaction_id", "full")
-        .where("old IS DISTINCT FROM new")
-        .selectExpr(
-            "transaction_id",
-            "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change_type",
-            "old.revenue_category AS old_category",
-            "new.revenue_category AS new_category",
-            "old.transaction_amount_usd AS old_amount_usd",
-            "new.transaction_amount_usd AS new_amount_usd",
-            "old.settled_amount_usd AS old_settled_usd",
-            "new.settled_amount_usd AS new_settled_usd",
-        )
-    )
-
-
 def stratified_sample(ledger: DataFrame, size: int, salt: str) -> DataFrame:
     """Up to `size` entries from each month and category, weighted to stand for their whole stratum.
 

@@ -39,13 +39,13 @@ def revalued_by_corrections(transactions: DataFrame, legs: DataFrame, rates: Dat
     One lookup brings both rates, so the feeds are read and joined once for the two valuations.
     """
     sides = {side: f"coalesce({side}_rate, 1)" for side in ("old", "new")}
+    settled = [
+        total(cents_to_usd("settled_amount_cents", rate)).alias(f"{side}_settled_usd") for side, rate in sides.items()
+    ]
     paid = (
         with_quotes(legs, rates, "settlement_currency", "settled_at")
         .groupBy("transaction_id")
-        .agg(
-            F.lit(True).alias("is_settled"),
-            *(total(cents_to_usd("settled_amount_cents", rate)).alias(f"{side}_settled_usd") for side, rate in sides.items()),
-        )
+        .agg(F.lit(True).alias("is_settled"), *settled)
     )
     old_result, new_result = (fx_gain_loss(f"{side}_amount_usd", f"{side}_settled_usd") for side in sides)
     return (
@@ -128,6 +128,7 @@ def conversion_markups(legs: DataFrame, transactions: DataFrame, rates: DataFram
         .join(transactions, "transaction_id")
         .where("txn_currency <> settlement_currency")
     )
+    shortfall_usd = F.expr("sum((cents - cents_times_rate / market) * to_usd / 100)")
     return (
         with_market_rate(with_market_rate(conversions, "txn_currency", "from_usd"), "settlement_currency", "to_usd")
         .withColumns({"market": ratio(F.col("from_usd"), F.col("to_usd")), "volume": cents_to_usd("cents", "to_usd")})
@@ -135,7 +136,7 @@ def conversion_markups(legs: DataFrame, transactions: DataFrame, rates: DataFram
         .agg(
             F.sum("legs").alias("leg_count"),
             total("volume").alias("volume_usd"),
-            ratio(F.expr("sum((cents - cents_times_rate / market) * to_usd / 100)"), F.sum("volume")).alias("mean_markup"),
+            ratio(shortfall_usd, F.sum("volume")).alias("mean_markup"),
             F.expr("max(1 - worst_rate / market) AS max_markup"),
         )
     )

@@ -17,9 +17,8 @@ from tillbook.sources.scratch import checkpointed
 
 def with_merchant_as_of(transactions: DataFrame, history: DataFrame) -> DataFrame:
     """Add the version, status and category that each transaction's merchant had when it was made."""
-    versions = history.selectExpr(
-        "merchant_id", "version_no", "status AS merchant_status", "category AS merchant_category", "valid_from", "valid_to"
-    )
+    state = ("status AS merchant_status", "category AS merchant_category")
+    versions = history.selectExpr("merchant_id", "version_no", *state, "valid_from", "valid_to")
     return as_of_join(transactions, versions, "merchant_id", "created_at", spread_by="transaction_id")
 
 

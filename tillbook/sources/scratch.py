@@ -1,6 +1,8 @@
 """Intermediate results in the cluster's shared folder, where they outlive the executor that made them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +39,21 @@ def saved(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the copy has a known size and can be read column by column.
     """
+    return _save(rows, new_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def saved_meanwhile(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `saved`, but the folder made for the copy is removed when the block ends."""
     spark = rows.sparkSession
     folder = new_folder(spark, "rows")
+    try:
+        yield _save(rows, folder)
+    finally:
+        made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
+
+
+def _save(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -79,6 +79,17 @@ class StoredTable:
         if (schema, notes) != (self.schema, self.notes):
             self._commit(self.parts, schema, notes)
 
+    def obsolete_folders(self, keep_versions: int = 2) -> list[str]:
+        """The data folders that the last `keep_versions` versions do not use, for housekeeping between writes."""
+        kept = (json.loads(self._commits.read_text(name)) for name in self._commits.names()[-keep_versions:])
+        used = {folder for commit in kept for folder in commit["parts"].values()}
+        obsolete = []
+        for write in (f"data/{name}" for name in Folder(self.spark, f"{self.path}/data").names()):
+            names = Folder(self.spark, f"{self.path}/{write}").names()
+            parts = [f"{write}/{name}" for name in names if name.startswith(_MONTH)] or [write]
+            obsolete += [f"{self.path}/{part}" for part in parts if part not in used]
+        return obsolete
+
     def _month(self) -> str:
         return f"string(trunc({self.month_column}, 'month')) AS {_MONTH}"
 

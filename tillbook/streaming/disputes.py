@@ -38,7 +38,7 @@ class DisputeLifecycle(StreamJob):
         ).distinct()
         if self.events.parts():
             history = KeyFilter(batch.select("dispute_id")).roughly(self.events.read())
-            timeline = latest_rows(history, DISPUTES.key, by="change_no").select(timeline.columns).union(timeline)
+            timeline = latest_rows(history, DISPUTES.key, by=["change_no"]).select(timeline.columns).union(timeline)
         self.events.append(batch_part(batch_id), status_changes(timeline))
 
     def result(self) -> DataFrame:
@@ -87,8 +87,9 @@ class ChargebackAlerts(FirstLoadJob):
         self.counts = self.state.table("period_counts", "period_start")
 
     def columns(self) -> Mapping[Source, Sequence[str]]:
+        is_charge = "transaction_type = 'charge' AS is_charge"
         return {
-            TRANSACTIONS: ["trunc(created_at, 'week') AS week", "merchant_id", "transaction_type = 'charge' AS is_charge"],
+            TRANSACTIONS: ["trunc(created_at, 'week') AS week", "merchant_id", is_charge],
             DISPUTES: ["trunc(opened_at, 'week') AS week", "transaction_id"],
         }
 
@@ -124,6 +125,7 @@ class ChargebackAlerts(FirstLoadJob):
 def _disputes_by_merchant(with_disputes: DataFrame, with_transactions: DataFrame) -> DataFrame:
     filed = with_disputes.where(f"source_table = '{DISPUTES.name}'")
     made = with_transactions.where(f"source_table = '{TRANSACTIONS.name}'")
-    owners = KeyFilter(filed.select("transaction_id")).roughly(made.selectExpr("row_id AS transaction_id", "merchant_id"))
+    disputed = KeyFilter(filed.select("transaction_id"))
+    owners = disputed.roughly(made.selectExpr("row_id AS transaction_id", "merchant_id"))
     weekly = filed.groupBy("transaction_id", "week").agg(F.count("*").alias("disputes"))
     return weekly.join(owners, "transaction_id").drop("transaction_id")

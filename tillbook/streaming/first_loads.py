@@ -12,7 +12,7 @@ from tillbook.operators.key_filter import KeyFilter
 from tillbook.operators.versions import earliest_rows
 from tillbook.sources.raw import RawTables
 from tillbook.sources.schemas import Source
-from tillbook.sources.scratch import saved
+from tillbook.sources.scratch import saved_meanwhile
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.job import StreamJob, batch_part
 
@@ -39,12 +39,11 @@ class FirstLoadJob(StreamJob):
         """The feeds to read, each with the SQL expressions to take from its rows."""
 
     def select(self, streams: RawTables) -> DataFrame:
-        return union_all(
-            [
-                streams[feed].selectExpr(f"{feed.key[0]} AS row_id", f"'{feed.name}' AS source_table", "loaded_at", *own)
-                for feed, own in self.columns().items()
-            ]
-        )
+        def marked(feed: Source, own: Sequence[str]) -> DataFrame:
+            identity = (f"{feed.key[0]} AS row_id", f"'{feed.name}' AS source_table")
+            return streams[feed].selectExpr(*identity, "loaded_at", *own)
+
+        return union_all([marked(feed, own) for feed, own in self.columns().items()])
 
     def first_loaded(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The earliest row of each id that no batch before has brought."""
@@ -89,10 +88,10 @@ class CarryOverJob(FirstLoadJob):
         pool = self.admit(rows)
         if self.pending.exists:
             pool = pool.unionByName(self.pending.read())
-        judged = saved(self.judge(pool, clocks))
-        self.final.append(batch_part(batch_id), self.report(judged.where("is_final")))
-        carried = judged.where("NOT is_final").selectExpr(pool.columns)
-        self.pending.replace(carried, {**self.progress(batch_id), "clocks": clocks})
+        with saved_meanwhile(self.judge(pool, clocks)) as judged:
+            self.final.append(batch_part(batch_id), self.report(judged.where("is_final")))
+            carried = judged.where("NOT is_final").selectExpr(pool.columns)
+            self.pending.replace(carried, {**self.progress(batch_id), "clocks": clocks})
 
     def result(self) -> DataFrame:
         at_the_end = self.judge(self.pending.read(), self._clocks_at(_AFTER_ALL_LOADS))

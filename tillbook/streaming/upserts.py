@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.accounting import is_charge, is_refund, is_sale
-from tillbook.functions.money import total
+from tillbook.functions.money import cents_to_usd, total
 from tillbook.incremental.ledger import merge_entries
 from tillbook.incremental.touched import Increment
 from tillbook.ingest.loading import AUDIT_TABLE, load_export_files
 from tillbook.models.books import Books
+from tillbook.models.fx import with_booking_rate
 from tillbook.models.merchant_history import HISTORY_TABLE, extend_stored_history
 from tillbook.models.publishing import LEDGER, model_table
 from tillbook.models.staging import stage_merchants
+from tillbook.models.transactions import with_listing
 from tillbook.operators.key_filter import KeyFilter
 from tillbook.operators.merge import add_to_totals
 from tillbook.operators.versions import latest_rows
@@ -102,7 +104,8 @@ class DailyVolume(StreamJob):
     """Keeps GMV, refunds and fees per merchant and day from a stream of transactions in any order.
 
     For each transaction in a batch, what its previous version added is taken back and what its current
-    version adds is put in. Nothing else is summed again, however large the merchant.
+    version adds is put in. Nothing else is summed again, however large the merchant. Versions are kept
+    with the rate they were booked at, so exactly what was added is taken back.
     """
 
     KEY = ("merchant_id", "transaction_date")
@@ -120,12 +123,15 @@ class DailyVolume(StreamJob):
         if self.has_applied(self.totals, batch_id):
             return
         part = batch_part(batch_id)
-        arrived = self.received.append(part, batch)
+        books = Books(self.static)
+        listed = with_listing(batch, books.stg_processors)
+        booked = with_booking_rate(listed, books.stg_fx_rates, "currency", "created_at")
+        arrived = self.received.append(part, booked.withColumn("batch_id", F.lit(batch_id)))
         ids = KeyFilter(arrived.select(*TRANSACTIONS.key))
-        previous = ids.refine(latest_rows(ids.roughly(self.received.read_without(part)), TRANSACTIONS.key))
+        previous = ids.refine(_in_force(ids.roughly(self.received.read_without(part))))
         deltas = (
-            self._signed(previous.unionByName(arrived), "+")
-            .unionByName(self._signed(previous, "-"))
+            _signed(_in_force(previous.unionByName(arrived)), 1)
+            .unionByName(_signed(previous, -1))
             .groupBy(*self.KEY)
             .agg(
                 total("gross", where=is_sale()).alias("gmv"),
@@ -140,13 +146,19 @@ class DailyVolume(StreamJob):
     def result(self) -> DataFrame:
         return self.totals.read().drop("transaction_count")
 
-    def _signed(self, rows: DataFrame, sign: str) -> DataFrame:
-        return Books(self.static.replacing({TRANSACTIONS: rows})).valued_transactions.selectExpr(
-            "merchant_id",
-            "to_date(created_at) AS transaction_date",
-            "transaction_type",
-            "transaction_status",
-            f"{sign}gross_amount_usd AS gross",
-            f"{sign}fee_amount_usd AS fee",
-            f"{sign}1 AS one",
-        )
+
+def _in_force(versions: DataFrame) -> DataFrame:
+    """Each transaction's last loaded version; of copies, the one that arrived last."""
+    return latest_rows(versions, TRANSACTIONS.key, by=("loaded_at", "batch_id"))
+
+
+def _signed(versions: DataFrame, sign: int) -> DataFrame:
+    return versions.where("is_listed").select(
+        "merchant_id",
+        F.to_date("created_at").alias("transaction_date"),
+        "transaction_type",
+        F.col("status").alias("transaction_status"),
+        cents_to_usd(f"{sign} * gross_amount_cents").alias("gross"),
+        cents_to_usd(f"{sign} * fee_amount_cents").alias("fee"),
+        F.lit(sign).alias("one"),
+    )
