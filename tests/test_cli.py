@@ -1,11 +1,13 @@
 """The command line."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from tests.comparison import assert_as_stated
 from tillbook.cli import build_parser, main
+from tillbook.plans.catalog import JOBS
 
 
 def test_options_follow_the_types_of_a_jobs_parameters():
@@ -26,5 +28,21 @@ def test_a_result_can_be_saved(spark, tmp_path, awkward):
     assert_as_stated(spark.read.parquet(saved), "dim_merchant", awkward)
 
 
+def test_models_can_be_queried_in_sql(spark, awkward, capsys):
+    assert main(["sql", awkward, "SELECT merchant_email_masked FROM dim_merchant WHERE merchant_id = 'idle'"]) == 0
+    assert "ow*****@idle.example" in capsys.readouterr().out
+
+
+def test_metrics_and_dimensions_can_be_listed(capsys):
+    assert main(["list_metrics"]) == 0
+    listing = capsys.readouterr().out
+    assert "take_rate" in listing and "merchant__country" in listing
+
+
+def test_every_job_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in JOBS if f"`{name}`" not in guide] == []
+
+
 def test_a_strict_check_that_fails_sets_the_exit_status(spark, empty):
     assert main(["source_freshness", empty, "--strict"]) == 1

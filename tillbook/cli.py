@@ -9,6 +9,11 @@ from datetime import date
 from types import UnionType
 from typing import Any, get_args, get_origin
 
+from pyspark.sql import DataFrame, SparkSession
+
+from tillbook.metrics.definitions import DIMENSIONS, GRAINS, METRIC_TIME, METRICS
+from tillbook.models.books import Books
+from tillbook.models.publishing import create_views
 from tillbook.plans.catalog import JOBS
 from tillbook.quality.suite import ChecksFailed
 from tillbook.session import build_session
@@ -17,10 +22,13 @@ logger = logging.getLogger(__name__)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and show or save its result. The exit status is 1 if a strict job finds bad data."""
+    """Run one command and show or save its result. The exit status is 1 if a strict job finds bad data."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     parameters = vars(build_parser().parse_args(arguments))
-    job, save_to = JOBS[parameters.pop("job")], parameters.pop("save")
+    if "job" not in parameters:
+        print(_metric_listing())
+        return 0
+    job, save_to = parameters.pop("job"), parameters.pop("save")
     try:
         result = job(build_session(), **parameters)
     except ChecksFailed as failure:
@@ -35,19 +43,41 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillbook", description="Payment feeds to ledger, marts and metrics.")
-    commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    commands = parser.add_subparsers(metavar="JOB", required=True)
+    commands.add_parser("list_metrics", help="List the metrics and the dimensions to ask for them by.")
+    for name, job in {"sql": _run_sql, **JOBS}.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command.set_defaults(job=job)
         command.add_argument("source_dir", help="folder of the input tables")
         command.add_argument("--save", metavar="PATH", help="write the whole result to this new Parquet folder")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            flag = f"--{parameter.name.replace('_', '-')}"
-            options = _reading_options(parameter.annotation)
-            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **options)
+            _add_parameter(command, parameter)
     return parser
 
 
+def _run_sql(spark: SparkSession, source_dir: str, statement: str) -> DataFrame:
+    """Run a Spark SQL statement over the staging models, dimensions, facts and marts."""
+    create_views(Books.read(spark, source_dir))
+    return spark.sql(statement)
+
+
+def _metric_listing() -> str:
+    metrics = (f"  {name:<25}{metric.description}" for name, metric in METRICS.items())
+    dimensions = (f"  {name}" for name in (METRIC_TIME, *DIMENSIONS))
+    grains = f"A date takes a grain, as in {METRIC_TIME}__month: {', '.join(GRAINS)}"
+    return "\n".join(["Metrics", *metrics, "Dimensions", *dimensions, grains])
+
+
+def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    options = _reading_options(parameter.annotation)
+    if parameter.default is parameter.empty:
+        command.add_argument(parameter.name, **options)
+    else:
+        flag = f"--{parameter.name.replace('_', '-')}"
+        command.add_argument(flag, default=parameter.default, help="default: %(default)s", **options)
+
+
 def _reading_options(annotation: Any) -> dict[str, Any]:
     """How argparse is to read a parameter of this type."""
     origin = get_origin(annotation)

@@ -1,4 +1,4 @@
-"""How models are laid out in a warehouse, and writing them there."""
+"""Publishing models, as tables in a warehouse or as views."""
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +19,18 @@ STAGING_MODELS = {
     MERCHANTS: "stg_merchants",
 }
 
+PUBLISHED_MODELS = (
+    "merchant_snapshot",
+    "dim_merchant",
+    "dim_processor",
+    "dim_date",
+    "fct_transactions",
+    "fct_disputes",
+    LEDGER,
+    REVENUE_MART,
+    "mart_merchant_metrics",
+)
+
 # Checked before a table is published.
 KEYS = {
     "fct_transactions": Key(("transaction_id",)),
@@ -41,3 +53,9 @@ def publish(warehouse: Warehouse, books: Books, name: str, notes: Notes | None =
     table = model_table(warehouse, name)
     table.replace(books.model(name), notes, KEYS[name].require if name in KEYS else None)
     return table.read()
+
+
+def create_views(books: Books) -> None:
+    """Make every staging and published model a temporary view of its name, for use in SQL."""
+    for name in (*STAGING_MODELS.values(), *PUBLISHED_MODELS):
+        books.model(name).createOrReplaceTempView(name)

@@ -19,6 +19,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._hadoop_path(f"{self.path}/{name}"))
 
+    def has_match(self, pattern: str) -> bool:
+        return bool(self._file_system.globStatus(self._hadoop_path(f"{self.path}/{pattern}")))
+
     def names(self) -> list[str]:
         """The names in the folder, in order, without hidden entries and those still being written."""
         folder = self._hadoop_path(self.path)

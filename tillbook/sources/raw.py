@@ -1,7 +1,8 @@
 """Access to the input tables.
 
 In a folder of inputs, a table is `<name>.parquet`: one Parquet file, or a folder with any number of
-them at any depth. What the CSV loader stored under `<name>` belongs to it as well.
+them at any depth. Partitioned by `loaded_at` or `extracted_at`, it lets jobs skip the loads that they
+do not need. What the CSV loader stored under `<name>` belongs to the table as well.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from collections.abc import Callable, Mapping
 from datetime import date
 from functools import cache, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import wall_clock
@@ -36,13 +37,16 @@ class RawTables:
     def stream(cls, spark: SparkSession, folder: str, files_per_batch: int | None = None) -> RawTables:
         """The tables as streams of their files, oldest first. Without a limit a batch takes all that wait."""
         # By default Spark passes over files that are a week older than the newest it has seen.
-        options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+        options = {"maxFileAge": "36500d"}
         if files_per_batch:
-            options["maxFilesPerTrigger"] = files_per_batch
+            options["maxFilesPerTrigger"] = str(files_per_batch)
 
         def open_stream(source: Source) -> DataFrame:
+            reader = spark.readStream.schema(source.ddl).options(**options)
+            if _is_partitioned(Folder(spark, folder), source):
+                return reader.parquet(f"{folder}/{source.file_name}").selectExpr(*source.columns)
             # The braces make it a pattern, and only a pattern may name a single file as well as a folder.
-            return spark.readStream.schema(source.ddl).options(**options).parquet(f"{folder}/{{{source.file_name}}}")
+            return reader.parquet(f"{folder}/{{{source.file_name}}}", recursiveFileLookup=True)
 
         return cls(open_stream)
 
@@ -71,7 +75,8 @@ def read_source(spark: SparkSession, folder: str, source: Source) -> DataFrame:
     if entries.has(source.name):
         pieces.append(Warehouse(spark, folder).table(source.name).read())
     if entries.has(source.file_name):
-        pieces.append(spark.read.schema(source.ddl).parquet(f"{folder}/{source.file_name}", recursiveFileLookup=True))
+        rows = _read_files(spark.read.schema(source.ddl), entries, source)
+        pieces.append(rows if rows.columns == list(source.columns) else rows.selectExpr(*source.columns))
     if not pieces:
         raise FileNotFoundError(f"{folder} holds no table {source.name}")
     return reduce(DataFrame.unionByName, pieces)
@@ -84,7 +89,23 @@ def has_source(spark: SparkSession, folder: str, source: Source) -> bool:
 
 def verify_source(spark: SparkSession, folder: str, source: Source) -> None:
     """Refuse Parquet files that do not fit the declaration; a missing column would be read as nulls."""
-    if Folder(spark, folder).has(source.file_name):
-        found = dict(spark.read.parquet(f"{folder}/{source.file_name}", recursiveFileLookup=True).dtypes)
-        if wrong := [f"{name} {dtype}" for name, dtype in source.columns.items() if found.get(name) != dtype]:
-            raise SchemaMismatch(f"{source.name} lacks {', '.join(wrong)}")
+    entries = Folder(spark, folder)
+    if not entries.has(source.file_name):
+        return
+    found = dict(_read_files(spark.read, entries, source).dtypes)
+    # The type of a partition column is only guessed from folder names; it is read as declared.
+    level = source.file_name
+    while entries.has_match(f"{level}/*=*"):
+        found |= {name: dtype for name, dtype in source.columns.items() if entries.has_match(f"{level}/{name}=*")}
+        level += "/*=*"
+    if wrong := [f"{name} {dtype}" for name, dtype in source.columns.items() if found.get(name) != dtype]:
+        raise SchemaMismatch(f"{source.name} lacks {', '.join(wrong)}")
+
+
+def _read_files(reader: DataFrameReader, entries: Folder, source: Source) -> DataFrame:
+    path = f"{entries.path}/{source.file_name}"
+    return reader.parquet(path, recursiveFileLookup=not _is_partitioned(entries, source))
+
+
+def _is_partitioned(entries: Folder, source: Source) -> bool:
+    return entries.has_match(f"{source.file_name}/*=*")

@@ -83,7 +83,7 @@ class ChargebackAlerts(FirstLoadJob):
         self.min_disputes = min_disputes
         self.max_rate = Decimal(str(max_rate))
         self.weeks = weeks
-        self.alerts = warehouse.table(self.name)
+        self.alerts = warehouse.table(self.name, "period_start")
         self.counts = self.state.table("period_counts", "period_start")
 
     def columns(self) -> Mapping[Source, Sequence[str]]:
@@ -98,13 +98,23 @@ class ChargebackAlerts(FirstLoadJob):
             arrived = self.first_loaded(batch, batch_id)
             deltas = self._per_period(arrived, self.received.read_without(batch_part(batch_id)))
             add_to_totals(self.counts, deltas, self.KEY, self.progress(batch_id))
-        charges, disputes = F.col("charge_count"), F.col("dispute_count")
-        alerts = self.counts.read().where((disputes >= self.min_disputes) & (disputes > charges * self.max_rate))
-        self.alerts.replace(alerts.withColumn("chargeback_rate", ratio(disputes, charges)))
+        self._update_alerts()
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
+    def _update_alerts(self) -> None:
+        """Derive the alerts again for the months whose counts have been rewritten since."""
+        derived_from = self.alerts.notes.get("counts", {})
+        months = [month for month, folder in self.counts.parts.items() if derived_from.get(month) != folder]
+        charges, disputes = F.col("charge_count"), F.col("dispute_count")
+        alerts = (
+            self.counts.read(months)
+            .where((disputes >= self.min_disputes) & (disputes > charges * self.max_rate))
+            .withColumn("chargeback_rate", ratio(disputes, charges))
+        )
+        self.alerts.replace_months(months, alerts, {"counts": self.counts.parts})
+
     def _per_period(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
         """What a batch adds to each period. A dispute counts in the batch that completes its pair."""
         weekly = [
