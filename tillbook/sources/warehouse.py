@@ -58,17 +58,24 @@ class StoredTable:
         """The months that `rows` belong to, as the ISO dates of their first days."""
         return [month for (month,) in rows.selectExpr(self._month()).distinct().collect() if month]
 
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """`rows` gathered by week, so that not every task writes a file in every month. Busy weeks are split."""
+        if self.month_column is None:
+            return rows
+        dated = rows.selectExpr("*", self._month(), f"day({self.month_column}) DIV 8 AS _week")
+        return dated.hint("rebalance", _MONTH, "_week").drop(_MONTH, "_week")
+
     def replace(
         self, rows: DataFrame, notes: Notes | None = None, audit: Callable[[DataFrame], None] | None = None
     ) -> None:
         """Make `rows` the whole table. If `audit` raises on the written rows, the table stays as it was."""
-        parts = self._write(rows)
+        parts = self._write(self.clustered(rows))
         if audit:
             audit(self._open(parts.values(), rows.schema))
         self._commit(parts, rows.schema, notes or {})
 
     def replace_months(self, months: Collection[str], rows: DataFrame, notes: Notes | None = None) -> None:
-        """Make `rows`, which must all fall in `months`, the contents of those months."""
+        """Make `rows`, which must all fall in `months`, the contents of those months. They are not shuffled."""
         schema = self._widened(rows.schema)
         kept = {name: folder for name, folder in self.parts.items() if name not in months}
         self._commit(kept | self._write(rows), schema, {**self.notes, **(notes or {})})
@@ -103,9 +110,7 @@ class StoredTable:
         if self.month_column is None:
             rows.write.parquet(target)
             return {"whole": folder}
-        # A rebalance splits a busy week over many tasks and still avoids a file per task and month.
-        dated = rows.selectExpr("*", self._month(), f"day({self.month_column}) DIV 8 AS _week")
-        dated.hint("rebalance", _MONTH, "_week").drop("_week").write.partitionBy(_MONTH).parquet(target)
+        rows.selectExpr("*", self._month()).write.partitionBy(_MONTH).parquet(target)
         return {name.partition("=")[2]: f"{folder}/{name}" for name in Folder(self.spark, target).names()}
 
     def _widened(self, incoming: StructType) -> StructType:
