@@ -17,12 +17,17 @@ def cents_to_amount(cents: str) -> Column:
     return F.expr(f"cast({cents} * 0.01 AS {AMOUNT})")
 
 
-def cents_to_usd(cents: str, rate: str = "usd_rate") -> Column:
-    """Minor units translated at `rate`, unrounded.
+def cent_value(rate: str) -> str:
+    """SQL for the USD that one minor unit is worth at `rate`."""
+    return f"cast({rate} * 0.01 AS decimal(18,8))"
 
-    The casts keep each product within 38 digits. Past that, Spark drops decimal places silently.
+
+def cents_to_usd(cents: str, rate: str | None = None) -> Column:
+    """Minor units translated at `rate`, or else at the row's booking rate, unrounded.
+
+    The casts keep the product within 38 digits. Past that, Spark drops decimal places silently.
     """
-    return F.expr(f"cast(cast(cast({cents} AS decimal(19,0)) * {rate} AS decimal(28,6)) * 0.01 AS {USD})")
+    return F.expr(f"cast(cast({cents} AS decimal(19,0)) * {cent_value(rate) if rate else 'usd_per_cent'} AS {USD})")
 
 
 def total(value: Column | str, dtype: str = USD, where: Column | None = None) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import each_day
+from tillbook.functions.money import cent_value
 from tillbook.operators.sizing import broadcast_if_small
 
 
@@ -15,12 +16,17 @@ def with_quotes(rows: DataFrame, rates: DataFrame, currency: str, moment: str) -
 
 
 def with_booking_rate(rows: DataFrame, rates: DataFrame, currency: str, moment: str) -> DataFrame:
-    """Add `usd_rate`, the spot rate at which a row is booked.
+    """Add the spot rate at which a row is booked, as `usd_rate` and as `usd_per_cent`.
 
     A day without a rate counts at par. That is right for USD, which is never quoted, and wrong for
     anything else; `tillbook.quality.rate_gaps` shows where it happened.
     """
-    return with_quotes(rows, rates, currency, moment).withColumn("usd_rate", F.expr("coalesce(usd_rate, 1)"))
+    quotes = rates.selectExpr("*", f"{cent_value('usd_rate')} AS usd_per_cent")
+    return with_quotes(rows, quotes, currency, moment).selectExpr(
+        "* EXCEPT (usd_rate, usd_per_cent)",
+        "coalesce(usd_rate, 1) AS usd_rate",
+        "coalesce(usd_per_cent, 0.01) AS usd_per_cent",
+    )
 
 
 def with_last_known_rate(rows: DataFrame, rates: DataFrame, currency: Column, day: Column) -> DataFrame:
