@@ -1,17 +1,17 @@
 """Jobs without an exact result: against exact counts, brute force, or a baseline on held-out rows."""
 
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
 
 from tests.comparison import connect
-from tests.rows import values, write_tables
+from tests.rows import dispute, merchant, processor, transaction, values, write_tables
 from tillbook.learning.merchants import STATES
 from tillbook.plans import merchants, predictions, sql
 from tillbook.plans.catalog import JOBS
-from tillbook.sources.schemas import DISPUTES, MERCHANT_EXTRACTS, TRANSACTIONS
+from tillbook.sources.schemas import DISPUTES, MERCHANT_EXTRACTS, MERCHANTS, PROCESSORS, TRANSACTIONS
 
 
 def database(source_dir, result):
@@ -145,6 +145,67 @@ def test_forecast_is_about_as_good_as_the_mean_of_the_weekday(spark, samples, si
     assert error <= 1.15 * baseline_error
 
 
+def sales_on(merchant_id, days, **changes):
+    """One sale on each of these days of 2026, counted from 0."""
+    return [
+        transaction(f"{merchant_id}-{day}", merchant_id=merchant_id, created_at=datetime(2026, 1, 1) + timedelta(day))
+        | changes
+        for day in days
+    ]
+
+
+def with_odd_rows(folder, transactions, others=None):
+    """Tables with these transactions twice, among some that no model may count or choke on."""
+    odd = sales_on("unlisted", range(0, 360, 9), processor_id=None) + sales_on("unsure", range(0, 360, 9), status=None)
+    return write_tables(folder, {TRANSACTIONS: transactions * 2 + odd, PROCESSORS: [processor("p1")], **(others or {})})
+
+
+def test_risk_follows_a_planted_category_and_a_planted_merchant(spark, tmp_path):
+    every = {"calm": 60, "wild": 3, "games": 6, None: 60}
+    sales = [row for merchant_id in every for row in sales_on(merchant_id, range(300))]
+    filed = [dispute(f"{name}{day}", f"{name}-{day}") for name, gap in every.items() for day in range(0, 300, gap)]
+    listed = [merchant("calm"), merchant("wild"), *(merchant(name, category="Games") for name in ("games", "new"))]
+    folder = with_odd_rows(tmp_path, sales + sales_on("new", [290]), {DISPUTES: filed, MERCHANTS: listed})
+    risk = dict(values(predictions.dispute_risk_model(spark, folder), "transaction_id", "risk"))
+    assert risk["wild-290"] == pytest.approx(1 / 3, abs=0.05) and risk["new-290"] == pytest.approx(1 / 6, abs=0.05)
+    assert max(risk["calm-290"], risk["None-290"]) < 0.06
+
+
+def test_loss_chances_follow_planted_reasons_however_they_are_spelled(spark, tmp_path):
+    def decided(reason, lost_in_ten):
+        statuses = ["lost" if day % 10 < lost_in_ten else "won" for day in range(100)]
+        return [dispute(f"{reason}{day}", f"m1-{day}", reason=reason, status=s) for day, s in enumerate(statuses)]
+
+    still_open = [dispute(str(reason), "m1-0", reason=reason) for reason in (" FRAUD", "late: by far", "unseen", None)]
+    filed = decided("fraud", 9) + decided("late", 1) + still_open
+    folder = with_odd_rows(tmp_path, sales_on("m1", range(100)), {DISPUTES: filed})
+    chances = dict(values(predictions.dispute_loss_model(spark, folder), "dispute_id", "loss_probability"))
+    assert chances == pytest.approx({" FRAUD": 0.9, "late: by far": 0.1, "unseen": 0.5, "None": 0.5}, abs=0.05)
+
+
+def test_a_silent_daily_seller_is_likelier_to_lapse_than_an_equally_silent_monthly_one(spark, tmp_path):
+    july, october = 181, 273
+    habits = {
+        "steady": range(360),
+        "monthly": [*range(july - 15, 0, -30), *range(october - 75, 360, 30)],
+        "left-in-june": range(july - 14),
+        "left-in-september": range(october - 14),
+    }
+    sales = [row for habit, days in habits.items() for number in range(8) for row in sales_on(f"{habit}{number}", days)]
+    chances = predictions.merchant_churn_model(spark, with_odd_rows(tmp_path, sales))
+    assert set(values(chances, "days_idle", "lapsed", "churn_probability > 0.5")) == {
+        (1, False, False),
+        (15, False, False),
+        (15, True, True),
+    }
+
+
+def test_a_steady_weekly_rhythm_is_forecast_exactly(spark, tmp_path):
+    on_working_days = [row for row in sales_on("m1", range(365)) if row["created_at"].weekday() < 5]
+    forecast = predictions.gmv_forecast(spark, with_odd_rows(tmp_path, on_working_days))
+    assert values(forecast, "actual_gmv", "round(forecast_gmv, 6)") == [(0, 0)] * 8 + [(100, 100)] * 20
+
+
 @pytest.mark.parametrize(
     "job, source, since, altered",
     [

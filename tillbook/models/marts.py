@@ -19,7 +19,7 @@ def monthly_revenue(entries: DataFrame, disputes: DataFrame) -> DataFrame:
     own = F.isnull("event")
     sale = own & is_sale()
     sums = (
-        with_events(entries, opened, "transaction_id")
+        with_events(entries, opened, "transaction_id", "month")
         .groupBy("merchant_id", F.coalesce("event.month", month_of("created_at")).alias("period_month"))
         .agg(
             total("gross_amount_usd", where=sale).alias("gmv"),

@@ -4,8 +4,6 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 number of passes grows with the logarithm of the longest chain, and the edges never multiply.
 """
 
-from itertools import cycle
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,12 +19,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     one, other = links.columns
     oriented = links.selectExpr(f"greatest({one}, {other}) AS high", f"least({one}, {other}) AS low")
     edges = saved(oriented.where("high <> low").distinct())
-    passes, idle_passes = cycle((_large_star, _small_star)), 0
-    while idle_passes < 2:
-        rewired = saved(next(passes)(edges).groupBy("high", "low").agg(F.bool_or("moved").alias("moved")))
-        idle_passes = idle_passes + 1 if rewired.where("moved").isEmpty() else 0
-        edges = rewired.drop("moved")
-    return edges.selectExpr("high AS node", "low AS root")
+    while True:
+        for star_pass in (_small_star, _large_star):
+            edges = saved(star_pass(edges).distinct())
+        if _are_stars(edges):
+            return edges.selectExpr("high AS node", "low AS root")
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbour has no other neighbour."""
+    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
+    tangled = ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS is_tangled")).where("is_tangled")
+    return tangled.count() == 0
 
 
 def _least_neighbours(edges: DataFrame, named: str) -> DataFrame:
@@ -36,10 +40,10 @@ def _least_neighbours(edges: DataFrame, named: str) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its least neighbour."""
     joined = lookup_join(edges, _least_neighbours(edges, "low"), ["low"], "left", spread_by="high")
-    return joined.selectExpr("high", "coalesce(lowest, low) AS low", "lowest IS NOT NULL AS moved")
+    return joined.selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node's smaller neighbours to the least of them."""
     joined = lookup_join(edges, _least_neighbours(edges, "high"), ["high"], "inner", spread_by="low")
-    return joined.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low", "low <> lowest AS moved")
+    return joined.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")

@@ -45,18 +45,17 @@ def lookup_join(
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop("_slice", *renamed.values())
 
 
-def with_events(parents: DataFrame, events: DataFrame, key: str) -> DataFrame:
+def with_events(parents: DataFrame, events: DataFrame, key: str, period: str) -> DataFrame:
     """Each parent once with a null `event`, and once more for each of its `events`, as a struct.
 
     One pass over the parents can then be grouped both by their own dates and by those of their
-    events. `events` must already be summed per key and calendar period, which bounds a parent's list.
+    events. `events` must already be summed per key and calendar `period`, so no key has many.
     """
-    details = F.struct(*(name for name in events.columns if name != key))
-    lists = events.groupBy(key).agg(F.collect_list(details).alias("_events"))
-    return (
-        parents.join(lists, key, "left")
-        .selectExpr("*", "explode_outer(array_append(_events, NULL)) AS event")
-        .drop("_events")
+    details = ", ".join(name for name in events.columns if name != key)
+    is_first = f"row_number() OVER (PARTITION BY {key} ORDER BY {period}) = 1"
+    marked = events.selectExpr(key, f"struct({details}) AS _event", f"{is_first} AS _is_first")
+    return parents.join(marked, key, "left").selectExpr(
+        "* EXCEPT (_event, _is_first)", "explode(if(_is_first, array(NULL, _event), array(_event))) AS event"
     )
 
 

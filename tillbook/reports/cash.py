@@ -46,7 +46,7 @@ def running_balances(valued_transactions: DataFrame, valued_legs: DataFrame) ->
     is_payment = F.isnotnull("event")
     so_far = Window.partitionBy("merchant_id").orderBy("balance_date")
     return (
-        with_events(valued_transactions, paid, "transaction_id")
+        with_events(valued_transactions, paid, "transaction_id", "day")
         .where(is_payment | went_through())
         .groupBy("merchant_id", F.coalesce("event.day", F.to_date("created_at")).alias("balance_date"))
         .agg(total("net_amount_usd", where=~is_payment).alias("booked_usd"), total("event.usd").alias("settled_usd"))

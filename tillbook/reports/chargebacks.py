@@ -22,7 +22,7 @@ def rate_by_processor(valued_transactions: DataFrame, disputes: DataFrame) -> Da
     )
     month = F.coalesce("event.month", month_of("created_at"))
     return (
-        with_events(valued_transactions, opened, "transaction_id")
+        with_events(valued_transactions, opened, "transaction_id", "month")
         .where(F.isnotnull("event") | is_charge())
         .groupBy("processor_id", month.alias("period_month"), "processor_name")
         .agg(
@@ -101,7 +101,7 @@ def trailing_rate(transactions: DataFrame, disputes: DataFrame, days: int) -> Da
     trailing = Window.partitionBy("merchant_id").orderBy(F.unix_date("activity_date")).rangeBetween(1 - days, 0)
     charges, disputed = F.sum("charges").over(trailing), F.sum("disputes").over(trailing)
     return (
-        with_events(transactions.where("merchant_id IS NOT NULL"), opened, "transaction_id")
+        with_events(transactions.where("merchant_id IS NOT NULL"), opened, "transaction_id", "day")
         .where(F.isnotnull("event") | is_charge())
         .groupBy("merchant_id", F.coalesce("event.day", F.to_date("created_at")).alias("activity_date"))
         .agg(F.count_if(F.isnull("event")).alias("charges"), total("event.count", "bigint").alias("disputes"))
