@@ -122,7 +122,8 @@ def land(folder: Path, name: str, tables: Mapping[Source, Sequence[Row]]) -> str
         table = folder / source.file_name
         if source in tables or not table.exists():
             table.mkdir(parents=True, exist_ok=True)
-            pq.write_table(arrow_table(source, tables.get(source, [])), table / f"{name}.parquet")
+            pq.write_table(arrow_table(source, tables.get(source, [])), table / "_landing")
+            (table / "_landing").rename(table / f"{name}.parquet")
     return str(folder)
 
 

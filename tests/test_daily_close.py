@@ -1,6 +1,6 @@
 """The daily batch: its tables, its status, and what stops and repeats do to them."""
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -89,6 +89,14 @@ def test_a_stage_is_retried_once_and_a_second_failure_stops_the_run(spark, tmp_p
     assert set(RunLog(warehouse).table_versions().values()) == {1}
 
 
+def test_other_settings_rebuild_tables_from_the_same_input(spark, tmp_path, warehouse):
+    source_dir = write_tables(tmp_path, CLEAN)
+    daily_close_run(spark, source_dir, warehouse.path)
+    daily_close_run(spark, source_dir, warehouse.path, assumed_cac_usd=50, calendar_end=date(2026, 2, 1))
+    assert values(warehouse.table("mart_merchant_metrics").read(), "ltv_to_cac_ratio") == [(2,)]
+    assert warehouse.table("dim_date").read().count() == 31
+
+
 def test_an_input_without_a_declared_column_stops_the_load(spark, tmp_path, warehouse):
     source_dir, path = write_tables(tmp_path, CLEAN), tmp_path / schemas.TRANSACTIONS.file_name
     pq.write_table(pq.read_table(path).drop_columns("fee_amount_cents"), path)

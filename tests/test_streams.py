@@ -15,7 +15,7 @@ from tillbook.plans import streams
 from tillbook.sources import schemas
 from tillbook.sources.raw import RawTables
 from tillbook.sources.schemas import DISPUTES, SETTLEMENTS, TRANSACTIONS
-from tillbook.streaming.upserts import LedgerUpsert
+from tillbook.streaming.upserts import DailyVolume, LedgerUpsert
 
 STATIC = (schemas.FX_RATES, schemas.PROCESSORS, schemas.MERCHANTS)
 DELIVERIES = 3
@@ -86,7 +86,7 @@ def test_a_backlog_can_be_worked_off_file_by_file(spark, large, tmp_path, awkwar
 
 
 def test_the_three_ledger_streams_can_run_at_the_same_time(spark, warehouse, awkward):
-    jobs = [LedgerUpsert(warehouse, RawTables.read(spark, awkward), feed) for feed in reversed(LedgerUpsert.FEEDS)]
+    jobs = [LedgerUpsert(warehouse, awkward, feed) for feed in reversed(LedgerUpsert.FEEDS)]
     for query in [job.start(RawTables.stream(spark, awkward), availableNow=True) for job in jobs]:
         query.awaitTermination()
     assert_as_stated(jobs[0].result(), "fct_ledger_entries", awkward)
@@ -102,9 +102,16 @@ def test_a_restated_transaction_takes_back_what_it_added_even_if_its_rate_has_ch
         TRANSACTIONS: [transaction("moves", currency="EUR", merchant_id="m2", loaded_at="2026-04-01")],
         schemas.FX_RATES: [rate("EUR", "2026-03-02", "1.2", "2026-04-01")],
     }
-    for name, tables in {"first": first, "second": second}.items():
-        totals = streams.stream_daily_gmv(spark, land(tmp_path, name, tables), warehouse.path)
-    assert values(totals, "merchant_id", "gmv") == [("m1", 100), ("m2", 120)]
+    job = DailyVolume(warehouse, land(tmp_path, "first", first))
+    query = job.start(RawTables.stream(spark, job.lookup_dir), processingTime="0 seconds")
+    try:
+        query.processAllAvailable()
+        for source in (schemas.FX_RATES, TRANSACTIONS):
+            land(tmp_path, "second", {source: second[source]})
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(job.result(), "merchant_id", "gmv") == [("m1", 100), ("m2", 120)]
 
 
 def test_a_missing_settlement_is_written_only_when_no_leg_can_still_come(spark, tmp_path, warehouse):
@@ -141,11 +148,13 @@ def test_a_late_attempt_joins_two_runs_and_the_burst_is_written_when_over(spark,
     assert written_after([6], days_later=8) == [(noon, 5)]
 
 
-def test_later_charges_clear_an_alert(spark, tmp_path, warehouse):
-    def alerts_after(name, tables):
-        alerts = streams.stream_chargeback_alerts(spark, land(tmp_path, name, tables), warehouse.path, max_rate=0.5)
+def test_later_charges_clear_an_alert_and_a_lower_threshold_brings_it_back(spark, tmp_path, warehouse):
+    def alerts_after(name, tables, max_rate=0.5):
+        folder = land(tmp_path, name, tables)
+        alerts = streams.stream_chargeback_alerts(spark, folder, warehouse.path, max_rate=max_rate)
         return values(alerts, "period_start", "charge_count")
 
     assert alerts_after("disputes", {DISPUTES: [dispute("d1", "t0"), dispute("d2", "t0")]}) == []
     assert len(alerts_after("charge", {TRANSACTIONS: [transaction("t0")]})) == 4
     assert alerts_after("more", {TRANSACTIONS: [transaction(f"t{n}") for n in range(4)]}) == [(date(2026, 3, 9), 0)]
+    assert len(alerts_after("nothing", {}, max_rate=0.4)) == 4

@@ -35,8 +35,8 @@ def stream_ledger_upsert(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep the ledger current from streams of transactions, legs and disputes, however late or out of order."""
-    warehouse, static = Warehouse(spark, output_dir), RawTables.read(spark, source_dir)
-    jobs = [LedgerUpsert(warehouse, static, feed) for feed in LedgerUpsert.FEEDS]
+    warehouse = Warehouse(spark, output_dir)
+    jobs = [LedgerUpsert(warehouse, source_dir, feed) for feed in LedgerUpsert.FEEDS]
     return _catch_up(source_dir, files_per_batch, *jobs)
 
 
@@ -44,8 +44,7 @@ def stream_daily_gmv(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep each merchant's daily GMV, refunds and fees, corrected whenever a transaction is restated."""
-    job = DailyVolume(Warehouse(spark, output_dir), RawTables.read(spark, source_dir))
-    return _catch_up(source_dir, files_per_batch, job)
+    return _catch_up(source_dir, files_per_batch, DailyVolume(Warehouse(spark, output_dir), source_dir))
 
 
 def stream_settlement_matching(

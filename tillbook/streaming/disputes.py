@@ -71,18 +71,18 @@ def status_changes(timeline: DataFrame) -> DataFrame:
 class ChargebackAlerts(FirstLoadJob):
     """Keeps a table of merchants and periods with too many disputes.
 
-    A period of `weeks` weeks starts every Monday. It raises an alert at `min_disputes` disputes that
+    A period of four weeks starts every Monday. It raises an alert at `min_disputes` disputes that
     are more than `max_rate` of its charges. Nothing is too late: counts are adjusted batch by batch,
     so charges that arrive later can also clear an alert.
     """
 
     KEY = ("merchant_id", "period_start")
+    WEEKS = 4
 
-    def __init__(self, warehouse: Warehouse, min_disputes: int = 2, max_rate: float = 0.05, weeks: int = 4):
+    def __init__(self, warehouse: Warehouse, min_disputes: int = 2, max_rate: float = 0.05):
         super().__init__(warehouse, "chargeback_alerts")
         self.min_disputes = min_disputes
         self.max_rate = Decimal(str(max_rate))
-        self.weeks = weeks
         self.alerts = warehouse.table(self.name, "period_start")
         self.counts = self.state.table("period_counts", "period_start")
 
@@ -100,20 +100,27 @@ class ChargebackAlerts(FirstLoadJob):
             add_to_totals(self.counts, deltas, self.KEY, self.progress(batch_id))
         self._update_alerts()
 
+    def catch_up(self, streams: RawTables) -> None:
+        super().catch_up(streams)
+        self._update_alerts()
+
     def result(self) -> DataFrame:
         return self.alerts.read()
 
     def _update_alerts(self) -> None:
-        """Derive the alerts again for the months whose counts have been rewritten since."""
-        derived_from = self.alerts.notes.get("counts", {})
+        """Derive the alerts again for the months whose counts were rewritten, or for all under new thresholds."""
+        thresholds = [self.min_disputes, str(self.max_rate)]
+        derived_from = self.alerts.notes["counts"] if self.alerts.notes.get("thresholds") == thresholds else {}
         months = [month for month, folder in self.counts.parts.items() if derived_from.get(month) != folder]
+        if self.alerts.exists and not months:
+            return
         charges, disputes = F.col("charge_count"), F.col("dispute_count")
         alerts = (
             self.counts.read(months)
             .where((disputes >= self.min_disputes) & (disputes > charges * self.max_rate))
             .withColumn("chargeback_rate", ratio(disputes, charges))
         )
-        self.alerts.replace_months(months, alerts, {"counts": self.counts.parts})
+        self.alerts.replace_months(months, alerts, {"counts": self.counts.parts, "thresholds": thresholds})
 
     def _per_period(self, arrived: DataFrame, earlier: DataFrame) -> DataFrame:
         """What a batch adds to each period. A dispute counts in the batch that completes its pair."""
@@ -122,7 +129,7 @@ class ChargebackAlerts(FirstLoadJob):
             _disputes_by_merchant(arrived, arrived.union(earlier)),
             _disputes_by_merchant(earlier, arrived),
         ]
-        periods = f"explode(sequence(date_sub(week, {7 * (self.weeks - 1)}), week, INTERVAL 7 DAYS)) AS period_start"
+        periods = f"explode(sequence(date_sub(week, {7 * (self.WEEKS - 1)}), week, INTERVAL 7 DAYS)) AS period_start"
         return (
             union_all(weekly)
             .where("merchant_id IS NOT NULL")

@@ -64,16 +64,16 @@ class LedgerUpsert(StreamJob):
 
     Every row is kept, and the transactions that a batch touches are derived again from all that the
     three jobs have received. So a leg can wait for its transaction for any length of time. Rates and
-    processors come from `static`.
+    processors are read from `lookup_dir` as they stand at each batch.
     """
 
     # A backlog is best worked off in this order, which derives a new transaction once and in full.
     FEEDS = (DISPUTES, SETTLEMENTS, TRANSACTIONS)
     _one_writer = Lock()
 
-    def __init__(self, warehouse: Warehouse, static: RawTables, feed: Source):
+    def __init__(self, warehouse: Warehouse, lookup_dir: str, feed: Source):
         super().__init__(warehouse, f"ledger/{feed.name}")
-        self.static = static
+        self.lookup_dir = lookup_dir
         self.feed = feed
         shared = Warehouse(self.spark, f"{warehouse.path}/streams/ledger")
         self.received = {source: shared.append_only(source.name) for source in self.FEEDS}
@@ -88,7 +88,8 @@ class LedgerUpsert(StreamJob):
             ledger = model_table(self.warehouse, LEDGER)
             if self.has_applied(ledger, batch_id) or not self.received[TRANSACTIONS].parts():
                 return
-            known = self.static.replacing({source: self._all_received(source) for source in self.FEEDS})
+            received = {source: self._all_received(source) for source in self.FEEDS}
+            known = RawTables.read(self.spark, self.lookup_dir).replacing(received)
             increment = Increment(known.replacing({self.feed: log.read_without(part)}), {self.feed: arrived})
             merge_entries(ledger, Books(known), increment, self.progress(batch_id))
 
@@ -105,14 +106,14 @@ class DailyVolume(StreamJob):
 
     For each transaction in a batch, what its previous version added is taken back and what its current
     version adds is put in. Nothing else is summed again, however large the merchant. Versions are kept
-    with the rate they were booked at, so exactly what was added is taken back.
+    with the rate that `lookup_dir` had for them on arrival, so exactly what was added is taken back.
     """
 
     KEY = ("merchant_id", "transaction_date")
 
-    def __init__(self, warehouse: Warehouse, static: RawTables):
+    def __init__(self, warehouse: Warehouse, lookup_dir: str):
         super().__init__(warehouse, "daily_volume")
-        self.static = static
+        self.lookup_dir = lookup_dir
         self.totals = warehouse.table(self.name, "transaction_date")
         self.received = self.state.append_only("received")
 
@@ -123,7 +124,7 @@ class DailyVolume(StreamJob):
         if self.has_applied(self.totals, batch_id):
             return
         part = batch_part(batch_id)
-        books = Books(self.static)
+        books = Books(RawTables.read(self.spark, self.lookup_dir))
         listed = with_listing(batch, books.stg_processors)
         booked = with_booking_rate(listed, books.stg_fx_rates, "currency", "created_at")
         arrived = self.received.append(part, booked.withColumn("batch_id", F.lit(batch_id)))
