@@ -8,27 +8,19 @@ from tillbook.models.fx import with_quotes
 from tillbook.operators.joins import union_all
 from tillbook.operators.sizing import broadcast_if_small
 
+_RATE = ("currency", "rate_date")
+
 
 def rate_gaps(staged_transactions: DataFrame, legs: DataFrame, rates: DataFrame) -> DataFrame:
     """Each currency and day that needed a rate and had none, with how much was affected.
 
     The reconciliation cannot see these, because both of its sides fall back to the same rate of one.
     """
-    charged = staged_transactions.selectExpr("currency", "created_at AS needed_at", "abs(gross_amount_cents) AS gross")
-    paid = legs.selectExpr(
-        "settlement_currency AS currency", "settled_at AS needed_at", "abs(settled_amount_cents) AS settled"
-    )
-    needs = (
-        union_all([charged, paid])
-        .where("currency IS DISTINCT FROM 'USD'")
-        .groupBy("currency", F.to_date("needed_at").alias("rate_date"))
-        .agg(
-            F.count("gross").alias("transaction_count"),
-            F.count("settled").alias("leg_count"),
-            total("gross", "bigint").alias("gross_cents"),
-            total("settled", "bigint").alias("settled_cents"),
-        )
-    )
+    charged = _daily_needs(staged_transactions.select("currency", "created_at", "gross_amount_cents"))
+    paid = _daily_needs(legs.select("settlement_currency", "settled_at", "settled_amount_cents"))
+    sides = [charged.toDF(*_RATE, "transaction_count", "gross_cents"), paid.toDF(*_RATE, "leg_count", "settled_cents")]
+    figures = ("transaction_count", "leg_count", "gross_cents", "settled_cents")
+    needs = union_all(sides).groupBy(*_RATE).agg(*(total(name, "bigint").alias(name) for name in figures))
     quoted_days = rates.groupBy("currency").agg(F.count("usd_rate").alias("quoted_days"))
     return (
         with_quotes(needs, rates, "currency", "rate_date")
@@ -36,3 +28,13 @@ def rate_gaps(staged_transactions: DataFrame, legs: DataFrame, rates: DataFrame)
         .join(broadcast_if_small(quoted_days), "currency", "left")
         .selectExpr(*needs.columns, "(quoted_days > 0) IS TRUE AS currency_has_rates")
     )
+
+
+def _daily_needs(amounts: DataFrame) -> DataFrame:
+    """For rows of a currency, a time and cents: the number and size of the foreign ones per currency and day."""
+    return (
+        amounts.toDF("currency", "needed_at", "cents")
+        .where("currency IS DISTINCT FROM 'USD'")
+        .groupBy("currency", F.to_date("needed_at"))
+        .agg(F.count("*"), F.expr("sum(abs(cents))"))
+    )
