@@ -20,6 +20,7 @@ from tillbook.functions.dates import calendar_days, calendar_months, wall_clock
 from tillbook.functions.money import cents_to_usd, rounded_quotient
 from tillbook.functions.text import mask, reason_code
 from tillbook.models.dimensions import calendar
+from tillbook.models.fx import with_booking_rate
 
 EXAMPLES = settings(max_examples=10, deadline=None, database=None, derandomize=True)
 
@@ -40,9 +41,12 @@ def test_every_combination_of_type_dispute_and_settlement_has_its_category(spark
 
 
 def test_translation_keeps_every_digit_of_the_largest_amounts(spark):
-    rates = pa.array([Decimal("1.234567"), Decimal("0.000001")], pa.decimal128(18, 6))
-    found = evaluate(spark, cents_to_usd("cents"), cents=[-999_999_999_999, 1], usd_rate=rates)
-    assert found == [Decimal("-12345669999.98765433"), Decimal("0.00000001")]
+    day = "DATE '2026-03-02'"
+    rates = spark.sql(f"VALUES ('A', {day}, 1.234567), ('B', {day}, 0.000001) AS t (currency, rate_date, usd_rate)")
+    amounts = spark.sql(f"VALUES ('A', {day}, -999999999999), ('B', {day}, 1) AS t (paid_in, paid_on, cents)")
+    booked = with_booking_rate(amounts, rates, "paid_in", "paid_on")
+    for usd in (cents_to_usd("cents"), cents_to_usd("cents", "usd_rate")):
+        assert values(booked.select(usd.alias("usd"))) == [(Decimal("-12345669999.98765433"),), (Decimal("1e-8"),)]
 
 
 @EXAMPLES
