@@ -4,6 +4,9 @@ Seeds come from winnowing (Schleimer et al., 2003). Of the short word sequences
 with the least hash is its anchor, so equal windows have the same anchor in the same place. Documents
 are joined on anchors, each occurrence to the earliest one only, and every match is extended both ways.
 
+A seed also carries a hash of its context, the words of all its windows. Where two contexts are equal, the
+match extends over all of it, and no words need to be fetched. That settles copies and long passages.
+
 Two later documents may agree where the earliest one differs. The windows that extension leaves open at
 an anchor with three or more occurrences are therefore compared with each other by fingerprint. No step
 pairs up the occurrences of an anchor, so a passage in a third of all documents costs linear work.
@@ -19,10 +22,12 @@ from pyspark.sql import functions as F
 
 from tillbook.llm import columns, ragged
 from tillbook.llm.frames import DOCUMENT_KEY, annotate, keyed, stored
-from tillbook.operators.joins import lookup_join
+from tillbook.operators.joins import lookup_join, union_all
 
 _WORD_AND_SPACE = columns.WORD + r"[\x20\x09-\x0D]*"
 _SPANS = "array<struct<start:int,end:int>>"
+# A seed stands for `n_windows` windows from `start` on. In periodic text they come `n_turns` times in a row.
+_PLACE = ("start", "n_windows", "n_turns")
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 50, anchor_words: int = 16) -> DataFrame:
@@ -57,32 +62,45 @@ def repeated_spans(docs: DataFrame, min_words: int = 50, anchor_words: int = 16)
     seeds = stored(
         texts.mapInArrow(
             partial(_seed_batches, min_words=min_words, anchor_words=anchor_words),
-            "doc_id long, text_hash long, anchor long, start int, n_windows int, lead int",
+            "doc_id long, text_hash long, start int, n_windows int, n_turns int, anchor long, lead int, context long",
         )
     )
-    contexts = stored(_with_contexts(texts, stored(_shared_seeds(seeds)), min_words))
-    extended = stored(_extend(contexts, min_words))
-    matched = extended.where("is_repeat").selectExpr(*DOCUMENT_KEY, "match_start AS start", "match_end AS end")
-    return _merge(matched.unionByName(_repeats_among_open_windows(extended, min_words)))
+    shared = stored(_shared_seeds(seeds))
+    extended = stored(_extend(stored(_with_words(texts, shared, min_words)), min_words))
+    whole = {"low": F.lit(0), "high": F.col("n_windows") + (min_words - 1)}
+    matches = [
+        shared.where("equals_source AND is_later").withColumns(whole),
+        extended.where(f"high - low >= {min_words} AND is_later"),
+        _repeats_among_open_windows(extended, min_words),
+    ]
+    turns = union_all([rows.select(*DOCUMENT_KEY, *_PLACE, "low", "high") for rows in matches]).withColumn(
+        "start", F.explode(F.expr("sequence(start, start + (n_turns - 1) * n_windows, n_windows)"))
+    )
+    return _merge(turns.selectExpr(*DOCUMENT_KEY, "start + low AS start", "start + high AS end"))
 
 
 def _seed_batches(batches: Iterator[pa.RecordBatch], min_words: int, anchor_words: int) -> Iterator[pa.RecordBatch]:
     """One seed per run of windows with the same anchor, which lies `lead` words after the run's `start`."""
     width = min_words - anchor_words + 1
     for batch in ragged.sliced(batches, "text"):
-        grams = ragged.gram_hashes(ragged.word_hashes(batch["text"]), anchor_words)
+        words = ragged.word_hashes(batch["text"])
+        grams = ragged.gram_hashes(words, anchor_words)
         windows = grams.window_starts(width)
         chosen = _sliding_argmin(grams.values, width)[windows.values]
-        firsts = np.flatnonzero(ragged.run_starts(chosen))
-        rows, anchors, starts = windows.owners[firsts], chosen[firsts], windows.values[firsts]
+        runs = np.flatnonzero(ragged.run_starts(chosen))
+        contexts, owners = np.add.reduceat(ragged.gram_hashes(words, min_words).values, runs), windows.owners[runs]
+        seeds = np.flatnonzero(ragged.run_starts(contexts) | ragged.run_starts(owners))
+        rows, anchors, starts = owners[seeds], chosen[runs[seeds]], windows.values[runs[seeds]]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(rows),
                 "text_hash": batch["text_hash"].take(rows),
-                "anchor": grams.values[anchors].view(np.int64),
                 "start": (starts - grams.offsets[rows]).astype(np.int32),
-                "n_windows": np.diff(firsts, append=len(chosen)).astype(np.int32),
+                "n_windows": np.diff(runs, append=len(chosen))[seeds].astype(np.int32),
+                "n_turns": np.diff(seeds, append=len(runs)).astype(np.int32),
+                "anchor": grams.values[anchors].view(np.int64),
                 "lead": (anchors - starts).astype(np.int32),
+                "context": contexts[seeds].view(np.int64),
             }
         )
 
@@ -100,59 +118,59 @@ def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def _shared_seeds(seeds: DataFrame) -> DataFrame:
-    """Per document, the seeds whose anchor also occurs under another id."""
+    """The seeds whose anchor occurs under several ids, and how each stands to the earliest of them, their source."""
     anchors = (
         seeds.groupBy("anchor")
-        .agg(F.expr("min(doc_id) < max(doc_id) AS is_shared"), F.expr("count(*) > 2 AS is_crowded"))
-        .where("is_shared")
+        .agg(
+            F.min(F.struct(*DOCUMENT_KEY, "start", "context")).alias("source"),
+            F.max("doc_id").alias("last_id"),
+            F.expr("min(context) <> max(context) AS varies"),
+            F.expr("count(*) > 2 AS is_crowded"),
+        )
+        .where("source.doc_id < last_id")
+    )
+    return lookup_join(seeds, anchors, ["anchor"], "inner", spread_by="doc_id").selectExpr(
+        "* EXCEPT (context, source, last_id)",
+        "doc_id > source.doc_id AS is_later",
+        "struct(doc_id, text_hash, start, context) = source AS is_source",
+        "context = source.context AS equals_source",
     )
-    shared = lookup_join(seeds, anchors, ["anchor"], "inner", spread_by="doc_id")
-    seed = F.struct("anchor", "start", "n_windows", "lead", "is_crowded")
-    return shared.groupBy(*DOCUMENT_KEY).agg(F.collect_set(seed).alias("seeds"))
 
 
-def _with_contexts(texts: DataFrame, shared_seeds: DataFrame, min_words: int) -> DataFrame:
-    """Each seed with the words of all its windows, which is as far as its matches need to be extended."""
+def _with_words(texts: DataFrame, shared: DataFrame, min_words: int) -> DataFrame:
+    """The seeds that differ from their source, and those sources, each with the `words` of its context."""
+    wanted = (
+        shared.where("NOT equals_source OR (is_source AND varies)")
+        .groupBy(*DOCUMENT_KEY)
+        .agg(F.collect_set(F.struct(*_PLACE, "anchor", "lead", "is_source", "is_later", "is_crowded")).alias("seeds"))
+    )
     seeds = (
-        annotate(texts, shared_seeds, "inner")
+        annotate(texts, wanted, "inner")
         .select(*DOCUMENT_KEY, "seeds", columns.words("text").alias("words"))
         .select(*DOCUMENT_KEY, "words", F.inline("seeds"))
     )
     context = F.slice("words", F.col("start") + 1, F.col("n_windows") + (min_words - 1))
-    return seeds.withColumn("context", F.concat_ws(" ", context)).drop("words")
+    return seeds.withColumn("words", F.concat_ws(" ", context))
 
 
-def _extend(contexts: DataFrame, min_words: int) -> DataFrame:
-    """How far each seed matches the earliest one of its anchor, and which of its windows that leaves open."""
-    place = ("doc_id", "text_hash", "start")
-    earliest = contexts.groupBy("anchor").agg(F.min(F.struct(*place, "lead", "context")).alias("source"))
-    later = lookup_join(contexts, earliest, ["anchor"], "inner", spread_by="doc_id").where(
-        F.struct(*place) != F.struct(*(f"source.{name}" for name in place))
-    )
+def _extend(seeds: DataFrame, min_words: int) -> DataFrame:
+    """The words `low` to `high` of each context that match its source, and the windows that this leaves open."""
+    sources = seeds.where("is_source").selectExpr("anchor", "lead AS source_lead", "words AS source_words")
 
-    def flanks(context: str, lead: str) -> Column:
-        words = F.split(context, " ")
+    def flanks(joined: str, lead: str) -> Column:
+        words = F.split(joined, " ")
         before, after = F.slice(words, 1, F.col(lead)), F.slice(words, F.col(lead) + 1, min_words)
         return F.struct(F.reverse(before).alias("before"), after.alias("after"))
 
-    aligned = later.withColumns({"own": flanks("context", "lead"), "other": flanks("source.context", "source.lead")})
-    extended = aligned.withColumns(
-        {
-            "low": F.col("lead") - _common_prefix(F.col("own.before"), F.col("other.before")),
-            "high": F.col("lead") + _common_prefix(F.col("own.after"), F.col("other.after")),
-        }
-    )
-    low, high = F.col("low"), F.col("high")
     windows = columns.indexes(F.when(F.col("is_crowded"), F.col("n_windows")).otherwise(0))
-    judged = extended.withColumn("open_windows", F.filter(windows, lambda at: (at < low) | (at + min_words > high)))
-    return judged.select(
-        *DOCUMENT_KEY,
-        "start",
-        "open_windows",
-        F.when(F.size("open_windows") > 0, F.col("context")).alias("context"),
-        (F.col("start") + low).alias("match_start"),
-        (F.col("start") + high).alias("match_end"),
-        ((high - low >= min_words) & (F.col("doc_id") > F.col("source.doc_id"))).alias("is_repeat"),
+    return (
+        lookup_join(seeds.where("NOT is_source"), sources, ["anchor"], "inner", spread_by="doc_id")
+        .withColumns({"own": flanks("words", "lead"), "other": flanks("source_words", "source_lead")})
+        .withColumn("low", F.col("lead") - _common_prefix(F.col("own.before"), F.col("other.before")))
+        .withColumn("high", F.col("lead") + _common_prefix(F.col("own.after"), F.col("other.after")))
+        .withColumn("open", F.filter(windows, lambda at: (at < F.col("low")) | (at + min_words > F.col("high"))))
+        .withColumn("words", F.when(F.size("open") > 0, F.col("words")))
+        .select(*DOCUMENT_KEY, *_PLACE, "is_later", "low", "high", "open", "words")
     )
 
 
@@ -162,12 +180,12 @@ def _common_prefix(words: Column, other: Column) -> Column:
 
 
 def _repeats_among_open_windows(extended: DataFrame, min_words: int) -> DataFrame:
-    window_text = F.concat_ws(" ", F.slice("words", F.col("at") + 1, min_words))
+    window_text = F.concat_ws(" ", F.slice("words", F.col("low") + 1, min_words))
     windows = (
-        extended.where(F.isnotnull("context"))
-        .select(*DOCUMENT_KEY, "start", "open_windows", F.split("context", " ").alias("words"))
-        .withColumn("at", F.explode("open_windows"))
-        .select(*DOCUMENT_KEY, F.expr("start + at AS start"), F.unhex(F.md5(window_text)).alias("fingerprint"))
+        extended.where(F.isnotnull("words"))
+        .withColumn("words", F.split("words", " "))
+        .withColumn("low", F.explode("open"))
+        .select(*DOCUMENT_KEY, *_PLACE, "low", F.unhex(F.md5(window_text)).alias("fingerprint"))
     )
     shared = (
         windows.groupBy("fingerprint")
@@ -175,7 +193,7 @@ def _repeats_among_open_windows(extended: DataFrame, min_words: int) -> DataFram
         .where("first_id < last_id")
     )
     repeats = lookup_join(windows, stored(shared), ["fingerprint"], "inner", spread_by="doc_id")
-    return repeats.where("doc_id > first_id").select(*DOCUMENT_KEY, "start", (F.col("start") + min_words).alias("end"))
+    return repeats.where("doc_id > first_id").withColumn("high", F.col("low") + min_words)
 
 
 def _merge(spans: DataFrame) -> DataFrame:
