@@ -4,14 +4,20 @@ A finding names its document by `doc_id` and a hash of the text. So rows that re
 alike, rows that share only the id stay apart, and a null id is no obstacle.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.sources.scratch import saved
+from tillbook.sources.scratch import saved, saved_meanwhile
 
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WRITE_SETTINGS = {
+    # Nothing reads a shuffle again once its result is written, so its files can go at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -41,14 +47,29 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """`rows` written to the shared folder. The shuffles that led there are freed, as nothing reads them again."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    """`rows` written to the shared folder, where they outlive any executor, and opened again."""
+    with frugal(rows.sparkSession):
         return saved(rows)
+
+
+@contextmanager
+def stored_meanwhile(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `stored`, but the copy is removed when the block ends."""
+    with frugal(rows.sparkSession), saved_meanwhile(rows) as copy:
+        yield copy
+
+
+@contextmanager
+def frugal(spark: SparkSession) -> Iterator[None]:
+    """Apply `_WRITE_SETTINGS` to the writes in the block."""
+    before = {name: spark.conf.get(name) for name in _WRITE_SETTINGS}
+    try:
+        for name, value in _WRITE_SETTINGS.items():
+            spark.conf.set(name, value)
+        yield
     finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def _is_about_document() -> Column:

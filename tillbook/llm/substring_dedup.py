@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm import columns, ragged
-from tillbook.llm.frames import DOCUMENT_KEY, annotate, keyed, stored
+from tillbook.llm.frames import DOCUMENT_KEY, annotate, keyed, stored, stored_meanwhile
 from tillbook.operators.joins import lookup_join, union_all
 
 _WORD_AND_SPACE = columns.WORD + r"[\x20\x09-\x0D]*"
@@ -59,14 +59,14 @@ def repeated_spans(docs: DataFrame, min_words: int = 50, anchor_words: int = 16)
     if not 1 <= anchor_words <= min_words:
         raise ValueError("anchor_words must lie between 1 and min_words")
     texts = keyed(docs).withColumn("doc_id", F.col("doc_id").cast("long")).where(F.isnotnull("doc_id"))
-    seeds = stored(
-        texts.mapInArrow(
-            partial(_seed_batches, min_words=min_words, anchor_words=anchor_words),
-            "doc_id long, text_hash long, start int, n_windows int, n_turns int, anchor long, lead int, context long",
-        )
+    winnowed = texts.mapInArrow(
+        partial(_seed_batches, min_words=min_words, anchor_words=anchor_words),
+        "doc_id long, text_hash long, start int, n_windows int, n_turns int, anchor long, lead int, context long",
     )
-    shared = stored(_shared_seeds(seeds))
-    extended = stored(_extend(stored(_with_words(texts, shared, min_words)), min_words))
+    with stored_meanwhile(winnowed) as seeds:
+        shared = stored(_shared_seeds(seeds))
+    with stored_meanwhile(_with_words(texts, shared, min_words)) as differing:
+        extended = stored(_extend(differing, min_words))
     whole = {"low": F.lit(0), "high": F.col("n_windows") + (min_words - 1)}
     matches = [
         shared.where("equals_source AND is_later").withColumns(whole),
