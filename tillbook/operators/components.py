@@ -4,11 +4,13 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 number of passes grows with the logarithm of the longest chain, and the edges never multiply.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import lookup_join
-from tillbook.sources.scratch import saved
+from tillbook.sources.scratch import saved, saved_meanwhile
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,12 +20,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     one, other = links.columns
     oriented = links.selectExpr(f"greatest({one}, {other}) AS high", f"least({one}, {other}) AS low")
-    edges = saved(oriented.where("high <> low").distinct())
-    while True:
-        for star_pass in (_small_star, _large_star):
-            edges = saved(star_pass(edges).distinct())
-        if _are_stars(edges):
-            return edges.selectExpr("high AS node", "low AS root")
+    with ExitStack() as latest_copy:
+        edges = latest_copy.enter_context(saved_meanwhile(oriented.where("high <> low").distinct()))
+        while not _are_stars(edges):
+            for star_pass in (_small_star, _large_star):
+                # The copy that a pass reads is released as soon as the pass has written its own.
+                with latest_copy.pop_all():
+                    edges = latest_copy.enter_context(saved_meanwhile(star_pass(edges).distinct()))
+        return saved(edges.selectExpr("high AS node", "low AS root"))
 
 
 def _are_stars(edges: DataFrame) -> bool:
