@@ -17,6 +17,8 @@ DOCUMENT_KEY = ("doc_id", "text_hash")
 _WRITE_SETTINGS = {
     # Nothing reads a shuffle again once its result is written, so its files can go at once.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held outside the heap, once by the JVM and once by Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 

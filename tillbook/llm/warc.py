@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillbook.llm import columns, ragged, warc_records
-from tillbook.llm.frames import stored
+from tillbook.llm.frames import frugal, stored
 from tillbook.operators.joins import lookup_join
 from tillbook.sources.files import Folder
 
@@ -73,7 +73,8 @@ def write_warc(
     )
     date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_files, folder=folder, file_bytes=file_bytes, date=date)
-    planned.mapInArrow(write, "name string, n_records long, n_bytes long").write.parquet(f"{folder}/{MANIFEST}")
+    with frugal(pages.sparkSession):
+        planned.mapInArrow(write, "name string, n_records long, n_bytes long").write.parquet(f"{folder}/{MANIFEST}")
 
 
 def read_warc(spark: SparkSession, folder: str, strict: bool = True) -> DataFrame:
