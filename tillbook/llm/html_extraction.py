@@ -23,7 +23,8 @@ from tillbook.llm.frames import stored
 from tillbook.llm.ragged import Ragged
 from tillbook.operators.sizing import broadcast_if_small
 
-SHARD_BYTES = 4 << 20
+SHARD_PAGES = 200
+SHARD_BYTES = 16 << 20
 
 # Counts as white space within a block, so it occurs in none, but as a token in the stream.
 _BLOCK_MARK = "\x1f"
@@ -119,7 +120,8 @@ def _token_streams(pages: DataFrame) -> DataFrame:
     host = F.regexp_extract(F.lower(F.trim(columns.or_empty("url"))), _HOST, 1)
     html = F.make_valid_utf8(columns.or_empty("html"))
     hosted = pages.select("page_id", "url", html.alias("html"), host.alias("host"))
-    n_shards = F.expr(f"int(ceil(sum(octet_length(html) + 100) / {SHARD_BYTES})) AS n_shards")
+    fill = f"greatest(count(*) / {SHARD_PAGES}, sum(octet_length(html)) / {SHARD_BYTES})"
+    n_shards = F.expr(f"int(ceil({fill})) AS n_shards")
     large_hosts = stored(hosted.groupBy("host").agg(n_shards).where("n_shards > 1"))
     return (
         hosted.join(broadcast_if_small(large_hosts), "host", "left")
