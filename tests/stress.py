@@ -6,6 +6,7 @@ from unittest.mock import patch
 
 from pyspark.sql import SparkSession
 
+from tillbook.models.books import Books
 from tillbook.operators import joins, key_filter, sizing
 from tillbook.sources.files import Folder
 
@@ -33,7 +34,7 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
         patch.object(sizing, "LOOKUP_TABLE_LIMIT_BYTES", -1),
         patch.multiple(joins, ROWS_PER_SLICE=10, GAUGE_EVERY=3),
-        patch.multiple(key_filter, LISTED_UP_TO_BYTES=-1, BLOOM_WORDS=16, USEFUL_BYTES_PER_WORD=1 << 30),
+        patch.multiple(key_filter, LISTED_UP_TO_BYTES=-1, BLOOM_WORDS=16),
     ):
         yield
 
@@ -53,3 +54,17 @@ def stopping_at(path_part: str, times: int = 1) -> Iterator[None]:
     with patch.object(Folder, "add", add_or_stop):
         yield
     assert not stops, f"Too few writes to {path_part}"
+
+
+@contextmanager
+def recording_derived_ids() -> Iterator[list[set[str]]]:
+    """The ids of the transactions in each set of narrowed books that the block asks for."""
+    around, derived = Books.around, []
+
+    def around_and_record(books, ids):
+        narrowed = around(books, ids)
+        derived.append({row.transaction_id for row in narrowed.stg_transactions.collect()})
+        return narrowed
+
+    with patch.object(Books, "around", around_and_record):
+        yield derived

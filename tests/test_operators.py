@@ -48,16 +48,16 @@ def test_key_filter_loses_no_key_and_refines_to_exactly_them(spark, large, skewe
     assert values(wanted.refine(rough)) == expected
 
 
-def test_narrowed_books_hold_only_right_entries(spark, large, awkward):
+@pytest.mark.parametrize("listed_bytes", [key_filter.LISTED_UP_TO_BYTES, -1], ids=["listed", "full bloom filter"])
+def test_narrowed_books_hold_exactly_the_same_rows_at_any_size(spark, large, awkward, listed_bytes):
     books = Books.read(spark, awkward)
     ids = spark.range(1, 120).selectExpr("'t' || id AS transaction_id")
-    narrowed, whole = set(values(books.around(ids).fct_ledger_entries)), books.fct_ledger_entries
-    assert set(values(whole.join(ids, "transaction_id"))) < narrowed < set(values(whole))
-
-
-def test_books_stay_whole_when_there_are_too_many_ids_to_filter_by(spark, awkward):
-    with patch.object(key_filter, "USEFUL_BYTES_PER_WORD", 0):
-        assert_as_stated(Books.read(spark, awkward).fct_disputes, "fct_disputes", awkward)
+    with patch.multiple(key_filter, LISTED_UP_TO_BYTES=listed_bytes, BLOOM_WORDS=1):
+        narrowed = books.around(ids)
+        for name in ("fct_ledger_entries", "stg_settlements", "stg_disputes"):
+            whole = books.model(name)
+            expected = values(whole.join(ids, "transaction_id"), *whole.columns)
+            assert expected and values(narrowed.model(name)) == expected
 
 
 def test_components_of_a_long_chain_a_star_and_random_links(spark):

@@ -77,10 +77,11 @@ def test_batches_stops_and_repeats_do_not_change_the_result(spark, tmp_path, awk
     assert_as_stated(job(spark, folder, str(output)), job.__name__, folder)
 
 
-def test_a_backlog_can_be_worked_off_file_by_file(spark, large, tmp_path, awkward_rows):
+def test_a_backlog_can_be_worked_off_in_several_batches(spark, large, tmp_path, awkward_rows):
     for number, tables in enumerate(deliveries(awkward_rows, in_any_order)):
         folder = land(tmp_path, str(number), tables)
-    totals = streams.stream_daily_gmv(spark, folder, str(tmp_path / "output"), files_per_batch=1)
+    loads = len({row["loaded_at"] for row in awkward_rows[TRANSACTIONS]}) // DELIVERIES + 1
+    totals = streams.stream_daily_gmv(spark, folder, str(tmp_path / "output"), loads_per_batch=loads)
     assert_as_stated(totals, "stream_daily_gmv", folder)
     assert len(list(tmp_path.rglob("received.parquet/batch-*"))) == DELIVERIES
 

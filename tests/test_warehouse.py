@@ -1,6 +1,7 @@
 """Stored tables change all at once or not at all."""
 
 import shutil
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -94,3 +95,33 @@ def test_a_cluster_has_to_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_few_changes_are_patched_in_and_many_rewrite_their_months(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tillbook.sources.warehouse.MAX_PATCHES", 2)
+    rows = {number: (number, number % 2 + 1, 0) for number in range(100)}
+    warehouse.table("amounts", "day").replace(dated(spark, *rows.values()))
+    parts = warehouse.table("amounts").parts
+
+    def merge(changed, removed):
+        rows.update({row[0]: row for row in changed})
+        del rows[removed]
+        merge_rows(warehouse.table("amounts"), dated(spark, *rows.values()), KEY, ["day", "amount"], None, {})
+        table = warehouse.table("amounts")
+        assert values(table.read(), "id", "month(day)", "amount") == sorted(rows.values())
+        later = values(table.read_between(date(2026, 2, 20), None), "id")
+        assert later == sorted((number,) for number, month, _ in rows.values() if month >= 2)
+        return table
+
+    for amount in (1, 2, 3):
+        assert merge([(0, amount, amount), (amount, 1, 7), (200, 5, amount)], removed=amount + 1).parts == parts
+    rewritten = merge([(number, 2, 9) for number in range(50, 80)], removed=200)
+    assert not rewritten.patched_months and not set(rewritten.parts.values()) & set(parts.values())
+
+
+def test_a_part_whose_files_were_half_moved_is_completed_by_the_next_reader(spark, warehouse):
+    warehouse.append_only("log").append("first", spark.range(8))
+    log = Path(warehouse.path, "log.parquet")
+    unmoved = next(log.glob("first/*.parquet"))
+    unmoved.rename(next(log.glob("_drafts/*")) / unmoved.name)
+    assert warehouse.append_only("log").read().count() == 8

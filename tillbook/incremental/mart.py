@@ -37,8 +37,9 @@ def refresh_revenue_mart(
         with (
             saved_meanwhile(loads.increment.touched_transactions().distinct()) as touched,
             saved_meanwhile(_cells_ever_fed_by(books.raw, touched)) as cells,
+            saved_meanwhile(_transactions_feeding(books.raw, cells)) as feeding,
         ):
-            merge(books.around(_transactions_feeding(books.raw, cells)), cells)
+            merge(books.around(feeding), cells)
     elif loads.changed:
         merge(books, None)
 
@@ -47,7 +48,7 @@ def _cells_ever_fed_by(raw: RawTables, transaction_ids: DataFrame) -> DataFrame:
     """The cells of all versions, so that a corrected transaction also leaves the cell it was in."""
     touched = KeyFilter(transaction_ids)
     own = touched.refine(touched.roughly(_own_cells(raw)).distinct())
-    opened = raw[DISPUTES].select("transaction_id", month_of("opened_at").alias("opened_month")).distinct()
+    opened = _openings(touched.roughly(raw[DISPUTES])).withColumnRenamed("period_month", "opened_month").distinct()
     return (
         own.join(opened, "transaction_id", "left")
         .selectExpr("merchant_id", "explode(array(period_month, opened_month)) AS period_month")
@@ -57,9 +58,18 @@ def _cells_ever_fed_by(raw: RawTables, transaction_ids: DataFrame) -> DataFrame:
 
 
 def _transactions_feeding(raw: RawTables, cells: DataFrame) -> DataFrame:
-    """The transactions made in one of `cells`, and the disputed ones, which count in other months too."""
-    made_there = KeyFilter(cells, CELL.nullable).roughly(_own_cells(raw))
-    return made_there.select("transaction_id").union(raw[DISPUTES].select("transaction_id"))
+    """The transactions that were ever made in one of `cells`, or disputed in one."""
+    opened = KeyFilter(cells.select("period_month")).roughly(_openings(raw[DISPUTES])).distinct()
+    owners = KeyFilter(opened.select("transaction_id")).roughly(_own_cells(raw)).drop("period_month").distinct()
+    counted_in = _own_cells(raw).unionByName(owners.join(opened, "transaction_id"))
+    # As one struct, a cell without a merchant matches like any other.
+    cell = f"struct({', '.join(CELL.columns)}) AS cell"
+    feeding = KeyFilter(cells.selectExpr(cell)).exactly(counted_in.selectExpr("transaction_id", cell), "transaction_id")
+    return feeding.select("transaction_id").distinct()
+
+
+def _openings(disputes: DataFrame) -> DataFrame:
+    return disputes.select("transaction_id", month_of("opened_at").alias("period_month"))
 
 
 def _own_cells(raw: RawTables) -> DataFrame:

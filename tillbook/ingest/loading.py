@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillbook.concurrency import map_concurrently
 from tillbook.functions.money import total
 from tillbook.ingest.parsing import ACCEPTED, EXPORT_FEEDS, HEADER, judge_lines
-from tillbook.operators.joins import lookup_join
+from tillbook.operators.joins import lookup_join, union_all
+from tillbook.sources.raw import RawTables
 from tillbook.sources.warehouse import Warehouse
 
 JUDGED_TABLE = "ingest_lines"
@@ -16,6 +17,12 @@ AUDIT_TABLE = "ingest_audit"
 # The amount that each feed's control total adds up.
 _CONTROL_AMOUNTS = ("gross_amount_cents", "settled_amount_cents", "amount_cents")
 _IS_REFUSED = f"verdict NOT IN ('{HEADER}', '{ACCEPTED}')"
+# Tells a file that is sent again from another part of it.
+_LINE_CHECK = "bit_xor(xxhash64(line_no)) AS line_check"
+
+
+class FileInParts(ValueError):
+    """Lines arrived for an export file that had been loaded without them."""
 
 
 def load_export_files(warehouse: Warehouse, lines: DataFrame, only_feed: str | None = None) -> None:
@@ -31,6 +38,7 @@ def load_export_files(warehouse: Warehouse, lines: DataFrame, only_feed: str | N
 
     parsed = judge_lines(lines, only_feed).withColumn("line_text", F.expr(f"if({_IS_REFUSED}, line_text, NULL)"))
     if loads:
+        _refuse_parts_of_known_files(lines, audit.read())
         known_files = audit.read().select("file_name", "feed")
         parsed = lookup_join(parsed, known_files, known_files.columns, "left_anti", spread_by="line_no")
     load = f"load-{len(loads) + 1:010d}"
@@ -58,9 +66,23 @@ def file_audit(judged: DataFrame) -> DataFrame:
         F.count_if(accepted).alias("accepted_lines"),
         F.count_if(F.expr(_IS_REFUSED)).alias("refused_lines"),
         total(amount, "bigint", where=accepted).alias("accepted_cents"),
+        F.expr(_LINE_CHECK),
     )
 
 
+def with_loaded_files(raw: RawTables, warehouse: Warehouse) -> RawTables:
+    """`raw` with the rows that export files have added to the feeds in `warehouse`, each with its file and line."""
+    feeds = EXPORT_FEEDS.values()
+    return raw.replacing({feed: union_all([raw[feed], warehouse.append_only(feed.name).read()]) for feed in feeds})
+
+
+def _refuse_parts_of_known_files(lines: DataFrame, audit: DataFrame) -> None:
+    arrived = lines.groupBy("file_name", "feed").agg(F.expr(_LINE_CHECK))
+    loaded = audit.selectExpr("file_name", "feed", "line_check AS loaded_check")
+    if other := arrived.join(loaded, ["file_name", "feed"]).where("line_check <> loaded_check").first():
+        raise FileInParts(f"{other.file_name} was loaded with other lines than it has now; send it under a new name")
+
+
 def _distribute(warehouse: Warehouse, load: str, judged: DataFrame) -> None:
     parsed_feeds = (feed for feed, source in EXPORT_FEEDS.items() if source.event_time in judged.columns)
     outputs = {EXPORT_FEEDS[feed].name: accepted_rows(judged, feed) for feed in parsed_feeds}

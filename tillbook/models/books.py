@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
-from functools import cached_property
+from datetime import date
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ from tillbook import policy
 from tillbook.concurrency import map_concurrently
 from tillbook.models import dimensions, disputes, ledger, marts, staging, transactions
 from tillbook.models.merchant_history import merchant_history
-from tillbook.operators.key_filter import KeyFilter, few_enough_to_filter
+from tillbook.operators.key_filter import KeyFilter
 from tillbook.sources.raw import RawTables, has_source
 from tillbook.sources.run_log import RunLog
 from tillbook.sources.schemas import (
@@ -25,13 +26,15 @@ from tillbook.sources.schemas import (
     TRANSACTIONS,
     Source,
 )
-from tillbook.sources.scratch import saved, saved_meanwhile
-from tillbook.sources.warehouse import Warehouse
+from tillbook.sources.scratch import saved_meanwhile
+from tillbook.sources.warehouse import StoredTable, Warehouse
 
 # Models that have the rows of `entries` and some of its columns.
 _PARTS_OF_ENTRIES = ("transactions", "valued_transactions", "matched_transactions", "earnings")
 # Models in which single transactions can no longer be told apart.
 _SUMMARIES = ("monthly_net_revenue", "mart_revenue_monthly", "mart_merchant_metrics")
+# Models that depend on the settings, so that a stored copy may not be the one wanted.
+_SET_BY_POLICY = ("dim_date", "mart_merchant_metrics")
 
 
 class Books:
@@ -45,16 +48,21 @@ class Books:
         self.raw = raw
         self.settings = settings
         self._given: dict[str, DataFrame] = {}
+        self._scopes: tuple[KeyFilter, ...] = ()
+        self._stored_entries: StoredTable | None = None
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str) -> Books:
+    def read(cls, spark: SparkSession, folder: str, settings: policy.Settings = policy.Settings()) -> Books:
         """Books over a folder of raw tables or, failing that, over what a daily close stored there."""
-        books = cls(RawTables.read(spark, folder))
+        books = cls(RawTables.read(spark, folder), settings)
         if has_source(spark, folder, TRANSACTIONS):
             return books
         warehouse = Warehouse(spark, folder)
-        versions = RunLog(warehouse).table_versions()
-        return books.using(**{name: warehouse.table(name, version=number).read() for name, number in versions.items()})
+        versions = RunLog(warehouse).table_versions().items()
+        tables = {name: warehouse.table(name, version=number) for name, number in versions if name not in _SET_BY_POLICY}
+        books = books.using(**{name: table.read() for name, table in tables.items()})
+        books._stored_entries = tables.get("entries")
+        return books
 
     @property
     def spark(self) -> SparkSession:
@@ -71,17 +79,18 @@ class Books:
             return books
         return books.using(**{name: books.entries.selectExpr(books.model(name).columns) for name in _PARTS_OF_ENTRIES})
 
+    def in_months_of(self, start: date | None, end: date | None) -> Books:
+        """These books, without opening the stored entries of months before that of `start` or after that of `end`."""
+        if self._stored_entries is None or not (start or end):
+            return self
+        return self.using(entries=self._stored_entries.read_between(start, end))
+
     def around(self, transaction_ids: DataFrame) -> Books:
-        """Books that hold the given transactions and, as far as a filter at the scan can tell, no others.
+        """Books that hold exactly the given transactions, each with all of its legs and disputes.
 
-        Every transaction that remains has all of its legs and disputes, so its entry is right.
+        Most other rows are dropped at the scan, and the rest by semi joins once copies have collapsed.
         """
-        ids = transaction_ids.where("transaction_id IS NOT NULL").select("transaction_id")
-        if not few_enough_to_filter(ids):
-            ids = saved(ids.distinct())
-            if not few_enough_to_filter(ids):
-                return self
-        wanted = KeyFilter(ids)
+        wanted = KeyFilter(transaction_ids.where("transaction_id IS NOT NULL").select("transaction_id"))
 
         def narrowed(source: Source) -> DataFrame:
             rows = self.raw[source]
@@ -91,11 +100,13 @@ class Books:
             return wanted.roughly(rows) if source is TRANSACTIONS else rows
 
         given = {
-            name: wanted.roughly(rows) if "transaction_id" in rows.columns else rows
+            name: _within(rows, wanted) if "transaction_id" in rows.columns else rows
             for name, rows in self._given.items()
             if name not in _SUMMARIES
         }
-        return self._rebuilt(RawTables(narrowed), given)
+        books = self._rebuilt(RawTables(narrowed), given)
+        books._scopes += (wanted,)
+        return books
 
     @cached_property
     def disputed(self) -> Books:
@@ -112,7 +123,7 @@ class Books:
 
     def _rebuilt(self, raw: RawTables, given: dict[str, DataFrame]) -> Books:
         books = Books(raw, self.settings)
-        books._given = given
+        books._given, books._scopes = given, self._scopes
         for name, rows in given.items():
             setattr(books, self._known(name), rows)
         return books
@@ -127,15 +138,16 @@ class Books:
 
     @cached_property
     def stg_transactions(self) -> DataFrame:
-        return staging.stage_transactions(self.raw[TRANSACTIONS])
+        staged = staging.stage_transactions(self.raw[TRANSACTIONS])
+        return reduce(lambda rows, scope: scope.refine(rows), self._scopes, staged)
 
     @cached_property
     def stg_settlements(self) -> DataFrame:
-        return staging.stage_feed(self.raw[SETTLEMENTS], SETTLEMENTS)
+        return reduce(_within, self._scopes, staging.stage_feed(self.raw[SETTLEMENTS], SETTLEMENTS))
 
     @cached_property
     def stg_disputes(self) -> DataFrame:
-        return staging.stage_feed(self.raw[DISPUTES], DISPUTES)
+        return reduce(_within, self._scopes, staging.stage_feed(self.raw[DISPUTES], DISPUTES))
 
     @cached_property
     def stg_fx_rates(self) -> DataFrame:
@@ -228,3 +240,9 @@ class Books:
     @cached_property
     def mart_merchant_metrics(self) -> DataFrame:
         return marts.merchant_lifetime(self.dim_merchant, self.monthly_net_revenue, self.settings.assumed_cac_usd)
+
+
+def _within(rows: DataFrame, transactions: KeyFilter) -> DataFrame:
+    """The rows of a model that belong to some transactions."""
+    own_ids = [name for name in (*SETTLEMENTS.key, *DISPUTES.key) if name in rows.columns]
+    return transactions.exactly(rows, spread_by=own_ids[0] if own_ids else None)

@@ -1,17 +1,19 @@
 """The history of every merchant, so that a past transaction can be seen with the merchant as it was."""
 
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from tillbook.functions.dates import wall_clock
 from tillbook.operators.history import empty_history, extend_history
-from tillbook.sources.warehouse import StoredTable
+from tillbook.sources.warehouse import Notes, StoredTable
 
 HISTORY_TABLE = "merchant_snapshot"
 
 
 class ExtractOutOfOrder(ValueError):
-    """An extract turned up after a later one had been applied. The history has to be built anew."""
+    """An extract turned up after a later one, or after a part of itself, had been applied. Build the history anew."""
 
 
 def merchant_history(extracts: DataFrame) -> DataFrame:
@@ -21,14 +23,41 @@ def merchant_history(extracts: DataFrame) -> DataFrame:
 
 def extend_stored_history(table: StoredTable, extracts: DataFrame) -> None:
     """Apply those of the staged `extracts` that the stored history has not seen."""
-    applied = [datetime.fromisoformat(time) for time in table.notes.get("extracts", [])]
-    pending = sorted(set(extract_times(extracts)) - set(applied))
+    apply_extracts(table, extracts, set(extract_times(extracts)) - set(applied_times(table)))
+
+
+def apply_merchant_list(table: StoredTable, merchants: DataFrame, run_time: datetime) -> None:
+    """Apply the complete staged list as it stood at `run_time`, once. An empty list ends every open version."""
+    if applied_times(table)[-1:] != [run_time]:
+        apply_extracts(table, merchants.withColumn("extracted_at", wall_clock(run_time)), [run_time])
+
+
+def apply_extracts(
+    table: StoredTable, extracts: DataFrame, times: Iterable[datetime], notes: Notes | None = None
+) -> None:
+    """Apply the staged extracts of `times`, which must all be later than those applied before."""
+    applied, pending = applied_times(table), sorted(times)
     if table.exists and not pending:
         return
-    if applied and pending[0] < applied[-1]:
-        raise ExtractOutOfOrder(f"The extract of {pending[0]} came after that of {applied[-1]}")
+    if applied and pending[0] <= applied[-1]:
+        raise ExtractOutOfOrder(f"Rows of the extract of {pending[0]} came after that of {applied[-1]} was applied")
     history = table.read() if table.exists else empty_history(extracts, "merchant_id")
-    table.replace(_extend(history, extracts, pending), {"extracts": [str(time) for time in applied + pending]})
+    notes = {**table.notes, **(notes or {}), "extracts": [str(time) for time in applied + pending]}
+    table.replace(_extend(history, extracts, pending), notes)
+
+
+def with_last_action(table: StoredTable) -> DataFrame:
+    """The stored history with `run_action`: whether its last write started, ended or kept each version."""
+    history = table.read()
+    before = table.at_version(table.version - 1).read() if table.version > 1 else history.limit(0)
+    known = before.selectExpr("merchant_id", "version_no", "valid_to IS NULL AS was_open")
+    action = "if(was_open IS NULL, 'started', if(was_open AND valid_to IS NOT NULL, 'ended', 'kept')) AS run_action"
+    return history.join(known, ["merchant_id", "version_no"], "left").selectExpr(*history.columns, action)
+
+
+def applied_times(table: StoredTable) -> list[datetime]:
+    """The times of the extracts and lists in the stored history, in order."""
+    return [datetime.fromisoformat(time) for time in table.notes.get("extracts", [])]
 
 
 def extract_times(extracts: DataFrame) -> list[datetime]:

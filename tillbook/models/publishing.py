@@ -39,8 +39,15 @@ KEYS = {
     REVENUE_MART: Key(("merchant_id", "period_month"), nullable=("merchant_id",)),
 }
 
-# The tables that are merged into are split by the month of this column.
-MONTH_COLUMNS = {LEDGER: "transaction_at", REVENUE_MART: "period_month"}
+# The tables that grow with the transactions are split by the month of this column.
+MONTH_COLUMNS = {
+    **{STAGING_MODELS[feed]: feed.event_time for feed in (TRANSACTIONS, SETTLEMENTS, DISPUTES)},
+    "entries": "created_at",
+    "fct_transactions": "created_at",
+    "fct_disputes": "opened_at",
+    LEDGER: "transaction_at",
+    REVENUE_MART: "period_month",
+}
 
 
 def model_table(warehouse: Warehouse, name: str) -> StoredTable:

@@ -10,15 +10,18 @@ from tillbook.functions.text import mask
 from tillbook.operators.versions import latest_rows
 from tillbook.sources.schemas import FX_RATES, TRANSACTIONS, Source
 
+# Fees are signed like gross, so refunds subtract too.
+NET_AMOUNT = "gross_amount_cents - fee_amount_cents AS net_amount_cents"
+
 
 def stage_feed(rows: DataFrame, source: Source) -> DataFrame:
     """The last loaded version of each key of a feed."""
-    return latest_rows(rows, source.key).selectExpr(*source.business_columns)
+    return _current_rows(rows, source).selectExpr(*source.business_columns)
 
 
 def stage_transactions(rows: DataFrame) -> DataFrame:
-    """Current transactions with the net amount. Fees are signed like gross, so refunds subtract too."""
-    return latest_rows(rows, TRANSACTIONS.key).selectExpr(
+    """Current transactions with the net amount."""
+    return _current_rows(rows, TRANSACTIONS).selectExpr(
         "transaction_id",
         "merchant_id",
         "processor_id",
@@ -26,7 +29,7 @@ def stage_transactions(rows: DataFrame) -> DataFrame:
         "gross_amount_cents",
         "currency",
         "fee_amount_cents",
-        "gross_amount_cents - fee_amount_cents AS net_amount_cents",
+        NET_AMOUNT,
         "status",
         "created_at",
     )
@@ -44,3 +47,9 @@ def stage_merchants(rows: DataFrame) -> DataFrame:
     """The merchant list, or extracts of it, with the email address masked."""
     masked = rows.withColumn("merchant_email", mask(F.col("merchant_email")))
     return masked.withColumnRenamed("merchant_email", "merchant_email_masked")
+
+
+def _current_rows(rows: DataFrame, source: Source) -> DataFrame:
+    """Of one load, a line of an export file beats a row without one, and the last line of the last file wins."""
+    order = [name for name in ("loaded_at", "file_name", "line_no") if name in rows.columns]
+    return latest_rows(rows, source.key, by=order)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import lookup_join
 from tillbook.operators.keys import Key
 from tillbook.operators.sizing import broadcast_limit, estimated_bytes
 
@@ -14,18 +15,16 @@ LISTED_UP_TO_BYTES = 2 << 20
 BLOOM_WORDS = 1 << 20
 _BYTES_PER_ROW = 16
 
-# Roughly 25 stored ids. With that many in each word, the filter lets a third of all other keys through.
-USEFUL_BYTES_PER_WORD = 256
-
 
 class KeyFilter:
     """Picks rows by whether their values in the columns of `keys` occur there.
 
-    What it broadcasts is bounded for any number of keys. In the `nullable` columns, null is a key too.
+    `exactly` gives the same rows for any number of keys; `roughly` only spares it work. What is broadcast
+    is bounded. In the `nullable` columns, null is a key too.
     """
 
     def __init__(self, keys: DataFrame, nullable: tuple[str, ...] = ()):
-        self._keys = keys
+        self._keys = keys.distinct()
         self._key = Key(tuple(keys.columns), nullable)
         self._is_listed = estimated_bytes(keys) <= LISTED_UP_TO_BYTES
 
@@ -42,12 +41,13 @@ class KeyFilter:
 
     def refine(self, rows: DataFrame) -> DataFrame:
         """Of rows derived from what passed `roughly`, exactly those of these keys."""
-        return rows if self._is_listed else self._key.join(rows, self._keys.distinct(), "left_semi")
-
+        return rows if self._is_listed else self._key.join(rows, self._keys, "left_semi")
 
-def few_enough_to_filter(keys: DataFrame) -> bool:
-    """Whether a filter of `keys` would still hold most other rows back."""
-    return estimated_bytes(keys) <= USEFUL_BYTES_PER_WORD * _bloom_words(keys.sparkSession)
+    def exactly(self, rows: DataFrame, spread_by: str | None = None) -> DataFrame:
+        """The rows of these keys and no others. If a key may have many rows, `spread_by` names their own id."""
+        if spread_by and not self._is_listed:
+            return lookup_join(self.roughly(rows), self._keys, self._key.columns, "left_semi", spread_by=spread_by)
+        return self.refine(self.roughly(rows))
 
 
 def _bloom_words(spark: SparkSession) -> int:

@@ -1,9 +1,10 @@
 """Jobs that run a stream over whatever files have landed in the input tables, and return its result.
 
 The checkpoint lies in `output_dir`, so running a job again takes in only the files added since. A
-batch holds all files that wait, or `files_per_batch` of them, oldest first. Set that limit only if
-the files landed in load order and no extract or export file is spread over several. To keep a stream
-running instead, use the `start` method of its class in `tillbook.streaming`.
+batch holds all that waits, or `loads_per_batch` whole loads, extracts or arrivals of export files, oldest
+first. A job that depends on order stops with an error if a later run brings it an earlier load, or the
+rest of an extract or file. To keep a stream running, use the `start` method of its class in
+`tillbook.streaming`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,47 +19,47 @@ from tillbook.streaming.upserts import DailyVolume, FileIngest, LedgerUpsert, Me
 
 
 def stream_file_ingest(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, loads_per_batch: int | None = None
 ) -> DataFrame:
     """Load export files of all feeds as they arrive, each once, and return the audit of every file."""
-    return _catch_up(source_dir, files_per_batch, FileIngest(Warehouse(spark, output_dir)))
+    return _catch_up(source_dir, loads_per_batch, FileIngest(Warehouse(spark, output_dir)))
 
 
 def stream_merchant_snapshot(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, loads_per_batch: int | None = None
 ) -> DataFrame:
     """Extend the merchant history as extracts land."""
-    return _catch_up(source_dir, files_per_batch, MerchantHistory(Warehouse(spark, output_dir)))
+    return _catch_up(source_dir, loads_per_batch, MerchantHistory(Warehouse(spark, output_dir)))
 
 
 def stream_ledger_upsert(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, loads_per_batch: int | None = 200
 ) -> DataFrame:
     """Keep the ledger current from streams of transactions, legs and disputes, however late or out of order."""
     warehouse = Warehouse(spark, output_dir)
     jobs = [LedgerUpsert(warehouse, source_dir, feed) for feed in LedgerUpsert.FEEDS]
-    return _catch_up(source_dir, files_per_batch, *jobs)
+    return _catch_up(source_dir, loads_per_batch, *jobs)
 
 
 def stream_daily_gmv(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, loads_per_batch: int | None = None
 ) -> DataFrame:
     """Keep each merchant's daily GMV, refunds and fees, corrected whenever a transaction is restated."""
-    return _catch_up(source_dir, files_per_batch, DailyVolume(Warehouse(spark, output_dir), source_dir))
+    return _catch_up(source_dir, loads_per_batch, DailyVolume(Warehouse(spark, output_dir), source_dir))
 
 
 def stream_settlement_matching(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, loads_per_batch: int | None = None
 ) -> DataFrame:
     """Pair legs with transactions as both arrive, and report what is late or finds no partner in 14 days."""
-    return _catch_up(source_dir, files_per_batch, SettlementMatching(Warehouse(spark, output_dir)))
+    return _catch_up(source_dir, loads_per_batch, SettlementMatching(Warehouse(spark, output_dir)))
 
 
 def stream_dispute_lifecycle(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, loads_per_batch: int | None = None
 ) -> DataFrame:
     """Record every change of a dispute's status, and flag decisions that were reopened or overturned."""
-    return _catch_up(source_dir, files_per_batch, DisputeLifecycle(Warehouse(spark, output_dir)))
+    return _catch_up(source_dir, loads_per_batch, DisputeLifecycle(Warehouse(spark, output_dir)))
 
 
 def stream_chargeback_alerts(
@@ -68,21 +69,21 @@ def stream_chargeback_alerts(
     *,
     min_disputes: int = 2,
     max_rate: float = 0.05,
-    files_per_batch: int | None = None,
+    loads_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep a table of the merchants whose chargeback rate over four weeks is above `max_rate`."""
     job = ChargebackAlerts(Warehouse(spark, output_dir), min_disputes, max_rate)
-    return _catch_up(source_dir, files_per_batch, job)
+    return _catch_up(source_dir, loads_per_batch, job)
 
 
 def stream_failed_charge_bursts(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, files_per_batch: int | None = None
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, loads_per_batch: int | None = None
 ) -> DataFrame:
     """Report each run of failed charges at one merchant once it is over."""
-    return _catch_up(source_dir, files_per_batch, FailedChargeBursts(Warehouse(spark, output_dir)))
+    return _catch_up(source_dir, loads_per_batch, FailedChargeBursts(Warehouse(spark, output_dir)))
 
 
-def _catch_up(source_dir: str, files_per_batch: int | None, *jobs: StreamJob) -> DataFrame:
+def _catch_up(source_dir: str, loads_per_batch: int | None, *jobs: StreamJob) -> DataFrame:
     for job in jobs:
-        job.catch_up(RawTables.stream(job.spark, source_dir, files_per_batch))
+        job.catch_up(RawTables.stream(job.spark, source_dir), loads_per_batch)
     return jobs[-1].result()

@@ -22,9 +22,9 @@ class Folder:
     def has_match(self, pattern: str) -> bool:
         return bool(self._file_system.globStatus(self._hadoop_path(f"{self.path}/{pattern}")))
 
-    def names(self) -> list[str]:
+    def names(self, subfolder: str = "") -> list[str]:
         """The names in the folder, in order, without hidden entries and those still being written."""
-        folder = self._hadoop_path(self.path)
+        folder = self._hadoop_path(f"{self.path}/{subfolder}")
         if not self._file_system.exists(folder):
             return []
         names = (status.getPath().getName() for status in self._file_system.listStatus(folder))
@@ -37,6 +37,14 @@ class Folder:
         if self.has(name) or not self._file_system.rename(self._hadoop_path(draft), self._hadoop_path(final)):
             raise FileExistsError(final)
 
+    def move_entries(self, source: str, target: str) -> None:
+        """Move whatever is left in the subfolder `source` to the subfolder `target`, one entry at a time."""
+        for name in self.names(source):
+            old, new = (self._hadoop_path(f"{self.path}/{folder}/{name}") for folder in (source, target))
+            self._file_system.mkdirs(new.getParent())
+            if not (self._file_system.exists(new) or self._file_system.rename(old, new)):
+                raise OSError(f"Could not move {old} to {new}")
+
     def add_text(self, name: str, text: str) -> None:
         def write(path: str) -> None:
             with closing(self._file_system.create(self._hadoop_path(path))) as stream:

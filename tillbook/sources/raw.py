@@ -34,15 +34,12 @@ class RawTables:
         return cls(lambda source: read_source(spark, folder, source))
 
     @classmethod
-    def stream(cls, spark: SparkSession, folder: str, files_per_batch: int | None = None) -> RawTables:
-        """The tables as streams of their files, oldest first. Without a limit a batch takes all that wait."""
-        # By default Spark passes over files that are a week older than the newest it has seen.
-        options = {"maxFileAge": "36500d"}
-        if files_per_batch:
-            options["maxFilesPerTrigger"] = str(files_per_batch)
+    def stream(cls, spark: SparkSession, folder: str) -> RawTables:
+        """The tables as streams. Each delivery takes all files that wait, as a load may be spread over any of them."""
 
         def open_stream(source: Source) -> DataFrame:
-            reader = spark.readStream.schema(source.ddl).options(**options)
+            # By default Spark passes over files that are a week older than the newest it has seen.
+            reader = spark.readStream.schema(source.ddl).option("maxFileAge", "36500d")
             if _is_partitioned(Folder(spark, folder), source):
                 return reader.parquet(f"{folder}/{source.file_name}").selectExpr(*source.columns)
             # The braces make it a pattern, and only a pattern may name a single file as well as a folder.

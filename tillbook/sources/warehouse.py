@@ -1,7 +1,7 @@
 """Parquet tables that change all at once or not at all.
 
 Overwriting Parquet in place loses rows if the job stops half way, and a merge cannot overwrite what
-it is reading. So every write goes to a new folder, and one rename then makes it count. Nothing is
+it is reading. So every write goes to a new folder, and one small file then makes it count. Nothing is
 deleted here. A table has one writer at a time.
 """
 
@@ -9,12 +9,16 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Collection, Mapping
+from dataclasses import astuple
+from datetime import date
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillbook.operators.keys import Key
+from tillbook.operators.versions import latest_rows
 from tillbook.sources.files import Folder, read_folders
 from tillbook.sources.schemas import SchemaMismatch
 from tillbook.sources.scratch import new_folder
@@ -22,6 +26,8 @@ from tillbook.sources.scratch import new_folder
 Notes = Mapping[str, Any]
 
 _MONTH = "part_month"
+# A further patch replaces this many by one.
+MAX_PATCHES = 8
 
 
 class StoredTable:
@@ -29,6 +35,8 @@ class StoredTable:
 
     A small numbered commit file names the folders that make up each version. `notes` are committed
     with it: jobs keep their progress there, so the rows and the record of them can never disagree.
+
+    A few changes by key can be stored as a patch, which readers apply, until their months are rewritten.
     """
 
     def __init__(self, spark: SparkSession, path: str, month_column: str | None = None, version: int | None = None):
@@ -39,6 +47,7 @@ class StoredTable:
         self.schema = StructType()
         self.parts: dict[str, str] = {}
         self.notes: dict[str, Any] = {}
+        self._patches: dict[str, Any] | None = None
         self._commits = Folder(spark, f"{path}/commits")
         if names := self._commits.names():
             self._adopt(self._commits.read_text(_commit_name(version) if version else names[-1]))
@@ -47,12 +56,33 @@ class StoredTable:
     def exists(self) -> bool:
         return self.version > 0
 
+    @property
+    def patched_months(self) -> list[str]:
+        return self._patches["months"] if self._patches else []
+
+    def at_version(self, version: int) -> StoredTable:
+        return StoredTable(self.spark, self.path, self.month_column, version)
+
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some months. Columns added after a row was written are null."""
         if not self.exists:
             raise FileNotFoundError(f"No table at {self.path}")
-        chosen = [folder for name, folder in self.parts.items() if months is None or name in months]
-        return self._open(chosen, self.schema)
+        wanted = "true" if months is None else f"{_MONTH} IN ({', '.join(map(repr, ['', *months]))})"
+        return self._patched(self._unpatched(months), wanted)
+
+    def read_between(self, start: date | None, end: date | None) -> DataFrame:
+        """The rows of the months from that of `start` through that of `end`, by a partition filter."""
+        if not (self.month_column and self.parts):
+            return self.read()
+        wanted = f"{_MONTH} BETWEEN '{(start or date.min).replace(day=1)}' AND '{end or date.max}'"
+        reader = self.spark.read.schema(StructType(list(self.schema)).add(_MONTH, "string"))
+        folders = (f"{self.path}/{folder}" for folder in self.parts.values())
+        rows = reader.option("basePath", f"{self.path}/data").parquet(*folders)
+        return self._patched(rows.where(wanted).select(self.schema.names), wanted)
+
+    def patch_share(self, months: Collection[str], added: int) -> float:
+        """The rows in patches, with `added` more, as a share of the stored rows of `months`."""
+        return (added + (self._patch_rows().count() if self._patches else 0)) / max(self._unpatched(months).count(), 1)
 
     def months_of(self, rows: DataFrame) -> list[str]:
         """The months that `rows` belong to, as the ISO dates of their first days."""
@@ -76,20 +106,35 @@ class StoredTable:
 
     def replace_months(self, months: Collection[str], rows: DataFrame, notes: Notes | None = None) -> None:
         """Make `rows`, which must all fall in `months`, the contents of those months. They are not shuffled."""
+        if not set(months) >= set(self.patched_months):
+            raise ValueError(f"The patched months of {self.path} must be rewritten together")
         schema = self._widened(rows.schema)
         kept = {name: folder for name, folder in self.parts.items() if name not in months}
         self._commit(kept | self._write(rows), schema, {**self.notes, **(notes or {})})
 
+    def patch(self, changes: DataFrame, key: Key, months: Collection[str], notes: Notes) -> None:
+        """Store one change per key, beside the `months` it concerns: its new row if `_is_fresh`, else its removal."""
+        schema = self._widened(changes.drop("_is_fresh").schema)
+        rows, folders = changes.selectExpr("*", f"{self.version} AS _version"), (self._patches or {}).get("folders", [])
+        if len(folders) >= MAX_PATCHES:
+            combined = rows.unionByName(self._patch_rows(), allowMissingColumns=True)
+            rows, folders = latest_rows(combined, key.columns, by=["_version"]), []
+        folder = _new_data_folder()
+        rows.write.parquet(f"{self.path}/{folder}")
+        patches = {"key": astuple(key), "folders": [*folders, folder], "months": sorted({*self.patched_months, *months})}
+        self._commit(self.parts, schema, {**self.notes, **notes}, patches)
+
     def amend(self, schema: StructType, notes: Notes | None = None) -> None:
         """Append the new columns of `schema` and update the notes. No row is written."""
         schema, notes = self._widened(schema), {**self.notes, **(notes or {})}
         if (schema, notes) != (self.schema, self.notes):
-            self._commit(self.parts, schema, notes)
+            self._commit(self.parts, schema, notes, self._patches)
 
     def obsolete_folders(self, keep_versions: int = 2) -> list[str]:
         """The data folders that the last `keep_versions` versions do not use, for housekeeping between writes."""
-        kept = (json.loads(self._commits.read_text(name)) for name in self._commits.names()[-keep_versions:])
+        kept = [json.loads(self._commits.read_text(name)) for name in self._commits.names()[-keep_versions:]]
         used = {folder for commit in kept for folder in commit["parts"].values()}
+        used |= {folder for commit in kept for folder in (commit.get("patches") or {}).get("folders", [])}
         obsolete = []
         for write in (f"data/{name}" for name in Folder(self.spark, f"{self.path}/data").names()):
             names = Folder(self.spark, f"{self.path}/{write}").names()
@@ -103,9 +148,25 @@ class StoredTable:
     def _open(self, folders: Collection[str], schema: StructType) -> DataFrame:
         return read_folders(self.spark, [f"{self.path}/{folder}" for folder in folders], schema)
 
+    def _unpatched(self, months: Collection[str] | None) -> DataFrame:
+        chosen = [folder for name, folder in self.parts.items() if months is None or name in months]
+        return self._open(chosen, self.schema)
+
+    def _patch_rows(self) -> DataFrame:
+        schema = StructType(list(self.schema)).add("_is_fresh", "boolean").add("_version", "integer")
+        return self._open(self._patches["folders"], schema)
+
+    def _patched(self, rows: DataFrame, wanted_months: str) -> DataFrame:
+        if not self._patches:
+            return rows
+        key, changes = Key(*map(tuple, self._patches["key"])), self._patch_rows()
+        fresh = latest_rows(changes, key.columns, by=["_version"]).where("_is_fresh").selectExpr("*", self._month())
+        untouched = key.join(rows, changes.select(*key.columns), "left_anti")
+        return untouched.union(fresh.where(wanted_months).selectExpr(rows.columns))
+
     def _write(self, rows: DataFrame) -> dict[str, str]:
         """Write rows to a new folder and return the folder of each part."""
-        folder = f"data/{uuid4().hex}"
+        folder = _new_data_folder()
         target = f"{self.path}/{folder}"
         if self.month_column is None:
             rows.write.parquet(target)
@@ -121,44 +182,53 @@ class StoredTable:
             raise SchemaMismatch(f"{self.path} holds {', '.join(retyped)} under another type")
         return StructType([*self.schema, *(field for field in incoming if field.name not in stored)])
 
-    def _commit(self, parts: Mapping[str, str], schema: StructType, notes: Notes) -> None:
+    def _commit(self, parts: Mapping[str, str], schema: StructType, notes: Notes, patches: Notes | None = None) -> None:
         version = self.version + 1
-        text = json.dumps({"version": version, "parts": parts, "notes": notes, "schema": schema.jsonValue()})
+        layout = {"month_column": self.month_column, "parts": parts, "patches": patches}
+        text = json.dumps({"version": version, **layout, "notes": notes, "schema": schema.jsonValue()})
         self._commits.add_text(_commit_name(version), text)
         self._adopt(text)
 
     def _adopt(self, text: str) -> None:
         commit = json.loads(text)
         self.version, self.parts, self.notes = commit["version"], commit["parts"], commit["notes"]
+        self.month_column, self._patches = self.month_column or commit.get("month_column"), commit.get("patches")
         self.schema = StructType.fromJson(commit["schema"])
 
 
 class AppendOnlyTable:
-    """A table that only grows, by one folder per load or batch. Any Parquet reader can open it."""
+    """A table that only grows, by one folder per load or batch. Any Parquet reader can open it.
+
+    A part is written to a hidden folder and counts once a marker file names that folder. Its files are then
+    moved into view. After a stop, the next reader finishes the move, so no folder has to be renamed at once.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._folder = Folder(spark, path)
+        self._markers = Folder(spark, f"{path}/_parts")
         self._schema: StructType | None = None
 
     def parts(self) -> list[str]:
-        return self._folder.names()
+        return self._markers.names()
 
     def append(self, part: str, rows: DataFrame) -> DataFrame:
         """Add `rows` as `part` unless that part is there already, and return the part as stored."""
         self._schema = rows.schema
-        if not self._folder.has(part):
-            self._folder.add(part, rows.write.parquet)
+        if not self._markers.has(part):
+            draft = f"_drafts/{uuid4().hex}"
+            rows.write.parquet(f"{self._folder.path}/{draft}")
+            self._markers.add_text(part, draft)
         return self.read([part])
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some parts."""
-        folders = [f"{self._folder.path}/{part}" for part in (self.parts() if parts is None else parts)]
+        folders = [self._in_view(part) for part in (self.parts() if parts is None else parts)]
         return read_folders(self.spark, folders, self._schema) if self._schema else self.spark.read.parquet(*folders)
 
-    def read_without(self, part: str) -> DataFrame:
-        """What the table holds apart from one part, which it may or may not have yet."""
-        return self.read([name for name in self.parts() if name != part])
+    def _in_view(self, part: str) -> str:
+        self._folder.move_entries(self._markers.read_text(part), part)
+        return f"{self._folder.path}/{part}"
 
 
 class Warehouse:
@@ -179,3 +249,8 @@ class Warehouse:
 
 def _commit_name(version: int) -> str:
     return f"{version:010d}.json"
+
+
+def _new_data_folder() -> str:
+    """Named like a partition, so that the months of several writes can be read as one partitioned table."""
+    return f"data/write=w{uuid4().hex}"

@@ -16,17 +16,21 @@ from tillbook.sources.schemas import DISPUTES, TRANSACTIONS, Source
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.first_loads import FirstLoadJob
 from tillbook.streaming.job import StreamJob, batch_part
+from tillbook.streaming.memory import Memory
 
 
 class DisputeLifecycle(StreamJob):
     """Appends an event whenever a dispute appears or changes status, from disputes in load order.
 
-    The event table is its own state: a dispute's last event says all that its next row is compared with.
+    It remembers only its events: a dispute's last event says all that its next row is compared with.
     """
 
+    needs_load_order = True
+
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "dispute_events")
         self.events = warehouse.append_only(self.name)
+        self.known = Memory(self.state.append_only("known"), DISPUTES.key)
 
     def select(self, streams: RawTables) -> DataFrame:
         return streams[DISPUTES].select("dispute_id", "transaction_id", "status", "loaded_at")
@@ -36,10 +40,10 @@ class DisputeLifecycle(StreamJob):
         timeline = batch.selectExpr(
             "dispute_id", "int(NULL) AS change_no", "transaction_id", "status", "loaded_at AS changed_at"
         ).distinct()
-        if self.events.parts():
-            history = KeyFilter(batch.select("dispute_id")).roughly(self.events.read())
+        if batch_id:
+            history = KeyFilter(batch.select("dispute_id")).roughly(self.known.read(before=batch_id))
             timeline = latest_rows(history, DISPUTES.key, by=["change_no"]).select(timeline.columns).union(timeline)
-        self.events.append(batch_part(batch_id), status_changes(timeline))
+        self.known.append(batch_id, self.events.append(batch_part(batch_id), status_changes(timeline)))
 
     def result(self) -> DataFrame:
         return self.events.read()
@@ -96,12 +100,12 @@ class ChargebackAlerts(FirstLoadJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if not self.has_applied(self.counts, batch_id):
             arrived = self.first_loaded(batch, batch_id)
-            deltas = self._per_period(arrived, self.received.read_without(batch_part(batch_id)))
+            deltas = self._per_period(arrived, self.received.read(before=batch_id))
             add_to_totals(self.counts, deltas, self.KEY, self.progress(batch_id))
         self._update_alerts()
 
-    def catch_up(self, streams: RawTables) -> None:
-        super().catch_up(streams)
+    def catch_up(self, streams: RawTables, loads_per_batch: int | None = None) -> None:
+        super().catch_up(streams, loads_per_batch)
         self._update_alerts()
 
     def result(self) -> DataFrame:

@@ -15,6 +15,7 @@ from tillbook.sources.schemas import Source
 from tillbook.sources.scratch import saved_meanwhile
 from tillbook.sources.warehouse import Warehouse
 from tillbook.streaming.job import StreamJob, batch_part
+from tillbook.streaming.memory import Memory
 
 _IDENTITY = ["row_id", "source_table"]
 
@@ -30,9 +31,11 @@ class FirstLoadJob(StreamJob):
     `received` rather than Spark's state store, which would have to hold every id on the executors.
     """
 
+    needs_load_order = True
+
     def __init__(self, warehouse: Warehouse, name: str):
         super().__init__(warehouse, name)
-        self.received = self.state.append_only("received")
+        self.received = Memory(self.state.append_only("received"), _IDENTITY)
 
     @abstractmethod
     def columns(self) -> Mapping[Source, Sequence[str]]:
@@ -48,10 +51,10 @@ class FirstLoadJob(StreamJob):
     def first_loaded(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The earliest row of each id that no batch before has brought."""
         rows = earliest_rows(batch, _IDENTITY)
-        if self.received.parts():
-            seen = KeyFilter(batch.select(_IDENTITY)).roughly(self.received.read().select(_IDENTITY))
+        if batch_id:
+            seen = KeyFilter(batch.select(_IDENTITY)).roughly(self.received.read(before=batch_id).select(_IDENTITY))
             rows = rows.join(seen, _IDENTITY, "left_anti")
-        return self.received.append(batch_part(batch_id), rows)
+        return self.received.append(batch_id, rows)
 
 
 class CarryOverJob(FirstLoadJob):

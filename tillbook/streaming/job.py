@@ -1,21 +1,38 @@
-"""What all streaming jobs share: a checkpoint, and batches that can safely be applied twice."""
+"""What all streaming jobs share: a checkpoint, and batches of whole loads that can safely be applied twice."""
 
+import json
 from abc import ABC, abstractmethod
+from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.functions.dates import wall_clock
+from tillbook.sources.files import Folder
 from tillbook.sources.raw import RawTables
+from tillbook.sources.scratch import saved_meanwhile
 from tillbook.sources.warehouse import Notes, StoredTable, Warehouse
 
 
+class LoadOutOfOrder(ValueError):
+    """A job that depends on load order was handed a load after a later one. It has to start afresh."""
+
+
 class StreamJob(ABC):
     """A stream that keeps tables in a warehouse current.
 
-    After a stop, Spark hands the last batch over again under the same id. A job either appends that
-    batch as a part named after the id, or commits the id together with its rows and skips the repeat.
+    Spark delivers all files that wait. A delivery is one batch, or is cut into several by `clock`, so that
+    loads stay whole and in order however they are spread over files.
+
+    After a stop, the last delivery comes again and gives the same batches under the same ids. A job either
+    appends a batch as a part named after its id, or commits the id with its rows and skips the repeat.
     """
 
+    # The column whose value the rows of one load share.
+    clock = "loaded_at"
+    needs_load_order = False
+
     def __init__(self, warehouse: Warehouse, name: str):
         self.spark = warehouse.spark
         self.warehouse = warehouse
@@ -35,19 +52,19 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's result if nothing more were to arrive."""
 
-    def start(self, streams: RawTables, **trigger: bool | str) -> StreamingQuery:
+    def start(self, streams: RawTables, loads_per_batch: int | None = None, **trigger: bool | str) -> StreamingQuery:
         """Run from the checkpoint on, with the arguments of `DataStreamWriter.trigger`."""
         return (
             self.select(streams)
-            .writeStream.foreachBatch(self.apply)
+            .writeStream.foreachBatch(lambda delivery, number: self._take(delivery, number, loads_per_batch))
             .option("checkpointLocation", f"{self.state.path}/checkpoint")
             .trigger(**trigger)
             .start()
         )
 
-    def catch_up(self, streams: RawTables) -> None:
+    def catch_up(self, streams: RawTables, loads_per_batch: int | None = None) -> None:
         """Process everything that has arrived, then stop."""
-        self.start(streams, availableNow=True).awaitTermination()
+        self.start(streams, loads_per_batch, availableNow=True).awaitTermination()
 
     def progress(self, batch_id: int) -> Notes:
         """The note to commit with a batch's rows."""
@@ -56,6 +73,34 @@ class StreamJob(ABC):
     def has_applied(self, table: StoredTable, batch_id: int) -> bool:
         return table.notes.get(f"batch of {self.name}", -1) >= batch_id
 
+    def _take(self, delivery: DataFrame, number: int, loads_per_batch: int | None) -> None:
+        cuts = Folder(self.spark, f"{self.state.path}/cuts")
+        if not cuts.has(str(number)):
+            before = json.loads(cuts.read_text(str(number - 1))) if number else {"next_id": 0, "reached": {}}
+            cuts.add_text(str(number), json.dumps(self._cut(delivery, before, loads_per_batch)))
+        cut = json.loads(cuts.read_text(str(number)))
+        if len(cut["spans"]) < 2:
+            self.apply(delivery, cut["next_id"] - 1)
+            return
+        with saved_meanwhile(delivery) as rows:
+            for batch_id, span in enumerate(cut["spans"], start=cut["next_id"] - len(cut["spans"])):
+                self.apply(rows.where(F.col(self.clock).between(*map(wall_clock, span))), batch_id)
+
+    def _cut(self, delivery: DataFrame, before: dict[str, Any], loads_per_batch: int | None) -> dict[str, Any]:
+        """The first and last load of each batch, the id of the batch after them, and each feed's last load."""
+        loads, reached = [], dict(before["reached"])
+        if loads_per_batch or self.needs_load_order:
+            source = "source_table" if "source_table" in delivery.columns else f"'{self.name}'"
+            loads = sorted(delivery.selectExpr(f"string({self.clock})", source).distinct().collect())
+        for time, feed in loads:
+            if self.needs_load_order and time < reached.get(feed, time):
+                raise LoadOutOfOrder(f"{feed}: the load of {time} came after that of {reached[feed]}")
+            reached[feed] = time
+        times = sorted({time for time, _ in loads})
+        size = loads_per_batch or max(len(times), 1)
+        spans = [(times[first], times[: first + size][-1]) for first in range(0, len(times), size)]
+        return {"spans": spans, "next_id": before["next_id"] + max(len(spans), 1), "reached": reached}
+
 
 def batch_part(batch_id: int) -> str:
     return f"batch-{batch_id:010d}"

@@ -12,7 +12,7 @@ from tillbook.incremental.touched import Increment
 from tillbook.ingest.loading import AUDIT_TABLE, load_export_files
 from tillbook.models.books import Books
 from tillbook.models.fx import with_booking_rate
-from tillbook.models.merchant_history import HISTORY_TABLE, extend_stored_history
+from tillbook.models.merchant_history import HISTORY_TABLE, apply_extracts, extract_times
 from tillbook.models.publishing import LEDGER, model_table
 from tillbook.models.staging import stage_merchants
 from tillbook.models.transactions import with_listing
@@ -23,12 +23,15 @@ from tillbook.sources.files import read_folders
 from tillbook.sources.raw import RawTables
 from tillbook.sources.schemas import DISPUTES, LANDING_LINES, MERCHANT_EXTRACTS, SETTLEMENTS, TRANSACTIONS, Source
 from tillbook.sources.warehouse import Warehouse
-from tillbook.streaming.job import StreamJob, batch_part
+from tillbook.streaming.job import StreamJob
+from tillbook.streaming.memory import Memory
 
 
 class FileIngest(StreamJob):
     """Loads a stream of landing lines in which each file arrives whole. The result is the file audit."""
 
+    clock = "received_at"
+
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, "file_ingest")
 
@@ -39,11 +42,13 @@ class FileIngest(StreamJob):
         load_export_files(self.warehouse, batch)
 
     def result(self) -> DataFrame:
-        return self.warehouse.append_only(AUDIT_TABLE).read()
+        return self.warehouse.append_only(AUDIT_TABLE).read().drop("line_check")
 
 
 class MerchantHistory(StreamJob):
-    """Extends the merchant history from a stream of whole extracts, oldest first."""
+    """Extends the merchant history from a stream of whole extracts, oldest first. Any other is refused."""
+
+    clock = "extracted_at"
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse, HISTORY_TABLE)
@@ -53,7 +58,8 @@ class MerchantHistory(StreamJob):
         return stage_merchants(streams[MERCHANT_EXTRACTS])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        extend_stored_history(self.history, batch)
+        if not self.has_applied(self.history, batch_id):
+            apply_extracts(self.history, batch, extract_times(batch), self.progress(batch_id))
 
     def result(self) -> DataFrame:
         return self.history.read()
@@ -67,8 +73,8 @@ class LedgerUpsert(StreamJob):
     processors are read from `lookup_dir` as they stand at each batch.
     """
 
-    # A backlog is best worked off in this order, which derives a new transaction once and in full.
-    FEEDS = (DISPUTES, SETTLEMENTS, TRANSACTIONS)
+    # A backlog is worked off in this order, in which only the few disputed transactions are derived twice.
+    FEEDS = (SETTLEMENTS, TRANSACTIONS, DISPUTES)
     _one_writer = Lock()
 
     def __init__(self, warehouse: Warehouse, lookup_dir: str, feed: Source):
@@ -76,21 +82,21 @@ class LedgerUpsert(StreamJob):
         self.lookup_dir = lookup_dir
         self.feed = feed
         shared = Warehouse(self.spark, f"{warehouse.path}/streams/ledger")
-        self.received = {source: shared.append_only(source.name) for source in self.FEEDS}
+        self.received = {source: Memory(shared.append_only(source.name), source.key) for source in self.FEEDS}
 
     def select(self, streams: RawTables) -> DataFrame:
         return streams[self.feed]
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        part, log = batch_part(batch_id), self.received[self.feed]
+        log = self.received[self.feed]
         with self._one_writer:
-            arrived = log.append(part, batch)
+            arrived = log.append(batch_id, batch)
             ledger = model_table(self.warehouse, LEDGER)
-            if self.has_applied(ledger, batch_id) or not self.received[TRANSACTIONS].parts():
+            if self.has_applied(ledger, batch_id) or self.received[TRANSACTIONS].is_empty:
                 return
             received = {source: self._all_received(source) for source in self.FEEDS}
             known = RawTables.read(self.spark, self.lookup_dir).replacing(received)
-            increment = Increment(known.replacing({self.feed: log.read_without(part)}), {self.feed: arrived})
+            increment = Increment(known.replacing({self.feed: log.read(before=batch_id)}), {self.feed: arrived})
             merge_entries(ledger, Books(known), increment, self.progress(batch_id))
 
     def result(self) -> DataFrame:
@@ -98,7 +104,7 @@ class LedgerUpsert(StreamJob):
 
     def _all_received(self, source: Source) -> DataFrame:
         log = self.received[source]
-        return log.read() if log.parts() else read_folders(self.spark, [], source.ddl)
+        return read_folders(self.spark, [], source.ddl) if log.is_empty else log.read()
 
 
 class DailyVolume(StreamJob):
@@ -115,7 +121,7 @@ class DailyVolume(StreamJob):
         super().__init__(warehouse, "daily_volume")
         self.lookup_dir = lookup_dir
         self.totals = warehouse.table(self.name, "transaction_date")
-        self.received = self.state.append_only("received")
+        self.received = Memory(self.state.append_only("received"), TRANSACTIONS.key)
 
     def select(self, streams: RawTables) -> DataFrame:
         return streams[TRANSACTIONS]
@@ -123,13 +129,12 @@ class DailyVolume(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if self.has_applied(self.totals, batch_id):
             return
-        part = batch_part(batch_id)
         books = Books(RawTables.read(self.spark, self.lookup_dir))
         listed = with_listing(batch, books.stg_processors)
         booked = with_booking_rate(listed, books.stg_fx_rates, "currency", "created_at")
-        arrived = self.received.append(part, booked.withColumn("batch_id", F.lit(batch_id)))
+        arrived = self.received.append(batch_id, booked.withColumn("batch_id", F.lit(batch_id)))
         ids = KeyFilter(arrived.select(*TRANSACTIONS.key))
-        previous = ids.refine(_in_force(ids.roughly(self.received.read_without(part))))
+        previous = ids.refine(_in_force(ids.roughly(self.received.read(before=batch_id))))
         deltas = (
             _signed(_in_force(previous.unionByName(arrived)), 1)
             .unionByName(_signed(previous, -1))
