@@ -29,7 +29,9 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def samples() -> Path:
-    """The folder that holds the sample tables in their three sizes."""
+    """The folder that holds the sample tables in their three sizes. Without it, the cases that need it are skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

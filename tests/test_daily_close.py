@@ -1,5 +1,6 @@
 """The daily batch: its tables, its status, and what stops and repeats do to them."""
 
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -7,12 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparison import assert_as_stated
-from tests.rows import land, leg, merchant, processor, transaction, values, write_tables
-from tests.stress import Stopped, stopping_at
+from tests.rows import arrow_table, land, leg, merchant, processor, transaction, values, write_tables
+from tests.stress import Stopped, recording_derived_ids, stopping_at
+from tests.test_physical_plans import plan_of
+from tillbook.ingest.csv_tables import write_csv
 from tillbook.models.books import Books
 from tillbook.plans import sql
 from tillbook.plans.catalog import JOBS
-from tillbook.plans.daily_close import CONTROL_COLUMNS, daily_close_run
+from tillbook.plans.daily_close import CONTROL_COLUMNS, daily_close_from_csv, daily_close_run
+from tillbook.plans.tables import merchant_list_snapshot
 from tillbook.quality.checks import count_failures, not_null, relationship, unique
 from tillbook.quality.suite import ChecksFailed
 from tillbook.sources import schemas
@@ -69,7 +73,15 @@ def test_no_stored_file_holds_an_unmasked_address(closed):
 
 
 @pytest.mark.parametrize(
-    "job", ["metrics_by_merchant_attributes", "losses_by_merchant_status", "open_dispute_exposure", "payout_sla"]
+    "job",
+    [
+        "metrics_by_merchant_attributes",
+        "metrics_filtered_weekly",
+        "losses_by_merchant_status",
+        "mart_merchant_metrics",
+        "open_dispute_exposure",
+        "payout_sla",
+    ],
 )
 def test_reports_can_run_on_the_warehouse_instead_of_the_feeds(spark, closed, job):
     source_dir, warehouse = closed
@@ -105,11 +117,11 @@ def test_an_input_without_a_declared_column_stops_the_load(spark, tmp_path, ware
 
 
 def test_key_checks_count_repeated_values_and_nulls(spark, empty):
-    broken = spark.sql("SELECT explode(array('a', 'a', 'a', 'b', 'b', 'c', NULL)) AS merchant_id")
+    broken = spark.sql("SELECT explode(array('a', 'a', 'a', 'b', 'b', 'c', NULL, NULL)) AS merchant_id")
     books = Books.read(spark, empty).using(dim_merchant=broken, stg_merchants=broken.where("merchant_id = 'a'"))
     expected = {
         unique("dim_merchant", "merchant_id"): 2,
-        not_null("dim_merchant", "merchant_id"): 1,
+        not_null("dim_merchant", "merchant_id"): 2,
         relationship("dim_merchant", "merchant_id", "stg_merchants"): 3,
         not_null("stg_merchants", "merchant_id"): 0,
     }
@@ -121,3 +133,51 @@ def test_dimensions_without_a_job_of_their_own_are_stored(closed, awkward_rows):
     processors = [tuple(row.values()) for row in awkward_rows[schemas.PROCESSORS]]
     assert values(warehouse.table("dim_processor").read()) == processors
     assert warehouse.table("dim_date").read().count() == 364
+
+
+def test_a_dated_metric_request_opens_only_its_months(spark, closed):
+    plan = plan_of(JOBS["metrics_filtered_weekly"](spark, closed[1].path))
+    assert re.search(r"PartitionFilters: \[[^\]]*part_month#\d+ >= ", plan)
+
+
+def test_two_closes_from_csv_alone_follow_the_merchants_and_join_only_what_is_new(spark, tmp_path, warehouse):
+    first = CLEAN | {schemas.MERCHANTS: [merchant("m1"), merchant("m2")]}
+    second = CLEAN | {
+        schemas.TRANSACTIONS: [transaction("t1"), transaction("t2", loaded_at="2026-06-02 04:00")],
+        schemas.MERCHANTS: [merchant("m1", status="suspended", source_last_modified="2026-06-01 12:00")],
+    }
+    for day, tables in ((1, first), (2, second)):
+        for source in schemas.RAW_SOURCES:
+            rows = spark.createDataFrame(arrow_table(source, tables.get(source, [])), source.ddl)
+            write_csv(rows, f"{tmp_path}/{day}/{source.name}")
+
+    def close(day):
+        return daily_close_from_csv(spark, f"{tmp_path}/{day}", warehouse.path, run_time=datetime(2026, 6, day, 5))
+
+    close(1)
+    with recording_derived_ids() as derived:
+        totals = {name: (count, total) for name, count, total in close(2).collect()}
+    assert [ids for ids in derived if ids] == [{"t2"}, {"t2"}]
+    assert (totals["merchant_snapshot"], totals["fct_ledger_entries"]) == ((3, 1), (2, 97))
+    assert (totals["mart_revenue_monthly"], totals["data_test_suite"]) == ((1, 200), (42, 0))
+    assert values(warehouse.table("merchant_snapshot").read(), "merchant_id", "status", "valid_to") == [
+        ("m1", "active", datetime(2026, 6, 1, 12)),
+        ("m1", "suspended", None),
+        ("m2", "active", datetime(2026, 6, 2, 5)),
+    ]
+    files = set(Path(warehouse.path).rglob("*.parquet"))
+    close(2)
+    assert set(Path(warehouse.path).rglob("*.parquet")) == files
+
+
+def test_lists_start_end_and_bring_back_merchants(spark, tmp_path, warehouse):
+    def apply(day, *listed):
+        folder = write_tables(tmp_path / str(day), {schemas.MERCHANTS: listed})
+        history = merchant_list_snapshot(spark, folder, warehouse.path, run_time=datetime(2026, 6, day))
+        return values(history, "merchant_id", "version_no", "day(valid_from)", "day(valid_to)", "run_action")
+
+    assert apply(1, merchant("m1")) == [("m1", 1, 15, None, "started")]
+    assert apply(2, merchant("m1", status="churned")) == [("m1", 1, 15, None, "kept")]
+    assert apply(3) == [("m1", 1, 15, 3, "ended")]
+    for _ in range(2):
+        assert apply(4, merchant("m1")) == [("m1", 1, 15, 3, "kept"), ("m1", 2, 4, None, "started")]

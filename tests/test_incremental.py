@@ -1,18 +1,24 @@
 """After every incremental run, a stored table equals a full build over the same loads."""
 
+from datetime import datetime, timedelta
+from unittest.mock import patch
+
 import pytest
 
 from tests.comparison import assert_as_stated
-from tests.rows import dispute, land, leg, processor, rate, transaction, values
-from tests.stress import Stopped, stopping_at
+from tests.rows import dispute, export_file, land, leg, processor, rate, transaction, values
+from tests.stress import Stopped, recording_derived_ids, stopping_at
 from tillbook.incremental.ledger import LEDGER_SOURCES, refresh_ledger
 from tillbook.incremental.loads import inspect_loads
 from tillbook.incremental.mart import refresh_revenue_mart
 from tillbook.models.books import Books
 from tillbook.models.publishing import LEDGER, REVENUE_MART, model_table
+from tillbook.operators import key_filter
 from tillbook.plans import increments
+from tillbook.plans.ingestion import export_files_to_ledger
+from tillbook.plans.tables import ledger_entry_history
 from tillbook.sources.raw import RawTables
-from tillbook.sources.schemas import DISPUTES, FX_RATES, PROCESSORS, SETTLEMENTS, TRANSACTIONS
+from tillbook.sources.schemas import DISPUTES, FX_RATES, LANDING_LINES, PROCESSORS, SETTLEMENTS, TRANSACTIONS
 
 LATER = "2026-12-31 04:00"
 
@@ -105,3 +111,66 @@ def test_repeating_a_job_of_several_runs_changes_nothing(spark, tmp_path, wareho
     versions = [warehouse.table(name).version for name in (LEDGER, REVENUE_MART)]
     assert_as_stated(job(spark, folder, warehouse.path), job.__name__, folder)
     assert [warehouse.table(name).version for name in (LEDGER, REVENUE_MART)] == versions
+
+
+@pytest.mark.parametrize("listed_bytes", [key_filter.LISTED_UP_TO_BYTES, -1], ids=["listed", "full bloom filter"])
+def test_the_high_water_audit_does_not_depend_on_the_size_of_its_filter(spark, samples, listed_bytes):
+    folder = str(samples / "sf0.01")
+    with patch.multiple(key_filter, LISTED_UP_TO_BYTES=listed_bytes, BLOOM_WORDS=1):
+        assert_as_stated(increments.ledger_high_water_delta(spark, folder), "ledger_high_water_delta", folder)
+
+
+def test_a_mart_refresh_leaves_the_disputes_of_other_merchants_and_months_alone(spark, tmp_path, warehouse):
+    first = {
+        TRANSACTIONS: [
+            transaction("of-another", merchant_id="m2"),
+            *(transaction(name, created_at="2026-01-05 12:00") for name in ("disputed-in-march", "disputed-in-may")),
+        ],
+        DISPUTES: [
+            dispute("d1", "of-another"),
+            dispute("d2", "disputed-in-march"),
+            dispute("d3", "disputed-in-may", opened_at="2026-05-02 10:00"),
+        ],
+        PROCESSORS: [processor("p1")],
+    }
+    table = model_table(warehouse, REVENUE_MART)
+    refresh_revenue_mart(table, Books.read(spark, land(tmp_path, "first", first)))
+    folder = land(tmp_path, "second", {TRANSACTIONS: [transaction("new", loaded_at=LATER)]})
+    with recording_derived_ids() as derived:
+        refresh_revenue_mart(table, Books.read(spark, folder))
+    assert derived == [{"new", "disputed-in-march"}]
+    assert_as_stated(table.read(), REVENUE_MART, folder)
+
+
+def test_export_files_reach_the_ledger_once_despite_a_stop(spark, tmp_path, warehouse):
+    def lines(name, *records):
+        header = "transaction_id,processor_id,gross_amount_cents,fee_amount_cents,created_at"
+        return export_file(name, "transactions", [header, *(f"{record},0,2026-03-02 12:00:00" for record in records)])
+
+    files = lines("b.csv", "new,p1,100", "new,p1,200", "quiet,p1,300", "delisted,p9,1", "held,p1,oops")
+    folder = land(tmp_path, "first", FIRST_LOAD | {LANDING_LINES: files + lines("a.csv", *["new,p1,900"] * 3)})
+    with stopping_at(f"{LEDGER}/commits/0000000002"), pytest.raises(Stopped):
+        export_files_to_ledger(spark, folder, warehouse.path)
+    for _ in range(2):
+        ledger = export_files_to_ledger(spark, folder, warehouse.path)
+        changes = ledger.where("change_type <> 'unchanged'")
+        assert values(changes, "transaction_id", "transaction_amount_usd", "change_type") == [
+            ("new", 2, "added"),
+            ("quiet", 3, "changed"),
+        ]
+        assert ledger.count() == 9 and warehouse.table(LEDGER).version == 2
+    assert values(warehouse.append_only("ingest_quarantine").read(), "file_name", "line_no") == [("b.csv", 6)]
+
+
+def test_the_entry_history_reproduces_the_ledger_of_any_day(spark, warehouse, awkward):
+    history = ledger_entry_history(spark, awkward, warehouse.path)
+    assert_as_stated(history.where("valid_to IS NULL").drop("version_no", "valid_from", "valid_to"), LEDGER, awkward)
+    for day in (datetime(2026, month, 11) for month in (2, 4, 7, 10, 12)):
+        past = ledger_entry_history(spark, awkward, warehouse.path, as_of=day - timedelta.resolution)
+        assert_as_stated(past, f"{LEDGER}_before_{day:%Y_%m_%d}", awkward)
+    versions = values(history, "transaction_id", "version_no", "valid_from", "valid_to", *history.columns[1:-3])
+    for one, following in zip(versions, versions[1:]):
+        if one[0] == following[0]:
+            assert following[1] == one[1] + 1 and one[2] < one[3] <= following[2]
+            assert one[3] < following[2] or one[4:] != following[4:]
+    assert warehouse.table("ledger_entry_history").version == 1

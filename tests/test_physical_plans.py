@@ -7,7 +7,7 @@ from io import StringIO
 import pytest
 
 from tillbook.models.books import Books
-from tillbook.plans import finance, metrics
+from tillbook.plans import checks, finance, metrics
 
 
 def plan_of(rows):
@@ -54,5 +54,9 @@ def test_other_transactions_are_dropped_ahead_of_the_shuffle(books):
     assert plan.index("Exchange hashpartitioning") < plan.index("LeftSemi")
 
 
+def test_the_search_for_orphans_reads_the_transactions_once_per_role(spark, large, awkward):
+    assert scans(checks.orphan_rows(spark, awkward), "transaction") <= 3
+
+
 def test_an_audit_sample_never_gathers_a_stratum(spark, awkward):
     assert re.search(r"WindowGroupLimit \[period_month.*25, Partial", plan_of(finance.audit_sample(spark, awkward)))

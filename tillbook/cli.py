@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Mapping, Sequence
-from datetime import date
+from datetime import date, datetime
 from types import UnionType
 from typing import Any, get_args, get_origin
 
@@ -89,4 +89,4 @@ def _reading_options(annotation: Any) -> dict[str, Any]:
         return {"type": json.loads, "metavar": "JSON"}
     if annotation is bool:
         return {"action": "store_true"}
-    return {"type": date.fromisoformat if annotation is date else annotation}
+    return {"type": annotation.fromisoformat if annotation in (date, datetime) else annotation}

@@ -7,7 +7,15 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.metrics.definitions import METRIC_TIME, Fact, Measure, UnknownName, find_dimension, find_metric
+from tillbook.metrics.definitions import (
+    METRIC_TIME,
+    TRANSACTIONS,
+    Fact,
+    Measure,
+    UnknownName,
+    find_dimension,
+    find_metric,
+)
 from tillbook.models.books import Books
 from tillbook.operators.joins import union_all
 
@@ -23,6 +31,7 @@ def query_metrics(
     start: date | None = None,
     end: date | None = None,
     order_by: Sequence[str] = (),
+    on_spine: bool = False,
 ) -> DataFrame:
     """The named metrics for each combination of the `group_by` dimensions that has a row in a fact used.
 
@@ -30,6 +39,9 @@ def query_metrics(
     `start` and `end` bound each fact by its own time, both days included. `order_by` names columns of
     the result; a leading "-" sorts downwards.
 
+    With `on_spine`, each group has a row for every period of `metric_time` that touches `start` to `end`,
+    and sums and counts are 0 instead of null before other metrics are derived from them.
+
     Facts are summed separately and then stacked, so a group that one fact lacks is kept, nulls group
     together, and no fact multiplies another. Merchant attributes are joined to those sums rather than
     to the facts, which keeps a very large merchant from skewing the join.
@@ -51,12 +63,16 @@ def query_metrics(
         fact_keys.append("merchant")
     fact_filters = [(name, wanted) for name, wanted in filters if name not in of_merchant]
 
-    sums = union_all([_sum_fact(books, fact, measures, fact_keys, fact_filters) for fact in facts])
+    # Stored entries are split by the time of the transaction, which says nothing of when it was disputed.
+    sources = {fact: books.in_months_of(start, end) if fact is TRANSACTIONS else books for fact in facts}
+    sums = union_all([_sum_fact(sources[fact], fact, measures, fact_keys, fact_filters) for fact in facts])
     if of_merchant:
         sums = _with_merchant(sums, books.dim_merchant, facts[0], of_merchant, filters)
     totals = sums.groupBy(*group_by).agg(
         *(F.sum(name).cast(measure.dtype).alias(name) for name, measure in measures.items())
     )
+    if on_spine:
+        totals = _fill_periods(totals, group_by, list(measures), start, end)
     return _ordered(totals.select(*group_by, *(_value(name).alias(name) for name in metrics)), order_by)
 
 
@@ -97,6 +113,26 @@ def _with_merchant(
     return sums
 
 
+def _fill_periods(
+    totals: DataFrame, group_by: Sequence[str], measures: Sequence[str], start: date | None, end: date | None
+) -> DataFrame:
+    """Gather each group's periods, which the calendar bounds, and spread them out again over the whole spine."""
+    times = [name for name in group_by if name.startswith(METRIC_TIME)]
+    if len(times) != 1 or not (start and end and start <= end):
+        raise ValueError(f"A request on the spine needs a start, an end and one grain of {METRIC_TIME}")
+    period, grain = times[0], find_dimension(times[0], TRANSACTIONS).grain
+    days = F.sequence(F.lit(start), F.lit(end))
+    spine = days if grain == "day" else F.array_distinct(F.transform(days, lambda day: F.trunc(day, grain)))
+    by_period = F.map_from_entries(F.collect_list(F.struct(period, F.struct(*measures)))).alias("by_period")
+    sums, dtypes = F.col("by_period")[F.col(period)], dict(totals.dtypes)
+    return (
+        totals.groupBy(*(name for name in group_by if name != period))
+        .agg(by_period)
+        .withColumn(period, F.explode(spine))
+        .select(*group_by, *(F.zeroifnull(sums[name]).cast(dtypes[name]).alias(name) for name in measures))
+    )
+
+
 def _condition(value: Column, wanted: Any) -> Column:
     if callable(wanted):
         return wanted(value)

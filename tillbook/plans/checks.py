@@ -4,10 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.functions.dates import month_of
 from tillbook.models.books import Books
 from tillbook.models.publishing import STAGING_MODELS
 from tillbook.quality import reconciliation, suite
-from tillbook.quality.checks import list_violations
+from tillbook.quality.checks import list_orphans, list_violations
 from tillbook.quality.freshness import feed_freshness, stale_feeds
 from tillbook.quality.rate_gaps import rate_gaps
 from tillbook.sources.raw import RawTables
@@ -21,7 +22,10 @@ def data_test_suite(
 ) -> DataFrame:
     """Run every data test and store the results. Failures are logged, or raised at the end if `strict`."""
     table = Warehouse(spark, output_dir).table(suite.RESULTS_TABLE)
-    with Books.read(spark, source_dir).saving(*(STAGING_MODELS[feed] for feed in FEEDS)) as books:
+    with (
+        Books.read(spark, source_dir).saving(*(STAGING_MODELS[feed] for feed in FEEDS)) as staged,
+        staged.saving("entries") as books,
+    ):
         suite.run_suite(table, books)
     suite.report_failures("Data tests", suite.failed_checks(table.read()), strict)
     return table.read()
@@ -29,8 +33,9 @@ def data_test_suite(
 
 def orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every row that names a merchant, processor or transaction that does not exist."""
-    violations = list_violations(Books.read(spark, source_dir), suite.RELATIONSHIP_CHECKS, suite.ROW_KEYS)
-    return violations.selectExpr("model", "subject", "row_key", "bad_text AS missing_value")
+    books = Books.read(spark, source_dir)
+    cells = books.transactions.select("merchant_id", month_of("created_at").alias("period_month")).distinct()
+    return list_orphans(books.using(mart_revenue_monthly=cells), suite.RELATIONSHIP_CHECKS, suite.ROW_KEYS)
 
 
 def value_violations(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.incremental.ledger import refresh_ledger
 from tillbook.ingest.csv_tables import load_csv_tables
-from tillbook.ingest.loading import QUARANTINE_TABLE, load_export_files
+from tillbook.ingest.loading import QUARANTINE_TABLE, load_export_files, with_loaded_files
 from tillbook.ingest.parsing import EXPORT_FEEDS
+from tillbook.models.books import Books
+from tillbook.models.ledger import LEDGER_COLUMNS
+from tillbook.models.publishing import LEDGER, model_table
 from tillbook.operators.joins import union_all
 from tillbook.quality.row_accounts import profile_columns
-from tillbook.sources.raw import read_source
+from tillbook.sources.raw import RawTables, read_source
 from tillbook.sources.schemas import LANDING_LINES, RAW_SOURCES
 from tillbook.sources.warehouse import Warehouse
 
@@ -40,6 +44,27 @@ def ingest_quarantine(spark: SparkSession, source_dir: str, output_dir: str | No
     return warehouse.append_only(QUARANTINE_TABLE).read()
 
 
+def export_files_to_ledger(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the waiting export files and merge what they change into the stored ledger.
+
+    The result is the ledger with `change_type`: whether the last merge added, changed or kept each entry.
+    """
+    warehouse, raw = Warehouse(spark, output_dir), RawTables.read(spark, source_dir)
+    table = model_table(warehouse, LEDGER)
+    if not table.exists:
+        refresh_ledger(table, Books(raw))
+    load_export_files(warehouse, raw[LANDING_LINES])
+    books = Books(with_loaded_files(raw, warehouse))
+    refresh_ledger(table, books, [f"{table.version} AS merged_onto"], {"merged_onto": table.version})
+
+    start = table.notes.get("merged_onto", table.version)
+    entries, was_merged = table.read(), f"merged_onto <=> {start}"
+    before = table.at_version(start).read().selectExpr("transaction_id", "'changed' AS change_type")
+    merged = entries.where(was_merged).join(before, "transaction_id", "left").fillna({"change_type": "added"})
+    kept = entries.where(f"NOT {was_merged}").selectExpr("*", "'unchanged' AS change_type")
+    return kept.unionByName(merged).select(*LEDGER_COLUMNS, "change_type")
+
+
 def _ingest(spark: SparkSession, source_dir: str, output_dir: str | None, feed: str) -> DataFrame:
     warehouse = Warehouse(spark, output_dir)
     load_export_files(warehouse, read_source(spark, source_dir, LANDING_LINES), feed)

@@ -1,15 +1,18 @@
 """Jobs that ask for metrics by name: any request, and the standing ones behind dashboards."""
 
 from collections.abc import Mapping, Sequence
-from datetime import date
+from datetime import date, timedelta
 from types import MappingProxyType
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook import policy
+from tillbook.concurrency import map_concurrently
 from tillbook.metrics import query_metrics, views
 from tillbook.models.books import Books
+from tillbook.operators.joins import union_all
+from tillbook.sources.scratch import saved
 
 FINANCE_METRICS = (
     "gmv",
@@ -27,6 +30,9 @@ FINANCE_METRICS = (
 
 _MERCHANT_MONTH = ("merchant", "metric_time__month")
 _ACTIVE_IN_NORTH_AMERICA = MappingProxyType({"merchant__status": "active", "merchant__country": ("US", "CA")})
+_GROUPING_BY_GRAIN = MappingProxyType(
+    {"day": "merchant__country", "week": "merchant__category", "month": "merchant", "quarter": None}
+)
 
 
 def metric_query_by_name(
@@ -39,11 +45,43 @@ def metric_query_by_name(
     start: date | None = None,
     end: date | None = None,
     order_by: Sequence[str] | None = None,
+    on_spine: bool = False,
 ) -> DataFrame:
-    """Any metrics by any dimensions, filtered and ordered; without `order_by`, in the order of the groups."""
+    """Any metrics by any dimensions, filtered and ordered; without `order_by`, in the order of the groups.
+
+    `on_spine` adds the quiet periods between `start` and `end`.
+    """
     order_by = group_by if order_by is None else order_by
     books = Books.read(spark, source_dir)
-    return query_metrics(books, metrics, group_by, where=where, start=start, end=end, order_by=order_by)
+    return query_metrics(
+        books, metrics, group_by, where=where, start=start, end=end, order_by=order_by, on_spine=on_spine
+    )
+
+
+def metric_query_on_spine(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    metrics: Sequence[str] = FINANCE_METRICS,
+    groupings: Mapping[str, str | None] = _GROUPING_BY_GRAIN,
+    where: Mapping[str, Any] | None = None,
+    start: date = policy.CALENDAR_START,
+    end: date = policy.CALENDAR_END - timedelta(days=1),
+) -> DataFrame:
+    """Metrics for every period from `start` through `end`, quiet ones too, at several grains in one table.
+
+    `groupings` maps each grain to the dimension it is grouped by, if any.
+    """
+
+    def answer(books: Books, grain: str) -> DataFrame:
+        period, dimension = f"metric_time__{grain}", groupings[grain]
+        group_by = [period, dimension] if dimension else [period]
+        result = query_metrics(books, metrics, group_by, where=where, start=start, end=end, on_spine=True)
+        group = f"string({dimension or 'NULL'}) AS group_value"
+        return saved(result.selectExpr(f"'{grain}' AS grain", group, f"{period} AS period_start", *metrics))
+
+    with Books.read(spark, source_dir).saving("earnings", "claims") as facts:
+        return union_all(map_concurrently(spark, lambda grain: answer(facts, grain), groupings))
 
 
 def metrics_by_merchant_month(spark: SparkSession, source_dir: str) -> DataFrame:

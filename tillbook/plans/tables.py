@@ -1,21 +1,26 @@
 """Jobs that build the models, from staging to the marts."""
 
 from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook import policy
 from tillbook.concurrency import map_concurrently
+from tillbook.functions.dates import wall_clock
+from tillbook.incremental.ledger import LEDGER_SOURCES
+from tillbook.incremental.loads import inspect_loads
 from tillbook.models.books import Books
 from tillbook.models.disputes import claim_view
-from tillbook.models.merchant_history import HISTORY_TABLE, extend_stored_history
+from tillbook.models.ledger_history import LEDGER_HISTORY, entry_history, ledger_as_of
+from tillbook.models.merchant_history import HISTORY_TABLE, apply_merchant_list, extend_stored_history, with_last_action
 from tillbook.models.privacy import PrivacyPolicy
 from tillbook.models.publishing import STAGING_MODELS, publish
 from tillbook.models.transactions import leg_view, settlement_view
 from tillbook.operators.joins import union_all
 from tillbook.quality.row_accounts import account_for_rows
-from tillbook.sources.raw import RawTables, read_source
+from tillbook.sources.raw import has_source, read_source
 from tillbook.sources.schemas import MERCHANT_EXTRACTS, Source
 from tillbook.sources.warehouse import Warehouse
 
@@ -57,6 +62,26 @@ def merchant_snapshot(spark: SparkSession, source_dir: str, output_dir: str | No
     return table.read()
 
 
+def merchant_list_snapshot(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    run_time: datetime = datetime(2027, 1, 1, 5),
+    extracts_before: date = date(2027, 1, 1),
+) -> DataFrame:
+    """Extend the stored merchant history from the list as it stands at `run_time`, and say what that changed.
+
+    If there is no history yet but there are extracts, it is begun from those before `extracts_before`.
+    """
+    table, books = Warehouse(spark, output_dir).table(HISTORY_TABLE), Books.read(spark, source_dir)
+    if not table.exists and has_source(spark, source_dir, MERCHANT_EXTRACTS):
+        is_earlier = F.col("extracted_at") < wall_clock(extracts_before)
+        extend_stored_history(table, books.stg_merchant_extracts.where(is_earlier))
+    apply_merchant_list(table, books.stg_merchants, run_time)
+    return with_last_action(table)
+
+
 def pii_masking_by_role(
     spark: SparkSession,
     source_dir: str,
@@ -109,6 +134,17 @@ def fct_ledger_entries(spark: SparkSession, source_dir: str, output_dir: str | N
     return publish(Warehouse(spark, output_dir), Books.read(spark, source_dir), "fct_ledger_entries")
 
 
+def ledger_entry_history(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, as_of: datetime | None = None
+) -> DataFrame:
+    """Store every state that each ledger entry has had; return them all, or the ledger as it stood at `as_of`."""
+    table, raw = Warehouse(spark, output_dir).table(LEDGER_HISTORY, "transaction_at"), Books.read(spark, source_dir).raw
+    built_from = {"loads": inspect_loads(raw, LEDGER_SOURCES).fingerprint}
+    if table.notes != built_from:
+        table.replace(entry_history(raw), built_from)
+    return ledger_as_of(table.read(), as_of) if as_of else table.read()
+
+
 def mart_revenue_monthly(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the revenue mart: volume, losses, cost and their ratios per merchant and month."""
     return publish(Warehouse(spark, output_dir), Books.read(spark, source_dir), "mart_revenue_monthly")
@@ -122,5 +158,5 @@ def mart_merchant_metrics(
     assumed_cac_usd: int = policy.ASSUMED_CAC_USD,
 ) -> DataFrame:
     """Replace the merchant mart: cohort, active months and lifetime revenue against acquisition cost."""
-    books = Books(RawTables.read(spark, source_dir), policy.Settings(assumed_cac_usd))
+    books = Books.read(spark, source_dir, policy.Settings(assumed_cac_usd))
     return publish(Warehouse(spark, output_dir), books, "mart_merchant_metrics")
