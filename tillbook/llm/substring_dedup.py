@@ -63,8 +63,8 @@ def repeated_spans(docs: DataFrame, min_words: int = 50, anchor_words: int = 16)
         partial(_seed_batches, min_words=min_words, anchor_words=anchor_words),
         "doc_id long, text_hash long, start int, n_windows int, n_turns int, anchor long, lead int, context long",
     )
-    with stored_meanwhile(winnowed) as seeds:
-        shared = stored(_shared_seeds(seeds))
+    with stored_meanwhile(winnowed) as seeds, stored_meanwhile(_shared_seeds(seeds)) as candidates:
+        shared = stored(_with_sources(candidates))
     with stored_meanwhile(_with_words(texts, shared, min_words)) as differing:
         extended = stored(_extend(differing, min_words))
     whole = {"low": F.lit(0), "high": F.col("n_windows") + (min_words - 1)}
@@ -118,19 +118,20 @@ def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def _shared_seeds(seeds: DataFrame) -> DataFrame:
-    """The seeds whose anchor occurs under several ids, and how each stands to the earliest of them, their source."""
-    anchors = (
-        seeds.groupBy("anchor")
-        .agg(
-            F.min(F.struct(*DOCUMENT_KEY, "start", "context")).alias("source"),
-            F.max("doc_id").alias("last_id"),
-            F.expr("min(context) <> max(context) AS varies"),
-            F.expr("count(*) > 2 AS is_crowded"),
-        )
-        .where("source.doc_id < last_id")
+    """The seeds whose anchor occurs under several ids. They are few, so all later steps are small."""
+    anchors = seeds.groupBy("anchor").agg(F.expr("min(doc_id) < max(doc_id) AS is_shared")).where("is_shared")
+    return lookup_join(seeds, stored(anchors.select("anchor")), ["anchor"], "left_semi", spread_by="doc_id")
+
+
+def _with_sources(seeds: DataFrame) -> DataFrame:
+    """How each seed stands to its source, the earliest seed with the same anchor."""
+    anchors = seeds.groupBy("anchor").agg(
+        F.min(F.struct(*DOCUMENT_KEY, "start", "context")).alias("source"),
+        F.expr("min(context) <> max(context) AS varies"),
+        F.expr("count(*) > 2 AS is_crowded"),
     )
     return lookup_join(seeds, anchors, ["anchor"], "inner", spread_by="doc_id").selectExpr(
-        "* EXCEPT (context, source, last_id)",
+        "* EXCEPT (context, source)",
         "doc_id > source.doc_id AS is_later",
         "struct(doc_id, text_hash, start, context) = source AS is_source",
         "context = source.context AS equals_source",
