@@ -11,7 +11,7 @@ from tillbook.functions.text import reason_code
 from tillbook.learning.classifier import fit_classifier
 from tillbook.models.disputes import with_transaction
 from tillbook.operators.joins import lookup_join
-from tillbook.sources.scratch import checkpointed, saved
+from tillbook.sources.scratch import checkpointed, saved, saved_meanwhile
 
 # A merchant's own record gets half the weight once this many disputes were to be expected of it.
 _CREDIBLE_DISPUTES = 2.0
@@ -26,18 +26,21 @@ def dispute_risk(transactions: DataFrame, standing: DataFrame, merchants: DataFr
     """
     sales = transactions.where(is_sale()).join(standing, "transaction_id", "left")
     categories = merchants.select("merchant_id", "category")
-    examples = saved(
-        lookup_join(sales, categories, ["merchant_id"], "left", spread_by="transaction_id").select(
-            "transaction_id",
-            "merchant_id",
-            "category",
-            "processor_id",
-            F.expr("double(floor(log2(greatest(gross_amount_cents, 512))) - 12) AS size_class"),
-            F.expr("hour(created_at) < 6 AS at_night"),
-            F.isnotnull("first_disputed_at").alias("disputed"),
-            (F.col("created_at") < wall_clock(train_before)).alias("is_past"),
-        )
+    features = lookup_join(sales, categories, ["merchant_id"], "left", spread_by="transaction_id").select(
+        "transaction_id",
+        "merchant_id",
+        "category",
+        "processor_id",
+        F.expr("double(floor(log2(greatest(gross_amount_cents, 512))) - 12) AS size_class"),
+        F.expr("hour(created_at) < 6 AS at_night"),
+        F.isnotnull("first_disputed_at").alias("disputed"),
+        (F.col("created_at") < wall_clock(train_before)).alias("is_past"),
     )
+    with saved_meanwhile(features) as examples:
+        return saved(_risk_of_later_sales(examples))
+
+
+def _risk_of_later_sales(examples: DataFrame) -> DataFrame:
     past = examples.where("is_past")
     score = fit_classifier(past, "disputed", ["category", "processor_id", "size_class", "at_night"], penalty=4.0)
     records = score(past.where("merchant_id IS NOT NULL")).groupBy("merchant_id").agg(

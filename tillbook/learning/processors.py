@@ -10,7 +10,7 @@ from tillbook.functions.dates import each_day
 from tillbook.functions.money import USD, total
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.sizing import sized
-from tillbook.sources.scratch import checkpointed, saved
+from tillbook.sources.scratch import checkpointed, saved, saved_meanwhile
 
 MIN_CHARGES_FOR_FIT = 10
 HISTORY_WEEKS = 8
@@ -22,12 +22,17 @@ def fee_schedules(transactions: DataFrame, tolerance: float) -> DataFrame:
     A fee is overcharged if it is over a cent more than `tolerance` times the fitted fee.
     """
     schedule = ["processor_id", "currency"]
-    billed = saved(
+    charges = (
         transactions.where(is_sale())
         .withColumnsRenamed({"txn_currency": "currency", "gross_amount_cents": "gross", "fee_amount_cents": "fee"})
         .where("gross > 0 AND currency IS NOT NULL AND fee IS NOT NULL")
         .select(*schedule, "gross", "fee", F.hash("transaction_id").alias("scatter"))
     )
+    with saved_meanwhile(charges) as billed:
+        return saved(_fit_schedules(billed, schedule, tolerance))
+
+
+def _fit_schedules(billed: DataFrame, schedule: list[str], tolerance: float) -> DataFrame:
     first_fits = (
         billed.groupBy(schedule)
         .agg(
