@@ -50,7 +50,12 @@ def test_classes_and_link_counts_match_brute_force(spark, rows):
 def test_splitting_hot_groups_into_tiles_changes_nothing(spark, rows, large, monkeypatch):
     monkeypatch.setattr(jaccard_join, "SIGNATURES_PER_BLOCK", 9)
     monkeypatch.setattr(jaccard_join, "TEXTS_PER_BLOCK", 7)
-    assert classes(frame(spark, rows)) == classes_by_brute_force(rows)
+    original = prose("original", 150)
+    tight = [(1000 + i, " ".join(original[:i] + original[i + bool(i) :])) for i in range(40)]
+    docs, expected = frame(spark, rows + tight), classes_by_brute_force(rows + tight)
+    assert classes(docs) == expected
+    kept = [row.doc_id for row in drop_near_duplicates(docs).collect()]
+    assert set(kept) == {class_id for _, class_id, _ in expected}
 
 
 def test_exactly_one_row_of_each_class_stays(spark):

@@ -8,12 +8,14 @@ values are compared a few at a time, and a pair is dropped once it is unlikely t
    them into neighbourhoods, and only texts in a neighbourhood are looked at again.
 3. Within a neighbourhood, every pair that survives pruning is verified on its full sets of shingles.
 
-A large band or neighbourhood is split into blocks, and each pair of blocks is a unit of work of bounded
-size. Pairs of documents never leave a task: it reports each node's count of links and one edge of a
-spanning forest. So n different near copies give no n² rows, though counting their links takes n² steps.
+A large band or neighbourhood is first compared with its earliest member. The members close to that one are
+its core, whose links among each other follow without comparing them. The rest is split into blocks, and each
+pair of blocks not both of the core is a unit of work of bounded size. Pairs of documents never leave a task:
+it reports each node's count of links and one edge of a spanning forest.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from fractions import Fraction
 from functools import partial
 
@@ -23,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm import columns, minhash, ragged
-from tillbook.llm.frames import stored
+from tillbook.llm.frames import stored, stored_meanwhile
 from tillbook.llm.minhash import Similarity
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import lookup_join
@@ -40,7 +42,7 @@ def link_near_duplicates(docs: DataFrame, similarity: Similarity | None = None)
     all that links connect, and its id is its least `doc_id`; that is null only if all its ids are. A null
     text counts as empty, and texts without words are linked to each other.
     """
-    linked = linked_texts(docs, similarity or Similarity())
+    linked = _linked_texts(docs, similarity or Similarity(), count_links=True)
     rows = _with_digest(docs.drop("class_id", "n_links"))
     return lookup_join(rows, linked, ["digest"], "left", spread_by="doc_id").select(
         "row.*", F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")
@@ -49,17 +51,23 @@ def link_near_duplicates(docs: DataFrame, similarity: Similarity | None = None)
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None) -> DataFrame:
     """Exactly one unchanged row of each class of `link_near_duplicates`: one with the least id, nulls last."""
-    superseded = stored(linked_texts(docs, similarity or Similarity()).where("NOT leads_class").select("digest"))
+    linked = _linked_texts(docs, similarity or Similarity(), count_links=False)
+    superseded = stored(linked.where("NOT leads_class").select("digest"))
     rank = F.row_number().over(Window.partitionBy("digest").orderBy(F.asc_nulls_last("doc_id")))
     distinct = _with_digest(docs).withColumn("rank", rank).where("rank = 1")
     return distinct.join(superseded, "digest", "left_anti").select("row.*")
 
 
-def linked_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per distinct text whose rows have links: its `digest`, `class_id`, `n_links` and whether it `leads_class`."""
+def _linked_texts(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Per distinct text whose rows have links: its `digest`, `class_id`, whether it `leads_class`, and `n_links`.
+
+    Jaccard distance obeys the triangle inequality, so texts within half the allowed distance of one text are
+    all linked to each other. Within the whole of it they are only connected, and `n_links` is then too high.
+    """
+    core_threshold = (1 + similarity.exact_threshold) / 2 if count_links else similarity.exact_threshold
     nodes = stored(_nodes(docs, similarity))
-    neighbourhoods = connected_components(stored(_plausible_links(nodes, similarity)))
-    verified = stored(_verified_links(docs, nodes, neighbourhoods, similarity))
+    neighbourhoods = connected_components(_plausible_links(nodes, similarity))
+    verified = _verified_links(_neighbours_texts(docs, nodes, neighbourhoods), similarity, core_threshold)
     members = stored(
         nodes.join(verified.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
         .withColumn("n_links", F.expr("coalesce(n_links, 0) + n_copies - 1"))
@@ -101,44 +109,75 @@ def _plausible_links(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     size = width * minhash.VALUE_BYTES
     keys = (F.xxhash64(F.lit(band), F.substring("signature", band * size + 1, size)) for band in range(n_bands))
     banded = nodes.select("node", F.explode(F.array(*keys)).alias("group"))
-    shared = (
-        banded.groupBy("group")
-        .count()
-        .where("count > 1")
-        .selectExpr("group", f"int(ceil(count / {SIGNATURES_PER_BLOCK})) AS n_blocks")
+    shared = stored(banded.groupBy("group").count().where("count > 1").select("group"))
+    members = (
+        lookup_join(banded, shared, ["group"], "left_semi", spread_by="node")
+        .join(nodes.select("node", "first_id", "signature"), "node")
+        .withColumn("fill", F.lit(1 / SIGNATURES_PER_BLOCK))
     )
-    members = lookup_join(banded, stored(shared), ["group"], "inner", spread_by="node")
-    tiles = _in_tiles(members.join(nodes.select("node", "signature"), "node"))
-    prune = partial(_prune_tiles, least_matches=similarity.least_matches())
-    return tiles.mapInArrow(prune, "node long, root long").distinct()
-
-
-def _verified_links(docs: DataFrame, nodes: DataFrame, neighbourhoods: DataFrame, similarity: Similarity) -> DataFrame:
-    roots = neighbourhoods.selectExpr("root AS node", "root").distinct()
-    members = stored(neighbourhoods.union(roots).withColumnRenamed("root", "group").join(nodes, "node"))
-    blocks = f"greatest(count(*) / {TEXTS_PER_BLOCK}, sum(n_bytes) / {TEXT_BYTES_PER_BLOCK})"
-    sizes = members.groupBy("group").agg(F.expr(f"int(ceil({blocks})) AS n_blocks"))
-    texts = docs.select(_digest(), "text").dropDuplicates(["digest"])
-    tiles = _in_tiles(
-        lookup_join(members, sizes, ["group"], "inner", spread_by="node")
-        .join(texts, "digest")
-        .select("group", "n_blocks", "node", "n_copies", "signature", "text")
+    least_matches = similarity.least_matches()
+    with _with_cores(members, "signature", partial(minhash.are_plausible, least_matches=least_matches)) as marked:
+        tiles = _in_tiles(marked).mapInArrow(partial(_prune_tiles, least_matches=least_matches), "node long, root long")
+        return stored(tiles.union(marked.where("centre IS NOT NULL").select("node", "centre")).distinct())
+
+
+def _neighbours_texts(docs: DataFrame, nodes: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
+    members = neighbourhoods.union(neighbourhoods.select("root", "root").distinct()).join(nodes, "node")
+    fill = f"double(greatest(1 / {TEXTS_PER_BLOCK}, n_bytes / {TEXT_BYTES_PER_BLOCK})) AS fill"
+    texts = docs.select(_digest(), columns.or_empty("text").alias("text")).dropDuplicates(["digest"])
+    return members.join(texts, "digest").selectExpr(
+        "root AS group", "node", "first_id", "n_copies", "signature", "text", fill
     )
+
+
+def _verified_links(members: DataFrame, similarity: Similarity, core_threshold: Fraction) -> DataFrame:
     verify = partial(_verify_tiles, similarity=similarity, least_matches=similarity.least_matches())
-    return tiles.mapInArrow(verify, "node long, root long, n_links long")
+    with _with_cores(members, "text", partial(similarity.are_within, threshold=core_threshold)) as marked:
+        cores = marked.where("centre IS NOT NULL")
+        totals = cores.groupBy("centre").agg(F.sum("n_copies").alias("total"))
+        within_cores = lookup_join(cores, totals, ["centre"], "inner", spread_by="node")
+        across = _in_tiles(marked).mapInArrow(verify, "node long, root long, n_links long")
+        return stored(across.union(within_cores.selectExpr("node", "centre", "total - n_copies")))
+
+
+@contextmanager
+def _with_cores(
+    members: DataFrame, compared: str, are_close: Callable[[pa.Array, pa.Array], np.ndarray]
+) -> Iterator[DataFrame]:
+    """`members` with `centre`: the earliest node of a `group` that fills more than a block, for those close to it."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in ragged.sliced(batches, compared):
+            yield batch.select(["group", "node", "centre"]).filter(are_close(batch[compared], batch["of_centre"]))
+
+    with stored_meanwhile(members) as rows:
+        earliest = F.expr("min(struct(first_id IS NULL, first_id, node)).node AS node")
+        large = rows.groupBy("group").agg(earliest, F.sum("fill").alias("blocks")).where("blocks > 1")
+        centres = rows.join(large, ["group", "node"]).selectExpr("group", "node AS centre", f"{compared} AS of_centre")
+        paired = lookup_join(rows, stored(centres), ["group"], "inner", spread_by="node")
+        cores = stored(paired.mapInArrow(mark, "group long, node long, centre long"))
+        yield rows.join(cores, ["group", "node"], "left")
 
 
 def _in_tiles(members: DataFrame) -> DataFrame:
-    """Deal each `group` into `n_blocks`, and bring the rows of every two blocks together as one `tile`.
+    """Deal each `group` into blocks by `fill`, and bring the rows of two blocks together as one `tile`.
 
     `side` is -1 or 1 for the two blocks of a tile, and 0 where a block meets itself.
     """
-    own, other = F.pmod(F.hash("node"), "n_blocks"), F.col("other")
+    sizes = members.groupBy("group").agg(
+        F.expr("int(ceil(sum(if(centre IS NULL, fill, 0)))) AS n_outer"),
+        F.expr("int(ceil(sum(if(centre IS NULL, 0, fill)))) AS n_core"),
+    )
+    large = stored(sizes.where("n_core > 0"))
+    own = F.expr("if(centre IS NULL, pmod(hash(node), n_outer), n_outer + pmod(hash(node), n_core))")
+    other = F.col("other")
     tile = F.xxhash64("group", F.least(own, other), F.greatest(own, other))
     return (
-        members.withColumn("other", F.explode(columns.indexes(F.col("n_blocks"))))
+        lookup_join(members, large, ["group"], "left", spread_by="node")
+        .fillna({"n_outer": 1, "n_core": 0})
+        .withColumn("other", F.explode(columns.indexes(F.expr("n_outer + if(centre IS NULL, n_core, 0)"))))
         .withColumns({"tile": tile, "side": F.sign(own - other).cast("byte")})
-        .drop("group", "n_blocks", "other")
+        .drop("group", "first_id", "fill", "centre", "n_outer", "n_core", "other")
         .repartition("tile")
         .sortWithinPartitions("tile", "node")
     )
@@ -165,7 +204,7 @@ def _verify_tiles(
     batches: Iterator[pa.RecordBatch], similarity: Similarity, least_matches: list[int]
 ) -> Iterator[pa.RecordBatch]:
     """For each node with links in its tile: the least node they connect it to, and how many rows they reach."""
-    threshold = Fraction(similarity.threshold).limit_denominator(1_000_000)
+    threshold = similarity.exact_threshold
     for rows, tiles in ragged.whole_groups(ragged.sliced(batches, "text"), "tile"):
         signatures, shingles = minhash.as_matrix(rows["signature"]), similarity.shingles(rows["text"])
         nodes, copies, sides = (rows[name].to_numpy() for name in ("node", "n_copies", "side"))

@@ -2,7 +2,7 @@
 
 import math
 from dataclasses import dataclass
-from itertools import accumulate
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,10 @@ class Similarity:
         if not (0 < self.threshold <= 1 and 0 < self.tolerance < 1 and self.shingle_words >= 1):
             raise ValueError("Need 0 < threshold <= 1, 0 < tolerance < 1 and shingle_words >= 1")
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
     def banding(self) -> tuple[int, int]:
         """The number and width of the widest bands in one of which a linked pair agrees, up to `tolerance`."""
         for width in range(N_HASHES, 0, -1):
@@ -49,7 +53,7 @@ class Similarity:
         """After each step of hashes, the fewest matches that leave the posterior at `tolerance` or more."""
         return [
             next((m for m in range(compared) if self.posterior(m, compared) >= self.tolerance), compared)
-            for compared in accumulate([HASHES_PER_STEP] * (N_HASHES // HASHES_PER_STEP))
+            for compared in range(HASHES_PER_STEP, N_HASHES + 1, HASHES_PER_STEP)
         ]
 
     def shingles(self, texts: pa.Array) -> Ragged:
@@ -60,6 +64,12 @@ class Similarity:
         padded[ragged.ranges(offsets[:-1], words.lengths)] = words.values
         return ragged.gram_hashes(Ragged(padded, offsets), self.shingle_words)
 
+    def are_within(self, texts: pa.Array, others: pa.Array, threshold: Fraction) -> np.ndarray:
+        """Whether each text and the other in its place have a Jaccard index of `threshold` or more."""
+        shingles = self.shingles(pa.concat_arrays([texts, others]))
+        sets = [set(part.tolist()) for part in np.split(shingles.values, shingles.offsets[1:-1])]
+        return np.array([len(a & b) >= threshold * len(a | b) for a, b in zip(sets, sets[len(texts) :])])
+
     def signatures(self, texts: pa.Array) -> pa.Array:
         """For each text, its least shingle under each of `N_HASHES` permutations, as one binary value."""
         shingles = self.shingles(texts)
@@ -75,6 +85,12 @@ def as_matrix(signatures: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(signatures.to_pylist()), dtype="<u2").reshape(-1, N_HASHES)
 
 
+def are_plausible(signatures: pa.Array, others: pa.Array, least_matches: list[int]) -> np.ndarray:
+    """Whether each signature and the other in its place survive every step."""
+    matches = (as_matrix(signatures) == as_matrix(others)).cumsum(axis=1)
+    return (matches[:, HASHES_PER_STEP - 1 :: HASHES_PER_STEP] >= least_matches).all(axis=1)
+
+
 def survivors(signatures: np.ndarray, row: int, others: np.ndarray, least_matches: list[int]) -> np.ndarray:
     """Those of the rows `others` that may still be linked to `row`. A row is dropped at the first step it fails."""
     matches = np.zeros(len(others), dtype=np.int64)
