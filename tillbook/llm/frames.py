@@ -44,7 +44,9 @@ def without(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """The documents of at most `max_rows` of the ids in `labels`, chosen by hash. This bounds the broadcast."""
-    ids = labels.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    # The least hashes lie well within this share of all. Without it, every task would send its own `max_rows`.
+    share, draw = (2 * max_rows + 100) / max(labels.count(), 1), F.xxhash64("doc_id")
+    ids = labels.select("doc_id").where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, "doc_id").limit(max_rows)
     return docs.join(F.broadcast(ids), "doc_id", "left_semi")
 
 
