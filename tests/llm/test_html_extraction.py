@@ -67,10 +67,11 @@ def test_odd_rows_each_get_a_row(spark):
         ('<P CLASS="ad" title="a > b">x<p>y<ul><li class=promo>z<li>w</ul><div hidden>h</div>', ["y", "w"]),
         ("<form><body class=sidebar><main><div class='has-sidebar shadow'>a</div>", ["a"]),
         ("<div><a href=/>Home</a> | <a href=/b>Shop</a></div><p>See <a href=/>this</a>.", ["See this."]),
+        ("<article class='comments-open'>a<article class=comment>b</article></article>", ["a"]),
         ("</div></p>text<a href='cut", ["text"]),
         ("&#" + "9" * 5000 + ";", ["�"]),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_markup_is_cut_into_blocks(markup, blocks):
     assert page_blocks(markup)[0] == blocks

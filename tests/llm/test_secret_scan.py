@@ -32,7 +32,7 @@ def known_spans(text: str | None) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def model(spark) -> RandomnessModel:
-    texts = [*ODD_TEXTS[:5], *(sentence(i, 600) for i in range(60))]
+    texts = [*ODD_TEXTS, "a b " + "x" * 1_000_000 + " c.", *(sentence(i, 600) for i in range(60))]
     return RandomnessModel.fit(samples_from_prose(frame(spark, enumerate(texts))))
 
 

@@ -105,7 +105,9 @@ def _rank(tag: str, attributes: str, inherited: int) -> int:
         values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
         names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
         words = {word for name in names if not name.startswith(_LAYOUT_PREFIXES) for word in re.findall("[a-z]+", name)}
-        if inherited == ARTICLE:
+        if tag == "article":
+            words = set(names)
+        elif inherited == ARTICLE:
             words.discard("header")
         is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
         is_furniture = is_furniture or is_hidden or not words.isdisjoint(_FURNITURE_WORDS)

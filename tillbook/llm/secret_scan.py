@@ -59,13 +59,8 @@ class RandomnessModel:
         Rows with a null and characters outside `ALPHABET` are skipped. Unless both classes have samples,
         the model finds nothing random.
         """
-        at = F.explode(columns.indexes(F.length("sample") - 1)).alias("at")
-        transitions = (
-            samples.where(F.isnotnull("is_random"))
-            .select("is_random", "sample", at)
-            .select("is_random", F.substring("sample", F.col("at") + 1, 2).alias("pair"))
-            .where(F.col("pair").rlike(_IN_ALPHABET + "{2}"))
-        )
+        pairs = columns.matches("sample", f"(?=({_IN_ALPHABET}{{2}}))", group=1)
+        transitions = samples.where(F.isnotnull("is_random")).select("is_random", F.explode(pairs).alias("pair"))
         counts = {True: Counter(), False: Counter()}
         for is_random, pair, count in transitions.groupBy("is_random", "pair").count().collect():
             counts[is_random][pair] = count
@@ -93,7 +88,7 @@ def samples_from_prose(docs: DataFrame) -> DataFrame:
     Every three plain words of the texts give identifiers in the usual styles, and a digest of them gives
     keys in the usual encodings. Plain numbers count as ordinary.
     """
-    plain = F.transform(columns.matches("text", r"(?<!\S)[A-Za-z]+(?=[\s,.])"), lambda word: F.lower(word))
+    plain = F.transform(columns.matches("text", r"(?<!\S)[A-Za-z]{1,40}(?=[\s,.])"), lambda word: F.lower(word))
     phrases = (
         docs.select(plain.alias("words"))
         .select("words", F.explode(columns.indexes((F.size("words") / 3).cast("int"))).alias("at"))
