@@ -58,8 +58,8 @@ class Books:
         if has_source(spark, folder, TRANSACTIONS):
             return books
         warehouse = Warehouse(spark, folder)
-        versions = RunLog(warehouse).table_versions().items()
-        tables = {name: warehouse.table(name, version=number) for name, number in versions if name not in _SET_BY_POLICY}
+        versions = RunLog(warehouse).table_versions()
+        tables = {name: warehouse.table(name, version=versions[name]) for name in versions.keys() - _SET_BY_POLICY}
         books = books.using(**{name: table.read() for name, table in tables.items()})
         books._stored_entries = tables.get("entries")
         return books

@@ -39,9 +39,12 @@ def entry_history(raw: RawTables) -> DataFrame:
 
     def at_each_moment(rows: DataFrame) -> DataFrame:
         """To the ledger's rules, a transaction at one moment is a transaction of its own."""
-        holding = rows.join(moments, "transaction_id").where("valid_from <= moment AND (moment < valid_to) IS NOT FALSE")
-        state = F.struct("transaction_id", "moment", "next_moment")
-        return holding.withColumn("transaction_id", state).drop("valid_from", "valid_to", "moment", "next_moment")
+        return (
+            rows.join(moments, "transaction_id")
+            .where("valid_from <= moment AND (moment < valid_to) IS NOT FALSE")
+            .withColumn("transaction_id", F.struct("transaction_id", "moment", "next_moment"))
+            .drop("valid_from", "valid_to", "moment", "next_moment")
+        )
 
     made, paid, disputed = map(at_each_moment, periods)
     states = ledger_view(post_entries(transactions.match_legs(made, paid), dispute_standing(disputed)))

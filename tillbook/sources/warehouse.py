@@ -121,7 +121,8 @@ class StoredTable:
             rows, folders = latest_rows(combined, key.columns, by=["_version"]), []
         folder = _new_data_folder()
         rows.write.parquet(f"{self.path}/{folder}")
-        patches = {"key": astuple(key), "folders": [*folders, folder], "months": sorted({*self.patched_months, *months})}
+        months = sorted({*self.patched_months, *months})
+        patches = {"key": astuple(key), "folders": [*folders, folder], "months": months}
         self._commit(self.parts, schema, {**self.notes, **notes}, patches)
 
     def amend(self, schema: StructType, notes: Notes | None = None) -> None:
