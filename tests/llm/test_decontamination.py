@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, frame, sentence, with_clashes
 from tillbook.llm import decontamination
-from tillbook.llm.decontamination import OverlapRule, drop_contaminated, flag_contamination
+from tillbook.llm.decontamination import OverlapRule, drop_contaminated, find_overlaps, flag_contamination
 
 ITEMS = "item_id text"
 ITEM = [f"q{i}" for i in range(13)]
@@ -51,6 +51,11 @@ def test_odd_rows_on_both_sides(spark):
     assert sorted(map(tuple, kept), key=repr) == sorted((row + ("extra",) * 4 for row in clean), key=repr)
 
 
+def test_one_token_repeated_on_both_sides_is_one_overlap(spark):
+    found = find_overlaps(frame(spark, [(1, "la " * 300_000)]), frame(spark, [(7, "la " * 500)], ITEMS))
+    assert found.select("doc_id", "item_id", "first_hit", "last_hit").collect() == [(1, 7, 0, 300_000 - 6)]
+
+
 def test_empty_tables_overlap_nothing(spark):
     one = [(1, " ".join(ITEM))]
     assert flag_contamination(frame(spark, one), frame(spark, [], ITEMS)).collect() == [(*one[0], False, [])]

@@ -92,15 +92,19 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule | Non
 
     def hits_in_block(block: int) -> DataFrame:
         seeds = items.select("seed").where(F.pmod("seed", F.lit(n_blocks)) == block).distinct()
-        found = corpus.join(F.broadcast(seeds), "seed", "left_semi")
-        return stored(found.select(*DOCUMENT_KEY, "seed", "at", _surroundings(rule).alias("doc_tokens")))
+        # Repetitive text hits a seed over and over in the same surroundings, which are verified once.
+        return stored(
+            corpus.join(F.broadcast(seeds), "seed", "left_semi")
+            .groupBy(*DOCUMENT_KEY, "seed", _surroundings(rule).alias("doc_tokens"))
+            .agg(F.min("at").alias("first_hit"), F.max("at").alias("last_hit"))
+        )
 
     hits = union_all([hits_in_block(block) for block in range(n_blocks)])
     return (
         lookup_join(hits, items, ["seed"], "inner", spread_by="doc_id")
         .where(_agree_in_a_window(F.col("doc_tokens"), F.col("item_tokens"), F.col("needed"), rule.window))
         .groupBy(*DOCUMENT_KEY, "item_id")
-        .agg(F.min("at").alias("first_hit"), F.max("at").alias("last_hit"))
+        .agg(F.min("first_hit").alias("first_hit"), F.max("last_hit").alias("last_hit"))
     )
 
 
