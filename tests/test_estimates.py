@@ -230,6 +230,10 @@ def test_dispute_risk_does_not_see_the_disputes_of_scored_sales(spark, tmp_path,
     assert dict(values(undisputed, "transaction_id", "risk")) == pytest.approx(risks, rel=1e-6)
 
 
-@pytest.mark.parametrize("job", sorted(set(JOBS) - set(sql.stated_jobs()) - {"load_csv_sources"}))
+# These read CSV instead of Parquet, or return the calendar even without facts.
+NOT_ESTIMATES = {"load_csv_sources", "daily_close_from_csv", "metric_query_on_spine"}
+
+
+@pytest.mark.parametrize("job", sorted(set(JOBS) - set(sql.stated_jobs()) - NOT_ESTIMATES))
 def test_nothing_is_estimated_from_empty_tables(spark, empty, job):
     assert JOBS[job](spark, empty).isEmpty()
