@@ -84,3 +84,30 @@ def test_pruning_keeps_pairs_at_the_threshold_and_drops_distant_ones():
         return sum(len(minhash.survivors(signatures, i, np.array([i + 1]), least)) for i in range(0, 1000, 2))
 
     assert (n_surviving(80), n_surviving(45)) == (500, 0)
+
+
+@pytest.mark.parametrize("operator", [link_near_duplicates, drop_near_duplicates])
+def test_a_large_group_costs_linear_work_without_its_original_and_behind_an_outlier(spark, monkeypatch, operator):
+    monkeypatch.setattr(jaccard_join, "SIGNATURES_PER_BLOCK", 20)
+    monkeypatch.setattr(jaccard_join, "TEXTS_PER_BLOCK", 20)
+    in_tiles, copies_per_member = jaccard_join._in_tiles, []
+
+    def in_tiles_and_count(members):
+        tiles = in_tiles(members)
+        copies_per_member.append(tiles.count() / members.count())
+        return tiles
+
+    monkeypatch.setattr(jaccard_join, "_in_tiles", in_tiles_and_count)
+    rng, original = random.Random(2), [f"w{i}" for i in range(300)]
+
+    def edited(n_edits: int) -> str:
+        places = rng.sample(range(len(original)), n_edits)
+        return " ".join(f"edit{rng.random()}" if at in places else word for at, word in enumerate(original))
+
+    rows = list(enumerate([edited(14), *(edited(3) for _ in range(300))]))
+    expected, found = classes_by_brute_force(rows), operator(frame(spark, rows)).collect()
+    if operator is link_near_duplicates:
+        assert sorted(((row.doc_id, row.class_id, row.n_links) for row in found), key=repr) == expected
+    else:
+        assert sorted(row.doc_id for row in found) == [0, 1]
+    assert max(copies_per_member) < 1.5

@@ -8,10 +8,11 @@ values are compared a few at a time, and a pair is dropped once it is unlikely t
    them into neighbourhoods, and only texts in a neighbourhood are looked at again.
 3. Within a neighbourhood, every pair that survives pruning is verified on its full sets of shingles.
 
-A large band or neighbourhood is first compared with its earliest member. The members close to that one are
-its core, whose links among each other follow without comparing them. The rest is split into blocks, and each
-pair of blocks not both of the core is a unit of work of bounded size. Pairs of documents never leave a task:
-it reports each node's count of links and one edge of a spanning forest.
+A large band or neighbourhood is first compared with its centre, which stands for what most of its members
+have in common. The members close to the centre are its core, whose links among each other follow without
+comparing them. The rest is split into blocks, and each pair of blocks not both of the core is a unit of work
+of bounded size. So the choice of a centre changes the cost, but loses no link. Pairs of documents never leave
+a task: it reports each node's count of links and one edge of a spanning forest.
 """
 
 from collections.abc import Callable, Iterator
@@ -61,13 +62,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None)
 def _linked_texts(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     """Per distinct text whose rows have links: its `digest`, `class_id`, whether it `leads_class`, and `n_links`.
 
-    Jaccard distance obeys the triangle inequality, so texts within half the allowed distance of one text are
-    all linked to each other. Within the whole of it they are only connected, and `n_links` is then too high.
+    Unless `count_links` is set, cores are wider and `n_links` may be too high.
     """
-    core_threshold = (1 + similarity.exact_threshold) / 2 if count_links else similarity.exact_threshold
     nodes = stored(_nodes(docs, similarity))
     neighbourhoods = connected_components(_plausible_links(nodes, similarity))
-    verified = _verified_links(_neighbours_texts(docs, nodes, neighbourhoods), similarity, core_threshold)
+    verified = _verified_links(_neighbours_texts(docs, nodes, neighbourhoods), similarity, count_links)
     members = stored(
         nodes.join(verified.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
         .withColumn("n_links", F.expr("coalesce(n_links, 0) + n_copies - 1"))
@@ -112,51 +111,93 @@ def _plausible_links(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     shared = stored(banded.groupBy("group").count().where("count > 1").select("group"))
     members = (
         lookup_join(banded, shared, ["group"], "left_semi", spread_by="node")
-        .join(nodes.select("node", "first_id", "signature"), "node")
+        .join(nodes.select("node", "n_copies", "signature"), "node")
         .withColumn("fill", F.lit(1 / SIGNATURES_PER_BLOCK))
     )
-    least_matches = similarity.least_matches()
-    with _with_cores(members, "signature", partial(minhash.are_plausible, least_matches=least_matches)) as marked:
-        tiles = _in_tiles(marked).mapInArrow(partial(_prune_tiles, least_matches=least_matches), "node long, root long")
-        return stored(tiles.union(marked.where("centre IS NOT NULL").select("node", "centre")).distinct())
+    prune = partial(_prune_tiles, least_matches=similarity.least_matches())
+    are_close = partial(minhash.are_plausible, least_matches=similarity.least_matches())
+
+    def centre_of(signatures: pa.Array, typical: int) -> bytes:
+        return signatures[typical].as_py()
+
+    with _split_at_cores(members, "signature", centre_of, are_close) as (tiles, within_cores):
+        return stored(tiles.mapInArrow(prune, "node long, root long").union(within_cores.drop("n_links")).distinct())
 
 
 def _neighbours_texts(docs: DataFrame, nodes: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
     members = neighbourhoods.union(neighbourhoods.select("root", "root").distinct()).join(nodes, "node")
     fill = f"double(greatest(1 / {TEXTS_PER_BLOCK}, n_bytes / {TEXT_BYTES_PER_BLOCK})) AS fill"
     texts = docs.select(_digest(), columns.or_empty("text").alias("text")).dropDuplicates(["digest"])
-    return members.join(texts, "digest").selectExpr(
-        "root AS group", "node", "first_id", "n_copies", "signature", "text", fill
-    )
+    return members.join(texts, "digest").selectExpr("root AS group", "node", "n_copies", "signature", "text", fill)
 
 
-def _verified_links(members: DataFrame, similarity: Similarity, core_threshold: Fraction) -> DataFrame:
+def _verified_links(members: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
+    """Rows of a `node`, a `root` that it is connected to, and a part of its `n_links`.
+
+    Jaccard distance obeys the triangle inequality, so texts within half the allowed distance of any one set are
+    all linked to each other. To count links, that set is the shingles that most members hold: the original of a
+    group of edited copies, even if the corpus lacks it. Texts within the whole distance of a member are only
+    connected, which is enough to find classes.
+    """
+
+    def centre_of(texts: pa.Array, typical: int) -> bytes:
+        return similarity.common_shingles(texts if count_links else texts.slice(typical, 1))
+
+    threshold = (1 + similarity.exact_threshold) / 2 if count_links else similarity.exact_threshold
     verify = partial(_verify_tiles, similarity=similarity, least_matches=similarity.least_matches())
-    with _with_cores(members, "text", partial(similarity.are_within, threshold=core_threshold)) as marked:
-        cores = marked.where("centre IS NOT NULL")
-        totals = cores.groupBy("centre").agg(F.sum("n_copies").alias("total"))
-        within_cores = lookup_join(cores, totals, ["centre"], "inner", spread_by="node")
-        across = _in_tiles(marked).mapInArrow(verify, "node long, root long, n_links long")
-        return stored(across.union(within_cores.selectExpr("node", "centre", "total - n_copies")))
+    are_close = partial(similarity.are_within, threshold=threshold)
+    with _split_at_cores(members, "text", centre_of, are_close) as (tiles, within_cores):
+        return stored(tiles.mapInArrow(verify, "node long, root long, n_links long").union(within_cores))
 
 
 @contextmanager
-def _with_cores(
-    members: DataFrame, compared: str, are_close: Callable[[pa.Array, pa.Array], np.ndarray]
-) -> Iterator[DataFrame]:
-    """`members` with `centre`: the earliest node of a `group` that fills more than a block, for those close to it."""
+def _split_at_cores(
+    members: DataFrame,
+    compared: str,
+    centre_of: Callable[[pa.Array, int], bytes],
+    are_close: Callable[[pa.Array, pa.Array], np.ndarray],
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The tiles in which `members` are still to be compared, and the links within cores, which need no comparing."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in ragged.sliced(batches, compared):
-            yield batch.select(["group", "node", "centre"]).filter(are_close(batch[compared], batch["of_centre"]))
+            yield batch.select(["group", "node", "n_copies"]).filter(are_close(batch[compared], batch["centre"]))
 
     with stored_meanwhile(members) as rows:
-        earliest = F.expr("min(struct(first_id IS NULL, first_id, node)).node AS node")
-        large = rows.groupBy("group").agg(earliest, F.sum("fill").alias("blocks")).where("blocks > 1")
-        centres = rows.join(large, ["group", "node"]).selectExpr("group", "node AS centre", f"{compared} AS of_centre")
-        paired = lookup_join(rows, stored(centres), ["group"], "inner", spread_by="node")
-        cores = stored(paired.mapInArrow(mark, "group long, node long, centre long"))
-        yield rows.join(cores, ["group", "node"], "left")
+        paired = lookup_join(rows, stored(_centres(rows, compared, centre_of)), ["group"], "inner", spread_by="node")
+        cores = stored(paired.mapInArrow(mark, "group long, node long, n_copies long"))
+        marked = rows.join(cores.selectExpr("group", "node", "true AS in_core"), ["group", "node"], "left")
+        yield _in_tiles(marked.fillna({"in_core": False})), _links_within(cores)
+
+
+def _centres(members: DataFrame, compared: str, centre_of: Callable[[pa.Array, int], bytes]) -> DataFrame:
+    """The `centre` of each `group` that fills more than a block.
+
+    Every block proposes one, from its values of `compared` and the place of its most typical row. The block
+    whose rows agree best with that row wins.
+    """
+
+    def propose(block: pa.Table) -> pa.Table:
+        typical, support = minhash.most_typical(block["signature"].combine_chunks())
+        centre = centre_of(block[compared].combine_chunks(), typical)
+        return pa.table({"group": block["group"].slice(0, 1), "support": [support], "centre": [centre]})
+
+    large = stored(members.groupBy("group").agg(F.ceil(F.sum("fill")).alias("n_blocks")).where("n_blocks > 1"))
+    return (
+        lookup_join(members, large, ["group"], "inner", spread_by="node")
+        .withColumn("block", F.expr("pmod(xxhash64(node), n_blocks)"))
+        .groupBy("group", "block")
+        .applyInArrow(propose, "group long, support double, centre binary")
+        .groupBy("group")
+        .agg(F.expr("max(struct(support, centre)).centre AS centre"))
+    )
+
+
+def _links_within(cores: DataFrame) -> DataFrame:
+    """For each `node` of a core, the core's least node as `root`, and the rows of its other nodes as `n_links`."""
+    totals = cores.groupBy("group").agg(F.min("node").alias("root"), F.sum("n_copies").alias("total"))
+    joined = lookup_join(cores, totals, ["group"], "inner", spread_by="node")
+    return joined.selectExpr("node", "root", "total - n_copies AS n_links")
 
 
 def _in_tiles(members: DataFrame) -> DataFrame:
@@ -165,19 +206,19 @@ def _in_tiles(members: DataFrame) -> DataFrame:
     `side` is -1 or 1 for the two blocks of a tile, and 0 where a block meets itself.
     """
     sizes = members.groupBy("group").agg(
-        F.expr("int(ceil(sum(if(centre IS NULL, fill, 0)))) AS n_outer"),
-        F.expr("int(ceil(sum(if(centre IS NULL, 0, fill)))) AS n_core"),
+        F.expr("int(ceil(sum(if(in_core, 0, fill)))) AS n_outer"),
+        F.expr("int(ceil(sum(if(in_core, fill, 0)))) AS n_core"),
     )
-    large = stored(sizes.where("n_core > 0"))
-    own = F.expr("if(centre IS NULL, pmod(hash(node), n_outer), n_outer + pmod(hash(node), n_core))")
+    large = stored(sizes.where("n_core > 0 OR n_outer > 1"))
+    own = F.expr("if(in_core, n_outer + pmod(hash(node), n_core), pmod(hash(node), n_outer))")
     other = F.col("other")
     tile = F.xxhash64("group", F.least(own, other), F.greatest(own, other))
     return (
         lookup_join(members, large, ["group"], "left", spread_by="node")
         .fillna({"n_outer": 1, "n_core": 0})
-        .withColumn("other", F.explode(columns.indexes(F.expr("n_outer + if(centre IS NULL, n_core, 0)"))))
+        .withColumn("other", F.explode(columns.indexes(F.expr("n_outer + if(in_core, 0, n_core)"))))
         .withColumns({"tile": tile, "side": F.sign(own - other).cast("byte")})
-        .drop("group", "first_id", "fill", "centre", "n_outer", "n_core", "other")
+        .drop("group", "fill", "in_core", "n_outer", "n_core", "other")
         .repartition("tile")
         .sortWithinPartitions("tile", "node")
     )

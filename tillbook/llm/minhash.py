@@ -64,11 +64,20 @@ class Similarity:
         padded[ragged.ranges(offsets[:-1], words.lengths)] = words.values
         return ragged.gram_hashes(Ragged(padded, offsets), self.shingle_words)
 
-    def are_within(self, texts: pa.Array, others: pa.Array, threshold: Fraction) -> np.ndarray:
-        """Whether each text and the other in its place have a Jaccard index of `threshold` or more."""
-        shingles = self.shingles(pa.concat_arrays([texts, others]))
-        sets = [set(part.tolist()) for part in np.split(shingles.values, shingles.offsets[1:-1])]
-        return np.array([len(a & b) >= threshold * len(a | b) for a, b in zip(sets, sets[len(texts) :])])
+    def common_shingles(self, texts: pa.Array) -> bytes:
+        """The set of the shingles that more than half of `texts` hold, as one binary value."""
+        shingles, n_holding = np.unique(np.concatenate(self._shingle_sets(texts)), return_counts=True)
+        return shingles[2 * n_holding > len(texts)].astype("<u8").tobytes()
+
+    def are_within(self, texts: pa.Array, sets: pa.Array, threshold: Fraction) -> np.ndarray:
+        """Whether each text and the `common_shingles` in its place have a Jaccard index of `threshold` or more."""
+
+        def is_within(own: np.ndarray, packed: bytes) -> bool:
+            other = np.frombuffer(packed, dtype="<u8")
+            common = len(np.intersect1d(own, other, assume_unique=True))
+            return common >= threshold * (len(own) + len(other) - common)
+
+        return np.fromiter(map(is_within, self._shingle_sets(texts), sets.to_pylist()), dtype=bool)
 
     def signatures(self, texts: pa.Array) -> pa.Array:
         """For each text, its least shingle under each of `N_HASHES` permutations, as one binary value."""
@@ -80,11 +89,25 @@ class Similarity:
         shortened = (least * multipliers[::-1] >> np.uint32(16)).astype("<u2")
         return pa.array([row.tobytes() for row in shortened], pa.binary())
 
+    def _shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        shingles = self.shingles(texts)
+        in_order = map(np.sort, np.split(shingles.values, shingles.offsets[1:-1]))
+        return [part[ragged.run_starts(part)] for part in in_order]
+
 
 def as_matrix(signatures: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(signatures.to_pylist()), dtype="<u2").reshape(-1, N_HASHES)
 
 
+def most_typical(signatures: pa.Array) -> tuple[int, float]:
+    """The row that agrees best with the majority, and its matches with the other rows, per row."""
+    matrix = as_matrix(signatures)
+    # A value that more than half of the rows hold is their median.
+    majority = np.sort(matrix, axis=0)[len(matrix) // 2]
+    row = int((matrix == majority).sum(axis=1).argmax())
+    return row, float((matrix == matrix[row]).sum() - N_HASHES) / len(matrix)
+
+
 def are_plausible(signatures: pa.Array, others: pa.Array, least_matches: list[int]) -> np.ndarray:
     """Whether each signature and the other in its place survive every step."""
     matches = (as_matrix(signatures) == as_matrix(others)).cumsum(axis=1)
