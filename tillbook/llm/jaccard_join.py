@@ -30,6 +30,7 @@ from tillbook.llm.frames import stored, stored_meanwhile
 from tillbook.llm.minhash import Similarity
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import lookup_join
+from tillbook.operators.key_filter import KeyFilter
 
 SIGNATURES_PER_BLOCK = 4096
 TEXTS_PER_BLOCK = 512
@@ -125,9 +126,12 @@ def _plausible_links(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _neighbours_texts(docs: DataFrame, nodes: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
-    members = neighbourhoods.union(neighbourhoods.select("root", "root").distinct()).join(nodes, "node")
+    """The nodes of each neighbourhood with their texts. Most other rows, copies included, are dropped at the scan."""
+    members = stored(neighbourhoods.union(neighbourhoods.select("root", "root").distinct()).join(nodes, "node"))
     fill = f"double(greatest(1 / {TEXTS_PER_BLOCK}, n_bytes / {TEXT_BYTES_PER_BLOCK})) AS fill"
-    texts = docs.select(_digest(), columns.or_empty("text").alias("text")).dropDuplicates(["digest"])
+    wanted = KeyFilter(members.selectExpr("first_id AS doc_id"), nullable=("doc_id",))
+    rows = wanted.roughly(docs.select("doc_id", "text"))
+    texts = rows.select(_digest(), columns.or_empty("text").alias("text")).dropDuplicates(["digest"])
     return members.join(texts, "digest").selectExpr("root AS group", "node", "n_copies", "signature", "text", fill)
 
 
