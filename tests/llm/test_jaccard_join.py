@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, frame, prose, sentence, with_clashes, words_of
-from tillbook.llm import jaccard_join, minhash
+from tillbook.llm import jaccard_join, minhash, tiling
 from tillbook.llm.jaccard_join import drop_near_duplicates, link_near_duplicates
 from tillbook.llm.minhash import Similarity
 
@@ -86,28 +86,50 @@ def test_pruning_keeps_pairs_at_the_threshold_and_drops_distant_ones():
     assert (n_surviving(80), n_surviving(45)) == (500, 0)
 
 
-@pytest.mark.parametrize("operator", [link_near_duplicates, drop_near_duplicates])
-def test_a_large_group_costs_linear_work_without_its_original_and_behind_an_outlier(spark, monkeypatch, operator):
+def edited_copies(n_words: int, edits: list[int]) -> list[str]:
+    """Copies of one text, each with so many of its words replaced by new ones."""
+    rng = random.Random(2)
+    places = [rng.sample(range(n_words), n_edits) for n_edits in edits]
+    return [" ".join(f"new{rng.random()}" if at in edited else f"w{at}" for at in range(n_words)) for edited in places]
+
+
+@pytest.mark.parametrize(
+    "texts",
+    [
+        pytest.param(edited_copies(300, [14] + [3] * 300), id="behind an outlier and without the original"),
+        pytest.param(edited_copies(64, [1] * 600) * 2, id="mostly too far apart to be linked"),
+    ],
+)
+def test_a_large_group_of_edited_copies_costs_linear_work(spark, monkeypatch, texts):
     monkeypatch.setattr(jaccard_join, "SIGNATURES_PER_BLOCK", 20)
     monkeypatch.setattr(jaccard_join, "TEXTS_PER_BLOCK", 20)
-    in_tiles, copies_per_member = jaccard_join._in_tiles, []
+    in_tiles, texts_in_tiles = tiling._in_tiles, []
 
     def in_tiles_and_count(members):
         tiles = in_tiles(members)
-        copies_per_member.append(tiles.count() / members.count())
+        if "text" in tiles.columns:
+            texts_in_tiles.append(tiles.count())
+        else:
+            assert tiles.count() < 1.5 * members.count()
         return tiles
 
-    monkeypatch.setattr(jaccard_join, "_in_tiles", in_tiles_and_count)
-    rng, original = random.Random(2), [f"w{i}" for i in range(300)]
+    monkeypatch.setattr(tiling, "_in_tiles", in_tiles_and_count)
+    rows = list(enumerate(texts))
+    docs, expected = frame(spark, rows), classes_by_brute_force(rows)
+    assert classes(docs) == expected
+    assert sorted(row.doc_id for row in drop_near_duplicates(docs).collect()) == sorted({row[1] for row in expected})
+    assert max(texts_in_tiles) < 1.5 * len(set(texts))
+
+
+def test_twins_form_a_class_only_if_they_are_linked_to_each_other_or_to_a_third_text(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TEXTS_PER_BLOCK", 2)
 
-    def edited(n_edits: int) -> str:
-        places = rng.sample(range(len(original)), n_edits)
-        return " ".join(f"edit{rng.random()}" if at in places else word for at, word in enumerate(original))
+    def twins(stem: str, n_own: int) -> list[str]:
+        shared = [f"{stem}{i}" for i in range(84)]
+        return [" ".join(shared + [f"{stem}.{twin}.{i}" for i in range(n_own)]) for twin in range(4)]
 
-    rows = list(enumerate([edited(14), *(edited(3) for _ in range(300))]))
-    expected, found = classes_by_brute_force(rows), operator(frame(spark, rows)).collect()
-    if operator is link_near_duplicates:
-        assert sorted(((row.doc_id, row.class_id, row.n_links) for row in found), key=repr) == expected
-    else:
-        assert sorted(row.doc_id for row in found) == [0, 1]
-    assert max(copies_per_member) < 1.5
+    # With 80 shingles in common, 10 of their own are right at the threshold, and 11 are below it.
+    rows = list(enumerate([*twins("a", 10), *twins("b", 11), *twins("c", 11), twins("c", 0)[0], twins("b", 11)[1]]))
+    expected = classes_by_brute_force(rows)
+    assert {class_id for _, class_id, _ in expected} == {0, 4, 5, 6, 7, 8}
+    assert classes(frame(spark, rows)) == expected

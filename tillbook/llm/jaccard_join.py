@@ -8,16 +8,12 @@ values are compared a few at a time, and a pair is dropped once it is unlikely t
    them into neighbourhoods, and only texts in a neighbourhood are looked at again.
 3. Within a neighbourhood, every pair that survives pruning is verified on its full sets of shingles.
 
-A large band or neighbourhood is first compared with its centre, which stands for what most of its members
-have in common. The members close to the centre are its core, whose links among each other follow without
-comparing them. The rest is split into blocks, and each pair of blocks not both of the core is a unit of work
-of bounded size. So the choice of a centre changes the cost, but loses no link. Pairs of documents never leave
-a task: it reports each node's count of links and one edge of a spanning forest.
+In a large neighbourhood, texts that differ only in shingles of their own are verified once for all of them.
+Large bands and neighbourhoods are then cut into tiles of bounded size. Pairs of documents never leave a task:
+it reports each node's count of links and one edge of a spanning forest.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-from fractions import Fraction
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -28,6 +24,7 @@ from pyspark.sql import functions as F
 from tillbook.llm import columns, minhash, ragged
 from tillbook.llm.frames import stored, stored_meanwhile
 from tillbook.llm.minhash import Similarity
+from tillbook.llm.tiling import in_large_groups, split_at_cores
 from tillbook.operators.components import connected_components
 from tillbook.operators.joins import lookup_join
 from tillbook.operators.key_filter import KeyFilter
@@ -67,7 +64,9 @@ def _linked_texts(docs: DataFrame, similarity: Similarity, count_links: bool) ->
     """
     nodes = stored(_nodes(docs, similarity))
     neighbourhoods = connected_components(_plausible_links(nodes, similarity))
-    verified = _verified_links(_neighbours_texts(docs, nodes, neighbourhoods), similarity, count_links)
+    with stored_meanwhile(_neighbours_texts(docs, nodes, neighbourhoods)) as neighbours:
+        twins = stored(_twins(in_large_groups(neighbours), similarity))
+        verified = _passed_on_to(twins, _verified_links(_stand_ins(neighbours, twins), similarity, count_links))
     members = stored(
         nodes.join(verified.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
         .withColumn("n_links", F.expr("coalesce(n_links, 0) + n_copies - 1"))
@@ -121,7 +120,7 @@ def _plausible_links(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     def centre_of(signatures: pa.Array, typical: int) -> bytes:
         return signatures[typical].as_py()
 
-    with _split_at_cores(members, "signature", centre_of, are_close) as (tiles, within_cores):
+    with split_at_cores(members, "signature", centre_of, are_close) as (tiles, within_cores):
         return stored(tiles.mapInArrow(prune, "node long, root long").union(within_cores.drop("n_links")).distinct())
 
 
@@ -135,6 +134,57 @@ def _neighbours_texts(docs: DataFrame, nodes: DataFrame, neighbourhoods: DataFra
     return members.join(texts, "digest").selectExpr("root AS group", "node", "n_copies", "signature", "text", fill)
 
 
+def _twins(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `node` that has twins, with the least of them as `stand_in`, their `n_rows`, and its `n_links` among them.
+
+    A shingle that only one text of a `group` holds adds to that text's size, but to no intersection. Twins have
+    as many such shingles as each other and the same others, so each has the same index with any third text.
+    However many copies have one word changed, they make about as many sets of twins as the text has words.
+    """
+
+    @F.arrow_udf("array<long>")
+    def shingles(texts: pa.Array) -> pa.Array:
+        return ragged.map_sliced(lambda part: pa.array(similarity.shingle_sets(part), pa.list_(pa.int64())), texts)
+
+    sets = members.select("group", "node", "n_copies", shingles("text").alias("shingles"))
+    own = (
+        sets.select("group", "node", F.explode_outer("shingles").alias("shingle"))
+        .groupBy("group", "shingle")
+        .agg(F.expr("if(count(*) = 1, min(node), NULL) AS node"))
+        .where("node IS NOT NULL")
+        .groupBy("node")
+        .agg(F.count("*").alias("n_own"), F.bit_xor("shingle").alias("own_hash"))
+    )
+    sizes = sets.selectExpr(
+        "* EXCEPT (shingles)", "size(shingles) AS size", "aggregate(shingles, 0L, (a, b) -> a ^ b) AS whole_hash"
+    )
+    numerator, denominator = similarity.exact_threshold.as_integer_ratio()
+    kind = "xxhash64(group, size, whole_hash ^ own_hash) AS kind"
+    are_linked = f"(size - n_own) * {denominator} >= (size + n_own) * {numerator} AS are_linked"
+    profiles = stored(sizes.join(own, "node", "left").fillna(0).selectExpr("node", "n_copies", kind, are_linked))
+    kinds = profiles.groupBy("kind").agg(
+        F.min("node").alias("stand_in"), F.sum("n_copies").alias("n_rows"), F.count("*").alias("n_twins")
+    )
+    return lookup_join(profiles, kinds.where("n_twins > 1"), ["kind"], "inner", spread_by="node").selectExpr(
+        "node", "stand_in", "n_rows", "if(are_linked, n_rows - n_copies, 0) AS n_links"
+    )
+
+
+def _stand_ins(members: DataFrame, twins: DataFrame) -> DataFrame:
+    """`members` with one node for each set of twins, whose rows all count as its copies."""
+    chosen = members.join(twins, "node", "left").where("stand_in IS NULL OR stand_in = node")
+    return chosen.withColumn("n_copies", F.coalesce("n_rows", "n_copies")).select(members.columns)
+
+
+def _passed_on_to(twins: DataFrame, links: DataFrame) -> DataFrame:
+    """`links`, and for each twin those among its twins and those that were found for its stand-in."""
+    found = links.groupBy(F.col("node").alias("stand_in")).agg(F.sum("n_links").alias("n_found"))
+    of_twins = lookup_join(twins, found, ["stand_in"], "left", spread_by="node").selectExpr(
+        "node", "stand_in AS root", "n_links + if(node = stand_in, 0, coalesce(n_found, 0)) AS n_links"
+    )
+    return links.union(stored(of_twins.where("n_links > 0")))
+
+
 def _verified_links(members: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     """Rows of a `node`, a `root` that it is connected to, and a part of its `n_links`.
 
@@ -150,84 +200,10 @@ def _verified_links(members: DataFrame, similarity: Similarity, count_links: boo
     threshold = (1 + similarity.exact_threshold) / 2 if count_links else similarity.exact_threshold
     verify = partial(_verify_tiles, similarity=similarity, least_matches=similarity.least_matches())
     are_close = partial(similarity.are_within, threshold=threshold)
-    with _split_at_cores(members, "text", centre_of, are_close) as (tiles, within_cores):
+    with split_at_cores(members, "text", centre_of, are_close) as (tiles, within_cores):
         return stored(tiles.mapInArrow(verify, "node long, root long, n_links long").union(within_cores))
 
 
-@contextmanager
-def _split_at_cores(
-    members: DataFrame,
-    compared: str,
-    centre_of: Callable[[pa.Array, int], bytes],
-    are_close: Callable[[pa.Array, pa.Array], np.ndarray],
-) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """The tiles in which `members` are still to be compared, and the links within cores, which need no comparing."""
-
-    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in ragged.sliced(batches, compared):
-            yield batch.select(["group", "node", "n_copies"]).filter(are_close(batch[compared], batch["centre"]))
-
-    with stored_meanwhile(members) as rows:
-        paired = lookup_join(rows, stored(_centres(rows, compared, centre_of)), ["group"], "inner", spread_by="node")
-        cores = stored(paired.mapInArrow(mark, "group long, node long, n_copies long"))
-        marked = rows.join(cores.selectExpr("group", "node", "true AS in_core"), ["group", "node"], "left")
-        yield _in_tiles(marked.fillna({"in_core": False})), _links_within(cores)
-
-
-def _centres(members: DataFrame, compared: str, centre_of: Callable[[pa.Array, int], bytes]) -> DataFrame:
-    """The `centre` of each `group` that fills more than a block.
-
-    Every block proposes one, from its values of `compared` and the place of its most typical row. The block
-    whose rows agree best with that row wins.
-    """
-
-    def propose(block: pa.Table) -> pa.Table:
-        typical, support = minhash.most_typical(block["signature"].combine_chunks())
-        centre = centre_of(block[compared].combine_chunks(), typical)
-        return pa.table({"group": block["group"].slice(0, 1), "support": [support], "centre": [centre]})
-
-    large = stored(members.groupBy("group").agg(F.ceil(F.sum("fill")).alias("n_blocks")).where("n_blocks > 1"))
-    return (
-        lookup_join(members, large, ["group"], "inner", spread_by="node")
-        .withColumn("block", F.expr("pmod(xxhash64(node), n_blocks)"))
-        .groupBy("group", "block")
-        .applyInArrow(propose, "group long, support double, centre binary")
-        .groupBy("group")
-        .agg(F.expr("max(struct(support, centre)).centre AS centre"))
-    )
-
-
-def _links_within(cores: DataFrame) -> DataFrame:
-    """For each `node` of a core, the core's least node as `root`, and the rows of its other nodes as `n_links`."""
-    totals = cores.groupBy("group").agg(F.min("node").alias("root"), F.sum("n_copies").alias("total"))
-    joined = lookup_join(cores, totals, ["group"], "inner", spread_by="node")
-    return joined.selectExpr("node", "root", "total - n_copies AS n_links")
-
-
-def _in_tiles(members: DataFrame) -> DataFrame:
-    """Deal each `group` into blocks by `fill`, and bring the rows of two blocks together as one `tile`.
-
-    `side` is -1 or 1 for the two blocks of a tile, and 0 where a block meets itself.
-    """
-    sizes = members.groupBy("group").agg(
-        F.expr("int(ceil(sum(if(in_core, 0, fill)))) AS n_outer"),
-        F.expr("int(ceil(sum(if(in_core, fill, 0)))) AS n_core"),
-    )
-    large = stored(sizes.where("n_core > 0 OR n_outer > 1"))
-    own = F.expr("if(in_core, n_outer + pmod(hash(node), n_core), pmod(hash(node), n_outer))")
-    other = F.col("other")
-    tile = F.xxhash64("group", F.least(own, other), F.greatest(own, other))
-    return (
-        lookup_join(members, large, ["group"], "left", spread_by="node")
-        .fillna({"n_outer": 1, "n_core": 0})
-        .withColumn("other", F.explode(columns.indexes(F.expr("n_outer + if(in_core, 0, n_core)"))))
-        .withColumns({"tile": tile, "side": F.sign(own - other).cast("byte")})
-        .drop("group", "fill", "in_core", "n_outer", "n_core", "other")
-        .repartition("tile")
-        .sortWithinPartitions("tile", "node")
-    )
-
-
 def _prune_tiles(batches: Iterator[pa.RecordBatch], least_matches: list[int]) -> Iterator[pa.RecordBatch]:
     """Tie each node to the least one of its tile that surviving pairs lead to. Nodes once reached are not compared."""
     for rows, tiles in ragged.whole_groups(batches, "tile"):

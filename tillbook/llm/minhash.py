@@ -64,20 +64,26 @@ class Similarity:
         padded[ragged.ranges(offsets[:-1], words.lengths)] = words.values
         return ragged.gram_hashes(Ragged(padded, offsets), self.shingle_words)
 
+    def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """The distinct `shingles` of each text, as signed integers."""
+        shingles = self.shingles(texts)
+        in_order = map(np.sort, np.split(shingles.values.view(np.int64), shingles.offsets[1:-1]))
+        return [part[ragged.run_starts(part)] for part in in_order]
+
     def common_shingles(self, texts: pa.Array) -> bytes:
         """The set of the shingles that more than half of `texts` hold, as one binary value."""
-        shingles, n_holding = np.unique(np.concatenate(self._shingle_sets(texts)), return_counts=True)
-        return shingles[2 * n_holding > len(texts)].astype("<u8").tobytes()
+        shingles, n_holding = np.unique(np.concatenate(self.shingle_sets(texts)), return_counts=True)
+        return shingles[2 * n_holding > len(texts)].astype("<i8").tobytes()
 
     def are_within(self, texts: pa.Array, sets: pa.Array, threshold: Fraction) -> np.ndarray:
         """Whether each text and the `common_shingles` in its place have a Jaccard index of `threshold` or more."""
 
         def is_within(own: np.ndarray, packed: bytes) -> bool:
-            other = np.frombuffer(packed, dtype="<u8")
+            other = np.frombuffer(packed, dtype="<i8")
             common = len(np.intersect1d(own, other, assume_unique=True))
             return common >= threshold * (len(own) + len(other) - common)
 
-        return np.fromiter(map(is_within, self._shingle_sets(texts), sets.to_pylist()), dtype=bool)
+        return np.fromiter(map(is_within, self.shingle_sets(texts), sets.to_pylist()), dtype=bool)
 
     def signatures(self, texts: pa.Array) -> pa.Array:
         """For each text, its least shingle under each of `N_HASHES` permutations, as one binary value."""
@@ -89,11 +95,6 @@ class Similarity:
         shortened = (least * multipliers[::-1] >> np.uint32(16)).astype("<u2")
         return pa.array([row.tobytes() for row in shortened], pa.binary())
 
-    def _shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
-        shingles = self.shingles(texts)
-        in_order = map(np.sort, np.split(shingles.values, shingles.offsets[1:-1]))
-        return [part[ragged.run_starts(part)] for part in in_order]
-
 
 def as_matrix(signatures: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(signatures.to_pylist()), dtype="<u2").reshape(-1, N_HASHES)
