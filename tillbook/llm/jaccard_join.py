@@ -14,6 +14,7 @@ it reports each node's count of links and one edge of a spanning forest.
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -198,7 +199,9 @@ def _verified_links(members: DataFrame, similarity: Similarity, count_links: boo
         return similarity.common_shingles(texts if count_links else texts.slice(typical, 1))
 
     threshold = (1 + similarity.exact_threshold) / 2 if count_links else similarity.exact_threshold
-    verify = partial(_verify_tiles, similarity=similarity, least_matches=similarity.least_matches())
+    # One neighbourhood may hold millions of pairs right at the threshold, so each gets a far smaller tolerance.
+    least_matches = replace(similarity, tolerance=similarity.tolerance**2).least_matches()
+    verify = partial(_verify_tiles, similarity=similarity, least_matches=least_matches)
     are_close = partial(similarity.are_within, threshold=threshold)
     with split_at_cores(members, "text", centre_of, are_close) as (tiles, within_cores):
         return stored(tiles.mapInArrow(verify, "node long, root long, n_links long").union(within_cores))
