@@ -3,7 +3,9 @@
 import gzip
 import hashlib
 import io
+import os
 import random
+import tracemalloc
 from collections import Counter
 
 import pytest
@@ -42,6 +44,25 @@ def test_files_of_a_lost_attempt_are_not_read_and_no_pages_give_no_records(spark
     assert read_warc(spark, str(tmp_path)).collect() == []
 
 
+def test_tasks_resolve_a_folder_as_spark_does(spark, tmp_path):
+    relative = os.path.relpath(tmp_path)
+    write_warc(frame(spark, [(1, "u", "page")], PAGES), relative)
+    assert len(list(tmp_path.glob("*.warc.gz"))) == 1
+    assert [bytes(row.payload) for row in read_warc(spark, relative).collect()] == [b"page"]
+
+
+def test_a_member_that_overruns_its_frame_is_reported_without_being_held():
+    # Made up for the test: 40 MB of records in a single member, and a sound one after it.
+    sound = warc_records.encode({"WARC-Type": "resource"}, random.Random(0).randbytes(100_000))
+    archive = io.BytesIO(gzip.compress(gzip.decompress(sound) * 400, compresslevel=0) + sound)
+    tracemalloc.start()
+    problems = [record.problem for record in warc_records.read(archive)]
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert problems == ["Content-Length does not frame the block", None]
+    assert peak_bytes < 2 << 20
+
+
 def test_foreign_archives_are_read_and_damage_fails_a_strict_job(spark, tmp_path):
     digest = hashlib.sha256(b"hello").hexdigest()
     head = f"WARC/1.0\r\nwarc-type:\r\n resource\r\nWARC-Block-Digest: sha256:{digest}\r\nContent-Length: 5\r\n\r\n"

@@ -72,7 +72,7 @@ def write_warc(
         "page_id", "url", "payload", "if(page_id <=> original_id, NULL, original_id) AS original_id"
     )
     date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(_write_files, folder=folder, file_bytes=file_bytes, date=date)
+    write = partial(_write_files, folder=Folder(pages.sparkSession, folder).uri, file_bytes=file_bytes, date=date)
     with frugal(pages.sparkSession):
         planned.mapInArrow(write, "name string, n_records long, n_bytes long").write.parquet(f"{folder}/{MANIFEST}")
 
@@ -84,9 +84,10 @@ def read_warc(spark: SparkSession, folder: str, strict: bool = True) -> DataFram
     `problem`, and the headers `record_type`, `record_id`, `url` and `refers_to`. Framing and digests are
     verified. A damaged record fails the job if `strict`, and otherwise gives a row with a `problem`.
     """
-    if Folder(spark, folder).has(MANIFEST):
+    archives = Folder(spark, folder)
+    if archives.has(MANIFEST):
         names = spark.read.parquet(f"{folder}/{MANIFEST}")
-        paths = names.select(F.concat(F.lit(f"{folder}/"), "name").alias("path"))
+        paths = names.select(F.concat(F.lit(f"{archives.uri}/"), "name").alias("path"))
     else:
         files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
         paths = files.select("path")
@@ -162,7 +163,6 @@ def _read_files(batches: Iterator[pa.RecordBatch], strict: bool) -> Iterator[pa.
     yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
 
-def _locate(path: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a path as Spark writes it."""
-    uri = re.sub("^s3[an]:", "s3:", path) if re.match(r"\w+:", path) else f"file://{path}"
-    return FileSystem.from_uri(quote(uri, safe=":/@"))
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a URI as Spark writes it."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=":/@"))

@@ -11,6 +11,7 @@ from typing import BinaryIO, NamedTuple
 # The first bytes of every gzip member.
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
+_STATED_LENGTH = re.compile(rb"\r\ncontent-length\s*:\s*([0-9]{1,18})", re.IGNORECASE)
 _READ_BYTES = 32 << 10
 
 
@@ -54,14 +55,25 @@ def read(stream: BinaryIO) -> Iterator[Record]:
 
 
 def _inflate(stream: BinaryIO, pending: bytes) -> tuple[bytes, bytes]:
-    """The content of the member that begins with `pending`, and what was read beyond it."""
+    """The content of the member that begins with `pending`, and what was read beyond it.
+
+    Content that overruns its frame is passed over, so an archive compressed as one member is never held whole.
+    """
     inflater = zlib.decompressobj(wbits=zlib.MAX_WBITS | 16)
-    parts = [inflater.decompress(pending)]
+    content = bytearray(inflater.decompress(pending))
     while not inflater.eof:
         if not (chunk := stream.read(_READ_BYTES)):
             raise EOFError("the file ends within it")
-        parts.append(inflater.decompress(chunk))
-    return b"".join(parts), inflater.unused_data
+        part = inflater.decompress(chunk)
+        if not _overruns_frame(content):
+            content += part
+    return bytes(content), inflater.unused_data
+
+
+def _overruns_frame(content: bytearray) -> bool:
+    head_end = max(content.find(_BLANK_LINE), 0)
+    stated = _STATED_LENGTH.search(content, 0, head_end)
+    return bool(stated) and len(content) > head_end + int(stated[1]) + 2 * len(_BLANK_LINE)
 
 
 def _next_member(stream: BinaryIO, offset: int) -> bytes:
