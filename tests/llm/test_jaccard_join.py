@@ -93,11 +93,20 @@ def edited_copies(n_words: int, edits: list[int]) -> list[str]:
     return [" ".join(f"new{rng.random()}" if at in edited else f"w{at}" for at in range(n_words)) for edited in places]
 
 
+def sharing_a_passage(n_texts: int) -> list[str]:
+    """Texts that are seven tenths one passage. Of their 100 shingles, some have a partner with 80, some with 79."""
+    passage = [f"w{at}" for at in range(74)]
+    texts = [passage + [f"own{i}.{at}" for at in range(30)] for i in range(n_texts)]
+    shortened = [words[: 83 + i % 2] for i, words in enumerate(texts[:6])]
+    return [" ".join(words) for words in [*texts, *shortened, *(words[:-1] for words in texts[::10])]]
+
+
 @pytest.mark.parametrize(
     "texts",
     [
         pytest.param(edited_copies(300, [14] + [3] * 300), id="behind an outlier and without the original"),
         pytest.param(edited_copies(64, [1] * 600) * 2, id="mostly too far apart to be linked"),
+        pytest.param(sharing_a_passage(600), id="that have only a passage in common"),
     ],
 )
 def test_a_large_group_of_edited_copies_costs_linear_work(spark, monkeypatch, texts):

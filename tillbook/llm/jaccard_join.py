@@ -4,8 +4,8 @@ The pruning is that of Satuluri and Parthasarathy, "Bayesian Locality Sensitive
 values are compared a few at a time, and a pair is dropped once it is unlikely to reach the threshold.
 
 1. Equal texts become one node, whatever their number.
-2. Nodes that agree in a band of their signatures are pruned against each other. The surviving pairs tie
-   them into neighbourhoods, and only texts in a neighbourhood are looked at again.
+2. Nodes that agree in a band of their signatures, or in a crowded band share a rare shingle, are pruned
+   against each other. The surviving pairs tie them into neighbourhoods, and only those are looked at again.
 3. Within a neighbourhood, every pair that survives pruning is verified on its full sets of shingles.
 
 In a large neighbourhood, texts that differ only in shingles of their own are verified once for all of them.
@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm import columns, minhash, ragged
+from tillbook.llm.bands import candidate_groups
 from tillbook.llm.frames import stored, stored_meanwhile
 from tillbook.llm.minhash import Similarity
 from tillbook.llm.tiling import in_large_groups, split_at_cores
@@ -64,7 +65,7 @@ def _linked_texts(docs: DataFrame, similarity: Similarity, count_links: bool) ->
     Unless `count_links` is set, cores are wider and `n_links` may be too high.
     """
     nodes = stored(_nodes(docs, similarity))
-    neighbourhoods = connected_components(_plausible_links(nodes, similarity))
+    neighbourhoods = connected_components(_plausible_links(docs, nodes, similarity))
     with stored_meanwhile(_neighbours_texts(docs, nodes, neighbourhoods)) as neighbours:
         twins = stored(_twins(in_large_groups(neighbours), similarity))
         verified = _passed_on_to(twins, _verified_links(_stand_ins(neighbours, twins), similarity, count_links))
@@ -104,14 +105,29 @@ def _nodes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _plausible_links(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    n_bands, width = similarity.banding()
-    size = width * minhash.VALUE_BYTES
-    keys = (F.xxhash64(F.lit(band), F.substring("signature", band * size + 1, size)) for band in range(n_bands))
-    banded = nodes.select("node", F.explode(F.array(*keys)).alias("group"))
-    shared = stored(banded.groupBy("group").count().where("count > 1").select("group"))
+def _with_texts(docs: DataFrame, some_nodes: DataFrame) -> DataFrame:
+    """`some_nodes` with their `text`. Most other rows of `docs`, copies included, are dropped at the scan."""
+    nodes = stored(some_nodes)
+    wanted = KeyFilter(nodes.selectExpr("first_id AS doc_id"), nullable=("doc_id",))
+    rows = wanted.roughly(docs.select("doc_id", "text"))
+    texts = rows.select(_digest(), columns.or_empty("text").alias("text")).dropDuplicates(["digest"])
+    return nodes.join(texts, "digest")
+
+
+def _shingle_sets(similarity: Similarity) -> Column:
+    @F.arrow_udf("array<long>")
+    def shingles(texts: pa.Array) -> pa.Array:
+        return ragged.map_sliced(lambda part: pa.array(similarity.shingle_sets(part), pa.list_(pa.int64())), texts)
+
+    return shingles("text").alias("shingles")
+
+
+def _plausible_links(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    def shingles_of(crowd: DataFrame) -> DataFrame:
+        return _with_texts(docs, crowd.drop("signature")).select("node", _shingle_sets(similarity))
+
     members = (
-        lookup_join(banded, shared, ["group"], "left_semi", spread_by="node")
+        candidate_groups(nodes, similarity, SIGNATURES_PER_BLOCK, shingles_of)
         .join(nodes.select("node", "n_copies", "signature"), "node")
         .withColumn("fill", F.lit(1 / SIGNATURES_PER_BLOCK))
     )
@@ -126,13 +142,10 @@ def _plausible_links(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _neighbours_texts(docs: DataFrame, nodes: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
-    """The nodes of each neighbourhood with their texts. Most other rows, copies included, are dropped at the scan."""
-    members = stored(neighbourhoods.union(neighbourhoods.select("root", "root").distinct()).join(nodes, "node"))
+    """The nodes of each neighbourhood with their texts."""
+    members = neighbourhoods.union(neighbourhoods.select("root", "root").distinct()).join(nodes, "node")
     fill = f"double(greatest(1 / {TEXTS_PER_BLOCK}, n_bytes / {TEXT_BYTES_PER_BLOCK})) AS fill"
-    wanted = KeyFilter(members.selectExpr("first_id AS doc_id"), nullable=("doc_id",))
-    rows = wanted.roughly(docs.select("doc_id", "text"))
-    texts = rows.select(_digest(), columns.or_empty("text").alias("text")).dropDuplicates(["digest"])
-    return members.join(texts, "digest").selectExpr("root AS group", "node", "n_copies", "signature", "text", fill)
+    return _with_texts(docs, members).selectExpr("root AS group", "node", "n_copies", "signature", "text", fill)
 
 
 def _twins(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -142,12 +155,7 @@ def _twins(members: DataFrame, similarity: Similarity) -> DataFrame:
     as many such shingles as each other and the same others, so each has the same index with any third text.
     However many copies have one word changed, they make about as many sets of twins as the text has words.
     """
-
-    @F.arrow_udf("array<long>")
-    def shingles(texts: pa.Array) -> pa.Array:
-        return ragged.map_sliced(lambda part: pa.array(similarity.shingle_sets(part), pa.list_(pa.int64())), texts)
-
-    sets = members.select("group", "node", "n_copies", shingles("text").alias("shingles"))
+    sets = members.select("group", "node", "n_copies", _shingle_sets(similarity))
     own = (
         sets.select("group", "node", F.explode_outer("shingles").alias("shingle"))
         .groupBy("group", "shingle")
