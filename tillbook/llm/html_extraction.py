@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tillbook.llm import columns, html_blocks, ragged
 from tillbook.llm.frames import stored
 from tillbook.llm.ragged import Ragged
-from tillbook.operators.sizing import broadcast_if_small
+from tillbook.operators.joins import lookup_join
 
 SHARD_PAGES = 200
 SHARD_BYTES = 16 << 20
@@ -124,7 +124,7 @@ def _token_streams(pages: DataFrame) -> DataFrame:
     n_shards = F.expr(f"int(ceil({fill})) AS n_shards")
     large_hosts = stored(hosted.groupBy("host").agg(n_shards).where("n_shards > 1"))
     return (
-        hosted.join(broadcast_if_small(large_hosts), "host", "left")
+        lookup_join(hosted, large_hosts, ["host"], "left", spread_by="page_id")
         .withColumn("n_shards", F.coalesce("n_shards", F.lit(1)))
         .withColumns({"shard": F.pmod(F.hash("page_id", "url", "html"), "n_shards"), "page": tokenized("html")})
         .select(*_SHARD, "n_shards", "page_id", "url", "page.*")
