@@ -70,7 +70,9 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule | None = None) -> DataFrame:
     """The rows of `docs` that `flag_contamination` finds clean, unchanged."""
-    return without(docs, stored(find_overlaps(docs, benchmark, rule).select(*DOCUMENT_KEY).distinct()))
+    # Without their ids, items that share a passage, such as a prompt template, are verified once for all of them.
+    passages = benchmark.select(F.lit(0).alias("item_id"), "text")
+    return without(docs, stored(find_overlaps(docs, passages, rule).select(*DOCUMENT_KEY)))
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule | None = None) -> DataFrame:
