@@ -5,11 +5,13 @@ the last return the columns they were given. An empty table passes through every
 null, empty and repeated rows is stated with each.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm.decontamination import drop_contaminated
-from tillbook.llm.frames import stored
+from tillbook.llm.frames import stored, stored_meanwhile
 from tillbook.llm.jaccard_join import drop_near_duplicates
 from tillbook.llm.mixing import apply_mixture
 from tillbook.llm.quality_rules import drop_low_quality
@@ -53,8 +55,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read again."""
+    """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read again.
+
+    A stage's input is released once its result is written, so no more than two copies of the corpus are there at once.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, (_, last) = STAGES
+    with ExitStack() as latest_copy:
+        for _, stage in earlier:
+            with latest_copy.pop_all():
+                docs = latest_copy.enter_context(stored_meanwhile(stage(spark, docs, sf_dir)))
+        return stored(last(spark, docs, sf_dir))

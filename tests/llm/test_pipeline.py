@@ -1,11 +1,13 @@
 """The whole pipeline on a corpus with one planted case for each stage."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, frame, sentence, with_clashes
 from tillbook.llm.frames import stored
+from tillbook.sources import scratch
 
 ITEM = sentence("item", 20)
 
@@ -39,6 +41,14 @@ def test_each_stage_acts_on_its_case_and_on_nothing_else(spark, folder):
     assert mixture and set(mixture) <= set(rows)
 
 
+def test_a_run_leaves_only_its_last_copy_of_the_corpus(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("unchanged", lambda _, docs, __: docs)] * 4)
+    result = corpus_pipeline.run(spark, folder)
+    assert len(result.collect()) == pq.read_table(f"{folder}/documents.parquet").num_rows
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_no_documents_give_an_empty_mixture(spark, folder, tmp_path):
     for table in ("documents", "benchmark", "labels"):
         spark.read.parquet(f"{folder}/{table}.parquet").limit(0).write.parquet(f"{tmp_path}/{table}.parquet")
