@@ -22,7 +22,7 @@ HEX, ACCESS = "0123456789abcdef01234567", "AKIA" + "MADEUP00" * 2
 
 def known_spans(text: str | None) -> list[tuple]:
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, pattern, least in SHAPES
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -47,6 +47,15 @@ def test_known_shapes_match_brute_force(spark, model):
         assert [tuple(span) for span in row.secrets if span.kind != "random"] == known_spans(row.text)
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, model):
+    docs = frame(spark, enumerate([f'\U0001f600 Token = "{HEX}"', "passwd=q8Zr4Lw9Xk2Vb7Nm5Tj3", "password=short"]))
+    assert [row.secrets for row in scan_secrets(docs, model).orderBy("doc_id").collect()] == [
+        [("assign", 2, 35), ("hex", 11, 35)],
+        [("assign", 0, 27)],
+        [],
+    ]
+
+
 def test_held_out_keys_are_found_and_held_out_identifiers_are_not(spark, model):
     rng = random.Random(5)
     alphabets = (string.ascii_letters + string.digits, string.ascii_uppercase + "234567", "0123456789ABCDEF")

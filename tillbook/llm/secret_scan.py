@@ -119,17 +119,18 @@ def scan_secrets(docs: DataFrame, model: RandomnessModel, min_log_ratio: float =
     """`docs` with `secrets`, in place of a column of that name: each span's `kind`, `start` and `end`.
 
     Places are code points from 0, end exclusive. Spans are ordered by start, then by kind as in
-    `KNOWN_SHAPES`; those of different kinds may overlap. Kind `random` comes last, and marks tokens that
-    reach `min_log_ratio` and are not already a span. Null and empty texts have no spans. Rows are scanned
-    one by one, so ids and repeats do not matter.
+    `KNOWN_SHAPES`; those of different kinds may overlap. A span is a whole match, so that of an assignment
+    begins with the name. Kind `random` comes last, and marks tokens that reach `min_log_ratio` and are not
+    already the value of a match. Null and empty texts have no spans. Rows are scanned one by one, so ids
+    and repeats do not matter.
     """
-    return docs.withColumn("secrets", _secret_spans(columns.or_empty("text"), model, min_log_ratio))
+    return docs.withColumn("secrets", _secret_spans(columns.or_empty("text"), model, min_log_ratio, "match_start"))
 
 
 def redact_secrets(
     docs: DataFrame, model: RandomnessModel, min_log_ratio: float = 10.0, placeholder: str = "[SECRET]"
 ) -> DataFrame:
-    """`docs` with one `placeholder` for each stretch that `scan_secrets` covers. Other texts are unchanged."""
+    """`docs` with one `placeholder` for each stretch of secret values. An assignment keeps its name."""
     text = F.col("text")
 
     def redacted(spans: Column) -> Column:
@@ -143,7 +144,8 @@ def redact_secrets(
         pieces = columns.let(F.split(text, ""), between_spans)
         return F.when(F.size(spans) == 0, text).otherwise(F.concat_ws(placeholder, pieces))
 
-    return docs.withColumn("text", columns.let(_secret_spans(columns.or_empty(text), model, min_log_ratio), redacted))
+    values = _secret_spans(columns.or_empty(text), model, min_log_ratio, "value_start")
+    return docs.withColumn("text", columns.let(values, redacted))
 
 
 def _log_transitions(counts: Counter) -> list[float]:
@@ -155,34 +157,48 @@ def _log_transitions(counts: Counter) -> list[float]:
     return table
 
 
-def _secret_spans(text: Column, model: RandomnessModel, min_log_ratio: float) -> Column:
-    def ranked(found: Column, rank: int) -> Column:
-        return F.transform(found, lambda span: F.struct(span["start"], F.lit(rank).alias("rank"), span["end"]))
+def _secret_spans(text: Column, model: RandomnessModel, min_log_ratio: float, start: str) -> Column:
+    """The spans in order, each beginning at the place that `_find` calls `start`."""
+    shapes = (*KNOWN_SHAPES, LONG_TOKEN)
+
+    def ranked(shape: Shape) -> Column:
+        return F.transform(_find(text, shape), lambda span: span.withField("rank", F.lit(shapes.index(shape))))
+
+    def places(found: Column) -> Column:
+        return F.transform(found, lambda span: F.struct(span[start].alias("start"), span["rank"], span["end"]))
+
+    def as_random(found: Column) -> Column:
+        rank = F.lit(shapes.index(LONG_TOKEN)).alias("rank")
+        return F.transform(found, lambda span: F.struct(span["value_start"].alias("start"), rank, span["end"]))
 
     def with_random(known: Column) -> Column:
         tokens = F.filter(_find(text, LONG_TOKEN), lambda span: model.log_ratio(span["value"]) >= min_log_ratio)
-        return F.concat(known, F.array_except(ranked(tokens, len(KNOWN_SHAPES)), ranked(known, len(KNOWN_SHAPES))))
+        return F.concat(places(known), F.array_except(as_random(tokens), as_random(known)))
 
-    kinds = F.array(*(F.lit(shape.kind) for shape in (*KNOWN_SHAPES, LONG_TOKEN)))
-    known = F.concat(*(ranked(_find(text, shape), rank) for rank, shape in enumerate(KNOWN_SHAPES)))
+    kinds = F.array(*(F.lit(shape.kind) for shape in shapes))
     return F.transform(
-        F.sort_array(columns.let(known, with_random)),
+        F.sort_array(columns.let(F.concat(*map(ranked, KNOWN_SHAPES)), with_random)),
         lambda span: F.struct(kinds[span["rank"]].alias("kind"), span["start"], span["end"]),
     )
 
 
 def _find(text: Column, shape: Shape) -> Column:
-    """The `value`, `start` and `end` of each match. Places come from the lengths of the matches and of the gaps."""
+    """Each match's `value`, `match_start`, `value_start` and `end`, from the lengths of the matches and the gaps."""
+
+    def span_of(match: Column, end: Column) -> Column:
+        value = F.regexp_extract(match, shape.pattern, shape.group) if shape.group else match
+        return F.struct(
+            value.alias("value"),
+            (end - F.length(match)).alias("match_start"),
+            (end - F.length(value)).alias("value_start"),
+            end.alias("end"),
+        )
 
     def located(found: Column) -> Column:
         gaps = F.slice(F.split(text, shape.pattern), 1, F.size(found))
         strides = F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match))
-        spans = F.zip_with(
-            columns.matches(text, shape.pattern, shape.group) if shape.group else found,
-            columns.running(strides, operator.add),
-            lambda value, end: F.struct(value.alias("value"), (end - F.length(value)).alias("start"), end.alias("end")),
-        )
-        long_enough = F.filter(spans, lambda span: span["end"] - span["start"] >= shape.min_length)
+        spans = F.zip_with(found, columns.running(strides, operator.add), span_of)
+        long_enough = F.filter(spans, lambda span: span["end"] - span["value_start"] >= shape.min_length)
         return F.when(F.size(found) > 0, long_enough).otherwise(F.array())
 
     return columns.let(columns.matches(text, shape.pattern), located)
