@@ -4,7 +4,9 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
+from tests.test_physical_plans import plan_of, scans
 from tillbook.ingest import csv_tables
+from tillbook.models.ledger_history import entry_history
 from tillbook.sources.raw import RawTables
 from tillbook.sources.schemas import DISPUTES
 from tillbook.sources.scratch import saved_meanwhile
@@ -30,3 +32,9 @@ def test_compressed_csv_files_are_read_back_exactly(spark, awkward, tmp_path):
     csv_tables.write_csv(rows, folder, "gzip")
     assert list(Path(folder).glob("*.csv.gz"))
     assert in_order(csv_tables.read_csv(spark, folder, DISPUTES)) == in_order(rows)
+
+
+def test_the_ledger_history_reads_each_feed_once_and_shuffles_no_states(spark, awkward):
+    history = entry_history(RawTables.read(spark, awkward))
+    assert [scans(history, feed) for feed in ("transaction", "settlement", "dispute")] == [1, 1, 1]
+    assert not [line for line in plan_of(history).splitlines() if "Exchange" in line and "moment" in line]

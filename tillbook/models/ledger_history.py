@@ -14,10 +14,10 @@ from tillbook.functions.dates import wall_clock
 from tillbook.functions.money import USD
 from tillbook.models import transactions
 from tillbook.models.disputes import dispute_standing
-from tillbook.models.ledger import LEDGER_COLUMNS, ledger_view, post_entries
+from tillbook.models.ledger import LEDGER_COLUMNS, apply_policy, ledger_view
 from tillbook.models.staging import NET_AMOUNT
 from tillbook.operators.joins import union_all
-from tillbook.operators.versions import latest_rows
+from tillbook.operators.sizing import fits_broadcast
 from tillbook.sources.raw import RawTables
 from tillbook.sources.schemas import DISPUTES, FX_RATES, PROCESSORS, SETTLEMENTS, TRANSACTIONS, Source
 
@@ -28,27 +28,18 @@ _PERIOD = ("transaction_id", "valid_from", "valid_to")
 
 def entry_history(raw: RawTables) -> DataFrame:
     """One row per run of loads over which an entry exists unchanged, with `version_no`, `valid_from`, `valid_to`."""
-    periods = [_transaction_periods(raw), _leg_periods(raw), _dispute_periods(raw)]
-    boundaries = union_all([rows.select(*_PERIOD) for rows in periods])
-    moments = (
-        boundaries.selectExpr("transaction_id", "explode(array(valid_from, valid_to)) AS moment")
-        .where("moment IS NOT NULL")
-        .distinct()
-        .selectExpr("*", "lead(moment) OVER (PARTITION BY transaction_id ORDER BY moment) AS next_moment")
+    legs = _leg_periods(raw)
+    if not fits_broadcast(raw[TRANSACTIONS]):
+        # The states take several times the room of what is shuffled. A stated number keeps Spark from
+        # merging the join's partitions by their shuffled size, after which their sorts would spill.
+        legs = legs.repartition(int(legs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "transaction_id")
+    periods = (
+        _transaction_periods(raw)
+        .join(_per_transaction(legs, "legs"), "transaction_id", "left")
+        .join(_per_transaction(_dispute_periods(raw), "disputes"), "transaction_id", "left")
     )
-
-    def at_each_moment(rows: DataFrame) -> DataFrame:
-        """To the ledger's rules, a transaction at one moment is a transaction of its own."""
-        return (
-            rows.join(moments, "transaction_id")
-            .where("valid_from <= moment AND (moment < valid_to) IS NOT FALSE")
-            .withColumn("transaction_id", F.struct("transaction_id", "moment", "next_moment"))
-            .drop("valid_from", "valid_to", "moment", "next_moment")
-        )
-
-    made, paid, disputed = map(at_each_moment, periods)
-    states = ledger_view(post_entries(transactions.match_legs(made, paid), dispute_standing(disputed)))
-    return _join_equal_states(states.select("transaction_id.*", *LEDGER_COLUMNS[1:]))
+    entries = apply_policy(transactions.with_settlement_status(_with_standing(_at_each_moment(periods))))
+    return _join_equal_states(ledger_view(entries, ["moment", "next_moment"]))
 
 
 def ledger_as_of(history: DataFrame, moment: datetime) -> DataFrame:
@@ -60,7 +51,10 @@ def ledger_as_of(history: DataFrame, moment: datetime) -> DataFrame:
 def _periods(rows: DataFrame, feed: Source) -> DataFrame:
     """Each version with the loads between which it holds. Without its copies, a key has one row per load at most."""
     next_load = F.lead("loaded_at").over(Window.partitionBy(*feed.key).orderBy("loaded_at"))
-    return rows.distinct().withColumn("valid_to", next_load).withColumnRenamed("loaded_at", "valid_from")
+    # Unlike `distinct`, this leaves the versions partitioned by the key, as the window and the joins need them.
+    version = F.struct(*(name for name in rows.columns if name not in feed.key))
+    versions = rows.groupBy(*feed.key).agg(F.collect_set(version).alias("all")).select(*feed.key, F.inline("all"))
+    return versions.withColumn("valid_to", next_load).withColumnRenamed("loaded_at", "valid_from")
 
 
 def _rate_periods(raw: RawTables) -> DataFrame:
@@ -84,31 +78,65 @@ def _transaction_periods(raw: RawTables) -> DataFrame:
 def _leg_periods(raw: RawTables) -> DataFrame:
     """The legs of one transaction and period as one, so that the calendar bounds a transaction's rows."""
     versions = _periods(raw[SETTLEMENTS], SETTLEMENTS).where("transaction_id IS NOT NULL")
-    return (
-        _while_rate_holds(transactions.value_legs(versions, _rate_periods(raw)))
-        .groupBy(*_PERIOD)
-        .agg(
-            F.expr("max(struct(settled_at, settlement_id, settlement_currency, payout_id)) AS last_leg"),
-            F.expr("sum(settled_amount_cents) AS settled_amount_cents"),
-            F.expr(f"cast(sum(settled_amount_usd) AS {USD}) AS settled_amount_usd"),
-        )
-        .selectExpr("* EXCEPT (last_leg)", "last_leg.*")
-    )
+    valued = _while_rate_holds(transactions.value_legs(versions, _rate_periods(raw)))
+    return transactions.sum_legs(valued, _PERIOD).select(*_PERIOD, "last_leg", "settled_amount_usd")
 
 
 def _dispute_periods(raw: RawTables) -> DataFrame:
     """Of the disputes of one transaction and period, the only one that can decide."""
-    versions = _periods(raw[DISPUTES].drop("reason"), DISPUTES).where("transaction_id IS NOT NULL")
-    return latest_rows(versions, _PERIOD, by=["opened_at", "dispute_id"])
+    versions = _periods(raw[DISPUTES].drop("reason"), DISPUTES)
+    deciding = F.struct("dispute_opened_at", "deciding_dispute_id", "dispute_status", "dispute_resolved_at")
+    return dispute_standing(versions, _PERIOD).select(*_PERIOD, deciding.alias("deciding"))
+
+
+def _per_transaction(periods: DataFrame, name: str) -> DataFrame:
+    period = F.struct(*periods.drop("transaction_id").columns)
+    return periods.groupBy("transaction_id").agg(F.collect_list(period).alias(name))
+
+
+def _at_each_moment(periods: DataFrame) -> DataFrame:
+    """Cut a transaction's periods wherever one of its `legs` or `disputes` begins or ends."""
+    edges = (f"coalesce({name}.{edge}, array())" for name in ("legs", "disputes") for edge in _PERIOD[1:])
+    within = f"filter(concat({', '.join(edges)}), edge -> valid_from < edge AND (edge < valid_to) IS NOT FALSE)"
+    return (
+        periods.where("valid_from IS NOT NULL")
+        .selectExpr("*", f"sort_array(array_distinct({within})) AS cuts")
+        .selectExpr("*", "posexplode(concat(array(valid_from), cuts)) AS (step, moment)")
+        .selectExpr("*", "coalesce(get(cuts, step), valid_to) AS next_moment")
+    )
+
+
+def _with_standing(moments: DataFrame) -> DataFrame:
+    """Add what had been paid at each moment, and the dispute that decided then."""
+    holds = "span -> span.valid_from <= moment AND (moment < span.valid_to) IS NOT FALSE"
+    plus = f"(so_far, amount) -> cast(coalesce(so_far + amount, so_far, amount) AS {USD})"
+    return (
+        moments.selectExpr("*", f"filter(legs, {holds}) AS paid", f"filter(disputes, {holds}) AS filed")
+        .selectExpr("*", "array_max(paid.last_leg) AS last_leg", "array_max(filed.deciding) AS deciding")
+        .selectExpr(
+            "*",
+            "last_leg.settled_at",
+            f"aggregate(paid.settled_amount_usd, cast(NULL AS {USD}), {plus}) AS settled_amount_usd",
+            "deciding.dispute_status",
+            "deciding.dispute_resolved_at",
+        )
+    )
 
 
 def _join_equal_states(states: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("transaction_id").orderBy("moment")
-    entry = F.struct(*LEDGER_COLUMNS)
-    continues = (F.lag("next_moment").over(in_order) == F.col("moment")) & (F.lag(entry).over(in_order) == entry)
+    throughout = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    entry, previous_end = F.struct(*LEDGER_COLUMNS), F.lag("next_moment").over(in_order)
+    previous_entry = F.struct(*(F.lag(name).over(in_order).alias(name) for name in LEDGER_COLUMNS))
+    continues = F.coalesce((previous_end == F.col("moment")) & (previous_entry == entry), F.lit(False))
+    last_end = F.last("next_moment").over(throughout)
     return (
-        states.withColumn("starts", ~F.coalesce(continues, F.lit(False)))
-        .withColumn("version_no", F.count_if("starts").over(in_order).cast("int"))
-        .groupBy(*LEDGER_COLUMNS, "version_no")
-        .agg(F.min("moment").alias("valid_from"), F.max_by("next_moment", "moment").alias("valid_to"))
+        states.withColumns({"continues": continues, "previous_end": previous_end, "last_end": last_end})
+        .where("NOT continues")
+        .select(
+            *LEDGER_COLUMNS,
+            F.row_number().over(in_order).alias("version_no"),
+            F.col("moment").alias("valid_from"),
+            F.coalesce(F.lead("previous_end").over(in_order), "last_end").alias("valid_to"),
+        )
     )
