@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -68,3 +69,19 @@ def recording_derived_ids() -> Iterator[list[set[str]]]:
 
     with patch.object(Books, "around", around_and_record):
         yield derived
+
+
+@contextmanager
+def recording_shuffles(spark: SparkSession) -> Iterator[list[int]]:
+    """Once the block has ended, the number of rows that each of its stages wrote to a shuffle."""
+    context, tag, shuffled = spark.sparkContext, uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield shuffled
+    finally:
+        context.removeJobTag(tag)
+    scala = context._jsc.sc()
+    scala.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scala.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds if context.statusTracker().getStageInfo(stage)}
+    shuffled += [scala.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]

@@ -3,10 +3,14 @@
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
+from tests.stress import recording_shuffles, session_settings
 from tests.test_physical_plans import plan_of, scans
 from tillbook.ingest import csv_tables
+from tillbook.models.books import Books
 from tillbook.models.ledger_history import entry_history
+from tillbook.operators import key_filter
 from tillbook.sources.raw import RawTables
 from tillbook.sources.schemas import DISPUTES
 from tillbook.sources.scratch import saved_meanwhile
@@ -16,6 +20,19 @@ def in_order(rows):
     return sorted(rows.collect(), key=repr)
 
 
+def numbered(spark, count, value=0):
+    columns = ("id", "date_add(DATE '2026-01-01', int(id % 50)) AS day", f"{value} AS value")
+    return spark.range(count, numPartitions=2).selectExpr(*columns)
+
+
+@pytest.fixture
+def unlisted(spark, monkeypatch):
+    """No set of keys fits a broadcast, but Bloom filters keep their size."""
+    monkeypatch.setattr(key_filter, "LISTED_UP_TO_BYTES", -1)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 def test_tables_and_intermediate_results_are_stored_with_zstd(spark, warehouse):
     rows = spark.sql("SELECT 1 AS id, DATE '2026-01-01' AS day")
     tables = [warehouse.table("whole"), warehouse.table("monthly", "day")]
@@ -38,3 +55,19 @@ def test_the_ledger_history_reads_each_feed_once_and_shuffles_no_states(spark, a
     history = entry_history(RawTables.read(spark, awkward))
     assert [scans(history, feed) for feed in ("transaction", "settlement", "dispute")] == [1, 1, 1]
     assert not [line for line in plan_of(history).splitlines() if "Exchange" in line and "moment" in line]
+
+
+def test_a_table_is_split_by_month_without_a_shuffle(spark, warehouse):
+    table = warehouse.table("monthly", "day")
+    with recording_shuffles(spark) as shuffled:
+        table.replace(numbered(spark, 1000))
+    assert shuffled == [0]
+    assert (table.read().count(), sorted(table.parts)) == (1000, ["2026-01-01", "2026-02-01"])
+
+
+def test_the_ways_for_stored_models_give_the_same_rows(spark, large, awkward):
+    books = Books.read(spark, awkward)
+    for name in ("stg_transactions", "stg_settlements"):
+        assert in_order(books.staged_in_place().model(name)) == in_order(books.model(name))
+    with books.by_transaction().saving("entries") as stored:
+        assert in_order(stored.mart_revenue_monthly) == in_order(books.mart_revenue_monthly)
