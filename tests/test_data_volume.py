@@ -71,3 +71,12 @@ def test_the_ways_for_stored_models_give_the_same_rows(spark, large, awkward):
         assert in_order(books.staged_in_place().model(name)) == in_order(books.model(name))
     with books.by_transaction().saving("entries") as stored:
         assert in_order(stored.mart_revenue_monthly) == in_order(books.mart_revenue_monthly)
+
+
+def test_touched_entries_need_no_separate_join_to_pick_their_legs(spark, unlisted, awkward):
+    books = Books.read(spark, awkward)
+    wanted = books.matched_transactions.where("hash(transaction_id) % 2 = 0")
+    with saved_meanwhile(wanted.select("transaction_id")) as ids:
+        matched = books.around(ids).matched_transactions
+        assert plan_of(matched).count("SortMergeJoin") == 2
+        assert in_order(matched) == in_order(wanted)
