@@ -11,6 +11,7 @@ from tillbook.ingest import csv_tables
 from tillbook.models.books import Books
 from tillbook.models.ledger_history import entry_history
 from tillbook.operators import key_filter
+from tillbook.quality.checks import count_failures, relationship
 from tillbook.sources.raw import RawTables
 from tillbook.sources.schemas import DISPUTES
 from tillbook.sources.scratch import saved_meanwhile
@@ -80,3 +81,13 @@ def test_touched_entries_need_no_separate_join_to_pick_their_legs(spark, unliste
         matched = books.around(ids).matched_transactions
         assert plan_of(matched).count("SortMergeJoin") == 2
         assert in_order(matched) == in_order(wanted)
+
+
+def test_a_few_references_are_checked_without_shuffling_all_parents(spark, unlisted, empty):
+    parents = spark.range(10_000).selectExpr("string(id DIV 2) AS transaction_id")
+    disputes = spark.sql("VALUES (1, '7'), (2, 'gone'), (3, 'gone'), (4, NULL) AS t(dispute_id, transaction_id)")
+    books = Books.read(spark, empty).using(stg_transactions=parents, stg_disputes=disputes)
+    check = relationship("stg_disputes", "transaction_id", "stg_transactions")
+    with recording_shuffles(spark) as shuffled:
+        assert count_failures(books, [check]) == {check: 2}
+    assert sum(shuffled) < 100

@@ -23,8 +23,8 @@ def data_test_suite(
     """Run every data test and store the results. Failures are logged, or raised at the end if `strict`."""
     table = Warehouse(spark, output_dir).table(suite.RESULTS_TABLE)
     with (
-        Books.read(spark, source_dir).saving(*(STAGING_MODELS[feed] for feed in FEEDS)) as staged,
-        staged.saving("entries") as books,
+        Books.read(spark, source_dir).staged_in_place().saving(*(STAGING_MODELS[feed] for feed in FEEDS)) as staged,
+        staged.by_transaction().saving("entries") as books,
     ):
         suite.run_suite(table, books)
     suite.report_failures("Data tests", suite.failed_checks(table.read()), strict)
