@@ -11,6 +11,8 @@ from tillbook.ingest import csv_tables
 from tillbook.models.books import Books
 from tillbook.models.ledger_history import entry_history
 from tillbook.operators import key_filter
+from tillbook.operators.keys import Key
+from tillbook.operators.merge import merge_rows
 from tillbook.quality.checks import count_failures, relationship
 from tillbook.sources.raw import RawTables
 from tillbook.sources.schemas import DISPUTES
@@ -91,3 +93,13 @@ def test_a_few_references_are_checked_without_shuffling_all_parents(spark, unlis
     with recording_shuffles(spark) as shuffled:
         assert count_failures(books, [check]) == {check: 2}
     assert sum(shuffled) < 100
+
+
+def test_rewriting_a_month_does_not_shuffle_the_rows_that_stay(spark, unlisted, warehouse):
+    table = warehouse.table("monthly", "day")
+    table.replace(numbered(spark, 3000))
+    fresh = numbered(spark, 1000, value=1)
+    with recording_shuffles(spark) as shuffled:
+        merge_rows(table, fresh, Key(("id",)), ["value"], fresh.select("id"), {})
+    assert not table.patched_months and max(shuffled) <= 1000
+    assert table.read().selectExpr("count(*)", "sum(value)").first() == (3000, 1000)
