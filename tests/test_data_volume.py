@@ -103,3 +103,13 @@ def test_rewriting_a_month_does_not_shuffle_the_rows_that_stay(spark, unlisted,
         merge_rows(table, fresh, Key(("id",)), ["value"], fresh.select("id"), {})
     assert not table.patched_months and max(shuffled) <= 1000
     assert table.read().selectExpr("count(*)", "sum(value)").first() == (3000, 1000)
+
+
+def test_reading_a_patched_table_does_not_shuffle_its_other_rows(spark, unlisted, warehouse):
+    table = warehouse.table("monthly", "day")
+    table.replace(numbered(spark, 3000))
+    fresh = numbered(spark, 100, value=1).selectExpr("*", "'new' AS added")
+    merge_rows(table, fresh, Key(("id",)), ["value"], fresh.select("id"), {})
+    with recording_shuffles(spark) as shuffled:
+        assert table.read().selectExpr("count(*)", "sum(value)", "count(added)").first() == (3000, 100, 100)
+    assert table.patched_months and max(shuffled) <= 100
