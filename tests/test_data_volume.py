@@ -113,3 +113,12 @@ def test_reading_a_patched_table_does_not_shuffle_its_other_rows(spark, unlisted
     with recording_shuffles(spark) as shuffled:
         assert table.read().selectExpr("count(*)", "sum(value)", "count(added)").first() == (3000, 100, 100)
     assert table.patched_months and max(shuffled) <= 100
+
+
+def test_a_large_partition_becomes_many_csv_files(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_tables, "MAX_ROWS_PER_FILE", 10)
+    rows, folder = RawTables.read(spark, awkward)[DISPUTES].coalesce(1), str(tmp_path / "csv")
+    csv_tables.write_csv(rows, folder)
+    loaded = csv_tables.read_csv(spark, folder, DISPUTES)
+    assert len(loaded.inputFiles()) == (rows.count() + 9) // 10 > 1
+    assert in_order(loaded) == in_order(rows)
